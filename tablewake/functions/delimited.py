@@ -54,7 +54,8 @@ def unquote(field: Column, syntax: Syntax, patterns: Patterns) -> Column:
 
 def decode_field(field: Column, syntax: Syntax, patterns: Patterns) -> Column:
     """A field's text. The null token and a bare empty field are null; a quoted empty field is not."""
-    return F.when(field != "", F.nullif(unquote(field, syntax, patterns), syntax.null_token))
+    text = unquote(field, syntax, patterns)
+    return F.when((field != "") & ~text.eqNullSafe(syntax.null_token), text)
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:

@@ -1,6 +1,7 @@
 """Reading, auditing and mirroring the change log of the employees."""
 
 import math
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,26 @@ from pyspark.sql import functions as F
 from tablewake.functions.columns import MARKER
 from tablewake.jobs.tables import EMPLOYEE_KEY, landed_rows, load
 from tablewake.operators import changelog
-from tablewake.operators.changelog import DEFAULT_FORMAT, entries_between, log_to_markers, position_states
+from tablewake.operators.changelog import (
+    DEFAULT_FORMAT,
+    LogFormat,
+    entries_between,
+    fold_log,
+    log_to_markers,
+    position_states,
+)
+from tablewake.operators.definitions import CHANGE_LOG, MirrorSpec
 from tablewake.operators.log_history import column_changes, find_contradictions, row_versions
 from tablewake.operators.skew import number_rows
 from tablewake.plans.backlog import catch_up, catch_up_report, prune_log
 from tablewake.plans.detectors import LogChanges
+from tablewake.plans.project import sync_project
 from tablewake.plans.sync import mirror_table, sync_cdc
 from tablewake.session import work_folder
+from tablewake.sinks.control import ControlTable
 from tablewake.sinks.store import Store
+from tablewake.sources.database import SparkSource
+from tablewake.sources.landing import table_path
 
 EMPLOYEE_COLUMNS = ("emp_id", "emp_name", "salary")
 
@@ -27,6 +40,18 @@ CONSUMER_LSNS = ("0000FFE0000000000000", "0000FFF6000000000000", "00010020000000
 
 RETAINED_FROM = datetime(2024, 2, 1)
 
+STAFF_PROJECT = "staff"
+CAPTURED_EMPLOYEES = MirrorSpec(
+    name="employees",
+    base_query="SELECT * FROM employees",
+    keys=EMPLOYEE_KEY,
+    stamps=(),
+    mode=CHANGE_LOG,
+    connection="cards",
+    position_query="SELECT MAX(start_lsn) FROM employee_log",
+    changes_query="SELECT * FROM employee_log",
+)
+
 _LSN = "hex(start_lsn) AS lsn"
 
 
@@ -51,10 +76,16 @@ def net_changes(spark: SparkSession, data_dir: str, from_lsn: str = EARLIER_LSN,
     return changes.selectExpr(*EMPLOYEE_COLUMNS, "op AS net_op", _LSN)
 
 
-def changes_from_lsn(spark: SparkSession, data_dir: str, saved_lsn: str = LATER_LSN) -> DataFrame:
+def changes_from_lsn(
+    spark: SparkSession,
+    data_dir: str,
+    saved_lsn: str = LATER_LSN,
+    op_codes: Mapping[str, int] = DEFAULT_FORMAT.op_codes,
+) -> DataFrame:
     """Every change after a saved position as a numbered landing row, with the position to save next."""
-    entries, new_lsn = changelog.changes_from_lsn(load(spark, data_dir, "employee_log"), EMPLOYEE_KEY, saved_lsn)
-    rows = number_rows(log_to_markers(entries, EMPLOYEE_KEY, keep=DEFAULT_FORMAT.order), DEFAULT_FORMAT.order, "row_no")
+    log, form = load(spark, data_dir, "employee_log"), LogFormat(op_codes=op_codes)
+    entries, new_lsn = changelog.changes_from_lsn(log, EMPLOYEE_KEY, saved_lsn, form=form)
+    rows = number_rows(log_to_markers(entries, EMPLOYEE_KEY, form, keep=form.order), form.order, "row_no")
     return rows.select("row_no", *EMPLOYEE_COLUMNS, F.col(MARKER).alias("row_marker"), F.lit(new_lsn).alias("new_lsn"))
 
 
@@ -107,6 +138,23 @@ def mirror_log_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read().selectExpr(*EMPLOYEE_COLUMNS, "hex(start_lsn) AS last_lsn")
 
 
+def sync_log_definition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the employees by a log-based definition in the control table; returns all landed rows.
+
+    The mirror joins a table that is already under capture: its first run loads the employees as of the log's
+    end at that time, and each later run publishes the net changes since.
+    """
+    employees, log = _captured(spark, data_dir)
+    work = work_folder(spark, "log-definition")
+    control = ControlTable(spark, f"{work}/control")
+    control.add_specs(STAFF_PROJECT, [CAPTURED_EMPLOYEES])
+    for end in (EARLIER_LSN, LATER_LSN, None):
+        seen = entries_between(log, None, end)
+        source = SparkSource({"employees": fold_log(employees, seen, EMPLOYEE_KEY), "employee_log": seen})
+        sync_project(spark, control, STAFF_PROJECT, source, f"{work}/landing")
+    return landed_rows(table_path(f"{work}/landing", CAPTURED_EMPLOYEES.name), employees)
+
+
 def catch_up_in_rounds(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
     """Work off the whole log in batches of about an eighth of it; returns one line of progress per batch."""
     employees, log = _captured(spark, data_dir)

@@ -19,6 +19,7 @@ def netted(entries: str, partition: str = "emp_id", order: str = "lsn, seq_val")
     WHERE NOT (first_op = 'I' AND op = 'D')"""
 
 
+_RUN_NO = f"(lsn > '{EARLIER_LSN}')::INT + (lsn > '{LATER_LSN}')::INT"
 _IN_RANGE = f"(SELECT * FROM entries WHERE lsn BETWEEN '{EARLIER_LSN}' AND '{LATER_LSN}')"
 
 _WITH_STATE_BEFORE = f"""{LOG_ENTRIES},
@@ -88,12 +89,24 @@ FROM ({employees_after("lsn <= (FROM cut)")}) base"""
 
 NET_CHANGE_BATCHES = f"""
 WITH {LOG_ENTRIES},
-seen AS (SELECT *, (lsn > '{EARLIER_LSN}')::INT + (lsn > '{LATER_LSN}')::INT AS run_no FROM entries)
+seen AS (SELECT *, {_RUN_NO} AS run_no FROM entries)
 SELECT 1::BIGINT AS batch_seq, emp_id, emp_name, salary, NULL::INT AS row_marker FROM employees
 UNION ALL
 SELECT 1 + dense_rank() OVER (ORDER BY run_no), {landing_columns("net_op")}
 FROM ({netted("seen", "run_no, emp_id")})"""
 
+# Until a run has seen a log position to save, the next run loads the table in full again.
+LOG_DEFINITION_BATCHES = f"""
+WITH {LOG_ENTRIES},
+loading AS (
+    SELECT coalesce(min({_RUN_NO}), 0) FROM (SELECT hex(start_lsn) AS lsn FROM employee_log)),
+seen AS (SELECT *, {_RUN_NO} AS run_no FROM entries WHERE run_no > (FROM loading))
+SELECT 1::BIGINT AS batch_seq, emp_id, emp_name, salary, NULL::INT AS row_marker
+FROM ({employees_after(f"{_RUN_NO} <= (FROM loading)")})
+UNION ALL
+SELECT 1 + dense_rank() OVER (ORDER BY run_no), {landing_columns("net_op")}
+FROM ({netted("seen", "run_no, emp_id")})"""
+
 CURRENT_EMPLOYEES = f"WITH {LOG_ENTRIES} {employees_after()}"
 
 CATCH_UP_PROGRESS = f"""

@@ -8,11 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.functions.columns import DELETE, INSERT, MARKER
-from tablewake.jobs.tables import RUNS, STAMPS, TXN_KEY, landed_rows, load, payments_at, txns_at, with_report_names
+from tablewake.jobs.tables import (
+    MERCHANT_KEY,
+    RUNS,
+    STAMPS,
+    TXN_KEY,
+    landed_rows,
+    load,
+    merchants_at,
+    payments_at,
+    txns_at,
+    with_report_names,
+)
 from tablewake.operators.apply import latest_per_key
 from tablewake.operators.compare import (
     CHANGED_COLUMNS,
     diff_keyless,
+    diff_snapshots,
     drift_ranges,
     profile_column_changes,
     reconcile_totals,
@@ -47,6 +59,12 @@ def approx_change_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_pair_of_runs(spark, data_dir, change_shares)
 
 
+def merchant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants that opened, closed or changed between the first run and the last, and in which columns."""
+    first, last = merchants_at(spark, data_dir, RUNS[0]), merchants_at(spark, data_dir, RUNS[-1])
+    return with_report_names(diff_snapshots(first, last, MERCHANT_KEY, explain=True))
+
+
 def locate_drift_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id ranges to read again so that a copy of run 2's transactions catches up with run 3."""
     return drift_ranges(txns_at(spark, data_dir, 3), txns_at(spark, data_dir, 2), "txn_id", RANGE_WIDTHS)

@@ -2,7 +2,13 @@
 
 from tablewake.jobs.tables_sql import PAYMENT_COLUMNS, PAYMENT_STATES, TXN_PAYLOAD, differs, last_sent, of
 
-_PAYLOAD = TXN_PAYLOAD.split(", ")
+_MERCHANT_PAYLOAD = "merchant_name, category, created_on, modified_on"
+
+
+def _changed_columns(columns: str) -> str:
+    names = ", ".join(f"CASE WHEN {differs('o', 'n', name)} THEN '{name}' END" for name in columns.split(", "))
+    return f"[name FOR name IN [{names}] IF name IS NOT NULL AND o.run_no IS NOT NULL AND n.run_no IS NOT NULL]"
+
 
 COLUMN_CHANGE_COUNTS = "\nUNION ALL".join(
     f"""
@@ -16,7 +22,7 @@ FROM (VALUES (2), (3)) runs(run_no)
 LEFT JOIN (txn_states n JOIN txn_states o ON o.txn_id = n.txn_id AND o.run_no = n.run_no - 1)
        ON n.run_no = runs.run_no
 GROUP BY runs.run_no"""
-    for name in _PAYLOAD
+    for name in TXN_PAYLOAD.split(", ")
     if name != "modified_on"
 )
 
@@ -48,17 +54,20 @@ SELECT {PAYMENT_COLUMNS}, count(*) FILTER (run_no = 3) AS source_copies,
 FROM payment_states LEFT JOIN cursors USING (run_no)
 GROUP BY {PAYMENT_COLUMNS} HAVING source_copies <> replica_copies"""
 
-_STALE_COLUMNS = ", ".join(f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in _PAYLOAD)
-
 REPAIR_BATCH = f"""
 SELECT txn_id, {of("n", TXN_PAYLOAD)},
        CASE WHEN o.txn_id IS NULL THEN 0 WHEN n.txn_id IS NULL THEN 2 ELSE 1 END AS row_marker,
-       ['missing', 'stale', 'ghost'][row_marker + 1] AS drift,
-       CASE WHEN row_marker = 1 THEN [name FOR name IN [{_STALE_COLUMNS}] IF name IS NOT NULL] ELSE [] END
-       AS stale_columns
+       ['missing', 'stale', 'ghost'][row_marker + 1] AS drift, {_changed_columns(TXN_PAYLOAD)} AS stale_columns
 FROM ({last_sent("txn_states", "txn_id")}) o FULL JOIN (FROM txn_states WHERE run_no = 3) n USING (txn_id)
 WHERE o.txn_id IS NULL OR n.txn_id IS NULL OR {differs("o", "n", TXN_PAYLOAD)}"""
 
+MERCHANT_DIFFERENCES = f"""
+SELECT merchant_id, {of("n", _MERCHANT_PAYLOAD)}, {_changed_columns(_MERCHANT_PAYLOAD)} AS changed_columns,
+       CASE WHEN o.run_no IS NULL THEN 0 WHEN n.run_no IS NULL THEN 2 ELSE 1 END AS row_marker
+FROM (FROM merchant_states WHERE run_no = 1) o
+FULL JOIN (FROM merchant_states WHERE run_no = 3) n USING (merchant_id)
+WHERE o.run_no IS NULL OR n.run_no IS NULL OR {differs("o", "n", _MERCHANT_PAYLOAD)}"""
+
 VANISHED_KEYS = f"""
 SELECT txn_id, {of("n", TXN_PAYLOAD)}, 2 AS row_marker
 FROM (SELECT DISTINCT txn_id FROM txn_states WHERE run_no IN (1, 2)) o

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewake.functions.columns import SEQ
 from tablewake.jobs.tables import (
     ACCOUNT_KEY,
+    RUNS,
     TXN_KEY,
     account_changes,
     load,
@@ -49,18 +50,19 @@ def forecast_change_volume(spark: SparkSession, data_dir: str, days_ahead: int =
     """The new transactions and payments to expect in each hour of the coming week."""
 
     def forecast(name: str, rows: DataFrame) -> DataFrame:
-        return forecast_hourly_rows(rows, "created_on", *HISTORY, days_ahead).select(F.lit(name).alias("table_name"), "*")
+        hours = forecast_hourly_rows(rows, "created_on", *HISTORY, days_ahead)
+        return hours.select(F.lit(name).alias("table_name"), "*")
 
     return forecast("txns", txns_at(spark, data_dir, 3)).union(forecast("payments", load(spark, data_dir, "payments")))
 
 
 def predict_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from runs 1 and 2 which transactions change, and score run 2's. Run 3 only says which did."""
+    first, second, third = (txns_at(spark, data_dir, run) for run in RUNS)
 
-    def labelled(run: int) -> DataFrame:
-        txns = txns_at(spark, data_dir, run)
-        features = {"age_class": age_class(txns, "created_on"), "was_modified": F.isnotnull("modified_on")}
-        return label_changes(txns, txns_at(spark, data_dir, run + 1), TXN_KEY).withColumns(features)
+    def with_features(txns: DataFrame) -> DataFrame:
+        age = age_class(txns, "created_on")
+        return txns.withColumns({"age_class": age, "was_modified": F.isnotnull("modified_on")})
 
-    model = ChangeModel.fit(labelled(1), CHANGE_FEATURES)
-    return model.score(labelled(2)).select("txn_id", "change_score", "changed")
+    model = ChangeModel.fit(label_changes(with_features(first), second, TXN_KEY), CHANGE_FEATURES)
+    return label_changes(model.score(with_features(second)), third, TXN_KEY).select("txn_id", "change_score", "changed")

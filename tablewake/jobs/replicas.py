@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tablewake.functions.columns import MARKER, SEQ
+from tablewake.functions.columns import DELETE, INSERT, MARKER, REASON, SEQ, UPDATE
 from tablewake.jobs.tables import (
     ACCOUNT_COLUMNS,
     ACCOUNT_KEY,
+    ACCOUNT_SCHEMA,
     MERCHANT_KEY,
     RUNS,
     TXN_KEY,
@@ -20,8 +22,8 @@ from tablewake.jobs.tables import (
     valid_account_changes,
     with_report_names,
 )
-from tablewake.operators import quality
-from tablewake.operators.apply import merge_effects, replay_changes, row_origins
+from tablewake.operators import apply, quality
+from tablewake.operators.apply import latest_per_key, merge_effects, replay_changes, row_origins
 from tablewake.operators.batch_history import (
     batch_effects,
     batch_numbers,
@@ -30,7 +32,7 @@ from tablewake.operators.batch_history import (
     so_far,
     totals_by_batch,
 )
-from tablewake.operators.conform import valid_changes
+from tablewake.operators.conform import conform_batch, valid_changes
 from tablewake.operators.markers import mark_upserts
 from tablewake.operators.skew import join_lookup
 from tablewake.plans.consume import apply_batches
@@ -40,12 +42,14 @@ from tablewake.session import run_concurrently, work_folder
 from tablewake.sinks.replica import Replica
 from tablewake.sinks.store import Store
 from tablewake.sources.batches import read_landing_parquet
+from tablewake.sources.manifest import Manifest
 
 
 def landing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the accounts: rows by marker, invalid rows, distinct keys, newest change and arrival."""
     changes = account_changes(spark, data_dir, "landed_at")
-    return with_report_names(quality.landing_status(changes, ACCOUNT_KEY, ["modified_on"], landed_at=F.max("landed_at")))
+    status = quality.landing_status(changes, ACCOUNT_KEY, ["modified_on"], landed_at=F.max("landed_at"))
+    return with_report_names(status)
 
 
 def replica_as_of_batch(spark: SparkSession, data_dir: str, batch_seq: int = 7) -> DataFrame:
@@ -73,7 +77,8 @@ def batch_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_totals_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of accounts and their total balance in every branch after every batch."""
     changes = account_changes(spark, data_dir)
-    totals = totals_by_batch(valid_changes(changes, ACCOUNT_KEY), ACCOUNT_KEY, ["branch"], "balance", batch_numbers(changes))
+    valid = valid_changes(changes, ACCOUNT_KEY)
+    totals = totals_by_batch(valid, ACCOUNT_KEY, ["branch"], "balance", batch_numbers(changes))
     return with_report_names(totals).selectExpr(
         "batch_seq", "branch", "n_rows AS n_accounts", "CAST(total AS DECIMAL(24,2)) AS total_balance"
     )
@@ -107,6 +112,37 @@ def apply_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_origins(replica.read(before), replica.read(after), changes, TXN_KEY)
 
 
+def _full_load_and_later(spark: SparkSession, data_dir: str, marker: int) -> tuple[DataFrame, DataFrame]:
+    """The accounts after the full load, and each key's last later change of one kind."""
+    changes = valid_account_changes(spark, data_dir)
+    loaded = replay_changes(changes, ACCOUNT_KEY, upto_seq=1)
+    later = latest_per_key(changes.where(f"{SEQ} > 1 AND {MARKER} = {marker}"), ACCOUNT_KEY)
+    return loaded, later
+
+
+def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A register of accounts as they were opened: the full load with later inserts, and no other change."""
+    return with_report_names(apply.apply_inserts(*_full_load_and_later(spark, data_dir, INSERT), ACCOUNT_KEY))
+
+
+def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive that never loses an account: the full load with later updates, and no other change."""
+    return with_report_names(apply.apply_updates(*_full_load_and_later(spark, data_dir, UPDATE), ACCOUNT_KEY))
+
+
+def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A frozen snapshot that honours erasures: the full load without the accounts that were deleted later."""
+    return with_report_names(apply.apply_deletes(*_full_load_and_later(spark, data_dir, DELETE), ACCOUNT_KEY))
+
+
+def rejected_account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows that a consumer would refuse if it required every account to have a holder, and why."""
+    required = (*ACCOUNT_KEY, "holder")
+    schema = StructType([StructField(f.name, f.dataType, f.name not in required) for f in ACCOUNT_SCHEMA])
+    rejected = conform_batch(account_changes(spark, data_dir), Manifest(ACCOUNT_KEY, schema)).rejected
+    return with_report_names(rejected).withColumnRenamed(REASON, "reason")
+
+
 def append_keyless_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the account batches as if the table had no key; per batch, what was appended and what refused."""
     target = work_folder(spark, "keyless")
@@ -147,7 +183,9 @@ def replica_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spend = join_lookup(txns, merchants.select(*MERCHANT_KEY, "category"), MERCHANT_KEY, spread_by=TXN_KEY)
     return spend.groupBy(F.col("created_on").cast("date").alias("created_day"), "category", "currency").agg(
-        F.count("*").alias("n_txns"), F.count_distinct("card_id").alias("n_cards"), F.sum("amount").alias("total_amount")
+        F.count("*").alias("n_txns"),
+        F.count_distinct("card_id").alias("n_cards"),
+        F.sum("amount").alias("total_amount"),
     )
 
 

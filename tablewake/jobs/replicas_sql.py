@@ -18,7 +18,7 @@ SELECT batch_seq, count(*) AS n_rows,
        count(*) FILTER (is_valid AND marker = 2) AS n_deletes, count(*) FILTER (is_valid AND marker = 4) AS n_upserts,
        count(*) FILTER (NOT is_valid) AS n_invalid, count(DISTINCT (branch, account_id)) FILTER (is_valid) AS n_keys,
        max(modified_on) FILTER (is_valid) AS max_modified_on, max(landed_at) AS landed_at
-FROM judged GROUP BY batch_seq"""
+FROM checked GROUP BY batch_seq"""
 
 ACCOUNTS_AS_OF_BATCH = f"""
 WITH {ACCOUNT_CHANGES}
@@ -95,6 +95,20 @@ SELECT {TXN_COLUMNS},
 FROM txn_states WHERE run_no = 1 OR run_no = 3 AND modified_on IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY run_no DESC) = 1"""
 
+LOAD_WITH_INSERTS, LOAD_WITH_UPDATES, LOAD_WITH_DELETES = (
+    f"""
+WITH {ACCOUNT_CHANGES}
+SELECT {ACCOUNT_COLUMNS}, batch_seq, row_pos FROM ({accounts_after(f"batch_seq <= 1 OR marker = {marker}")})"""
+    for marker in (0, 1, 2)
+)
+
+REJECTED_ACCOUNT_ROWS = f"""
+WITH {ACCOUNT_CHANGES}
+SELECT {ACCOUNT_COLUMNS}, batch_seq, row_pos, marker AS row_marker,
+       CASE WHEN branch IS NULL OR account_id IS NULL THEN 'null_key' WHEN NOT is_valid THEN 'bad_marker'
+            ELSE 'null_required' END AS reason
+FROM checked WHERE NOT is_valid OR holder IS NULL AND marker <> 2"""
+
 KEYLESS_APPENDS = f"""
 WITH {ACCOUNT_CHANGES}
 SELECT batch_seq, count(*) FILTER (marker = 0) AS n_appended, count(*) - n_appended AS n_refused,

@@ -15,7 +15,10 @@ EXPIRE_PENDING = Update(
 PURGE_OLD = Delete(where="created_on < TIMESTAMP_NTZ'2024-01-15 00:00:00' AND txn_status != 'disputed'")
 SALARY_REVISION = (
     Update(where="salary < 5000", assignments={"salary": "salary + 1000"}),
-    Update(where="salary BETWEEN 5000 AND 5500", assignments={"salary": "5500", "emp_name": "emp_name || ' (revised)'"}),
+    Update(
+        where="salary BETWEEN 5000 AND 5500",
+        assignments={"salary": "5500", "emp_name": "emp_name || ' (revised)'"},
+    ),
     Delete(where="salary > 5900"),
 )
 

@@ -160,7 +160,8 @@ def sync_project(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.spec.def_id, run.spec.name, run.outcome, seq, parse_cursor(cursor)
 
     schema = "def_id bigint, query_name string, outcome string, batch_seq bigint, max_stamp timestamp_ntz"
-    counts = _marker_counts(spark, {run.spec.def_id: (run.landing.root.path, run.receipt) for run in runs if run.receipt})
+    published = {run.spec.def_id: (run.landing.root.path, run.receipt) for run in runs if run.receipt}
+    counts = _marker_counts(spark, published)
     sizes = (f"IF(batch_seq IS NULL, NULL, zeroifnull({n})) AS {n}" for n in ("n_rows", "n_updates", "n_deletes"))
     report = small_frame(spark, map(line, runs), schema).join(counts, F.expr("def_id = publication"), "left")
     return report.selectExpr("def_id", "query_name", "outcome", "batch_seq", *sizes, "max_stamp")

@@ -49,10 +49,10 @@ def last_sent(states: str, key: str) -> str:
 
 ACCOUNT_CHANGES = """marked AS (
     SELECT *, CASE WHEN has_marker THEN row_marker ELSE 0 END AS marker FROM account_batches),
-judged AS (
+checked AS (
     SELECT *, coalesce(branch IS NOT NULL AND account_id IS NOT NULL AND marker IN (0, 1, 2, 4), false) AS is_valid
     FROM marked),
-valid AS (SELECT * FROM judged WHERE is_valid)"""
+valid AS (SELECT * FROM checked WHERE is_valid)"""
 
 
 def accounts_after(condition: str = "true") -> str:

@@ -62,8 +62,8 @@ def with_effects(changes: DataFrame, keys: Sequence[str], base: DataFrame | None
     """
     rows = changes if base is None else union_evolving([changes, mark_only_insert(base.drop(*BATCH_ORDER))])
     before = previous_row(MARKER, *payload_columns(rows, keys))
-    judged = along_key(rows, keys, BATCH_ORDER, **{_BEFORE: before}).where(f"{SEQ} IS NOT NULL")
-    return judged.select(*all_quoted(changes.columns), _effect(rows, keys).alias(EFFECT))
+    compared = along_key(rows, keys, BATCH_ORDER, sized_by=changes, **{_BEFORE: before}).where(f"{SEQ} IS NOT NULL")
+    return compared.select(*all_quoted(changes.columns), _effect(rows, keys).alias(EFFECT))
 
 
 def effective_changes(changes: DataFrame, keys: Sequence[str], base: DataFrame | None = None) -> DataFrame:

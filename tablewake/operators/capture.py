@@ -13,7 +13,7 @@ from tablewake.functions.columns import DELETE, INSERT, UPDATE, all_quoted, any_
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat, Position, position_literal
 from tablewake.operators.markers import as_expression
 from tablewake.operators.schema import align
-from tablewake.operators.skew import along_key, row_number, running_min
+from tablewake.operators.skew import along_key, join_lookup, row_number
 
 
 class Captured(NamedTuple):
@@ -31,7 +31,7 @@ def _entries(rows: DataFrame, lsn: Position, marker: int, form: LogFormat) -> Da
     return rows.select(position.alias(form.position), *sequence, operation, "*")
 
 
-def judge_offers(
+def decide_offers(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None
 ) -> DataFrame:
     """The offered rows with ``offer_no``, their place among the offers of their key, and ``outcome``.
@@ -40,23 +40,17 @@ def judge_offers(
     table holds are ``exists``, and those with a null in the key ``null_key``. Offers go by the ``order``
     columns, by default by their values.
 
-    The table's keys join the offers as rows that sort first, so no join has to cope with a key that is
-    offered very often.
+    The table is narrowed to the offered keys first, so a small insert scans its key columns but does not
+    shuffle them.
     """
-    offers = rows.withColumn("__offered__", F.lit(1))
-    taken = table.selectExpr(*all_quoted(keys), "0 AS __offered__")
-    ranked = along_key(
-        offers.unionByName(taken, allowMissingColumns=True),
-        keys,
-        ["__offered__", *(order or rows.columns)],
-        __place__=row_number(),
-        __free__=running_min(F.col("__offered__")),
-    )
+    names = all_quoted(keys)
+    taken = table.select(*names).join(rows.select(*names).distinct(), list(keys), "left_semi")
+    ranked = along_key(rows, keys, order or rows.columns, offer_no=row_number())
+    decided = join_lookup(ranked, taken.withColumn("__taken__", F.lit(True)), keys, ["offer_no"], sized_by=rows)
     outcome = F.when(any_null(keys), "null_key").otherwise(
-        F.expr("CASE WHEN __free__ = 0 THEN 'exists' WHEN __place__ = 1 THEN 'inserted' ELSE 'repeated' END")
+        F.expr("CASE WHEN __taken__ THEN 'exists' WHEN offer_no = 1 THEN 'inserted' ELSE 'repeated' END")
     )
-    offer_no = F.expr("__place__ - 1 + __free__ AS offer_no")
-    return ranked.where("__offered__ = 1").select(*all_quoted(rows.columns), offer_no, outcome.alias("outcome"))
+    return decided.select(*all_quoted(ranked.columns), outcome.alias("outcome"))
 
 
 def capture_insert(
@@ -67,12 +61,12 @@ def capture_insert(
     order: Sequence[str] | None = None,
     form: LogFormat = DEFAULT_FORMAT,
 ) -> Captured:
-    """Insert the rows that keep the key unique and refuse the others; see ``judge_offers``."""
-    return insert_judged(table, judge_offers(table, rows, keys, order), lsn, form)
+    """Insert the rows that keep the key unique and refuse the others; see ``decide_offers``."""
+    return insert_decided(table, decide_offers(table, rows, keys, order), lsn, form)
 
 
-def insert_judged(table: DataFrame, offers: DataFrame, lsn: Position, form: LogFormat = DEFAULT_FORMAT) -> Captured:
-    """The second half of ``capture_insert``, for callers that store the judged offers first."""
+def insert_decided(table: DataFrame, offers: DataFrame, lsn: Position, form: LogFormat = DEFAULT_FORMAT) -> Captured:
+    """The second half of ``capture_insert``, for callers that store the decided offers first."""
     accepted = align(offers.where("outcome = 'inserted'"), table.schema.toNullable())
     return Captured(table.union(accepted), _entries(accepted, lsn, INSERT, form), offers)
 

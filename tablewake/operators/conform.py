@@ -95,4 +95,5 @@ def conform_batch(changes: DataFrame, manifest: Manifest) -> Conformed:
     # Filtering on the faults and not on their name lets a Parquet scan skip row groups that have none.
     faulty = any_of(faults.values())
     valid = mark(changes.where(~faulty).withColumns(converted).drop(RAW), F.col(MARKER).cast("int"))
-    return Conformed(valid, changes.where(faulty).withColumn(REASON, first_reason(**faults)))
+    # Rejects are few and scattered, and would otherwise be written as one tiny file per task.
+    return Conformed(valid, changes.where(faulty).withColumn(REASON, first_reason(**faults)).hint("rebalance"))

@@ -1,5 +1,6 @@
 """Mirror definitions: the rows of the control table, each saying what to mirror and how far it has come."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ DEFINITION_SCHEMA = """
     def_id bigint, project_name string, connection_name string, query_name string, base_query string,
     unique_keys string, timestamp_keys string, change_detection_mode string, change_detection_code string,
     next_file_sequence bigint, saved_cursor string, active boolean, created_at timestamp_ntz"""
+# Log-based definitions also say how to ask for the newest position, the whole table and its log.
+LOG_QUERY_COLUMNS = "query_new_lsn string, query_full string, query_incremental string"
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,15 @@ class MirrorSpec:
             changes_query=optional.get("query_incremental"),
         )
 
+    def to_row(self, def_id: int, project: str) -> tuple:
+        """The values of ``DEFINITION_SCHEMA`` and ``LOG_QUERY_COLUMNS``, without a time of creation."""
+        return (
+            *(def_id, project, self.connection, self.name, self.base_query),
+            *(json.dumps(list(self.keys)), json.dumps(list(self.stamps)), self.mode, self.condition),
+            *(self.next_seq, self.cursor, self.active, None),
+            *(self.position_query, self.changes_query and self.base_query, self.changes_query),
+        )
+
 
 def check_definitions(definitions: DataFrame) -> DataFrame:
     """The definitions with their decoded lists, every one of their ``problems``, and their ``next_load``.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tablewake.errors import DefinitionError
-from tablewake.functions.columns import column, require_columns
+from tablewake.functions.columns import all_quoted, column, require_columns
 from tablewake.functions.stamps import STAMP_TYPES, stamp_literal, wall_clock
 
 
@@ -103,15 +103,17 @@ def take_cursor(rows: DataFrame, stamps: Sequence[str], expected_from: datetime
 def cursor_profile(rows: DataFrame, stamps: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``max_<stamp>`` for each stamp, their ``cursor``, and ``n_on_cursor``.
 
-    Rows on the cursor are the ones that an inclusive sync sends again at every run. Rows are counted per
-    distinct newest stamp first, so one scan finds the cursor and its ties.
+    Rows on the cursor are the ones that an inclusive sync sends again at every run. A group stands for a
+    source table. A first scan finds their cursors, so that the second shuffles only a few counts.
     """
     values = {name: wall_clock(column(name), kind) for name, kind in _stamp_types(rows, stamps).items()}
-    groups = [column(name) for name in by]
-    per_stamp = rows.groupBy(*groups, _greatest(list(values.values())).alias("cursor")).agg(
+    groups, newest = all_quoted(by), _greatest(list(values.values()))
+    cursors = {row[-1] for row in rows.groupBy(*groups).agg(F.max(newest)).collect()} - {None}
+    on_a_cursor = F.when(newest.isin([stamp_literal(cursor) for cursor in cursors]), newest)
+    counts = rows.groupBy(*groups, on_a_cursor.alias("cursor")).agg(
         F.count("*").alias("n_rows"), *(F.max(value).alias(f"max_{name}") for name, value in values.items())
     )
-    return per_stamp.groupBy(*groups).agg(
+    return counts.groupBy(*groups).agg(
         F.sum("n_rows").alias("n_rows"),
         *(F.max(column(f"max_{name}")).alias(f"max_{name}") for name in values),
         F.max("cursor").alias("cursor"),

@@ -30,7 +30,7 @@ def _payload(log: DataFrame, keys: Sequence[str], form: LogFormat) -> list[str]:
 
 def _entries_with_before(table: DataFrame, log: DataFrame, keys: Sequence[str], form: LogFormat) -> DataFrame:
     before = previous_row(MARKER, *_payload(log, keys, form))
-    rows = along_key(_timeline(table, log, form), keys, form.order, **{_BEFORE: before})
+    rows = along_key(_timeline(table, log, form), keys, form.order, sized_by=log, **{_BEFORE: before})
     return rows.where(column(form.position).isNotNull())
 
 
@@ -91,6 +91,7 @@ def row_versions(
         _timeline(table, log, form),
         keys,
         form.order,
+        sized_by=log,
         version_no=running_sum(is_version.cast("int")),
         __next__=next_row(moment, form.operation),
     )

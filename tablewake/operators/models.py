@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import SEQ, all_quoted, column, data_columns, quoted
+from tablewake.functions.columns import SEQ, all_quoted, column, data_columns, payload_columns, quoted
 from tablewake.operators.compare import OLD, pair_marker, pair_rows
+from tablewake.session import as_lookup
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -47,10 +48,10 @@ def forecast_hourly_rows(rows: DataFrame, stamp: str, first_day: date, last_day:
 
 
 def label_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The old rows with ``changed``: whether the new state lacks the row or holds it with other values."""
+    """The old rows with ``changed``: whether ``new`` lacks the row, or differs in one of its own columns."""
     pairs = pair_rows(old, new, keys, "left")
     values = [quoted(name) if name in keys else f"{OLD}.{quoted(name)}" for name in data_columns(old)]
-    return pairs.select(*values, pair_marker(pairs).isNotNull().alias("changed"))
+    return pairs.select(*values, pair_marker(pairs, payload_columns(new, keys)).isNotNull().alias("changed"))
 
 
 def age_class(rows: DataFrame, stamp: str) -> Column:
@@ -106,7 +107,7 @@ class ChangeModel:
             (wider, g) -> (zeroifnull(g.n_changed) + {self.prior_rows}D * wider)
                           / (zeroifnull(g.n_rows) + {self.prior_rows}D))""")
         chances = groups.join(known, ["depth", "__group__"], "left").groupBy("__cell__").agg(narrowing.alias(name))
-        return rows.select("*", cell).join(chances, "__cell__", "left").drop("__cell__")
+        return rows.select("*", cell).join(as_lookup(chances), "__cell__", "left").drop("__cell__")
 
 
 def flag_outliers(
@@ -120,14 +121,16 @@ def flag_outliers(
     not dragged along by the batches that should be flagged.
 
     Adds ``usual_records``, ``score`` (the largest deviation), ``reasons`` and ``is_unusual``. Batch 1 is a
-    full load and is not judged, nor is a folder with fewer than ``min_history`` later batches; their score
+    full load and is not scored, nor is a folder with fewer than ``min_history`` later batches; their score
     is null.
     """
     # These transforms give counts and shares a chance variation that does not depend on their level.
     measures = {"size": "ln(n_records + 1)"} | {
         name: f"asin(sqrt(try_divide({count}, n_records)))" for count, name in shares.items()
     }
-    noise = {"size": "exp(-usual_size)"} | dict.fromkeys(shares.values(), "try_divide(0.25D, n_records)")
+    # A share is uncertain twice: in this batch, and in the usual batch, where a rare kind may never show.
+    share_noise = "0.25D * (try_divide(1, n_records) + exp(-usual_size))"
+    noise = {"size": "exp(-usual_size)"} | dict.fromkeys(shares.values(), share_noise)
     measured = batches.withColumns({name: F.expr(f"IF({SEQ} > 1, {sql}, NULL)") for name, sql in measures.items()})
 
     def medians(rows: DataFrame, **values: str) -> DataFrame:
@@ -142,10 +145,10 @@ def flag_outliers(
         f" ({name} - usual_{name}) / sqrt(power({_MAD_TO_SIGMA} * spread_{name}, 2) + {noise[name]}) AS z)"
         for name in measures
     )
-    judged = centred.join(spread, "folder").withColumn(
+    scored = centred.join(spread, "folder").withColumn(
         "deviations", F.expr(f"IF(n_history >= {min_history}, array({deviations}), array())")
     )
-    return judged.selectExpr(
+    return scored.selectExpr(
         *all_quoted(batches.columns),
         "BIGINT(round(exp(usual_size) - 1)) AS usual_records",
         "array_max(transform(deviations, d -> abs(d.z))) AS score",

@@ -16,12 +16,12 @@ from tablewake.functions.columns import (
     all_quoted,
     any_null,
     column,
-    quoted,
     require_columns,
     row_of,
 )
 from tablewake.operators.apply import latest_per_key
 from tablewake.operators.conform import first_reason, is_valid
+from tablewake.session import spread
 
 MARKER_COUNTS = {"n_inserts": INSERT, "n_updates": UPDATE, "n_deletes": DELETE, "n_upserts": UPSERT}
 
@@ -87,7 +87,7 @@ def _counterexamples(rows: DataFrame, candidates: Sequence[frozenset[int]]) -> t
         return f"struct({number} AS candidate, {', '.join(values)})"
 
     projections = ", ".join(values_in(number, candidate) for number, candidate in enumerate(candidates))
-    grouped = rows.select(F.expr(f"inline(array({projections}))"), row_of(rows.columns).alias("whole"))
+    grouped = spread(rows).select(F.expr(f"inline(array({projections}))"), row_of(rows.columns).alias("whole"))
     extremes = grouped.groupBy(*grouped.columns[:-1]).agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
     flags = ", ".join(f"NOT (low.{name} <=> high.{name})" for name in names)
     found = extremes.where("low != high").selectExpr("candidate", f"array({flags})").distinct().collect()
@@ -120,6 +120,8 @@ def candidate_keys(rows: DataFrame) -> DataFrame:
             candidates = _hitting(candidates, difference)
 
     keys = [[names[n] for n in sorted(candidate)] for candidate in candidates]
-    reports = (F.struct(F.lit(key).alias("key_columns"), F.count_if(any_null(key)).alias("n_null_rows")) for key in keys)
+    reports = [
+        F.struct(F.lit(key).alias("key_columns"), F.count_if(any_null(key)).alias("n_null_rows")) for key in keys
+    ]
     with_nulls = rows.where(any_null(names)).distinct()
     return with_nulls.agg(F.array(*reports).alias("keys")).select(F.inline("keys"))

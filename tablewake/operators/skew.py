@@ -119,14 +119,17 @@ def _cuts_passed(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) ->
     )
 
 
-def along_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+def along_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, **scans: Scan
+) -> DataFrame:
     """Add a column per scan, computed along each key's rows in ``order``; with no keys, along all rows.
 
     An oversized key is cut into consecutive slices, and the window runs per slice. What a slice needs
     from the others is carried over from a summary with one row per slice, so the table is shuffled once.
     The order must tell a key's rows apart, and ``rows`` must give the same rows each time it is read.
+    ``sized_by`` is a relation that is cheaper to sample and has about the same keys and order values.
     """
-    cuts = _sample_cuts(rows, keys, order)
+    cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, order)
     if not cuts:
         whole_key = Window.partitionBy(*all_quoted(keys)).orderBy(*all_quoted(order))
         return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
@@ -157,13 +160,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return along_key(rows, (), order, **{name: row_number()}).withColumn(name, F.col(name) + after)
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Left-join facts to a lookup table of any size that has one row per key.
 
     The facts of an oversized key, null included, are salted by the ``spread_by`` columns, and only the
-    lookup rows of those keys are repeated.
+    lookup rows of those keys are repeated. ``sized_by`` is as in ``along_key``.
     """
-    cuts = _sample_cuts(facts, keys, ())
+    cuts = _sample_cuts(facts if sized_by is None else sized_by, keys, ())
     if not cuts:
         return facts.join(lookup, list(keys), "left")
     # Equal values must hash alike on both sides, which they do only if their types agree.

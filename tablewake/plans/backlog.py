@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,15 @@ from tablewake.operators.skew import along_key, running_sum
 from tablewake.plans.consume import Consumer
 from tablewake.plans.detectors import Extract
 from tablewake.plans.sync import SyncRun
-from tablewake.session import materialize
+from tablewake.session import materialize, run_concurrently
+from tablewake.sinks.publish import StagedBatch
 from tablewake.sinks.store import Store, Version
 from tablewake.sources.batches import read_landing_parquet
 from tablewake.sources.landing import LandingTable
 
+# Batches do not depend on each other until they are published, so this many are written side by side.
+STAGED_AHEAD = 5
+
 
 @dataclass(frozen=True)
 class Span:
@@ -74,22 +79,29 @@ def catch_up(
     """Publish and apply the log's unconsumed entries in batches of bounded size; returns how many.
 
     A batch never splits a transaction, so the replica only ever shows states that the source had. It holds
-    each key's last entry, and the position is saved after it, so a stop costs at most one batch of work.
-    ``table`` is the table before the log's first entry, and is loaded if the landing table is empty.
+    each key's last entry, and the position is saved after it, so a restart continues there. ``table`` is the
+    table before the log's first entry, and is loaded if the landing table is empty.
     """
-    run = SyncRun(table, path, keys, keys_enforced=True)
+    spark = table.sparkSession
+    run = SyncRun(table, path, keys)
     if not run.state.last_seq:
         run.send(Extract(table, None, one_row_per_key=True))
-    consumer = Consumer(table.sparkSession, path, target)
+    consumer = Consumer(spark, path, target)
     consumer.apply()
-    pending = all_changes(entries_between(log, run.state.cursor, None, form), form=form)
-    published = 0
-    for span in islice(bounded_spans(pending, limit, form), max_batches):
+
+    def stage_span(span: Span) -> tuple[Extract, StagedBatch]:
         entries = latest_per_key(all_changes(log, span.first_lsn, span.last_lsn, form), keys, form.order)
         extract = Extract(log_to_markers(entries, keys, form), span.last_lsn, one_row_per_key=True)
-        run.send(extract, span=vars(span))
-        consumer.apply()
-        published += 1
+        return extract, run.stage(extract)
+
+    pending = all_changes(entries_between(log, run.state.cursor, None, form), form=form)
+    spans = islice(bounded_spans(pending, limit, form), max_batches)
+    published = 0
+    while upcoming := list(islice(spans, STAGED_AHEAD)):
+        for span, staged in zip(upcoming, run_concurrently(spark, (partial(stage_span, span) for span in upcoming))):
+            run.send(*staged, span=vars(span))
+            consumer.apply()
+            published += 1
     return published
 
 

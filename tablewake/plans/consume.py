@@ -17,7 +17,7 @@ from tablewake.functions.columns import BATCH_ORDER, SEQ
 from tablewake.operators.apply import replay_changes, surviving
 from tablewake.operators.conform import conform_batch
 from tablewake.sinks.replica import QUARANTINE, Replica
-from tablewake.sinks.store import Version
+from tablewake.sinks.store import Stored, Version
 from tablewake.sources.batches import read_batches
 from tablewake.sources.landing import Batch, LandingTable, unbroken_run
 from tablewake.sources.manifest import Manifest
@@ -25,10 +25,14 @@ from tablewake.sources.manifest import Manifest
 
 @dataclass(frozen=True)
 class ApplyStatus:
-    """How far a replica has come, and the complete batches that wait behind a missing number."""
+    """How far a replica has come, and the complete batches that wait behind a missing number.
+
+    ``next_is_unfinished`` says that the next batch has begun to land but is not complete.
+    """
 
     applied_seq: int
     waiting: tuple[int, ...] = ()
+    next_is_unfinished: bool = False
 
     @property
     def missing_seq(self) -> int | None:
@@ -83,6 +87,8 @@ class Consumer:
             due = unique
         rows = read_batches(self.landing, due, self._schema, self.options.new_columns)
         valid, rejected = conform_batch(rows, self.landing.manifest)
+        if all(batch.receipt and batch.receipt.all_valid for batch in due):
+            rejected = Stored.empty(rejected.schema)
         prepared = self.replica.prepare(
             parent, valid, rejected, one_row_per_key=due == unique, applied_seq=due[-1].seq, load_id=self._load_id
         )
@@ -91,14 +97,21 @@ class Consumer:
         return prepared
 
     def apply(self, upto_seq: int | None = None) -> ApplyStatus:
-        applied = self._start().progress.get("applied_seq", 0)
+        """Apply the batches that are due, and note in the replica's progress which are left ``waiting``."""
+        version = self._start()
+        applied = version.progress.get("applied_seq", 0)
         landed = self.landing.batches(applied, upto_seq)
         reachable = applied + len(unbroken_run(landed, applied))
         while applied < reachable:
-            applied = self.replica.commit(self.prepare(reachable)).progress["applied_seq"]
+            version = self.replica.commit(self.prepare(reachable))
+            applied = version.progress["applied_seq"]
+        waiting = [batch.seq for batch in landed if batch.seq > applied]
         if not applied and self._schema:
             self.replica.declare(self._schema, applied_seq=0)
-        return ApplyStatus(applied, tuple(batch.seq for batch in landed if batch.seq > applied))
+        elif applied and waiting != version.progress.get("waiting", []):
+            self.replica.store.commit(self.replica.store.prepare(version, waiting=waiting))
+        is_unfinished = (upto_seq is None or applied < upto_seq) and self.landing.batch_location(applied + 1).exists()
+        return ApplyStatus(applied, tuple(waiting), is_unfinished)
 
 
 def apply_landing(

@@ -76,6 +76,11 @@ class Detector(Protocol):
         """The next batch, or ``None`` if it is already known that there is nothing to send."""
 
 
+def _in_few_files(changed: DataFrame) -> DataFrame:
+    """Changed rows are scattered over the source, and would otherwise land as one tiny file per scan task."""
+    return changed.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class FullLoad:
     """Every row, unmarked, with a cursor over ``stamps`` if there are any."""
@@ -110,6 +115,7 @@ class AuditStamps:
         if saved and not cursor:
             return None
         rows = stamped_up_to(pending, cursor, stamps)
+        rows = _in_few_files(rows) if saved else rows
         return Extract(rows, format_cursor(cursor), context.keys_enforced, skip_empty=True)
 
 
@@ -130,7 +136,8 @@ class InclusiveStamps:
         pending = changed_since_inclusive(source, saved, self.stamps)
         marked = mark_only_insert(pending) if self.condition is None else mark_by_condition(pending, self.condition)
         cursor = take_cursor(source, self.stamps, expected_from=saved)
-        return Extract(stamped_up_to(marked, cursor, self.stamps), format_cursor(cursor), context.keys_enforced)
+        rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps))
+        return Extract(rows, format_cursor(cursor), context.keys_enforced)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def refresh_registry(tables: DataFrame, columns: DataFrame, registry: DataFrame,
         .agg(F.min("data_type").alias("data_type"))
     )
     store.save(
-        registry=kept.unionByName(added.drop("outcome")).select("entry_id", *COLUMN_IDENTITY, "data_type", "unique_key"),
+        registry=kept.unionByName(added.drop("outcome")),
         sources=with_object_name(tables).select("object_id", "connection_name", "object_name", "is_tracked_by_cdc"),
         last_refresh=written,
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import DefinitionError
-from tablewake.operators.capture import capture_delete, capture_update, insert_judged, judge_offers
+from tablewake.operators.capture import capture_delete, capture_update, decide_offers, insert_decided
 from tablewake.operators.changelog import LogFormat
 from tablewake.operators.schema import union_evolving
 from tablewake.sinks.store import Store
@@ -65,11 +65,11 @@ class CapturedTable:
             lsn += 1
             match statement:
                 case Insert(rows, order):
-                    # Table, log and report all depend on the verdicts, so these are computed only once.
-                    judged = judge_offers(table, rows, self.keys, order).withColumn("lsn", F.lit(lsn).cast("bigint"))
-                    offers = self.store.write(judged)
+                    # Table, log and report all depend on the outcomes, so these are computed only once.
+                    decided = decide_offers(table, rows, self.keys, order).withColumn("lsn", F.lit(lsn).cast("bigint"))
+                    offers = self.store.write(decided)
                     appended["offers"] = appended["offers"] + offers if appended else offers
-                    result = insert_judged(table, self.store.scan(offers), lsn, STATEMENT_LOG)
+                    result = insert_decided(table, self.store.scan(offers), lsn, STATEMENT_LOG)
                 case Update(where, assignments):
                     if set(assignments) & set(self.keys):
                         raise DefinitionError("a key cannot be updated; delete the row and insert it anew")

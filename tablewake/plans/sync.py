@@ -68,7 +68,6 @@ class SyncRun:
     """
 
     def __init__(self, source: DataFrame, path: str, keys: Sequence[str], keys_enforced: bool = False):
-        require_columns(source, keys, "key")
         self.source, self.keys, self.keys_enforced = source, keys, keys_enforced
         self.landing = LandingTable(source.sparkSession, path)
         manifest = reload_manifest(self.landing, source, keys)
@@ -99,7 +98,9 @@ class SyncRun:
         return stage(self.landing, extract.rows)
 
     def publish(self, extract: Extract, staged: StagedBatch, **notes) -> Receipt | None:
-        if extract.skip_empty and not staged.rows:
+        # A reload takes over only with its first batch, so that one is published even if it is empty.
+        is_reload = self.landing.generation > 1 and not self.state.last_seq
+        if extract.skip_empty and not staged.rows and not is_reload:
             staged.draft.discard()
             return None
         return publish(self.landing, staged, None, extract.one_row_per_key, {"cursor": extract.cursor, **notes})
@@ -117,6 +118,10 @@ class SyncRun:
         self.record(receipt.last_seq if receipt else self.state.last_seq, extract.cursor)
         return receipt
 
+    def complete(self, detector: Detector) -> Receipt | None:
+        """The whole run. One that recovered a batch has thereby done the work of the run it repeats."""
+        return self.recovered or self.send(self.extract(detector))
+
 
 def sync_table(
     source: DataFrame, path: str, keys: Sequence[str], detector: Detector, keys_enforced: bool = False
@@ -125,8 +130,8 @@ def sync_table(
 
     Set ``keys_enforced`` if the keys are the source's primary key; consumers then need not look for repeats.
     """
-    run = SyncRun(source, path, keys, keys_enforced)
-    return run.recovered or run.send(run.extract(detector))
+    require_columns(source, keys, "key")
+    return SyncRun(source, path, keys, keys_enforced).complete(detector)
 
 
 def sync_incremental(

@@ -3,28 +3,28 @@
 Keys come from the catalog in one query, and the tables then run as concurrent Spark jobs.
 """
 
-import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import quoted, small_frame
+from tablewake.functions.columns import quoted
 from tablewake.operators.catalog import Catalog, discover_keys
-from tablewake.operators.definitions import CONDITION
+from tablewake.operators.definitions import CONDITION, MirrorSpec
 from tablewake.plans.detectors import AuditStamps, FullLoad
-from tablewake.plans.sync import SyncRun, request_restart, sync_table
+from tablewake.plans.sync import SyncRun, request_restart
 from tablewake.session import run_concurrently
 from tablewake.sinks.control import ControlTable
 from tablewake.sources.database import Source, scan_table
 from tablewake.sources.landing import LandingTable, Receipt, table_path
 
-_REGISTERED = """
-    project_name string, connection_name string, query_name string, base_query string, unique_keys string,
-    timestamp_keys string, change_detection_mode string, change_detection_code string,
-    next_file_sequence bigint, saved_cursor string"""
+logger = logging.getLogger(__name__)
+
+# The catalog of the schema that holds the tables, or else the keys that a user has chosen for them.
+Keys = Catalog | Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -38,20 +38,30 @@ class TableOutcome:
     receipt: Receipt | None
 
 
-def primary_keys(catalog: Catalog, tables: Sequence[str]) -> dict[str, list[str]]:
-    """The key columns of the named tables in a catalog of one schema; empty where there is no primary key."""
+def primary_keys(catalog: Keys, tables: Sequence[str]) -> dict[str, list[str]]:
+    """The key columns of the named tables; empty where a table has none."""
+    if not isinstance(catalog, Catalog):
+        return {name: list(catalog.get(name, ())) for name in tables}
     listed = catalog.tables.where(F.col("table_name").isin(*tables))
     keys = discover_keys(listed, catalog.columns, catalog.indexes)
     found = dict(keys.groupBy("table_name").agg(F.min_by("key_columns", "object_id")).collect())
     return {name: found.get(name, []) for name in tables}
 
 
+def _scan(spark: SparkSession, source: Source, name: str, keys: Sequence[str]) -> DataFrame:
+    """An outdated catalog does not stop the rows from landing, but consumers will not be able to apply them."""
+    rows = scan_table(spark, source, name)
+    if missing := [key for key in keys if key not in rows.columns]:
+        logger.warning("%s lacks the key columns %s that the catalog names", name, missing)
+    return rows
+
+
 def snapshot_tables(
     spark: SparkSession,
     source: Source,
     tables: Sequence[str],
     root: str,
-    catalog: Catalog,
+    catalog: Keys,
     audit: AuditStamps = AuditStamps(),
     reload: bool = False,
 ) -> list[TableOutcome]:
@@ -62,11 +72,11 @@ def snapshot_tables(
     """
 
     def load(name: str, keys: list[str]) -> TableOutcome:
-        path, rows = table_path(root, name), scan_table(spark, source, name)
+        path, rows = table_path(root, name), _scan(spark, source, name, keys)
         stamps = audit.stamps_of(rows)
         if reload:
             request_restart(spark, path)
-        run = SyncRun(rows, path, keys, keys_enforced=True)
+        run = SyncRun(rows, path, keys, keys_enforced=isinstance(catalog, Catalog))
         if not run.state.last_seq:
             run.send(run.extract(FullLoad(stamps)))
         return TableOutcome(name, path, keys, stamps, run.landing.last_receipt())
@@ -79,7 +89,7 @@ def sync_tables(
     source: Source,
     tables: Sequence[str],
     root: str,
-    catalog: Catalog,
+    catalog: Keys,
     audit: AuditStamps = AuditStamps(),
 ) -> list[TableOutcome]:
     """Publish each table's changes by its audit columns. The catalog is asked only for tables new to the zone."""
@@ -88,9 +98,10 @@ def sync_tables(
     discovered = primary_keys(catalog, new_tables) if new_tables else {}
 
     def sync(name: str) -> TableOutcome:
-        path, rows = table_path(root, name), scan_table(spark, source, name)
         keys = discovered[name] if name in discovered else list(manifests[name].keys)
-        receipt = sync_table(rows, path, keys, audit, keys_enforced=name in discovered)
+        path, rows = table_path(root, name), _scan(spark, source, name, keys)
+        is_primary_key = name in discovered and isinstance(catalog, Catalog)
+        receipt = SyncRun(rows, path, keys, keys_enforced=is_primary_key).complete(audit)
         return TableOutcome(name, path, keys, audit.stamps_of(rows), receipt)
 
     return run_concurrently(spark, (partial(sync, name) for name in manifests))
@@ -105,24 +116,21 @@ def register_tables(
     audit: AuditStamps = AuditStamps(),
 ) -> DataFrame:
     """Add and return a definition for each loaded table that the project lacks, set to follow its load."""
-    spark = control.store.spark
-
-    def definition(table: TableOutcome) -> tuple:
-        return (
-            project,
-            connection,
-            table.name,
-            f"SELECT * FROM {source.relation(table.name)}",
-            json.dumps(table.keys),
-            json.dumps(table.stamps),
-            CONDITION,
-            f"{quoted(audit.modified)} IS NOT NULL" if audit.modified in table.stamps else "false",
-            table.receipt and table.receipt.last_seq + 1,
-            table.receipt and table.receipt.notes.get("cursor"),
+
+    def definition(table: TableOutcome) -> MirrorSpec:
+        return MirrorSpec(
+            name=table.name,
+            base_query=f"SELECT * FROM {source.relation(table.name)}",
+            keys=table.keys,
+            stamps=table.stamps,
+            mode=CONDITION,
+            condition=f"{quoted(audit.modified)} IS NOT NULL" if audit.modified in table.stamps else "false",
+            connection=connection,
+            next_seq=table.receipt and table.receipt.last_seq + 1,
+            cursor=table.receipt and table.receipt.notes.get("cursor"),
         )
 
     defined = control.read().where(F.col("project_name") == project)
-    named = defined.where(F.col("query_name").isin([table.name for table in loaded])).select("query_name")
-    known = {row.query_name for row in named.distinct().collect()}
-    missing = [definition(table) for table in loaded if table.name not in known]
-    return control.add(small_frame(spark, missing, _REGISTERED))
+    named = defined.where(F.col("query_name").isin([table.name for table in loaded]))
+    known = {row.query_name for row in named.select("query_name").distinct().collect()}
+    return control.add_specs(project, [definition(table) for table in loaded if table.name not in known])

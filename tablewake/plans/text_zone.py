@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewake.functions.columns import INSERT, MARKER, POS, RAW, REASON, SEQ
 from tablewake.operators.conform import Conformed
 from tablewake.operators.zone_audit import ready_sequences
-from tablewake.session import materialize
+from tablewake.session import as_lookup
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Store
 from tablewake.sources.text_zone import FOLDER, KEY, batch_files, decode_records, zone_columns, zone_manifests
@@ -51,7 +51,7 @@ def apply_zone(files: DataFrame, target: str, undeclared: Sequence[str] = ()) ->
     applied = replica.store.read(PROGRESS, parent) if PROGRESS in parent.tables else None
     manifests = zone_manifests(files)
     # Fixed once, so that the rows applied and the progress recorded agree even if files keep landing.
-    due = materialize(manifests.join(ready_sequences(batch_files(files, manifests), applied), "folder"))
+    due = as_lookup(manifests.join(ready_sequences(batch_files(files, manifests), applied), "folder"))
     batches = batch_files(files, due).where(f"{SEQ} > applied_seq AND {SEQ} <= ready_seq")
 
     is_keyless = F.col(KEY).isNull()

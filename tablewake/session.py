@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
 
@@ -15,6 +16,8 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def build_session(
@@ -60,6 +63,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores before costly work, but only if they come from fewer files than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute the small side of later joins once, and have it broadcast only if it turns out to be small.
+
+    A larger one is kept in the shared folder and joined by a shuffle, whose skew Spark evens out itself.
+    """
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return materialize(rows).hint("merge")
+
+
 def run_concurrently(
     spark: SparkSession, tasks: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS
 ) -> list[T]:

@@ -1,11 +1,14 @@
 """The stored control table. Every edit writes a new version, so a run in progress is not disturbed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tablewake.functions.columns import small_frame
 from tablewake.functions.stamps import wall_clock
-from tablewake.operators.definitions import DEFINITION_SCHEMA, MirrorSpec, check_definitions
+from tablewake.operators.definitions import DEFINITION_SCHEMA, LOG_QUERY_COLUMNS, MirrorSpec, check_definitions
 from tablewake.operators.schema import align, merge_schemas
 from tablewake.operators.skew import number_rows
 from tablewake.sinks.store import Store, Stored, Version
@@ -33,17 +36,29 @@ class ControlTable:
         rows = check_definitions(self.read().where(F.col("project_name") == project)).collect()
         return sorted(map(MirrorSpec.from_row, rows), key=lambda spec: spec.def_id)
 
+    def _last_id(self, version: Version) -> int:
+        return version.rows(_TABLE) and self.read(version).agg(F.max("def_id")).first()[0]
+
+    def _append(self, version: Version, added: DataFrame, last_id: int) -> DataFrame:
+        added = added.withColumn("created_at", wall_clock(F.current_timestamp(), TimestampType()))
+        added = align(added, merge_schemas([self.read(version).schema, added.schema]))
+        extended = self.store.commit(self.store.prepare(version, append={_TABLE: added}))
+        return self.read(extended).where(F.col("def_id") > last_id)
+
     def add(self, definitions: DataFrame) -> DataFrame:
-        """Add definitions under unused ids, active unless they say otherwise, and return them as stored."""
+        """Add any number of rows as active definitions under unused ids, and return them as stored."""
         version = self.store.version()
-        existing = self.read(version)
-        last_id = existing.agg(F.max("def_id")).first()[0] or 0
+        last_id = self._last_id(version)
         added = number_rows(definitions, definitions.columns, "def_id", after=last_id)
-        defaults = {"active": F.lit(True), "created_at": wall_clock(F.current_timestamp(), TimestampType())}
-        added = added.withColumns({name: value for name, value in defaults.items() if name not in added.columns})
-        added = align(added, merge_schemas([existing.schema, added.schema]))
-        extended = self.store.commit(self.store.prepare(version, append={_TABLE: added}))
-        return self.read(extended).where(F.col("def_id") > last_id)
+        return self._append(version, added.withColumn("active", F.lit(True)), last_id)
+
+    def add_specs(self, project: str, specs: Sequence[MirrorSpec]) -> DataFrame:
+        """Add definitions to a project under unused ids, and return them as stored."""
+        version = self.store.version()
+        last_id = self._last_id(version)
+        rows = (spec.to_row(def_id, project) for def_id, spec in enumerate(specs, last_id + 1))
+        added = small_frame(self.store.spark, rows, f"{DEFINITION_SCHEMA}, {LOG_QUERY_COLUMNS}")
+        return self._append(version, added, last_id)
 
     def _rewrite(self, version: Version, definitions: DataFrame) -> None:
         self.store.commit(self.store.prepare(version, replace={_TABLE: definitions}))

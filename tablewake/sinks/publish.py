@@ -5,16 +5,18 @@ the point of no return: before it nothing has happened, and after it whoever com
 move. A batch is therefore published once or not at all, and is never overwritten.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tablewake.errors import DefinitionError, WriteConflict
-from tablewake.functions.columns import MARKER, all_quoted, column, data_columns, require_columns
+from tablewake.functions.columns import MARKER, all_quoted, any_null, column, data_columns, require_columns
 from tablewake.functions.delimited import Syntax, encode_field, format_field
+from tablewake.operators.conform import is_valid
 from tablewake.operators.schema import align
 from tablewake.sources.files import Draft
 from tablewake.sources.landing import LandingTable, Receipt, data_files
@@ -26,6 +28,7 @@ FLAT_LAYOUT = "spark.tablewake.landing.flatLayout"
 
 # monotonically_increasing_id() counts a partition's rows in these low bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+_IN_NUMBERS_AND_STAMPS = r"[A-Za-z0-9 .:+-]"
 
 
 @dataclass(frozen=True)
@@ -35,44 +38,56 @@ class StagedBatch:
     draft: Draft
     rows: int
     schema: StructType
-
-
-def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count rows as they are written, in the metric ``rows``, without a second pass."""
-    observation = Observation()
-    return rows.observe(observation, F.expr("count(1) AS rows")), observation
+    all_valid: bool
 
 
 def _as_lines(rows: DataFrame, dialect: Dialect) -> DataFrame:
     """Rows as lines of text. Spark's CSV writer would rewrite the line breaks inside values."""
     if dialect.encoding.upper().replace("-", "") != "UTF8":
         raise DefinitionError(f"delimited batches are written in UTF-8, not {dialect.encoding}")
-    syntax = Syntax(*map(F.lit, (dialect.separator, dialect.quote, dialect.escape, dialect.null_token or "")))
-    texts = rows.select(*(format_field(column(field.name), field.dataType).alias(field.name) for field in rows.schema))
-    line = F.concat_ws(dialect.separator, *(encode_field(column(name), syntax) for name in rows.columns))
+    specials = (dialect.separator, dialect.quote, dialect.escape)
+    syntax = Syntax(*map(F.lit, (*specials, dialect.null_token or "")))
+    only_text_is_unsafe = not re.search(_IN_NUMBERS_AND_STAMPS, "".join(specials))
+
+    def encoded(field: StructField) -> Column:
+        text = format_field(column(field.name), field.dataType)
+        is_text = isinstance(field.dataType, StringType | BinaryType)
+        if only_text_is_unsafe and not is_text:
+            return F.coalesce(text, syntax.null_token)
+        return encode_field(text, syntax)
+
+    line = F.concat_ws(dialect.separator, *map(encoded, rows.schema)).alias("line")
     if not dialect.header:
-        return texts.select(line)
+        return rows.select(line)
     names = F.transform(F.lit(rows.columns), lambda name: encode_field(name, syntax))
     with_header = F.concat(F.array_join(names, dialect.separator), F.lit(dialect.row_separator), "line")
-    starts_file = F.expr(f"(monotonically_increasing_id() & {_ROW_IN_PARTITION}) = 0")
-    lines = texts.select(line.alias("line"), starts_file.alias("starts_file"))
-    return lines.select(F.when(F.col("starts_file"), with_header).otherwise(F.col("line")))
+    starts_file = F.expr(f"(monotonically_increasing_id() & {_ROW_IN_PARTITION}) = 0 AS starts_file")
+    return rows.select(line, starts_file).select(F.when(F.col("starts_file"), with_header).otherwise(F.col("line")))
 
 
 def stage(landing: LandingTable, rows: DataFrame) -> StagedBatch:
-    """Write rows in the table's format, marker last. Their order is kept, across part files too."""
+    """Write rows in the table's format, marker last. Their order is kept, across part files too.
+
+    The rows are counted and checked as they are written, which takes no second pass.
+    """
     manifest = landing.required_manifest
-    require_columns(rows, manifest.keys, "key")
     marker = [MARKER] if MARKER in rows.columns else []
     if manifest.dialect and not manifest.dialect.header:
         rows = align(rows, StructType([*manifest.schema, *(rows.schema[name] for name in marker)]))
-    rows, observation = counted(rows.select(*all_quoted(data_columns(rows)), *marker))
+    rows = rows.select(*all_quoted(data_columns(rows)), *marker)
+    if manifest.schema or not set(manifest.keys) <= set(rows.columns):
+        known_valid = F.lit(False)
+    else:
+        known_valid = is_valid(manifest.keys) if marker else ~any_null(manifest.keys)
+    written = Observation()
+    rows = rows.observe(written, F.count("*").alias("rows"), F.count_if(known_valid).alias("valid"))
     draft = Draft(landing.staging)
     if manifest.dialect:
         _as_lines(rows, manifest.dialect).write.text(draft.path, lineSep=manifest.dialect.row_separator)
     else:
         rows.write.parquet(draft.path)
-    return StagedBatch(draft, observation.get["rows"], rows.schema)
+    counts = written.get
+    return StagedBatch(draft, counts["rows"], rows.schema, all_valid=counts["valid"] == counts["rows"])
 
 
 def _uses_flat_layout(landing: LandingTable, last_seq: int) -> bool:
@@ -129,6 +144,7 @@ def publish(
         n_files=n_files,
         flat=flat,
         one_row_per_key=one_row_per_key,
+        all_valid=staged.all_valid,
         notes=notes or {},
     )
     if any(landing.batch_location(n).exists() for n in range(seq, min(receipt.last_seq, last_seq) + 1)):
@@ -139,6 +155,7 @@ def publish(
 
 
 def _append(landing: LandingTable, changes: DataFrame, skip_empty: bool, one_row_per_key: bool) -> Receipt | None:
+    require_columns(changes, landing.required_manifest.keys, "key")
     staged = stage(landing, changes)
     if skip_empty and not staged.rows:
         staged.draft.discard()

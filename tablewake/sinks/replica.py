@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.errors import DefinitionError
-from tablewake.functions.columns import BATCH_ORDER, MARKER, POS, SEQ, all_quoted, require_columns
+from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, require_columns
 from tablewake.operators.apply import apply_changes, latest_per_key, surviving
 from tablewake.operators.markers import mark_only_insert
-from tablewake.operators.schema import union_evolving
+from tablewake.operators.schema import merge_schemas, union_evolving
 from tablewake.sinks.store import Store, Stored, Version
 
 BASE = "base"
@@ -121,7 +121,7 @@ class Replica:
         self,
         parent: Version,
         changes: DataFrame,
-        rejected: DataFrame | None = None,
+        rejected: DataFrame | Stored | None = None,
         one_row_per_key: bool = False,
         alongside: Mapping[str, DataFrame | Stored] | None = None,
         **progress,
@@ -133,6 +133,8 @@ class Replica:
         """
         layout = self._layout(parent)
         keys, versioned_by = layout["keys"], layout["versioned_by"]
+        # Raises now if a column's type has changed in a way that would make the replica unreadable.
+        merge_schemas([changes.schema, *(parent.tables[name].schema for name in {BASE, CHANGES} & set(parent.tables))])
         if keys and not one_row_per_key:
             changes = latest_per_key(changes, keys, versioned_by or BATCH_ORDER)
         has_rows = parent.rows(BASE) or parent.rows(CHANGES)

@@ -9,13 +9,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.errors import MirrorError
 from tablewake.operators.schema import empty_frame, merge_schemas
 from tablewake.session import run_concurrently
-from tablewake.sinks.publish import counted
 from tablewake.sources.files import Draft, Journal, Location, literal_path
 
 
@@ -83,10 +83,9 @@ class Store:
         """Write rows that belong to no table yet. They can be scanned at once, and committed later."""
         if isinstance(rows, Stored):
             return rows
-        rows, observation = counted(rows)
-        draft = Draft(self._data)
-        rows.write.parquet(draft.path)
-        n_rows = observation.get["rows"]
+        draft, written = Draft(self._data), Observation()
+        rows.observe(written, F.expr("count(1) AS rows")).write.parquet(draft.path)
+        n_rows = written.get["rows"]
         if not n_rows:
             draft.discard()
         return Stored((draft.name,) if n_rows else (), n_rows, rows.schema.toNullable())

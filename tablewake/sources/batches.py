@@ -5,6 +5,7 @@ Batches with the same columns share one scan. A batch without a marker column ho
 filled in before batches are combined, so that it cannot be confused with a null marker.
 """
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -13,13 +14,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tablewake.errors import DefinitionError, MirrorError
+from tablewake.errors import DefinitionError, MirrorError, SchemaConflict
 from tablewake.functions.columns import INSERT, MARKER, POS, RAW, SEQ, all_quoted, column, data_columns
 from tablewake.operators.conform import Conformed, conform_batch
 from tablewake.operators.schema import align, empty_frame, merge_schemas, union_evolving
 from tablewake.session import run_concurrently
-from tablewake.sources.files import literal_path
-from tablewake.sources.landing import Batch, LandingTable
+from tablewake.sources.files import Location, literal_path
+from tablewake.sources.landing import Batch, LandingTable, data_files
 from tablewake.sources.manifest import Dialect, Manifest
 
 # A position holds the row's index in its file in these low bits, and the file's number above them.
@@ -66,7 +67,7 @@ class _Delimited:
     def __init__(self, spark: SparkSession, manifest: Manifest):
         self.spark = spark
         self.dialect: Dialect = manifest.dialect
-        self.declared = manifest.schema.names if manifest.schema else []
+        self.declared = manifest.schema.names if manifest.schema else list(manifest.keys)
 
     def _line_end(self, is_ours: bool) -> str:
         """Other producers end lines in LF or CRLF whatever their manifest says. LF finds both."""
@@ -80,6 +81,7 @@ class _Delimited:
             lineSep=self._line_end(is_ours),
             quote=self.dialect.quote,
             escape=self.dialect.escape,
+            charToEscapeQuoteEscaping=self.dialect.escape,
             encoding=self.dialect.encoding,
             nullValue=self._null_token,
             multiLine=True,
@@ -94,11 +96,20 @@ class _Delimited:
     def columns_of(self, batch: Batch) -> StructType:
         if batch.receipt:
             return _text_columns(batch.schema.names)
-        names = [name.removesuffix("\r") for name in self._reader(False).csv(literal_path(batch.path)).columns]
+        names = self._first_fields(batch)
         if not self.dialect.header or not names:
             names = self.declared + [MARKER] * (len(names) > len(self.declared))
+        if len(set(names)) < len(names):
+            raise SchemaConflict(f"the header of {batch.path} repeats a name")
         return _text_columns(names)
 
+    def _first_fields(self, batch: Batch) -> list[str]:
+        location, dialect = Location(self.spark, batch.path), self.dialect
+        files = [location / name for name in data_files(location)] if batch.is_folder else [location]
+        lines = filter(None, (file.first_line(dialect.encoding) for file in files))
+        escape = None if dialect.escape == dialect.quote else dialect.escape
+        return next(csv.reader(lines, delimiter=dialect.separator, quotechar=dialect.quote, escapechar=escape), [])
+
     def scan(self, paths: list[str], schema: StructType, is_ours: bool, tags: list[str]) -> DataFrame:
         reader = self._reader(is_ours).schema(_text_columns([*schema.names, RAW]))
         records = reader.csv(paths).selectExpr("*", *tags)

@@ -6,6 +6,7 @@ from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from tablewake.errors import DefinitionError
 from tablewake.functions.columns import quoted
@@ -44,7 +45,8 @@ class SparkSource:
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def relation(self, name: str) -> str:
-        return quoted(name) if name in self.tables else ".".join(map(quoted, name.split(".")))
+        parts = [name] if name in self.tables else name.split(".")
+        return ".".join(part if part.isascii() and part.isidentifier() else quoted(part) for part in parts)
 
     def table(self, spark: SparkSession, name: str, partitioning: Partitioning | None = None) -> DataFrame:
         return self.tables[name] if name in self.tables else spark.table(self.relation(name))
@@ -64,13 +66,15 @@ class SparkSource:
 class JdbcSource:
     """A relational database. Queries are in its own dialect, and filters on the result are sent to it.
 
-    ``options`` are those of Spark's JDBC reader, such as ``user`` and ``password``. ``partitioning`` is
-    used for every table or query that has its column, unless the call names another.
+    ``options`` are those of Spark's JDBC reader, such as ``user`` and ``password``. Table names without a
+    schema are looked up in ``schema``. Unless a read names its own ``Partitioning``, it is split into
+    ``ranges`` ranges of its first integer column.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    partitioning: Partitioning | None = None
+    schema: str | None = None
+    ranges: int = 8
     identifier_quote: str = '"'
 
     def _identifier(self, name: str) -> str:
@@ -78,7 +82,8 @@ class JdbcSource:
         return quote + name.replace(quote, quote * 2) + quote
 
     def relation(self, name: str) -> str:
-        return ".".join(map(self._identifier, name.split(".")))
+        parts = [self.schema, name] if self.schema and "." not in name else name.split(".")
+        return ".".join(map(self._identifier, parts))
 
     def table(self, spark: SparkSession, name: str, partitioning: Partitioning | None = None) -> DataFrame:
         return self._scan(spark, self.relation(name), partitioning)
@@ -93,9 +98,10 @@ class JdbcSource:
     def _scan(self, spark: SparkSession, relation: str, partitioning: Partitioning | None) -> DataFrame:
         if partitioning is None:
             whole = self._read(spark, relation)
-            if self.partitioning is None or self.partitioning.column not in whole.columns:
+            integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
+            if self.ranges == 1 or not integers:
                 return whole
-            partitioning = self.partitioning
+            partitioning = Partitioning(integers[0], self.ranges)
         name = self._identifier(partitioning.column)
         cuts = partitioning.cuts
         if cuts is None:

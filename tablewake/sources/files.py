@@ -72,6 +72,14 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self, encoding: str) -> str:
+        io = self.spark._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._handle), encoding))
+        try:
+            return (reader.readLine() or "").removeprefix("\ufeff")
+        finally:
+            reader.close()
+
     def create(self, text: str) -> None:
         """Make this file appear whole, or fail if it is already there."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")

@@ -32,7 +32,8 @@ class Receipt:
     """One publication, recorded before its files are moved into place.
 
     It covers the single batch ``seq``, except in the flat layout, where every part file is a batch of
-    its own up to ``last_seq``. ``notes`` carries what the writer needs to resume, such as its cursor.
+    its own up to ``last_seq``. ``one_row_per_key`` spares consumers a shuffle of the rows, and
+    ``all_valid`` a search for rejects. ``notes`` carries what the writer needs to resume, such as its cursor.
     """
 
     seq: int
@@ -43,6 +44,7 @@ class Receipt:
     n_files: int
     flat: bool
     one_row_per_key: bool
+    all_valid: bool
     notes: dict
 
 

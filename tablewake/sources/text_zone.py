@@ -32,6 +32,7 @@ from tablewake.functions.json_text import is_json_object
 from tablewake.functions.stamps import wall_clock
 from tablewake.operators.conform import any_of, first_reason
 from tablewake.operators.schema import wider_type
+from tablewake.session import as_lookup, spread
 from tablewake.sources.files import BINARY_FILES, Location, literal_path
 from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, spark_type
 
@@ -108,7 +109,7 @@ def zone_manifests(files: DataFrame) -> DataFrame:
         escape=setting("EscapeCharacter", Dialect.escape),
         null_token=F.expr("nullif(stated.FileFormatTypeProperties.NullValue, '')"),
     )
-    return parsed.select(
+    manifests = parsed.select(
         "folder",
         F.expr("coalesce(stated.KeyColumns, respelled.keyColumns) AS key_columns"),
         F.expr("filter(coalesce(stated.SchemaDefinition.Columns, array()), c -> c.Name IS NOT NULL) AS declared"),
@@ -116,18 +117,14 @@ def zone_manifests(files: DataFrame) -> DataFrame:
             f"coalesce(stated.FileExtension, IF(stated.FileFormat = '{DELIMITED_FORMAT}', 'csv', 'parquet'))"
         ).alias("extension"),
         F.expr("stated.FileFormatTypeProperties.FirstRowAsHeader IS NOT FALSE AS has_header"),
-        _as_struct(syntax).alias("syntax"),
-        _as_struct(patterns_of(syntax)).alias("patterns"),
+        *(value.alias(name) for name, value in syntax._asdict().items()),
     )
-
-
-def _as_struct(columns: Syntax | Patterns) -> Column:
-    return F.struct(*(value.alias(name) for name, value in columns._asdict().items()))
+    patterns = patterns_of(_dialect()[0])._asdict()
+    return as_lookup(manifests.withColumns({f"{name}_pattern": pattern for name, pattern in patterns.items()}))
 
 
 def _dialect() -> tuple[Syntax, Patterns]:
-    syntax = Syntax(*(F.col(f"syntax.{name}") for name in Syntax._fields))
-    return syntax, Patterns(*(F.col(f"patterns.{name}") for name in Patterns._fields))
+    return Syntax(*map(F.col, Syntax._fields)), Patterns(*(F.col(f"{name}_pattern") for name in Patterns._fields))
 
 
 def classify_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -151,8 +148,7 @@ def batch_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
 def _lines(batches: DataFrame) -> DataFrame:
     """Every line of the files as ``__raw__``, with its line number as ``__pos__``.
 
-    A scan of a few large inputs would leave most cores idle and one long file to one task, so in that case
-    the lines are dealt out in blocks before the costly part of decoding.
+    Lines are spread in blocks, so that one long file is not left to one task.
     """
     kept = [name for name in batches.columns if name != "file_text"]
     blocks = (
@@ -160,44 +156,32 @@ def _lines(batches: DataFrame) -> DataFrame:
         .withColumn("first_no", F.expr(f"explode(sequence(1, size(lines), {_LINES_PER_BLOCK}))"))
         .withColumn("lines", F.expr(f"slice(lines, first_no, {_LINES_PER_BLOCK})"))
     )
-    cores = batches.sparkSession.sparkContext.defaultParallelism
-    if len(batches.inputFiles()) < cores:
-        blocks = blocks.repartition(cores, "folder", SEQ, "first_no")
+    blocks = spread(blocks, "folder", SEQ, "first_no")
     lines = blocks.selectExpr(*kept, "first_no", f"posexplode(lines) AS (offset, {RAW})")
     return lines.selectExpr(*kept, f"BIGINT(first_no) + offset AS {POS}", RAW)
 
 
 def split_records(batches: DataFrame) -> DataFrame:
-    """One row per record of ``batch_files``: ``fields``, still undecoded, ``is_whole`` and ``marker_text``.
+    """One row per record of ``batch_files``, with its decoded ``fields``, ``is_whole`` and ``marker_text``.
 
     A record is whole if it has as many fields as its header. A file without a marker column holds inserts.
     """
-    syntax, patterns = _dialect()
-    lines = _lines(batches.withColumn("marker_at", _index_of(MARKER)))
+    dialect = _dialect()
+    lines = _lines(batches.withColumns({"marker_at": _index_of(MARKER), "width": F.size("header")}))
     records = lines.where(f"{RAW} != '' AND ({POS} > 1 OR NOT has_header)")
+    fields = F.transform(split_fields(F.col(RAW), *dialect), lambda field: decode_field(field, *dialect))
     # Filters are not pushed through a generator, so later conditions cannot cause a line to be split again.
-    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col(RAW), syntax, patterns))))
-    marker = F.when(F.col("marker_at") < 0, str(INSERT)).otherwise(_field_at("marker_at"))
-    return split.withColumns({"is_whole": F.expr("size(fields) = size(header)"), "marker_text": marker})
+    return records.withColumn("fields", F.explode(F.array(fields))).selectExpr(
+        "*",
+        "size(fields) = width AS is_whole",
+        f"IF(marker_at < 0, '{INSERT}', get(fields, marker_at)) AS marker_text",
+    )
 
 
 def _index_of(name: str) -> Column:
     return (F.array_position("header", F.lit(name)) - 1).cast("int")
 
 
-def _field_at(index: str) -> Column:
-    return decode_field(F.get("fields", F.col(index)), *_dialect())
-
-
-def named_fields() -> Column:
-    """All decoded fields of a whole record of ``split_records``, as pairs of ``name`` and ``value``."""
-    return F.zip_with(
-        "header",
-        "fields",
-        lambda name, field: F.struct(name.alias("name"), decode_field(field, *_dialect()).alias("value")),
-    )
-
-
 def _common_type(name: str, type_names: Sequence[str]) -> DataType:
     """The type that suits a column in every folder. Text always does."""
     try:
@@ -243,7 +227,7 @@ def decode_records(batches: DataFrame, columns: Sequence[ZoneColumn]) -> DataFra
         per_file[f"key_{n}"] = F.array_contains("key_columns", wanted.name)
     records = (
         split_records(batches.withColumns(per_file))
-        .withColumns({f"text_{n}": _field_at(f"at_{n}") for n in numbers})
+        .withColumns({f"text_{n}": F.expr(f"get(fields, at_{n})") for n in numbers})
         .withColumns({f"value_{n}": parse_field(F.col(f"text_{n}"), columns[n].data_type) for n in numbers})
     )
 
@@ -261,7 +245,7 @@ def decode_records(batches: DataFrame, columns: Sequence[ZoneColumn]) -> DataFra
     return records.select(
         F.col("folder").alias(FOLDER),
         *(F.col(f"value_{n}").alias(columns[n].name) for n in numbers),
-        F.when(F.size("key_columns") > 0, F.to_json(F.struct(*key_values))).alias(KEY),
+        F.when(F.size("key_columns") > 0, F.to_json(F.struct(*key_values)) if keys else F.lit("")).alias(KEY),
         SEQ,
         POS,
         RAW,

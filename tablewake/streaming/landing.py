@@ -1,7 +1,9 @@
 """Keeping a replica current as batches land."""
 
 import logging
+import time
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from tablewake.streaming.deliveries import Delivery, Trigger, for_each_delivery
 
 logger = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.25
+
 
 def stream_apply(
     spark: SparkSession,
@@ -21,6 +25,7 @@ def stream_apply(
     options: ApplyOptions = ApplyOptions(),
     on_status: Callable[[ApplyStatus], object] | None = None,
     trigger: Trigger = None,
+    patience: timedelta = timedelta(seconds=30),
 ) -> StreamingQuery:
     """Watch the landing table at ``path`` and apply its batches to the replica at ``target``.
 
@@ -33,6 +38,11 @@ def stream_apply(
     def apply_arrivals(delivery: Delivery) -> None:
         n_files = delivery.rows.count()
         status = apply_landing(spark, path, target, options=options)
+        # The stream does not report a completion marker, so a batch that lacks only that is waited for.
+        deadline = time.monotonic() + patience.total_seconds()
+        while status.next_is_unfinished and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
+            status = apply_landing(spark, path, target, options=options)
         logger.info("%s: %d new files, applied up to batch %d", path, n_files, status.applied_seq)
         if status.waiting:
             logger.warning("%s: batch %d is missing, and %s wait for it", path, status.missing_seq, status.waiting)

@@ -9,7 +9,7 @@ from tablewake.operators.zone_audit import count_records
 from tablewake.session import materialize
 from tablewake.sinks.replica import QUARANTINE
 from tablewake.sinks.store import Store, Stored
-from tablewake.sources.text_zone import batch_files, named_fields, split_records
+from tablewake.sources.text_zone import batch_files, split_records
 from tablewake.streaming.deliveries import Delivery, Trigger, for_each_delivery
 
 RECORDS = "records"
@@ -20,7 +20,7 @@ def _decoded_tables(batches: DataFrame) -> dict[str, DataFrame]:
     records = split_records(batches)
     place = ["folder", SEQ, POS]
     return {
-        RECORDS: records.where("is_whole").select(*place, "marker_text", named_fields().alias("fields")),
+        RECORDS: records.where("is_whole").select(*place, "marker_text", "header", "fields"),
         QUARANTINE: records.where("NOT is_whole").select(*place, RAW),
         LEDGER: count_records(batches, records),
     }
@@ -31,7 +31,7 @@ def ingest_files(
 ) -> StreamingQuery:
     """Decode a stream of files by the ``zone_manifests`` known at the start, into three tables at ``target``.
 
-    - ``records``: folder, batch, line, marker and the named fields, so one table suits all folders.
+    - ``records``: folder, batch, line, marker, header and fields, so one table suits all folders.
     - ``quarantine``: the raw text of records with the wrong number of fields.
     - ``ledger``: one row per ingested file, with its ``count_records``.
 
@@ -47,7 +47,7 @@ def ingest_files(
     def ingest(delivery: Delivery) -> None:
         parent = store.version()
         if not delivery.is_in(parent):
-            batches = batch_files(delivery.rows, manifests)
+            batches = batch_files(delivery.rows.dropDuplicates(["folder", "file_name"]), manifests)
             unseen = batches.join(store.read(LEDGER, parent), ["folder", SEQ], "left_anti")
             store.commit(store.prepare(parent, append=_decoded_tables(unseen), **delivery.progress))
 
