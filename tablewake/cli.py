@@ -7,16 +7,21 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tablewake.errors import MirrorError
-from tablewake.functions.columns import SEQ
-from tablewake.functions.stamps import STAMP_TYPES
+from tablewake.functions.columns import SEQ, small_frame
+from tablewake.functions.stamps import STAMP_TYPES, format_cursor, parse_cursor
 from tablewake.jobs import catalog, changelog, drift, loads, planning, replicas, statements, syncs, text_zone
+from tablewake.operators.catalog import REGISTRY_SCHEMA
+from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT, DEFAULT_FORMAT
+from tablewake.operators.definitions import check_definitions
 from tablewake.operators.quality import landing_status
-from tablewake.plans.consume import apply_landing
+from tablewake.plans.consume import ApplyOptions, apply_landing
 from tablewake.plans.detectors import AuditStamps
+from tablewake.plans.onboarding import include_captured
 from tablewake.plans.project import sync_project
-from tablewake.plans.sync import request_restart, saved_cursor
+from tablewake.plans.sync import request_restart, saved_cursor, set_cursor
 from tablewake.plans.table_list import Keys, TableOutcome, register_tables, snapshot_tables, sync_tables
 from tablewake.plans.upkeep import repair_drift
 from tablewake.session import build_session
@@ -65,6 +70,10 @@ def _tables_and_keys(spark: SparkSession, source: Source, args: argparse.Namespa
     return names, read_catalog(spark, source, args.connection).of_schema(args.connection, args.schema)
 
 
+def _apply_options(args: argparse.Namespace) -> ApplyOptions:
+    return ApplyOptions(StructType.fromDDL(args.columns) if args.columns else None, stop_on_invalid=args.strict)
+
+
 def _describe(receipt: Receipt | None) -> str:
     if receipt is None:
         return "nothing published"
@@ -96,12 +105,28 @@ def sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def project(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run all definitions of a project from a control table. Exits with 1 if any is rejected."""
-    runs = sync_project(spark, ControlTable(spark, args.control), args.name, _source(spark, args), args.root)
+    control, form = ControlTable(spark, args.control), CAPTURE_TABLE_FORMAT if args.jdbc else DEFAULT_FORMAT
+    runs = sync_project(spark, control, args.name, _source(spark, args), args.root, form=form)
     for run in runs:
         print(f"{run.spec.name}: {run.outcome}, {run.error or _describe(run.receipt)}")
     return int(any(run.outcome == "rejected" for run in runs))
 
 
+def import_control(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the definitions of an existing control database, with their state, into a control table."""
+    control = ControlTable.create(scan_table(spark, _source(spark, args), args.table), args.control)
+    checked = check_definitions(control.read()).select("def_id", "query_name", "problems")
+    print("definitions with problems:")
+    checked.where("size(problems) > 0").orderBy("def_id").show(_SHOWN_ROWS, truncate=False)
+
+
+def include(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a log-based definition for every table of a database that is under change capture."""
+    found = read_catalog(spark, _source(spark, args), args.connection)
+    chosen = spark.read.parquet(args.registry) if args.registry else small_frame(spark, [], REGISTRY_SCHEMA)
+    include_captured(ControlTable(spark, args.control), found, chosen).groupBy("outcome").count().show()
+
+
 def definition(spark: SparkSession, args: argparse.Namespace) -> None:
     """Restart, pause, resume or remove one definition of a control table."""
     control = ControlTable(spark, args.control)
@@ -115,7 +140,7 @@ def definition(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a landing table's new batches to a replica."""
-    reached = apply_landing(spark, args.landing, args.replica)
+    reached = apply_landing(spark, args.landing, args.replica, options=_apply_options(args))
     print(f"applied up to batch {reached.applied_seq}")
     if reached.waiting:
         print(f"batch {reached.missing_seq} is missing; waiting: {', '.join(map(str, reached.waiting))}")
@@ -123,8 +148,8 @@ def apply(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep applying a landing table's batches to a replica as they land, until stopped."""
-    trigger = {"processingTime": args.every}
-    stream_apply(spark, args.landing, args.replica, args.checkpoint, trigger=trigger).awaitTermination()
+    options, trigger = _apply_options(args), {"processingTime": args.every}
+    stream_apply(spark, args.landing, args.replica, args.checkpoint, options, trigger=trigger).awaitTermination()
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +163,11 @@ def restart(spark: SparkSession, args: argparse.Namespace) -> None:
     request_restart(spark, args.landing)
 
 
+def take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set a landing table's cursor, so that syncs continue where another tool left off."""
+    set_cursor(spark, args.landing, format_cursor(parse_cursor(args.cursor)))
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a landing table's keys and cursor, and the contents of its newest batches."""
     landing = LandingTable(spark, args.landing)
@@ -182,7 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *positionals: str, **settings) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__, help=_summary(run), description=_summary(run), **settings)
+        title, summary = run.__name__.replace("_", "-"), _summary(run)
+        added = commands.add_parser(title, help=summary, description=summary, **settings)
         added.set_defaults(run=run)
         for name in positionals:
             added.add_argument(name)
@@ -194,13 +225,21 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--register", nargs=2, metavar=("CONTROL", "PROJECT"), help="add a definition per table")
     _add_table_list(command(sync, "root"))
     _add_source(command(project, "control", "name", "root"))
+    _add_source(command(import_control, "table", "control"))
+    including = command(include, "control", "connection")
+    including.add_argument("--registry", metavar="FOLDER", help="a Parquet registry of the keys that users chose")
+    _add_source(including)
     editing = command(definition, "control")
     editing.add_argument("def_id", type=int)
     editing.add_argument("action", choices=["restart", "pause", "resume", "remove"])
-    command(apply, "landing", "replica")
-    command(follow, "landing", "replica", "checkpoint").add_argument("--every", default="1 minute")
+    following = command(follow, "landing", "replica", "checkpoint")
+    following.add_argument("--every", default="1 minute", help="how often to look for new batches")
+    for applying in (command(apply, "landing", "replica"), following):
+        applying.add_argument("--columns", help="the columns to expect, such as 'id bigint, name string'")
+        applying.add_argument("--strict", action="store_true", help="stop at the first batch with an invalid row")
     _add_source(command(repair, "table", "landing", "replica"))
     command(restart, "landing")
+    command(take_over, "landing", "cursor")
     command(status, "landing")
 
     jobs = available_jobs()

@@ -18,6 +18,7 @@ STAMP_TYPES = (TimestampNTZType, TimestampType, DateType)
 # A saved cursor: a date, 'T' or a space, a time of day and up to seven fraction digits.
 _CURSOR = r"(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,7}))?"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def parse_cursor(text: str | None, round_up: bool = False) -> datetime | None:
@@ -59,10 +60,17 @@ def stamp_literal(moment: datetime, data_type: DataType = TimestampNTZType()) ->
     return F.expr(f"TIMESTAMP_NTZ'{moment.isoformat()}'")
 
 
+def from_epoch_micros(micros: str, data_type: DataType) -> str:
+    """SQL for the zoned or zoneless stamp that lies a number of microseconds after the start of 1970."""
+    if isinstance(data_type, TimestampType):
+        return f"timestamp_micros({micros})"
+    return f"{_EPOCH} + {_MICROSECOND} * ({micros})"
+
+
 def wall_clock(stamp: Column, data_type: DataType) -> Column:
     """A stamp as the zoneless value that a cursor holds."""
     if isinstance(data_type, TimestampType):
-        return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(stamp)
+        return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(stamp)
     return stamp.cast("timestamp_ntz")
 
 

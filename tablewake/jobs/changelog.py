@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,7 @@ from pyspark.sql import functions as F
 from tablewake.functions.columns import MARKER
 from tablewake.jobs.tables import EMPLOYEE_KEY, landed_rows, load
 from tablewake.operators import changelog
-from tablewake.operators.changelog import (
-    DEFAULT_FORMAT,
-    LogFormat,
-    entries_between,
-    fold_log,
-    log_to_markers,
-    position_states,
-)
+from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat, entries_between, log_to_markers, position_states
 from tablewake.operators.definitions import CHANGE_LOG, MirrorSpec
 from tablewake.operators.log_history import column_changes, find_contradictions, row_versions
 from tablewake.operators.skew import number_rows
@@ -29,7 +23,6 @@ from tablewake.session import work_folder
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.store import Store
 from tablewake.sources.database import SparkSource
-from tablewake.sources.landing import table_path
 
 EMPLOYEE_COLUMNS = ("emp_id", "emp_name", "salary")
 
@@ -48,7 +41,7 @@ CAPTURED_EMPLOYEES = MirrorSpec(
     stamps=(),
     mode=CHANGE_LOG,
     connection="cards",
-    position_query="SELECT MAX(start_lsn) FROM employee_log",
+    position_query="SELECT COALESCE(MAX(start_lsn), X'00') FROM employee_log",
     changes_query="SELECT * FROM employee_log",
 )
 
@@ -59,6 +52,11 @@ def _captured(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return load(spark, data_dir, "employees"), load(spark, data_dir, "employee_log")
 
 
+def _growing(log: DataFrame) -> list[DataFrame]:
+    """The log as it stood when the employees were loaded, and at three later syncs."""
+    return [log.limit(0), *(entries_between(log, None, end) for end in (EARLIER_LSN, LATER_LSN, None))]
+
+
 def log_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of the log, and for each consumer whether it is current, behind, or must reload."""
     return position_states(load(spark, data_dir, "employee_log"), CONSUMER_LSNS)
@@ -122,8 +120,8 @@ def sync_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the employees, then publish their net changes three times as the log grows; returns all landed rows."""
     employees, log = _captured(spark, data_dir)
     path = work_folder(spark, "log-sync")
-    for seen in (log.limit(0), *(entries_between(log, None, end) for end in (EARLIER_LSN, LATER_LSN, None))):
-        sync_cdc(employees, seen, path, EMPLOYEE_KEY, keys_enforced=True)
+    for seen in _growing(log):
+        sync_cdc(employees, seen, path, EMPLOYEE_KEY, reading="net", keys_enforced=True)
     return landed_rows(path, employees)
 
 
@@ -133,26 +131,25 @@ def mirror_log_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "log-mirror")
     path, target = f"{work}/landing", f"{work}/replica"
     for seen in (log.limit(0), entries_between(log, None, LATER_LSN), log):
-        detector = LogChanges(seen, net=False, keep=["start_lsn"])
+        detector = LogChanges(seen, reading="all", keep=["start_lsn"])
         replica = mirror_table(employees, path, target, EMPLOYEE_KEY, detector, keys_enforced=True)
     return replica.read().selectExpr(*EMPLOYEE_COLUMNS, "hex(start_lsn) AS last_lsn")
 
 
 def sync_log_definition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror the employees by a log-based definition in the control table; returns all landed rows.
-
-    The mirror joins a table that is already under capture: its first run loads the employees as of the log's
-    end at that time, and each later run publishes the net changes since.
-    """
+    """Run a log-based definition from the control table as the log grows; returns its progress after each run."""
     employees, log = _captured(spark, data_dir)
     work = work_folder(spark, "log-definition")
     control = ControlTable(spark, f"{work}/control")
     control.add_specs(STAFF_PROJECT, [CAPTURED_EMPLOYEES])
-    for end in (EARLIER_LSN, LATER_LSN, None):
-        seen = entries_between(log, None, end)
-        source = SparkSource({"employees": fold_log(employees, seen, EMPLOYEE_KEY), "employee_log": seen})
-        sync_project(spark, control, STAFF_PROJECT, source, f"{work}/landing")
-    return landed_rows(table_path(f"{work}/landing", CAPTURED_EMPLOYEES.name), employees)
+    progress = []
+    for run_no, seen in enumerate(_growing(log), 1):
+        source = SparkSource({"employees": employees, "employee_log": seen})
+        (run,) = sync_project(spark, control, STAFF_PROJECT, source, f"{work}/landing")
+        n_rows = run.receipt.rows if run.receipt else 0
+        line = [f"{run_no} AS run_no", f"'{run.outcome}' AS outcome", f"{n_rows}L AS n_rows"]
+        progress.append(control.read().selectExpr(*line, "next_file_sequence", "saved_cursor"))
+    return reduce(DataFrame.union, progress)
 
 
 def catch_up_in_rounds(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:

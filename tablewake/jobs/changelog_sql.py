@@ -95,17 +95,16 @@ UNION ALL
 SELECT 1 + dense_rank() OVER (ORDER BY run_no), {landing_columns("net_op")}
 FROM ({netted("seen", "run_no, emp_id")})"""
 
-# Until a run has seen a log position to save, the next run loads the table in full again.
-LOG_DEFINITION_BATCHES = f"""
+LOG_DEFINITION_PROGRESS = f"""
 WITH {LOG_ENTRIES},
-loading AS (
-    SELECT coalesce(min({_RUN_NO}), 0) FROM (SELECT hex(start_lsn) AS lsn FROM employee_log)),
-seen AS (SELECT *, {_RUN_NO} AS run_no FROM entries WHERE run_no > (FROM loading))
-SELECT 1::BIGINT AS batch_seq, emp_id, emp_name, salary, NULL::INT AS row_marker
-FROM ({employees_after(f"{_RUN_NO} <= (FROM loading)")})
-UNION ALL
-SELECT 1 + dense_rank() OVER (ORDER BY run_no), {landing_columns("net_op")}
-FROM ({netted("seen", "run_no, emp_id")})"""
+positions AS (SELECT hex(start_lsn) AS lsn, 2 + {_RUN_NO} AS run_no FROM employee_log),
+seen AS (SELECT *, 2 + {_RUN_NO} AS run_no FROM entries),
+sent AS (SELECT 1 AS run_no FROM employees UNION ALL SELECT run_no FROM seen GROUP BY run_no, emp_id)
+SELECT run_no, CASE WHEN run_no = 1 THEN 'full' ELSE 'incremental' END AS outcome,
+       (SELECT count(*) FROM sent s WHERE s.run_no = r.run_no) AS n_rows,
+       (SELECT 2 + count(DISTINCT p.run_no) FROM positions p WHERE p.run_no <= r.run_no) AS next_file_sequence,
+       (SELECT coalesce(max(lsn), '00') FROM positions p WHERE p.run_no <= r.run_no) AS saved_cursor
+FROM (VALUES (1), (2), (3), (4)) r(run_no)"""
 
 CURRENT_EMPLOYEES = f"WITH {LOG_ENTRIES} {employees_after()}"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewake.functions.columns import INSERT, MARKER, POS, SEQ, data_columns
-from tablewake.operators.catalog import Catalog
+from tablewake.operators.catalog import REGISTRY_SCHEMA, Catalog
 from tablewake.operators.conform import valid_changes
 from tablewake.operators.definitions import DEFINITION_SCHEMA
 from tablewake.sources.batches import read_batches
@@ -47,9 +47,7 @@ SCHEMAS = {
     "catalog_columns": "object_id bigint, column_id bigint, column_name string, data_type string",
     "catalog_indexes": """
         object_id bigint, index_id bigint, key_ordinal int, column_id bigint, is_primary_key boolean""",
-    "source_columns": """
-        entry_id bigint, connection_name string, object_name string, column_name string, data_type string,
-        unique_key boolean""",
+    "source_columns": REGISTRY_SCHEMA,
 }
 
 RUNS = (1, 2, 3)

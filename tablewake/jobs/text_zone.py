@@ -10,7 +10,7 @@ from tablewake.operators.models import flag_outliers
 from tablewake.operators.schema import align
 from tablewake.operators.zone_audit import audit_sequences, header_drift, profile_batches
 from tablewake.plans.text_zone import apply_zone, read_zone, screen_zone
-from tablewake.session import work_folder
+from tablewake.session import materialize, work_folder
 from tablewake.sinks.replica import QUARANTINE
 from tablewake.sources.text_zone import FOLDER, zone_manifests
 
@@ -68,4 +68,5 @@ def flag_unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch with its size, marker mix and rejects, flagged where these are unusual for its folder."""
     files = load(spark, data_dir, "landing_files")
     shares = {f"n_{kind}s": f"{kind}_share" for kind in ("insert", "update", "delete", "upsert", "reject")}
-    return flag_outliers(profile_batches(files, zone_manifests(files)), shares).withColumnsRenamed(_REPORT_NAMES)
+    profiles = materialize(profile_batches(files, zone_manifests(files)))
+    return flag_outliers(profiles, shares).withColumnsRenamed(_REPORT_NAMES)

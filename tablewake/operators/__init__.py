@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them writes anything."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tablewake.operators.definitions import CHANGE_LOG, COMPARISON, CONDITION, ONLY_INSERT
 
 COLUMN_IDENTITY = ["connection_name", "object_name", "column_name"]
+REGISTRY_SCHEMA = """
+    entry_id bigint, connection_name string, object_name string, column_name string, data_type string,
+    unique_key boolean"""
 
 
 class Catalog(NamedTuple):

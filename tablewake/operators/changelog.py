@@ -40,6 +40,7 @@ class LogFormat:
     operation: str = "op"
     committed: str | None = "committed_at"
     op_codes: Mapping[str | int, int] = field(default_factory=lambda: {"I": INSERT, "U": UPDATE, "D": DELETE})
+    other: Sequence[str] = ()
 
     @property
     def order(self) -> list[str]:
@@ -55,11 +56,20 @@ class LogFormat:
         return next(code for code, meaning in self.op_codes.items() if meaning == marker)
 
     def table_columns(self, log: DataFrame) -> list[str]:
-        own = (*self.order, self.operation, self.committed)
+        own = (*self.order, self.operation, self.committed, *self.other)
         return [name for name in data_columns(log) if name not in own]
 
 
 DEFAULT_FORMAT = LogFormat()
+# The columns and operation codes of a database's own capture tables. Code 3 is an update's before image.
+CAPTURE_TABLE_FORMAT = LogFormat(
+    position="__$start_lsn",
+    sequence="__$seqval",
+    operation="__$operation",
+    committed=None,
+    op_codes={1: DELETE, 2: INSERT, 4: UPDATE},
+    other=("__$end_lsn", "__$update_mask", "__$command_id"),
+)
 
 
 def position_literal(position: Position) -> Column:
@@ -107,6 +117,17 @@ def all_changes(
     return entries_between(log, None, to_lsn, form).where(column(form.operation).isin(*form.op_codes))
 
 
+def last_changes(
+    log: DataFrame,
+    keys: Sequence[str],
+    from_lsn: Position | None = None,
+    to_lsn: Position | None = None,
+    form: LogFormat = DEFAULT_FORMAT,
+) -> DataFrame:
+    """Each key's last entry in the range. Unlike net changes, these are right whatever the table held before."""
+    return latest_per_key(all_changes(log, from_lsn, to_lsn, form), keys, form.order)
+
+
 def net_changes(
     log: DataFrame,
     keys: Sequence[str],
@@ -152,12 +173,9 @@ def log_to_markers(
     return blank_deletes(marked.select(*all_quoted([*form.table_columns(log), *keep]), MARKER), [*keys, *keep])
 
 
-def fold_log(
-    table: DataFrame, log: DataFrame, keys: Sequence[str], form: LogFormat = DEFAULT_FORMAT
-) -> DataFrame:
+def fold_log(table: DataFrame, log: DataFrame, keys: Sequence[str], form: LogFormat = DEFAULT_FORMAT) -> DataFrame:
     """The table after all entries of the log: each key's last entry decides."""
-    changes = log_to_markers(log, keys, form, keep=form.order)
-    return apply_changes(table, latest_per_key(changes, keys, form.order).drop(*form.order), keys)
+    return apply_changes(table, log_to_markers(last_changes(log, keys, form=form), keys, form), keys)
 
 
 def transaction_sizes(log: DataFrame, form: LogFormat = DEFAULT_FORMAT) -> DataFrame:

@@ -21,8 +21,10 @@ _MAX_DECIMAL_DIGITS = 38
 
 def wider_type(name: str, old: T.DataType, new: T.DataType) -> T.DataType:
     """The type that holds every value of both. Spark's own coercion would also turn text into numbers."""
-    if old == new or old.simpleString() == new.simpleString():
+    if new == T.NullType() or old.simpleString() == new.simpleString():
         return old
+    if old == T.NullType():
+        return new
     for chain in _WIDENING_CHAINS:
         if old in chain and new in chain:
             return max(old, new, key=chain.index)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tablewake.functions.columns import SEQ, column, small_frame
 from tablewake.functions.stamps import stamp_literal
-from tablewake.operators.apply import latest_per_key
 from tablewake.operators.batch_history import sizes_by_batch
 from tablewake.operators.changelog import (
     DEFAULT_FORMAT,
@@ -20,6 +19,7 @@ from tablewake.operators.changelog import (
     all_changes,
     entries_between,
     fold_log,
+    last_changes,
     log_to_markers,
     newest_position,
     position_output,
@@ -90,7 +90,7 @@ def catch_up(
     consumer.apply()
 
     def stage_span(span: Span) -> tuple[Extract, StagedBatch]:
-        entries = latest_per_key(all_changes(log, span.first_lsn, span.last_lsn, form), keys, form.order)
+        entries = last_changes(log, keys, span.first_lsn, span.last_lsn, form)
         extract = Extract(log_to_markers(entries, keys, form), span.last_lsn, one_row_per_key=True)
         return extract, run.stage(extract)
 

@@ -17,7 +17,7 @@ source that keeps committing while its ranges are read in parallel therefore los
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,10 @@ from tablewake.operators.changelog import (
     DEFAULT_FORMAT,
     LogFormat,
     Position,
-    changes_from_lsn,
+    entries_between,
+    last_changes,
     log_to_markers,
+    net_changes,
     newest_position,
 )
 from tablewake.operators.compare import diff_snapshots, rows_not_held
@@ -48,6 +50,7 @@ from tablewake.sinks.replica import Replica
 from tablewake.sources.landing import LandingTable
 
 Cursor = str | int | None
+Reading = Literal["last", "net", "all"]
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,12 @@ class Detector(Protocol):
         """The next batch, or ``None`` if it is already known that there is nothing to send."""
 
 
-def _in_few_files(changed: DataFrame) -> DataFrame:
-    """Changed rows are scattered over the source, and would otherwise land as one tiny file per scan task."""
-    return changed.hint("rebalance")
+def _in_few_files(changed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Changed rows are scattered over the source, and would otherwise land as one tiny file per scan task.
+
+    They are dealt out by value, so a row goes to the same file even if a live source has to be read again.
+    """
+    return changed.hint("rebalance", *all_quoted(by))
 
 
 @dataclass(frozen=True)
@@ -115,7 +121,7 @@ class AuditStamps:
         if saved and not cursor:
             return None
         rows = stamped_up_to(pending, cursor, stamps)
-        rows = _in_few_files(rows) if saved else rows
+        rows = _in_few_files(rows, context.keys or stamps) if saved else rows
         return Extract(rows, format_cursor(cursor), context.keys_enforced, skip_empty=True)
 
 
@@ -136,7 +142,7 @@ class InclusiveStamps:
         pending = changed_since_inclusive(source, saved, self.stamps)
         marked = mark_only_insert(pending) if self.condition is None else mark_by_condition(pending, self.condition)
         cursor = take_cursor(source, self.stamps, expected_from=saved)
-        rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps))
+        rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps), context.keys or self.stamps)
         return Extract(rows, format_cursor(cursor), context.keys_enforced)
 
 
@@ -195,34 +201,54 @@ class Comparison:
 class LogChanges:
     """After a full load, the log entries above the saved position. A run without any publishes nothing.
 
-    With ``net`` there is one row per key; otherwise every entry is published, in log order. ``keep`` names
-    log columns to publish as well. ``pruned_through`` is the position up to which the log has been pruned.
+    ``reading`` says which entries are published:
+
+    - ``last``: each key's last one.
+    - ``net``: the same, but nothing for a key that was inserted and deleted again. This is only safe if the
+      full load was exactly as of its position, since a load that ran later may have seen the row.
+    - ``all``: every one, in log order.
+
+    ``keep`` names log columns to publish as well. ``pruned_through`` is the position up to which the log has
+    been pruned, and ``complete_through`` the one that the source vouches for, by default the newest entry's.
     """
 
     log: DataFrame
-    net: bool = True
+    reading: Reading = "last"
     form: LogFormat = DEFAULT_FORMAT
     keep: Sequence[str] = ()
     pruned_through: Position | None = None
+    complete_through: Position | None = None
+
+    def _position_after(self, saved: Position | None) -> Position | None:
+        stated = self.complete_through
+        reached = newest_position(self.log, saved, self.form) if stated is None else stated
+        return max((position for position in (saved, reached) if position is not None), key=_rank, default=None)
 
     def extract(self, source: DataFrame, context: SyncContext) -> Extract | None:
         if not context.is_first:
             return self.after(context.cursor, context.keys)
-        position = newest_position(self.log, form=self.form)
+        position = self._position_after(self.pruned_through)
         rows = source.withColumns({name: F.lit(None).cast(self.log.schema[name].dataType) for name in self.keep})
-        return Extract(rows, self.pruned_through if position is None else position, context.keys_enforced)
+        return Extract(rows, position, context.keys_enforced)
 
     def after(self, saved: Position | None, keys: Sequence[str]) -> Extract | None:
         if self.pruned_through is not None and (saved is None or _rank(saved) < _rank(self.pruned_through)):
             raise LogExpired(f"the log starts after {self.pruned_through}, but the mirror stands at {saved}")
-        entries, position = changes_from_lsn(self.log, keys, saved, self.net, self.form)
+        position = self._position_after(saved)
         if position == saved:
             return None
+        entries = entries_between(self.log, saved, position, self.form)
+        if self.reading == "net":
+            entries = net_changes(entries, keys, form=self.form)
+        elif self.reading == "last":
+            entries = last_changes(entries, keys, form=self.form)
+        elif self.reading != "all":
+            raise ValueError(f"unknown reading {self.reading!r}")
         order = [name for name in self.form.order if name not in self.keep]
         rows = log_to_markers(entries, keys, self.form, keep=[*self.keep, *order])
-        if not self.net:
+        if self.reading == "all":
             rows = rows.orderBy(*all_quoted(self.form.order))
-        return Extract(rows.drop(*order), position, one_row_per_key=self.net, skip_empty=True)
+        return Extract(rows.drop(*order), position, one_row_per_key=self.reading != "all", skip_empty=True)
 
 
 def _rank(position: Position) -> int | bytes:

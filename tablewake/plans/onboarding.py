@@ -1,15 +1,19 @@
 """Keeping the control database in step with the sources' catalog."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewake.operators.catalog import COLUMN_IDENTITY, Catalog, captured_sources, match_registry, with_object_name
+from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT, LogFormat
 from tablewake.operators.definitions import CHANGE_LOG
 from tablewake.operators.skew import number_rows
 from tablewake.session import materialize
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.store import Store
 
+# Where a database keeps the captured changes of a table, by the table's schema and name.
+CAPTURE_TABLE = '"cdc"."%s_%s_CT"'
+
 
 def refresh_registry(tables: DataFrame, columns: DataFrame, registry: DataFrame, target: str) -> DataFrame:
     """Store the refreshed ``registry`` and the list of ``sources``; returns the rows of ``match_registry``.
@@ -37,27 +41,22 @@ def refresh_registry(tables: DataFrame, columns: DataFrame, registry: DataFrame,
     return outcomes
 
 
-def _relation(table_name: Column, quote: str) -> Column:
-    parts = (F.replace(part, F.lit(quote), F.lit(quote * 2)) for part in (F.col("schema_name"), table_name))
-    return F.format_string(f"{quote}%s{quote}.{quote}%s{quote}", *parts)
-
-
 def include_captured(
     control: ControlTable,
     catalog: Catalog,
     registry: DataFrame,
-    log_suffix: str = "_log",
-    position: str = "start_lsn",
-    quote: str = '"',
+    form: LogFormat = CAPTURE_TABLE_FORMAT,
+    log_table: str = CAPTURE_TABLE,
 ) -> DataFrame:
     """Add a log-based definition for every captured table that has a key and no definition yet.
 
-    Returns the rows of ``captured_sources``. Each connection is its own project. A table's log is expected
-    beside it, under its name and ``log_suffix``, and ``quote`` is the source's quote for identifiers.
+    Returns the rows of ``captured_sources``. Each connection is its own project. ``log_table`` spells the
+    name of a table's log, given its schema and name.
     """
     sources = materialize(captured_sources(catalog, registry, control.read()))
-    whole_table = F.concat(F.lit("SELECT * FROM "), _relation(F.col("table_name"), quote))
-    log = _relation(F.concat("table_name", F.lit(log_suffix)), quote)
+    names = [F.replace(part, F.lit('"'), F.lit('""')) for part in ("schema_name", "table_name")]
+    whole_table = F.format_string('SELECT * FROM "%s"."%s"', *names)
+    newest_position = F.format_string(f'SELECT MAX("{form.position}") AS new_lsn FROM {log_table}', *names)
     control.add(
         sources.where("outcome = 'added'").select(
             F.col("connection_name").alias("project_name"),
@@ -67,9 +66,9 @@ def include_captured(
             F.to_json("key_columns").alias("unique_keys"),
             F.lit("[]").alias("timestamp_keys"),
             F.lit(CHANGE_LOG).alias("change_detection_mode"),
-            F.concat(F.lit(f"SELECT MAX({quote}{position}{quote}) AS new_lsn FROM "), log).alias("query_new_lsn"),
+            newest_position.alias("query_new_lsn"),
             whole_table.alias("query_full"),
-            F.concat(F.lit("SELECT * FROM "), log).alias("query_incremental"),
+            F.format_string(f"SELECT * FROM {log_table}", *names).alias("query_incremental"),
         )
     )
     return sources

@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType
 from tablewake.errors import DefinitionError, SchemaConflict
 from tablewake.functions.columns import require_columns, small_frame
 from tablewake.functions.stamps import format_cursor
-from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat, entries_between
+from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
 from tablewake.operators.definitions import CHANGE_LOG, COMPARISON, CONDITION, ONLY_INSERT, MirrorSpec
 from tablewake.plans.detectors import Comparison, Cursor, Detector, InclusiveStamps, LogChanges, SyncContext
 from tablewake.plans.sync import sync_table
@@ -122,12 +122,10 @@ class _Runner:
             raise DefinitionError("a change log can only be mirrored on a key")
         log = self._query(spec, spec.changes_query)
         require_columns(log, [*self.form.order, self.form.operation], "log")
-        if spec.position_query:
-            # The source says how far its log is complete, which may be short of its newest entry.
-            (limit,) = self._query(spec, spec.position_query).first() or [None]
-            limit = limit.hex() if isinstance(limit, bytes | bytearray) else limit
-            log = log.limit(0) if limit is None else entries_between(log, None, limit, self.form)
-        detector = LogChanges(log, form=self.form)
+        stated = spec.position_query and self._query(spec, spec.position_query).first()
+        position = stated[0] if stated else None
+        position = position.hex().upper() if isinstance(position, bytes | bytearray) else position
+        detector = LogChanges(log, form=self.form, complete_through=position)
         if spec.needs_full_load:
             return detector, None
         try:

@@ -14,7 +14,7 @@ from tablewake.errors import MirrorError
 from tablewake.functions.columns import require_columns
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
 from tablewake.plans.consume import ApplyOptions, apply_landing
-from tablewake.plans.detectors import AuditStamps, Cursor, Detector, Extract, LogChanges, SyncContext
+from tablewake.plans.detectors import AuditStamps, Cursor, Detector, Extract, LogChanges, Reading, SyncContext
 from tablewake.sinks.publish import StagedBatch, finish_interrupted, publish, reload_manifest, stage
 from tablewake.sinks.replica import Replica
 from tablewake.sources.files import Journal
@@ -151,12 +151,12 @@ def sync_cdc(
     log: DataFrame,
     path: str,
     keys: Sequence[str],
-    net: bool = True,
+    reading: Reading = "last",
     form: LogFormat = DEFAULT_FORMAT,
     keys_enforced: bool = False,
 ) -> Receipt | None:
     """Sync a captured table by its change log; see ``LogChanges``. Only the first run reads ``source``."""
-    return sync_table(source, path, keys, LogChanges(log, net, form), keys_enforced)
+    return sync_table(source, path, keys, LogChanges(log, reading, form), keys_enforced)
 
 
 def mirror_table(

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
+from tablewake.sources.files import literal_path
 
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
-MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -56,11 +57,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    path = work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

@@ -15,6 +15,14 @@ from tablewake.sinks.store import Store, Stored, Version
 
 _TABLE = "definitions"
 
+# What older control databases call these columns.
+_FORMER_NAMES = {
+    "id": "def_id",
+    "proyect_name": "project_name",
+    "current_timestamp": "saved_cursor",
+    "CreatedAt": "created_at",
+}
+
 
 class ControlTable:
     def __init__(self, spark: SparkSession, path: str):
@@ -24,7 +32,9 @@ class ControlTable:
     def create(cls, definitions: DataFrame, path: str) -> "ControlTable":
         """Store a copy of existing definitions, such as those of a control database."""
         control = cls(definitions.sparkSession, path)
-        control.store.save(**{_TABLE: definitions})
+        definitions = definitions.withColumnsRenamed(_FORMER_NAMES)
+        schema = merge_schemas([StructType.fromDDL(DEFINITION_SCHEMA), definitions.schema])
+        control.store.save(**{_TABLE: align(definitions, schema)})
         return control
 
     def read(self, version: Version | None = None) -> DataFrame:

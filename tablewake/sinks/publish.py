@@ -19,6 +19,7 @@ from tablewake.functions.delimited import Syntax, encode_field, format_field
 from tablewake.operators.conform import is_valid
 from tablewake.operators.schema import align
 from tablewake.sources.files import Draft
+from tablewake.sources.formats import ROW_MASK
 from tablewake.sources.landing import LandingTable, Receipt, data_files
 from tablewake.sources.manifest import Dialect, Manifest
 
@@ -26,8 +27,6 @@ from tablewake.sources.manifest import Dialect, Manifest
 # the write stays parallel. A table that already has batches keeps the layout it has.
 FLAT_LAYOUT = "spark.tablewake.landing.flatLayout"
 
-# monotonically_increasing_id() counts a partition's rows in these low bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
 _IN_NUMBERS_AND_STAMPS = r"[A-Za-z0-9 .:+-]"
 
 
@@ -61,7 +60,7 @@ def _as_lines(rows: DataFrame, dialect: Dialect) -> DataFrame:
         return rows.select(line)
     names = F.transform(F.lit(rows.columns), lambda name: encode_field(name, syntax))
     with_header = F.concat(F.array_join(names, dialect.separator), F.lit(dialect.row_separator), "line")
-    starts_file = F.expr(f"(monotonically_increasing_id() & {_ROW_IN_PARTITION}) = 0 AS starts_file")
+    starts_file = F.expr(f"(monotonically_increasing_id() & {ROW_MASK}) = 0 AS starts_file")
     return rows.select(line, starts_file).select(F.when(F.col("starts_file"), with_header).otherwise(F.col("line")))
 
 

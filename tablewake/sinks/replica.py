@@ -94,6 +94,8 @@ class Replica:
 
         if CHANGES not in version.tables:
             return stored(BASE)
+        if not keys:
+            return union_evolving([stored(BASE), stored(CHANGES)])
         if layout["versioned_by"]:
             return latest_per_key(union_evolving([stored(BASE), stored(CHANGES)]), keys, layout["versioned_by"])
         changes = stored(CHANGES)
@@ -138,12 +140,10 @@ class Replica:
         if keys and not one_row_per_key:
             changes = latest_per_key(changes, keys, versioned_by or BATCH_ORDER)
         has_rows = parent.rows(BASE) or parent.rows(CHANGES)
-        if versioned_by:
-            tables = {CHANGES if has_rows else BASE: changes}
-        elif keys and has_rows:
-            tables = {CHANGES: changes.drop(POS).withColumn(_MERGE_NO, F.lit(parent.number))}
-        else:
-            tables = {BASE: surviving(changes).drop(POS)}
+        if not versioned_by:
+            changes = changes.drop(POS)
+            changes = changes.withColumn(_MERGE_NO, F.lit(parent.number)) if keys and has_rows else surviving(changes)
+        tables = {CHANGES if has_rows else BASE: changes}
         if rejected is not None:
             tables[QUARANTINE] = rejected
         return self.store.prepare(parent, replace=alongside, append=tables, layout=layout, **progress)
@@ -151,13 +151,17 @@ class Replica:
     def commit(self, prepared: Version) -> Version:
         """Make a prepared merge visible, then tidy up if enough changes have piled up."""
         version = self.store.commit(prepared)
+        layout, changes = self._layout(version), version.tables.get(CHANGES)
+        keys = layout["keys"]
         floor = int(self.spark.conf.get(FOLD_MIN_ROWS, str(DEFAULT_FOLD_MIN_ROWS)))
-        if version.rows(CHANGES) > max(floor, FOLD_SHARE * version.rows(BASE)):
+        if keys and version.rows(CHANGES) > max(floor, FOLD_SHARE * version.rows(BASE)):
             return self.compact()
-        if CHANGES in version.tables and len(version.tables[CHANGES].folders) >= MAX_CHANGE_FOLDERS:
-            layout = self._layout(version)
-            order = layout["versioned_by"] or [_MERGE_NO]
-            combined = latest_per_key(self.store.read(CHANGES, version), layout["keys"], order)
+        if not keys and version.rows(CHANGES) > floor:
+            # Appended rows join the base where they lie.
+            return self.store.commit(self.store.prepare(version, replace={CHANGES: None}, append={BASE: changes}))
+        if changes and len(changes.folders) >= MAX_CHANGE_FOLDERS:
+            rows, order = self.store.scan(changes), layout["versioned_by"] or [_MERGE_NO]
+            combined = latest_per_key(rows, keys, order) if keys else rows.hint("rebalance")
             return self.store.commit(self.store.prepare(version, replace={CHANGES: combined}))
         return version
 

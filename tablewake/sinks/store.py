@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
 from tablewake.errors import MirrorError
 from tablewake.operators.schema import empty_frame, merge_schemas
@@ -83,6 +83,8 @@ class Store:
         """Write rows that belong to no table yet. They can be scanned at once, and committed later."""
         if isinstance(rows, Stored):
             return rows
+        # Parquet cannot hold a column of no type. It joins the table with the first rows that give it one.
+        rows = rows.drop(*(column.name for column in rows.schema if column.dataType == NullType()))
         draft, written = Draft(self._data), Observation()
         rows.observe(written, F.expr("count(1) AS rows")).write.parquet(draft.path)
         n_rows = written.get["rows"]

@@ -1,30 +1,28 @@
 """Reading the batches of a landing table as one relation of change rows.
 
-Every row gets ``__seq__``, its batch number, and ``__pos__``, which rises with its place in the batch.
+Every row gets ``__seq__``, its batch number, and ``__pos__``, which rises with its place in the batch:
+it holds the number of the row's file above its index in that file.
+
 Batches with the same columns share one scan. A batch without a marker column holds inserts, and this is
 filled in before batches are combined, so that it cannot be confused with a null marker.
 """
 
-import csv
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructType
 
-from tablewake.errors import DefinitionError, MirrorError, SchemaConflict
-from tablewake.functions.columns import INSERT, MARKER, POS, RAW, SEQ, all_quoted, column, data_columns
+from tablewake.errors import DefinitionError, MirrorError
+from tablewake.functions.columns import MARKER, POS, RAW, SEQ, all_quoted, column, data_columns
 from tablewake.operators.conform import Conformed, conform_batch
 from tablewake.operators.schema import align, empty_frame, merge_schemas, union_evolving
-from tablewake.session import run_concurrently
-from tablewake.sources.files import Location, literal_path
-from tablewake.sources.landing import Batch, LandingTable, data_files
-from tablewake.sources.manifest import Dialect, Manifest
+from tablewake.session import as_lookup
+from tablewake.sources.files import literal_path
+from tablewake.sources.formats import ROW_BITS, ROW_MASK, DelimitedBatches, ParquetBatches
+from tablewake.sources.landing import Batch, LandingTable
 
-# A position holds the row's index in its file in these low bits, and the file's number above them.
-_ROW_BITS = 33
 _FILES_PER_TASK = 1000
 
 # Spark names its files part-<task>-<job id>-c<file of that task>. Other names go by their first number.
@@ -35,90 +33,14 @@ _FILE_NUMBER = f"""zeroifnull(
          ELSE try_cast(regexp_substr(_metadata.file_name, '[0-9]{{1,9}}') AS BIGINT) END)"""
 
 
-def _text_columns(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-class _Parquet:
-    row_index = "_metadata.row_index"
-    insert_marker = f"{INSERT}"
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-
-    def columns_of(self, batch: Batch) -> StructType:
-        return batch.schema or self.spark.read.parquet(literal_path(batch.path)).schema
-
-    def scan(self, paths: list[str], schema: StructType, is_ours: bool, tags: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths).selectExpr("*", *tags)
-        if rows.schema[MARKER].dataType == IntegerType():
-            return rows
-        # Producers that go through pandas store the marker in 64 bits.
-        return rows.withColumn(MARKER, F.col(MARKER).try_cast("int"))
-
-
-class _Delimited:
-    """Reads every field as text. A record with the wrong number of fields also has its text in ``__raw__``."""
-
-    # A file whose fields may hold line breaks is never split, so this counts its rows in order.
-    row_index = f"(monotonically_increasing_id() & {(1 << _ROW_BITS) - 1})"
-    insert_marker = f"'{INSERT}'"
-
-    def __init__(self, spark: SparkSession, manifest: Manifest):
-        self.spark = spark
-        self.dialect: Dialect = manifest.dialect
-        self.declared = manifest.schema.names if manifest.schema else list(manifest.keys)
-
-    def _line_end(self, is_ours: bool) -> str:
-        """Other producers end lines in LF or CRLF whatever their manifest says. LF finds both."""
-        stated = self.dialect.row_separator
-        return "\n" if stated == "\r\n" and not is_ours else stated
-
-    def _reader(self, is_ours: bool) -> DataFrameReader:
-        return self.spark.read.options(
-            header=self.dialect.header,
-            sep=self.dialect.separator,
-            lineSep=self._line_end(is_ours),
-            quote=self.dialect.quote,
-            escape=self.dialect.escape,
-            charToEscapeQuoteEscaping=self.dialect.escape,
-            encoding=self.dialect.encoding,
-            nullValue=self._null_token,
-            multiLine=True,
-            columnNameOfCorruptRecord=RAW,
-        )
-
-    @property
-    def _null_token(self) -> str:
-        """Spark would read a quoted empty field as null too if the token itself were empty."""
-        return self.dialect.null_token or "\0null\0"
-
-    def columns_of(self, batch: Batch) -> StructType:
-        if batch.receipt:
-            return _text_columns(batch.schema.names)
-        names = self._first_fields(batch)
-        if not self.dialect.header or not names:
-            names = self.declared + [MARKER] * (len(names) > len(self.declared))
-        if len(set(names)) < len(names):
-            raise SchemaConflict(f"the header of {batch.path} repeats a name")
-        return _text_columns(names)
-
-    def _first_fields(self, batch: Batch) -> list[str]:
-        location, dialect = Location(self.spark, batch.path), self.dialect
-        files = [location / name for name in data_files(location)] if batch.is_folder else [location]
-        lines = filter(None, (file.first_line(dialect.encoding) for file in files))
-        escape = None if dialect.escape == dialect.quote else dialect.escape
-        return next(csv.reader(lines, delimiter=dialect.separator, quotechar=dialect.quote, escapechar=escape), [])
-
-    def scan(self, paths: list[str], schema: StructType, is_ours: bool, tags: list[str]) -> DataFrame:
-        reader = self._reader(is_ours).schema(_text_columns([*schema.names, RAW]))
-        records = reader.csv(paths).selectExpr("*", *tags)
-        if is_ours or self._line_end(is_ours) != "\n":
-            return records
-        last = column(schema.names[-1])
-        stripped = F.nullif(F.nullif(F.left(last, F.length(last) - 1), F.lit("")), F.lit(self._null_token))
-        records = records.where(~column(schema.names[0]).eqNullSafe("\r"))
-        return records.withColumn(schema.names[-1], F.when(last.endswith("\r"), stripped).otherwise(last))
+def _with_declared_integers(rows: DataFrame, declared: StructType) -> DataFrame:
+    """pandas stores an integer column as doubles in every batch in which it has a null."""
+    doubles = {field.name for field in rows.schema if field.dataType == DoubleType()}
+    for field in declared:
+        if field.name in doubles and isinstance(field.dataType, IntegralType):
+            value, refusal = column(field.name), F.raise_error(f"integer column {field.name!r} holds a fraction")
+            rows = rows.withColumn(field.name, F.when(value % 1 != 0, refusal).otherwise(value.cast(field.dataType)))
+    return rows
 
 
 def read_batches(
@@ -132,28 +54,24 @@ def read_batches(
     if not (batches or schema):
         raise MirrorError(f"{landing.root.path} has no complete batch from which to take its columns")
     spark, manifest = landing.spark, landing.manifest
-    form = _Delimited(spark, manifest) if manifest.dialect else _Parquet(spark)
-    unknown = [batch for batch in batches if not batch.receipt]
-    found = run_concurrently(spark, (partial(form.columns_of, batch) for batch in unknown))
-    inferred = {batch.seq: columns for batch, columns in zip(unknown, found)}
-
+    form = DelimitedBatches(spark, manifest) if manifest.dialect else ParquetBatches(spark)
     groups = defaultdict(list)
     for batch in batches:
-        columns = form.columns_of(batch) if batch.receipt else inferred[batch.seq]
-        groups[columns, batch.is_folder, batch.receipt is not None].append(batch)
+        groups[form.columns_of(batch), batch.is_folder, batch.receipt is not None].append(batch)
 
     scans = []
     for (columns, is_folder, is_ours), group in groups.items():
         in_path = f"BIGINT(left(substring_index(_metadata.file_path, '/', {-2 if is_folder else -1}), 20))"
         tags = [
             f"{in_path if len(group) > 1 else f'{group[0].seq}L'} AS {SEQ}",
-            f"shiftleft({_FILE_NUMBER if is_folder else '0L'}, {_ROW_BITS}) + {form.row_index} AS {POS}",
+            f"shiftleft({_FILE_NUMBER if is_folder else '0L'}, {ROW_BITS}) + {form.row_index} AS {POS}",
         ]
         if MARKER not in columns.names:
             tags.append(f"{form.insert_marker} AS {MARKER}")
-        scans.append(form.scan([literal_path(batch.path) for batch in group], columns, is_ours, tags))
+        scan = form.scan([literal_path(batch.path) for batch in group], columns, is_ours, tags)
+        scans.append(_with_declared_integers(scan, schema) if schema else scan)
 
-    expected = [_text_columns([*schema.names, RAW]) if manifest.dialect else schema] if schema else []
+    expected = [form.as_stored(schema)] if schema else []
     if not scans:
         tags = [f"0L AS {SEQ}", f"0L AS {POS}", f"{form.insert_marker} AS {MARKER}"]
         scans.append(empty_frame(spark, *expected).selectExpr("*", *tags))
@@ -197,9 +115,10 @@ def with_row_numbers(changes: DataFrame, name: str) -> DataFrame:
     A row's number is its index in its file plus the sizes of the files before it. Only that list of
     files goes through a window, and no file holds more rows than one task wrote.
     """
-    filed = changes.withColumn("__file__", F.shiftright(POS, _ROW_BITS))
+    filed = changes.withColumn("__file__", F.shiftright(POS, ROW_BITS))
     earlier = Window.partitionBy(SEQ).orderBy("__file__").rowsBetween(Window.unboundedPreceding, -1)
     sizes = filed.groupBy(SEQ, "__file__").count()
     offsets = sizes.select(SEQ, "__file__", F.zeroifnull(F.sum("count").over(earlier)).alias("__offset__"))
-    number = F.expr(f"__offset__ + ({POS} & {(1 << _ROW_BITS) - 1}) + 1")
-    return filed.join(offsets, [SEQ, "__file__"], "left").select(*all_quoted(changes.columns), number.alias(name))
+    number = F.expr(f"__offset__ + ({POS} & {ROW_MASK}) + 1")
+    located = filed.join(as_lookup(offsets), [SEQ, "__file__"], "left")
+    return located.select(*all_quoted(changes.columns), number.alias(name))

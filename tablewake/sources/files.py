@@ -72,6 +72,14 @@ class Location:
         finally:
             stream.close()
 
+    def tail(self, n_bytes: int) -> bytes:
+        stream = self._fs.open(self._handle)
+        try:
+            stream.seek(self._fs.getFileStatus(self._handle).getLen() - n_bytes)
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def first_line(self, encoding: str) -> str:
         io = self.spark._jvm.java.io
         reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._handle), encoding))

@@ -36,7 +36,7 @@ def publish_log(
 
     def publish(delivery: Delivery) -> None:
         run = SyncRun(log_to_markers(delivery.rows, keys, form, keep), path, keys)
-        run.send(LogChanges(delivery.rows, net=False, form=form, keep=keep).after(run.state.cursor, keys))
+        run.send(LogChanges(delivery.rows, "all", form, keep).after(run.state.cursor, keys))
 
     return for_each_delivery(log, publish, checkpoint, trigger)
 

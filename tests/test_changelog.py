@@ -1,10 +1,10 @@
 import pytest
 
 from tablewake.errors import DefinitionError, LogExpired
-from tablewake.functions.columns import DELETE, INSERT, UPDATE, small_frame
+from tablewake.functions.columns import small_frame
 from tablewake.operators.capture import capture_insert
 from tablewake.operators.changelog import (
-    LogFormat,
+    CAPTURE_TABLE_FORMAT,
     all_changes,
     changes_from_lsn,
     fold_log,
@@ -74,26 +74,32 @@ def test_a_saved_position_is_not_read_again(log):
 
 
 def test_another_log_format_with_numeric_codes_and_before_images(spark):
-    form = LogFormat("__$start_lsn", "__$seqval", "__$operation", None, {1: DELETE, 2: INSERT, 4: UPDATE})
+    form = CAPTURE_TABLE_FORMAT
     entries = [(1, 0, 2, 1, "a"), (2, 0, 3, 5, "before"), (2, 0, 4, 5, "after"), (3, 0, 1, 6, "gone")]
     log = small_frame(spark, entries, f"`__$start_lsn` bigint, `__$seqval` int, `__$operation` int, {ITEMS}")
-    landed = log_to_markers(net_changes(log, KEY, form=form), KEY, form)
+    landed = log_to_markers(net_changes(log.selectExpr("*", "7 AS `__$update_mask`"), KEY, form=form), KEY, form)
     assert bag(landed) == bag([(1, "a", 0), (5, "after", 1), (6, None, 2)])
 
 
-@pytest.mark.parametrize("net", [True, False])
-def test_all_and_net_changes_lead_to_the_same_replica(table, log, path, target, net):
+@pytest.mark.parametrize("reading", ["last", "net", "all"])
+def test_every_reading_leads_to_the_same_replica(table, log, path, target, reading):
     for end in (0, 3, 6):
-        replica = mirror_table(table, path, target, KEY, LogChanges(log.where(f"start_lsn <= {end}"), net))
+        replica = mirror_table(table, path, target, KEY, LogChanges(log.where(f"start_lsn <= {end}"), reading))
     assert bag(replica.read()) == FINAL
 
 
 def test_changes_that_cancel_out_publish_nothing_but_advance_the_position(spark, table, log, path):
     sync_cdc(table, log.limit(0), path, KEY)
-    assert sync_cdc(table, log.where("id = 1"), path, KEY) is None
+    assert sync_cdc(table, log.where("id = 1"), path, KEY, "net") is None
     assert saved_cursor(spark, path) == 6
 
 
+def test_a_short_lived_row_that_the_full_load_happened_to_see_is_deleted(table, log, path, target):
+    seen_by_load = fold_log(table, log.where("start_lsn <= 1"), KEY)
+    mirror_table(seen_by_load, path, target, KEY, LogChanges(log.limit(0)))
+    assert bag(mirror_table(table, path, target, KEY, LogChanges(log)).read()) == FINAL
+
+
 def test_pruning_keeps_the_final_table_and_expires_slow_consumers(spark, table, log, path, target):
     sync_cdc(table, log.where("start_lsn <= 2"), path, KEY)
     cut = prune_log(table, log, KEY, day(5), target).progress["pruned_through"]

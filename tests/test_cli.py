@@ -1,6 +1,7 @@
 import pytest
 
 from tablewake import cli
+from tablewake.sinks.publish import write_snapshot
 from tablewake.sinks.replica import Replica
 from tests.support import bag, stamped
 
@@ -43,6 +44,23 @@ def test_register_run_and_edit_a_project(spark, run, tmp_path):
     assert outcomes == ["items: inactive", "items: incremental", "items: full", ""]
 
 
+def test_an_existing_setup_is_taken_over(spark, run, tmp_path):
+    root, control = tmp_path / "zone", tmp_path / "control"
+    items = stamped(spark, (1, "a", 1, None), (2, "b", 5, None))
+    items.write.parquet(f"{tmp_path}/items.parquet")
+    write_snapshot(items.where("id = 1"), f"{root}/items", ["id"])
+    run("take-over", root / "items", "2024-03-01 00:00:00")
+    assert "batch 2, 1 rows" in run("sync", root, "items:id", "--parquet", tmp_path)
+
+    spark.sql("""
+        SELECT 4 AS id, 'shop' AS proyect_name, 'db' AS connection_name, 'copy' AS query_name,
+               'SELECT * FROM items' AS base_query, '[]' AS unique_keys, '["created_on"]' AS timestamp_keys,
+               'only_insert' AS change_detection_mode, 9L AS next_file_sequence,
+               '2024-03-02 00:00:00' AS `current_timestamp`, true AS active""").write.parquet(f"{tmp_path}/old.parquet")
+    run("import-control", "old", control, "--parquet", tmp_path)
+    assert "copy: incremental, batch 9, 1 rows" in run("project", control, "shop", root, "--parquet", tmp_path)
+
+
 def test_jobs_are_documented_and_can_be_run_by_name(spark, run, data_dir, tmp_path):
     assert all(job.__doc__ for job in cli.available_jobs().values())
     run("job", "log_bounds", data_dir, "--output", tmp_path / "result")

@@ -8,12 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewake.functions.columns import small_frame
+from tablewake.jobs.tables import SCHEMAS
+from tablewake.operators.catalog import Catalog
+from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT
 from tablewake.operators.estimates import range_cuts
 from tablewake.operators.extract import changed_since
+from tablewake.plans.consume import apply_landing
 from tablewake.plans.detectors import AuditStamps
+from tablewake.plans.onboarding import include_captured
+from tablewake.plans.project import sync_project
 from tablewake.plans.sync import SyncRun, mirror_table
+from tablewake.sinks.control import ControlTable
+from tablewake.sinks.replica import Replica
 from tablewake.sources.database import JdbcSource, Partitioning, SparkSource, scan_query, scan_table
-from tests.support import KEY, bag, day, physical_plan, stamped
+from tests.support import ITEMS, KEY, bag, day, physical_plan, stamped
 
 
 @pytest.fixture
@@ -65,6 +73,28 @@ def test_commits_between_taking_the_cursor_and_reading_are_sent_by_the_next_run(
     assert bag(mirror_table(live, path, target, KEY).read()) == bag(live)
 
 
+def test_a_captured_table_is_included_and_mirrored_from_its_capture_table(spark, source, path, target, tmp_path):
+    def log(*entries):
+        schema = f"`__$start_lsn` bigint, `__$seqval` int, `__$operation` int, {ITEMS}"
+        small_frame(spark, entries, schema).coalesce(1).write.jdbc(source.url, '"cdc"."dbo_items_CT"', "append")
+
+    small_frame(spark, [(1, "a"), (2, "b")], ITEMS).write.jdbc(source.url, '"dbo"."items"')
+    log((10, 0, 2, 2, "b"))
+    catalog = Catalog(
+        small_frame(spark, [(1, "shop", "dbo", "items", True)], SCHEMAS["catalog_tables"]),
+        small_frame(spark, [(1, 1, "id", "int")], SCHEMAS["catalog_columns"]),
+        small_frame(spark, [(1, 1, 1, 1, True)], SCHEMAS["catalog_indexes"]),
+    )
+    control = ControlTable(spark, str(tmp_path / "control"))
+    include_captured(control, catalog, small_frame(spark, [], SCHEMAS["source_columns"]))
+    sync_project(spark, control, "shop", source, path, form=CAPTURE_TABLE_FORMAT)
+    log((11, 0, 3, 1, "a"), (11, 0, 4, 1, "A"), (12, 0, 1, 2, "b"))
+    sync_project(spark, control, "shop", source, path, form=CAPTURE_TABLE_FORMAT)
+    apply_landing(spark, f"{path}/dbo.items", target)
+    assert bag(Replica(spark, target).read()) == bag([(1, "A")])
+    assert control.specs("shop")[0].cursor == "12"
+
+
 def test_queries_on_frames_leave_no_views_and_may_use_any_syntax(spark):
     sql = "WITH big AS (SELECT * FROM Items WHERE id > 1) SELECT id, '{x}' AS tag FROM big -- a comment"
     assert bag(scan_query(spark, SparkSource({"items": spark.range(3)}), sql)) == bag([(2, "{x}")])

@@ -86,6 +86,14 @@ def test_a_hand_written_table_is_applied_batch_by_batch(spark, path, target):
     assert bag(Replica(spark, target).quarantine().select(REASON)) == REASONS
 
 
+def test_quoted_last_fields_and_other_encodings_are_read_with_either_line_ending(spark, path):
+    write_folder(Path(path), [], {**MANIFEST, "FileFormatTypeProperties": {"Encoding": "ISO-8859-1"}})
+    text = 'area,id,"name"\r\nN,1,"Zoë"\r\nN,2,""\r\nN,3,"two\r\nlines"\nN,4,"end "'
+    Path(path, f"{numbered(1)}.csv").write_bytes(text.encode("latin-1"))
+    names = read_landing_csv(spark, path).valid.orderBy(POS).select("name").collect()
+    assert [name for (name,) in names] == ["Zoë", "", "two\r\nlines", "end "]
+
+
 def test_a_zone_gives_the_same_replica_and_continues_per_folder(spark, path, target):
     write_folder(Path(path, "a b+c"), BATCHES[:2])
     write_folder(Path(path, "a b+c"), BATCHES[3:], first=4)

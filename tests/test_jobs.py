@@ -45,7 +45,7 @@ EXPECTED = {
     changelog.net_changes: changelog_sql.NET_CHANGES_IN_RANGE,
     changelog.prune_change_log: changelog_sql.PRUNED_BASE,
     changelog.sync_change_log: changelog_sql.NET_CHANGE_BATCHES,
-    changelog.sync_log_definition: changelog_sql.LOG_DEFINITION_BATCHES,
+    changelog.sync_log_definition: changelog_sql.LOG_DEFINITION_PROGRESS,
     drift.column_change_profile: drift_sql.COLUMN_CHANGE_COUNTS,
     drift.diff_keyless_table: drift_sql.KEYLESS_COPY_COUNTS,
     drift.locate_drift_ranges: drift_sql.DIFFERING_RANGES,

@@ -1,18 +1,22 @@
 import json
 import shutil
+from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
-from tablewake.errors import DefinitionError, WriteConflict
+from tablewake.errors import DefinitionError, SchemaConflict, WriteConflict
 from tablewake.functions.columns import MARKER, POS, SEQ, small_frame
 from tablewake.operators.markers import mark_upserts
-from tablewake.plans.consume import landed_state
+from tablewake.plans.consume import ApplyOptions, apply_landing, landed_state
 from tablewake.plans.upkeep import compact_landing
 from tablewake.sinks import publish as publishing
 from tablewake.sinks.publish import FLAT_LAYOUT, append_batch, publish, reseed, stage, write_snapshot
+from tablewake.sinks.replica import Replica
 from tablewake.sources.batches import read_landing_parquet, with_row_numbers
 from tablewake.sources.files import Journal, Location, numbered
 from tablewake.sources.landing import LandingTable, table_path
@@ -66,6 +70,33 @@ def test_files_of_another_producer_are_read_and_continued_in_their_layout(spark,
     assert (folder / f"{numbered(3)}.parquet").is_file()
 
 
+def test_batches_written_by_pandas_are_applied_despite_their_shifting_types(spark, path, target):
+    """Stamps are in nanoseconds, empty columns have no type, and integers with a null are doubles."""
+    stamps = pd.to_datetime(["2024-03-10 02:30:00.123456700", "1969-12-31 23:59:59.999999900"])
+    frames = [
+        pd.DataFrame({"id": [1, 2], "stock": [5, 6], "note": [None, None], "at": stamps}),
+        pd.DataFrame(columns=["id", "stock", "note", "at", MARKER]),
+        pd.DataFrame({"id": [3, 4], "stock": [7, None], "note": ["x", None], "at": [None, None], MARKER: [0, 1]}),
+    ]
+    Path(path).mkdir()
+    Path(path, "_metadata.json").write_text('{"keyColumns": ["id"]}')
+    for seq, frame in enumerate(frames, 1):
+        frame.to_parquet(Path(path, f"{numbered(seq)}.parquet"), index=False)
+    apply_landing(spark, path, target, upto_seq=1)
+    apply_landing(spark, path, target, upto_seq=2)
+    with pytest.raises(SchemaConflict, match="stock"):
+        apply_landing(spark, path, target)
+    apply_landing(spark, path, target, options=ApplyOptions(StructType.fromDDL("stock bigint")))
+    assert bag(Replica(spark, target).read().select("id", "stock", "note", "at")) == bag(
+        [
+            (1, 5, None, datetime(2024, 3, 10, 2, 30, 0, 123456)),
+            (2, 6, None, datetime(1969, 12, 31, 23, 59, 59, 999999)),
+            (3, 7, "x", None),
+            (4, None, None, None),
+        ]
+    )
+
+
 def test_a_folder_without_its_completion_marker_is_not_a_batch_yet(spark, path):
     write_snapshot(spark.range(1), path, KEY)
     unfinished = Path(path, f"{numbered(2)}.parquet")

@@ -33,6 +33,17 @@ def test_batch_by_batch_equals_all_at_once_however_the_replica_is_tidied(spark,
             assert CHANGES not in version.tables or len(version.tables[CHANGES].folders) < 3
 
 
+@pytest.mark.parametrize("fold_min_rows", [0, 1000])
+def test_a_keyless_replica_keeps_every_row_however_it_is_tidied(spark, target, monkeypatch, fold_min_rows):
+    monkeypatch.setattr(replicas, "MAX_CHANGE_FOLDERS", 2)
+    replica = Replica(spark, target, [])
+    with configured(spark, {FOLD_MIN_ROWS: fold_min_rows}):
+        for _ in range(4):
+            version = replica.merge(small_frame(spark, [(1, "a", 0)] * 2, MARKED_ITEMS))
+    assert bag(replica.read()) == bag([(1, "a")] * 8)
+    assert len(version.tables[BASE].folders) == (1 if fold_min_rows else 4)
+
+
 def test_a_versioned_replica_ignores_arrival_order_and_repeats_even_after_compaction(spark, target):
     batches = random_batches(3)
     replica = Replica(spark, target, KEY, versioned_by=BATCH_ORDER)
