@@ -49,10 +49,14 @@ def surviving(changes: DataFrame) -> DataFrame:
     return changes.where(f"{MARKER} != {DELETE}").drop(MARKER)
 
 
+def without_keys(table: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows whose key does not occur in ``others``, of which only the key columns are read."""
+    return table.join(others.select(*all_quoted(keys)), list(keys), "left_anti").select(*all_quoted(table.columns))
+
+
 def apply_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after changes of any kind, at most one per key. New columns are added."""
-    untouched = table.join(changes.select(*all_quoted(keys)), list(keys), "left_anti")
-    return union_evolving([untouched.select(*all_quoted(table.columns)), surviving(changes)])
+    return union_evolving([without_keys(table, changes, keys), surviving(changes)])
 
 
 def _apply_marker(table: DataFrame, changes: DataFrame, keys: Sequence[str], marker: int) -> DataFrame:

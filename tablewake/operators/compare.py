@@ -98,11 +98,6 @@ def rows_not_held(candidates: DataFrame, table: DataFrame, keys: Sequence[str])
     return candidates.join(held, F.expr(same), "left_anti").select(*names)
 
 
-def vanished_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The old rows whose key is gone. Only the key columns of ``new`` are read."""
-    return old.join(new.select(*all_quoted(keys)), list(keys), "left_anti").select(*all_quoted(old.columns))
-
-
 def change_images(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Paired rows as a feed whose ``change_type`` is insert, delete, update_before or update_after."""
     images = f"""inline(CASE {MARKER}

@@ -79,11 +79,12 @@ class Detector(Protocol):
         """The next batch, or ``None`` if it is already known that there is nothing to send."""
 
 
-def _in_few_files(changed: DataFrame, by: Sequence[str]) -> DataFrame:
+def _in_few_files(changed: DataFrame, keys: Sequence[str], stamps: Sequence[str]) -> DataFrame:
     """Changed rows are scattered over the source, and would otherwise land as one tiny file per scan task.
 
     They are dealt out by value, so a row goes to the same file even if a live source has to be read again.
     """
+    by = [name for name in changed.columns if name in keys] or stamps
     return changed.hint("rebalance", *all_quoted(by))
 
 
@@ -121,7 +122,7 @@ class AuditStamps:
         if saved and not cursor:
             return None
         rows = stamped_up_to(pending, cursor, stamps)
-        rows = _in_few_files(rows, context.keys or stamps) if saved else rows
+        rows = _in_few_files(rows, context.keys, stamps) if saved else rows
         return Extract(rows, format_cursor(cursor), context.keys_enforced, skip_empty=True)
 
 
@@ -142,7 +143,7 @@ class InclusiveStamps:
         pending = changed_since_inclusive(source, saved, self.stamps)
         marked = mark_only_insert(pending) if self.condition is None else mark_by_condition(pending, self.condition)
         cursor = take_cursor(source, self.stamps, expected_from=saved)
-        rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps), context.keys or self.stamps)
+        rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps), context.keys, self.stamps)
         return Extract(rows, format_cursor(cursor), context.keys_enforced)
 
 

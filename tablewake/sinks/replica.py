@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewake.errors import DefinitionError
 from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, require_columns
-from tablewake.operators.apply import apply_changes, latest_per_key, surviving
+from tablewake.operators.apply import latest_per_key, surviving, without_keys
 from tablewake.operators.markers import mark_only_insert
 from tablewake.operators.schema import merge_schemas, union_evolving
 from tablewake.sinks.store import Store, Stored, Version
@@ -84,24 +84,25 @@ class Replica:
 
     def _resolved(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
         layout = self._layout(version)
-        keys = layout["keys"]
+        keys, versioned_by = layout["keys"], layout["versioned_by"]
 
-        def stored(name: str) -> DataFrame:
-            rows = self.store.read(name, version)
-            if wanted is None:
-                return rows
-            return rows.join(wanted.select(*all_quoted(keys)).distinct(), keys, "left_semi")
+        def narrowed(rows: DataFrame, to: DataFrame | None) -> DataFrame:
+            return rows if to is None else rows.join(to.select(*all_quoted(keys)).distinct(), keys, "left_semi")
 
+        base = narrowed(self.store.read(BASE, version), wanted)
         if CHANGES not in version.tables:
-            return stored(BASE)
+            return base
+        changes = narrowed(self.store.read(CHANGES, version), wanted)
         if not keys:
-            return union_evolving([stored(BASE), stored(CHANGES)])
-        if layout["versioned_by"]:
-            return latest_per_key(union_evolving([stored(BASE), stored(CHANGES)]), keys, layout["versioned_by"])
-        changes = stored(CHANGES)
-        if len(version.tables[CHANGES].folders) > 1:
-            changes = latest_per_key(changes, keys, [_MERGE_NO])
-        return apply_changes(stored(BASE), changes.drop(_MERGE_NO), keys)
+            return union_evolving([base, changes])
+        if versioned_by and wanted is not None:
+            return latest_per_key(union_evolving([base, changes]), keys, versioned_by)
+        if versioned_by:
+            changed = latest_per_key(union_evolving([narrowed(base, changes), changes]), keys, versioned_by)
+        else:
+            is_one_merge = len(version.tables[CHANGES].folders) <= 1
+            changed = surviving(changes if is_one_merge else latest_per_key(changes, keys, [_MERGE_NO]))
+        return union_evolving([without_keys(base, changes, keys), changed.drop(_MERGE_NO)])
 
     def declare(self, schema: StructType, alongside: Mapping[str, StructType] | None = None, **progress) -> None:
         """Make a replica that was never written readable as an empty table. This runs no Spark job."""

@@ -1,8 +1,8 @@
 """Source systems: tables that Spark already has, or a relational database reached over JDBC."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,15 @@ class Partitioning:
     The ranges meet at ``cuts``. Without cuts, the span between the column's least and greatest value is
     divided into ``ranges`` of equal width. If the values are unevenly spread, take the cuts from
     ``operators.estimates.range_cuts``. Whatever the cuts, every row is in exactly one range.
+
+    No cut can divide the rows of one value. ``then_by`` divides them by a second column, for nulls and for a
+    value that is repeated among the cuts, which is how quantiles show that it fills a range by itself.
     """
 
     column: str
     ranges: int = 8
     cuts: Sequence[int] | None = None
+    then_by: "Partitioning | None" = None
 
 
 class Source(Protocol):
@@ -102,12 +106,16 @@ class JdbcSource:
             if self.ranges == 1 or not integers:
                 return whole
             partitioning = Partitioning(integers[0], self.ranges)
+        return self._read(spark, relation, self._predicates(spark, relation, partitioning))
+
+    def _predicates(self, spark: SparkSession, relation: str, partitioning: Partitioning) -> list[str]:
         name = self._identifier(partitioning.column)
         cuts = partitioning.cuts
         if cuts is None:
             extent = _subquery(f"SELECT MIN({name}) AS low_end, MAX({name}) AS high_end FROM {relation}")
             cuts = even_cuts(*self._read(spark, extent).first(), partitioning.ranges)
-        return self._read(spark, relation, range_predicates(name, cuts))
+        finer = self._predicates(spark, relation, partitioning.then_by) if partitioning.then_by else ()
+        return range_predicates(name, cuts, finer)
 
 
 def _subquery(sql: str) -> str:
@@ -122,19 +130,18 @@ def even_cuts(low: int | None, high: int | None, ranges: int) -> list[int]:
     return [int(low) + (int(high) - int(low)) * n // ranges for n in range(1, ranges)]
 
 
-def range_predicates(name: str, cuts: Sequence[int]) -> list[str]:
-    """Conditions that together select every row once.
-
-    Nulls have a range of their own, and so has a value that is repeated among the cuts, which is how
-    quantiles show that it fills a range by itself.
-    """
-    cuts = sorted(map(int, cuts))
-    frequent = {low for low, high in pairwise(cuts) if low == high}
-    cuts = sorted({*cuts, *(value - 1 for value in frequent)})
-    if not cuts:
-        return [f"{name} IS NULL", f"{name} IS NOT NULL"]
-    inner = [f"{name} > {low} AND {name} <= {high}" for low, high in pairwise(cuts)]
-    return [f"{name} IS NULL", f"{name} <= {cuts[0]}", *inner, f"{name} > {cuts[-1]}"]
+def range_predicates(name: str, cuts: Sequence[int], finer: Sequence[str] = ()) -> list[str]:
+    """Conditions that together select every row once. Nulls and repeated cuts are set apart and divided."""
+    repeats = Counter(sorted(map(int, cuts)))
+    ranges, single_values = [], [f"{name} IS NULL"]
+    above = f"{name} IS NOT NULL"
+    for cut, count in repeats.items():
+        ranges.append(f"{above} AND {name} {'<' if count > 1 else '<='} {cut}")
+        if count > 1:
+            single_values.append(f"{name} = {cut}")
+        above = f"{name} > {cut}"
+    divided = [f"{value} AND {part}" for value in single_values for part in finer]
+    return [*ranges, above, *(divided or single_values)]
 
 
 def scan_table(

@@ -153,7 +153,7 @@ def _lines(batches: DataFrame) -> DataFrame:
     kept = [name for name in batches.columns if name != "file_text"]
     blocks = (
         batches.select(*kept, F.expr(r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines"))
-        .withColumn("first_no", F.expr(f"explode(sequence(1, size(lines), {_LINES_PER_BLOCK}))"))
+        .withColumn("first_no", F.expr(f"explode(sequence(1, array_size(lines), {_LINES_PER_BLOCK}))"))
         .withColumn("lines", F.expr(f"slice(lines, first_no, {_LINES_PER_BLOCK})"))
     )
     blocks = spread(blocks, "folder", SEQ, "first_no")

@@ -89,7 +89,8 @@ def monitor_change_rate(
     """Keep ``hourly_change_counts`` current in the replica at ``target``.
 
     There is no watermark, so no entry is too late to count. The state is one row per hour, and each delivery
-    writes only the hours that it touched.
+    writes only the hours that it touched. Spark keeps a state store per shuffle partition, fixed at the first
+    start, so start this in a session that has only a few.
     """
     counts = hourly_change_counts(log, form)
     hours = Replica(log.sparkSession, target, ["hour_start"])

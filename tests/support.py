@@ -21,10 +21,10 @@ KEY = ["id"]
 
 
 def start_session(shared: Path) -> SparkSession:
-    """A session in a time zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a time zone with daylight saving, so that any dependence on it shows. Tasks get one retry."""
     spark = build_session(
         "tablewake-tests",
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -44,12 +44,13 @@ def test_every_row_is_read_once_whatever_the_ranges(spark, source, cuts):
     assert bag(read) == bag(values)
 
 
-def test_a_frequent_value_gets_a_range_of_its_own(spark, source):
-    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 150, id) AS id")
+def test_a_value_that_holds_a_third_of_the_rows_is_divided_by_a_second_column(spark, source):
+    rows = spark.range(300).selectExpr("IF(id % 3 = 0, 150, id) AS account", "id")
     rows.write.jdbc(source.url, '"items"')
-    read = scan_table(spark, source, "items", Partitioning("id", cuts=range_cuts(rows, "id", 10)))
-    sizes = sorted(row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect())
-    assert sizes[-1] == 100 and sizes[-2] <= 31
+    ranges = Partitioning("account", cuts=range_cuts(rows, "account", 10), then_by=Partitioning("id", 4))
+    read = scan_table(spark, source, "items", ranges)
+    sizes = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 31
 
 
 def test_a_base_query_is_read_in_ranges_with_the_cursor_sent_to_the_database(spark, source):

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from tablewake.errors import DefinitionError, MirrorError
 from tablewake.functions.stamps import format_cursor
@@ -99,6 +100,17 @@ def test_a_stop_at_any_commit_point_loses_and_doubles_nothing(
     assert [batch.seq for batch in LandingTable(spark, path).batches()] == [1, 2]
 
 
+def test_tasks_that_die_halfway_and_are_retried_neither_double_rows_nor_miscount(spark, path, target):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    source = spark.range(0, 30_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    replica = mirror_table(source, path, target, [], FullLoad())
+    assert LandingTable(spark, path).last_receipt().rows == replica.read().count() == 30_000
+
+
 def test_batches_without_a_cursor_must_be_taken_over_explicitly(spark, earlier, later, path):
     write_snapshot(earlier, path, KEY)
     with pytest.raises(MirrorError, match="no cursor"):
