@@ -24,6 +24,7 @@ MAX_SLICES = 8192
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
+_PLACE = "__place__"
 _SLICE = "__slice__"
 _KEY = "__key_values__"
 
@@ -109,14 +110,19 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return {key: json.loads(text) for key, text in oversized.selectExpr("key_hash", "to_json(cuts)").collect()}
 
 
-def _cuts_passed(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) -> Column:
-    """How many cuts lie at or before a row's place, by binary search in a constant array."""
+def _with_slices(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) -> DataFrame:
+    """Add the number of cuts at or before each row's place. A key without cuts stays in one slice.
+
+    This is a binary search with one projection per level, which unlike a loop stays in generated code.
+    """
     ordered = [cut for key in sorted(cuts) for cut in cuts[key]]
-    table = F.from_json(F.lit(json.dumps(ordered)), ArrayType(rows.select(place).schema[0].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda n, stride: F.when(F.get(table, n + stride - 1) <= place, n + stride).otherwise(n)
-    )
+    rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
+    cut_list = ArrayType(rows.schema[_PLACE].dataType)
+    for bit in reversed(range(len(ordered).bit_length())):
+        level = F.from_json(F.lit(json.dumps(ordered[(1 << bit) - 1 :: 2 << bit])), cut_list)
+        is_passed = F.get(level, F.col(_SLICE)) <= F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_passed, 1).otherwise(0))
+    return rows.drop(_PLACE)
 
 
 def along_key(
@@ -135,9 +141,8 @@ def along_key(
         return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
 
     is_oversized = F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in cuts)})")
-    slice_no = F.when(is_oversized, _cuts_passed(rows, _place(keys, order), cuts)).otherwise(-1)
     key_values = row_of(keys) if keys else F.lit(0)
-    sliced = rows.withColumn(_SLICE, slice_no)
+    sliced = _with_slices(rows, _place(keys, order), cuts)
 
     summaries = (
         sliced.where(is_oversized)
@@ -146,6 +151,7 @@ def along_key(
     )
     slices = Window.partitionBy(_KEY).orderBy(_SLICE)
     carries = F.struct(*(scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items()))
+    # At most two rows per cut, so about twice MAX_SLICES, which is what makes it safe to broadcast.
     carried = summaries.select(_KEY, _SLICE, carries.alias("__carried__"))
 
     one_slice = Window.partitionBy(*all_quoted(keys), _SLICE).orderBy(*all_quoted(order))

@@ -10,17 +10,13 @@ from tablewake.sources.manifest import MANIFEST_NAME
 from tablewake.sources.text_zone import FOLDER, batch_files, classify_files, decode_records, zone_columns
 
 
-def ready_sequences(batches: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+def ready_sequences(batches: DataFrame, applied: DataFrame) -> DataFrame:
     """Per folder, ``ready_seq``: the last batch that follows ``applied_seq`` without a missing number.
 
     ``applied`` has a folder's ``applied_seq``, which is 0 for folders that it lacks. Every batch vouches for
     its own number and calls for the next one; the run ends before the first call that nothing answers.
     """
-    numbers = batches.select("folder", SEQ)
-    if applied is None:
-        numbers = numbers.withColumn("applied_seq", F.lit(0).cast("bigint"))
-    else:
-        numbers = numbers.join(applied, "folder", "left").fillna(0, "applied_seq")
+    numbers = batches.select("folder", SEQ).join(applied, "folder", "left").fillna(0, "applied_seq")
     calls = numbers.where(f"{SEQ} > applied_seq").selectExpr(
         "folder", "applied_seq", f"stack(3, {SEQ} - 1, true, {SEQ}, false, applied_seq, false) AS (after, answered)"
     )

@@ -1,5 +1,6 @@
 """Running the definitions of a project, whose sequences and cursors are kept in the control table."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tablewake.sinks.publish import finish_interrupted, publish, reload_manifest
 from tablewake.sources.database import Source, scan_query
 from tablewake.sources.landing import LandingTable, Receipt, table_path
 
+logger = logging.getLogger(__name__)
+
 # No run can start with one of these. Other problems matter only once a run needs what they concern.
 FATAL_PROBLEMS = ("bad_keys", "bad_timestamps", "unknown_mode", "no_condition")
 
@@ -88,11 +91,15 @@ class _Runner:
     def _sync(self, spec: MirrorSpec) -> tuple[LandingTable, Receipt | None]:
         if fatal := [problem for problem in spec.problems if problem in FATAL_PROBLEMS]:
             raise DefinitionError(", ".join(fatal))
+        if spec.problems:
+            logger.warning("definition %d (%s): %s", spec.def_id, spec.name, ", ".join(spec.problems))
         landing = LandingTable(self.spark, table_path(self.root, spec.name))
         last = finish_interrupted(landing)
         if not spec.needs_full_load and last and (last.seq, last.notes.get("def_id")) == (spec.next_seq, spec.def_id):
             # The previous run published this batch, and stopped before it could advance the control table.
             return landing, last
+        if not spec.needs_full_load and spec.next_seq <= landing.last_seq():
+            raise DefinitionError(f"something else has written batch {spec.next_seq} or later to {landing.root.path}")
 
         rows = self._query(spec, spec.base_query)
         require_columns(rows, spec.keys, "key")

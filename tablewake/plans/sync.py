@@ -29,42 +29,41 @@ class SyncState:
     cursor: Cursor
 
 
-def _journal(landing: LandingTable) -> Journal:
-    return Journal(landing.folder / "_sync")
+class _StoredState:
+    """A landing table's sync state as it was read. Saving fails if anyone else has saved since."""
 
+    def __init__(self, landing: LandingTable):
+        self._journal = Journal(landing.folder / "_sync")
+        self._number = self._journal.last_number()
+        self.value = SyncState(**self._journal.read(self._number)) if self._number else None
 
-def _read_state(landing: LandingTable) -> SyncState | None:
-    journal = _journal(landing)
-    number = journal.last_number()
-    return SyncState(**journal.read(number)) if number else None
-
-
-def _write_state(landing: LandingTable, state: SyncState) -> None:
-    journal = _journal(landing)
-    journal.write(journal.last_number() + 1, vars(state))
+    def save(self, state: SyncState) -> None:
+        self._journal.write(self._number + 1, vars(state))
+        self._number += 1
+        self.value = state
 
 
 def saved_cursor(spark: SparkSession, path: str) -> Cursor:
-    state = _read_state(LandingTable(spark, path))
+    state = _StoredState(LandingTable(spark, path)).value
     return state and state.cursor
 
 
 def set_cursor(spark: SparkSession, path: str, cursor: Cursor) -> None:
     """Continue from ``cursor``. This is how a landing table that another tool has filled is taken over."""
     landing = LandingTable(spark, path)
-    _write_state(landing, SyncState(landing.last_seq(), cursor))
+    _StoredState(landing).save(SyncState(landing.last_seq(), cursor))
 
 
 def request_restart(spark: SparkSession, path: str) -> None:
     """Clear the sequence and cursor. The next run then supersedes all batches by a new full load."""
-    _write_state(LandingTable(spark, path), SyncState(None, None))
+    _StoredState(LandingTable(spark, path)).save(SyncState(None, None))
 
 
 class SyncRun:
     """The steps of a sync, starting from stored state alone.
 
     Opening a run finishes whatever the previous one left undone. If that was a whole batch, its receipt is
-    in ``recovered``.
+    in ``recovered``. The next batch number is fixed at that moment, so of two runs that overlap one fails.
     """
 
     def __init__(self, source: DataFrame, path: str, keys: Sequence[str], keys_enforced: bool = False):
@@ -72,16 +71,21 @@ class SyncRun:
         self.landing = LandingTable(source.sparkSession, path)
         manifest = reload_manifest(self.landing, source, keys)
         finish_interrupted(self.landing)
-        stored = _read_state(self.landing)
-        if stored and stored.last_seq is None:
-            self.landing, stored = self.landing.next_generation(), SyncState(0, None)
-            _write_state(self.landing, stored)
-        self.state = stored or SyncState(0, None)
+        self._stored = _StoredState(self.landing)
+        if self.state.last_seq is None:
+            self.landing = self.landing.next_generation()
+            self._stored = _StoredState(self.landing)
+            self._stored.save(SyncState(0, None))
+        self._next_seq = self.landing.last_seq() + 1
         self.recovered = self._recover()
-        if not (stored or self.recovered) and self.landing.last_seq():
+        if self._stored.value is None and self._next_seq > 1:
             raise MirrorError(f"{path} has batches but no cursor; use set_cursor or request_restart")
         self.landing.ensure_manifest(manifest)
 
+    @property
+    def state(self) -> SyncState:
+        return self._stored.value or SyncState(0, None)
+
     def _recover(self) -> Receipt | None:
         unrecorded = [receipt for receipt in self.landing.receipts(self.state.last_seq) if "cursor" in receipt.notes]
         if not unrecorded:
@@ -103,12 +107,14 @@ class SyncRun:
         if extract.skip_empty and not staged.rows and not is_reload:
             staged.draft.discard()
             return None
-        return publish(self.landing, staged, None, extract.one_row_per_key, {"cursor": extract.cursor, **notes})
+        notes = {"cursor": extract.cursor, **notes}
+        receipt = publish(self.landing, staged, self._next_seq, extract.one_row_per_key, notes)
+        self._next_seq = receipt.last_seq + 1
+        return receipt
 
     def record(self, last_seq: int, cursor: Cursor) -> None:
         if SyncState(last_seq, cursor) != self.state:
-            self.state = SyncState(last_seq, cursor)
-            _write_state(self.landing, self.state)
+            self._stored.save(SyncState(last_seq, cursor))
 
     def send(self, extract: Extract | None, staged: StagedBatch | None = None, **notes) -> Receipt | None:
         """Stage, publish and record an extract. ``notes`` are kept in its receipt."""

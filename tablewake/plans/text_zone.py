@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import INSERT, MARKER, POS, RAW, REASON, SEQ
+from tablewake.functions.columns import DELETE, INSERT, MARKER, POS, RAW, REASON, SEQ, small_frame
 from tablewake.operators.conform import Conformed
+from tablewake.operators.schema import union_evolving
 from tablewake.operators.zone_audit import ready_sequences
 from tablewake.session import as_lookup
 from tablewake.sinks.replica import QUARANTINE, Replica
@@ -16,9 +17,12 @@ from tablewake.sources.text_zone import FOLDER, KEY, batch_files, decode_records
 ACCEPTED = "accepted"
 PROGRESS = "progress"
 
+_PROGRESS_SCHEMA = "folder string, loaded_at timestamp_ntz, applied_seq bigint"
+_LOAD = ["folder", "loaded_at"]
+
 
 def _divide(records: DataFrame) -> Conformed:
-    rejected = records.where(f"{REASON} IS NOT NULL").select(FOLDER, SEQ, POS, REASON, RAW)
+    rejected = records.where(f"{REASON} IS NOT NULL").select(FOLDER, SEQ, POS, REASON, RAW).hint("rebalance")
     return Conformed(records.where(f"{REASON} IS NULL").drop(REASON, RAW), rejected)
 
 
@@ -44,14 +48,17 @@ def apply_zone(files: DataFrame, target: str, undeclared: Sequence[str] = ()) ->
 
     The replicas share one stored table, told apart by ``__folder__``, so the work is spread by key and not by
     folder, however uneven the folders are. Each folder's ``applied_seq`` is stored with them as ``progress``.
-    A folder without a key takes only inserts.
+    A folder whose manifest has landed anew was reloaded, and is rebuilt from its batch 1. A folder without a key
+    takes only inserts.
     """
-    replica = Replica(files.sparkSession, target, [FOLDER, KEY])
+    spark = files.sparkSession
+    replica = Replica(spark, target, [FOLDER, KEY])
     parent = replica.version()
-    applied = replica.store.read(PROGRESS, parent) if PROGRESS in parent.tables else None
+    applied = replica.store.read(PROGRESS, parent) if parent.number else small_frame(spark, [], _PROGRESS_SCHEMA)
     manifests = zone_manifests(files)
+    under_way = applied.join(manifests, _LOAD, "left_semi")
     # Fixed once, so that the rows applied and the progress recorded agree even if files keep landing.
-    due = as_lookup(manifests.join(ready_sequences(batch_files(files, manifests), applied), "folder"))
+    due = as_lookup(manifests.join(ready_sequences(batch_files(files, manifests), under_way), "folder"))
     batches = batch_files(files, due).where(f"{SEQ} > applied_seq AND {SEQ} <= ready_seq")
 
     is_keyless = F.col(KEY).isNull()
@@ -61,8 +68,12 @@ def apply_zone(files: DataFrame, target: str, undeclared: Sequence[str] = ()) ->
             REASON: F.coalesce(REASON, F.when(is_keyless & (F.col(MARKER) != INSERT), "needs_key")),
         }
     )
-    progress = due.selectExpr("folder", "ready_seq AS applied_seq")
-    if applied is not None:
-        progress = progress.union(applied).groupBy("folder").agg(F.max("applied_seq").alias("applied_seq"))
-    replica.commit(replica.prepare(parent, *_divide(records), alongside={PROGRESS: progress}))
+    changes, rejected = _divide(records)
+    if parent.number:
+        starting_over = due.where("applied_seq = 0").selectExpr(f"folder AS {FOLDER}")
+        outdated = replica.read(parent).join(starting_over, FOLDER, "left_semi")
+        deletes = outdated.selectExpr(FOLDER, KEY, f"0L AS {SEQ}", f"0L AS {POS}", f"{DELETE} AS {MARKER}")
+        changes = union_evolving([changes, deletes])
+    progress = due.selectExpr(*_LOAD, "ready_seq AS applied_seq").union(applied.join(due, "folder", "left_anti"))
+    replica.commit(replica.prepare(parent, changes, rejected, alongside={PROGRESS: progress}))
     return replica

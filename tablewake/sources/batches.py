@@ -28,7 +28,7 @@ _FILES_PER_TASK = 1000
 # Spark names its files part-<task>-<job id>-c<file of that task>. Other names go by their first number.
 _FILE_NUMBER = f"""zeroifnull(
     CASE WHEN _metadata.file_name LIKE 'part-%' AND substring_index(_metadata.file_name, '-', -1) LIKE 'c%'
-         THEN try_cast(split_part(_metadata.file_name, '-', 2) AS BIGINT) * {_FILES_PER_TASK}
+         THEN try_cast(substring_index(substring(_metadata.file_name, 6, 9), '-', 1) AS BIGINT) * {_FILES_PER_TASK}
               + try_cast(substring_index(substring_index(_metadata.file_name, '-c', -1), '.', 1) AS BIGINT)
          ELSE try_cast(regexp_substr(_metadata.file_name, '[0-9]{{1,9}}') AS BIGINT) END)"""
 

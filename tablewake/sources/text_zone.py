@@ -91,11 +91,12 @@ def stream_zone_files(spark: SparkSession, root: str, encoding: str = "UTF-8") -
 
 
 def zone_manifests(files: DataFrame) -> DataFrame:
-    """One row per folder whose manifest is a well-formed JSON object, with what that manifest says."""
+    """One row per folder whose manifest is a well-formed JSON object, with what it says and its ``loaded_at``."""
     text = F.col("file_text")
     # The two spellings of the key list differ only in case, so one struct cannot hold both.
     parsed = files.where((F.col("file_name") == MANIFEST_NAME) & is_json_object(text)).select(
         "folder",
+        "landed_at",
         F.from_json(text, _MANIFEST).alias("stated"),
         F.from_json(text, "keyColumns array<string>").alias("respelled"),
     )
@@ -111,6 +112,7 @@ def zone_manifests(files: DataFrame) -> DataFrame:
     )
     manifests = parsed.select(
         "folder",
+        F.expr("landed_at AS loaded_at"),
         F.expr("coalesce(stated.KeyColumns, respelled.keyColumns) AS key_columns"),
         F.expr("filter(coalesce(stated.SchemaDefinition.Columns, array()), c -> c.Name IS NOT NULL) AS declared"),
         F.expr(

@@ -99,17 +99,28 @@ def test_a_zone_gives_the_same_replica_and_continues_per_folder(spark, path, tar
     write_folder(Path(path, "a b+c"), BATCHES[3:], first=4)
     write_folder(Path(path, "keyless"), [BATCHES[0], BATCHES[0], BATCHES[2]], {**MANIFEST, "KeyColumns": []})
     replica = apply_zone(read_zone_files(spark, path), target, ["seqNum"])
-    assert bag(replica.store.read(PROGRESS)) == bag([("a b+c", 2), ("keyless", 3)])
+    assert bag(replica.store.read(PROGRESS).drop("loaded_at")) == bag([("a b+c", 2), ("keyless", 3)])
 
     write_folder(Path(path, "a b+c"), BATCHES[2:3], first=3)
     for _ in range(2):
         replica = apply_zone(read_zone_files(spark, path), target, ["seqNum"])
-    assert bag(replica.store.read(PROGRESS)) == bag([("a b+c", 5), ("keyless", 3)])
+    assert bag(replica.store.read(PROGRESS).drop("loaded_at")) == bag([("a b+c", 5), ("keyless", 3)])
     assert bag(replica.read().where(f"{FOLDER} = 'a b+c'").select("area", "id", "name", "seqNum")) == CONTACTS
     assert replica.read().where(f"{FOLDER} = 'keyless'").count() == 6
     assert bag(replica.quarantine().select(REASON)) == REASONS + bag(zip(["needs_key"] * 2))
 
 
+def test_a_reloaded_folder_is_rebuilt_while_the_others_carry_on(spark, target):
+    def folder(name: str, loaded_on: int, *ids: int) -> list[tuple]:
+        batches = [(f"{numbered(seq)}.csv", f"area,id\nN,{key}") for seq, key in enumerate(ids, 1)]
+        files = [("_metadata.json", json.dumps(MANIFEST)), *batches]
+        return [(name, file_name, day(loaded_on), text) for file_name, text in files]
+
+    apply_zone(small_frame(spark, folder("a", 1, 1, 2, 3) + folder("b", 1, 7), FILES_SCHEMA), target)
+    replica = apply_zone(small_frame(spark, folder("a", 2, 2, 9) + folder("b", 1, 7, 8), FILES_SCHEMA), target)
+    assert bag(replica.read().select(FOLDER, "id")) == bag([("a", 2), ("a", 9), ("b", 7), ("b", 8)])
+
+
 def test_screening_puts_every_record_in_exactly_one_table(spark, path, target):
     write_folder(Path(path, "contacts"), BATCHES)
     store = screen_zone(read_zone_files(spark, path), target)

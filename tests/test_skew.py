@@ -62,8 +62,8 @@ def test_sliced_scans_equal_plain_windows(rows):
 
 def test_no_slice_is_much_larger_than_its_share(rows):
     hot = rows.where("b = 'y'")
-    slice_no = skew._cuts_passed(rows, skew._place(KEYS, ORDER), skew._sample_cuts(rows, KEYS, ORDER))
-    sizes = [row["count"] for row in hot.groupBy(slice_no).count().collect()]
+    sliced = skew._with_slices(hot, skew._place(KEYS, ORDER), skew._sample_cuts(rows, KEYS, ORDER))
+    sizes = [row["count"] for row in sliced.groupBy("__slice__").count().collect()]
     assert max(sizes) < hot.count() / 4
 
 

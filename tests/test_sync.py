@@ -3,11 +3,19 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
-from tablewake.errors import DefinitionError, MirrorError
+from tablewake.errors import DefinitionError, MirrorError, WriteConflict
 from tablewake.functions.stamps import format_cursor
 from tablewake.plans.consume import apply_landing
 from tablewake.plans.detectors import AuditStamps, Comparison, FullLoad, Lookback
-from tablewake.plans.sync import mirror_table, request_restart, saved_cursor, set_cursor, sync_incremental, sync_table
+from tablewake.plans.sync import (
+    SyncRun,
+    mirror_table,
+    request_restart,
+    saved_cursor,
+    set_cursor,
+    sync_incremental,
+    sync_table,
+)
 from tablewake.plans.upkeep import publish_vanished, repair_drift
 from tablewake.sinks.publish import write_snapshot
 from tablewake.sinks.replica import Replica
@@ -111,6 +119,23 @@ def test_tasks_that_die_halfway_and_are_retried_neither_double_rows_nor_miscount
     assert LandingTable(spark, path).last_receipt().rows == replica.read().count() == 30_000
 
 
+def test_of_two_overlapping_runs_only_one_publishes(spark, earlier, path):
+    slow, quick = SyncRun(earlier, path, []), SyncRun(earlier, path, [])
+    quick.complete(AuditStamps())
+    with pytest.raises(WriteConflict):
+        slow.complete(AuditStamps())
+    assert LandingTable(spark, path).last_seq() == 1
+
+
+def test_a_restart_requested_during_a_run_is_not_lost(spark, earlier, path):
+    run = SyncRun(earlier, path, KEY)
+    request_restart(spark, path)
+    with pytest.raises(WriteConflict):
+        run.complete(AuditStamps())
+    assert sync_incremental(earlier, path, KEY).seq == 1
+    assert LandingTable(spark, path).generation == 2
+
+
 def test_batches_without_a_cursor_must_be_taken_over_explicitly(spark, earlier, later, path):
     write_snapshot(earlier, path, KEY)
     with pytest.raises(MirrorError, match="no cursor"):
