@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tablewake.functions.columns import DELETE, INSERT, MARKER, SEQ, UPDATE, small_frame
 from tablewake.functions.stamps import cursor_text, parse_cursor
 from tablewake.jobs.tables import (
+    MERCHANT_KEY,
     RUNS,
     SOURCE_TABLES,
     STAMPS,
     TXN_KEY,
     landed_rows,
     load,
+    merchants_at,
     payments_at,
     source_at,
     source_catalog,
@@ -24,13 +26,17 @@ from tablewake.jobs.tables import (
 from tablewake.operators.definitions import CONDITION, ONLY_INSERT, MirrorSpec
 from tablewake.operators.extract import cursor_profile
 from tablewake.plans import project
+from tablewake.plans.consume import apply_landing
 from tablewake.plans.detectors import AuditStamps, Comparison, Detector, Lookback
-from tablewake.plans.sync import mirror_table, sync_table
+from tablewake.plans.sync import mirror_table, set_cursor, sync_table
 from tablewake.plans.table_list import sync_tables
 from tablewake.session import work_folder
 from tablewake.sinks.control import ControlTable
+from tablewake.sinks.publish import write_snapshot
+from tablewake.sinks.replica import Replica
 from tablewake.sources.batches import read_landing_parquet
-from tablewake.sources.landing import Receipt, table_path
+from tablewake.sources.landing import LandingTable, Receipt, table_path
+from tablewake.sources.manifest import Manifest
 
 CARDS_PROJECT = "cards"
 LOOKBACK = timedelta(hours=72)
@@ -115,6 +121,28 @@ def mirror_source_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read(with_seq=True).select(*txns.columns, F.coalesce(*senders).alias("sent_run"))
 
 
+def mirror_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the merchants by comparison through delimited batches; returns the replica, which equals run 3."""
+    work = work_folder(spark, "mirror-text")
+    path, target = f"{work}/landing", f"{work}/replica"
+    states = [merchants_at(spark, data_dir, run) for run in RUNS]
+    LandingTable(spark, path).ensure_manifest(Manifest.delimited(states[0].schema, MERCHANT_KEY))
+    for merchants in states:
+        sync_table(merchants, path, MERCHANT_KEY, Comparison(), keys_enforced=True)
+    apply_landing(spark, path, target)
+    return Replica(spark, target).read()
+
+
+def mirror_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror the transactions through plain numbered files, as outside consumers need them; returns the replica."""
+    work = work_folder(spark, "mirror-flat")
+    path = f"{work}/landing"
+    write_snapshot(txns_at(spark, data_dir, RUNS[0]), path, TXN_KEY, one_row_per_key=True, flat=True)
+    set_cursor(spark, path, None)
+    current = txns_at(spark, data_dir, RUNS[-1])
+    return mirror_table(current, path, f"{work}/replica", TXN_KEY, Comparison(), keys_enforced=True).read()
+
+
 def _marker_counts(spark: SparkSession, published: dict[int, tuple[str, Receipt]]) -> DataFrame:
     """The landed rows of each numbered publication, counted by marker in one job that reads only that column."""
     markers = (

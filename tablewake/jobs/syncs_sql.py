@@ -65,6 +65,10 @@ WHERE n.run_no > 1 AND (o.txn_id IS NULL OR {differs("o", "n", TXN_PAYLOAD)})"""
 STAMP_SYNCED_REPLICA = f"""
 SELECT {TXN_COLUMNS}, run_no AS sent_run FROM ({last_sent("txn_states", "txn_id")})"""
 
+CURRENT_MERCHANTS = "SELECT * EXCLUDE (run_no) FROM merchant_states WHERE run_no = 3"
+
+CURRENT_TXNS = f"SELECT {TXN_COLUMNS} FROM txn_states WHERE run_no = 3"
+
 TABLE_LIST_PROGRESS = f"""
 WITH {SOURCE_STAMPS}
 SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY run_no) AS batch_seq, run_no,

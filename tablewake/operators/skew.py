@@ -116,8 +116,8 @@ def _with_slices(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) ->
     This is a binary search with one projection per level, which unlike a loop stays in generated code.
     """
     ordered = [cut for key in sorted(cuts) for cut in cuts[key]]
-    rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
-    cut_list = ArrayType(rows.schema[_PLACE].dataType)
+    cut_list = ArrayType(rows.select(place).schema[0].dataType.toNullable())
+    rows = rows.withColumns({_PLACE: place.cast(cut_list.elementType), _SLICE: F.lit(0)})
     for bit in reversed(range(len(ordered).bit_length())):
         level = F.from_json(F.lit(json.dumps(ordered[(1 << bit) - 1 :: 2 << bit])), cut_list)
         is_passed = F.get(level, F.col(_SLICE)) <= F.col(_PLACE)

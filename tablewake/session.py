@@ -1,4 +1,4 @@
-"""Session settings, shared work folders and concurrent Spark jobs."""
+"""Session settings, shared work folders, size-checked broadcasts and concurrent Spark jobs."""
 
 import tempfile
 import uuid
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
+from tablewake.functions.columns import all_quoted
 from tablewake.sources.files import literal_path
 
 T = TypeVar("T")
@@ -18,7 +19,8 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 50_000
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 48
 
 
 def build_session(
@@ -79,6 +81,16 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return materialize(rows).hint("merge")
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure a relation of key columns, and mark it for broadcast if it fits.
+
+    Left to itself, Spark learns the true size only after it has shuffled the large side of the join too.
+    """
+    widths = "".join(f" + 8 + zeroifnull(octet_length(string({name})))" for name in all_quoted(keys.columns))
+    size = keys.selectExpr(f"sum({_HASH_ENTRY_BYTES}{widths})").first()[0] or 0
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+
+
 def run_concurrently(
     spark: SparkSession, tasks: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS
 ) -> list[T]:

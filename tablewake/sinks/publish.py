@@ -124,15 +124,17 @@ def publish(
     seq: int | None = None,
     one_row_per_key: bool = False,
     notes: dict | None = None,
+    flat: bool | None = None,
 ) -> Receipt:
     """Make staged rows visible as batch ``seq``, by default the highest number plus one.
 
     ``one_row_per_key`` promises that no key repeats, which spares consumers a shuffle of the batch.
+    ``flat`` overrides the layout that the table or else the session has.
     """
     finish_interrupted(landing)
     last_seq = landing.last_seq()
     seq = seq or last_seq + 1
-    flat = _uses_flat_layout(landing, last_seq)
+    flat = _uses_flat_layout(landing, last_seq) if flat is None else flat
     n_files = len(data_files(staged.draft))
     receipt = Receipt(
         seq=seq,
@@ -186,18 +188,22 @@ def append_batch_csv(changes: DataFrame, path: str, manifest: Manifest, skip_emp
     return _append(landing, changes, skip_empty, one_row_per_key=False)
 
 
-def _load(landing: LandingTable, rows: DataFrame, manifest: Manifest, one_row_per_key: bool) -> Receipt:
+def _load(
+    landing: LandingTable, rows: DataFrame, manifest: Manifest, one_row_per_key: bool, flat: bool | None
+) -> Receipt:
     require_columns(rows, manifest.keys, "key")
     landing.ensure_manifest(manifest)
-    return publish(landing, stage(landing, rows.drop(MARKER)), 1, one_row_per_key)
+    return publish(landing, stage(landing, rows.drop(MARKER)), 1, one_row_per_key, flat=flat)
 
 
-def write_snapshot(rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False) -> Receipt:
-    """Start a landing table with a manifest and all rows as an unmarked batch 1."""
+def write_snapshot(
+    rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False, flat: bool | None = None
+) -> Receipt:
+    """Start a landing table with a manifest and all rows as an unmarked batch 1; see ``publish``."""
     landing = LandingTable(rows.sparkSession, path)
     if landing.last_seq():
         raise WriteConflict(f"{path} already has batches; reseed it to load it again")
-    return _load(landing, rows, Manifest(tuple(keys)), one_row_per_key)
+    return _load(landing, rows, Manifest(tuple(keys)), one_row_per_key, flat)
 
 
 def reload_manifest(landing: LandingTable, rows: DataFrame, keys: Sequence[str]) -> Manifest:
@@ -208,7 +214,9 @@ def reload_manifest(landing: LandingTable, rows: DataFrame, keys: Sequence[str])
     return Manifest(tuple(keys))
 
 
-def reseed(rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False) -> Receipt:
+def reseed(
+    rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False, flat: bool | None = None
+) -> Receipt:
     """Supersede everything in a landing table by a new batch 1. Consumers notice and rebuild."""
     landing = LandingTable(rows.sparkSession, path)
-    return _load(landing.next_generation(), rows, reload_manifest(landing, rows, keys), one_row_per_key)
+    return _load(landing.next_generation(), rows, reload_manifest(landing, rows, keys), one_row_per_key, flat)

@@ -6,6 +6,7 @@ to a share of the base they are folded into a new one, so the cost of a merge fo
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from tablewake.errors import DefinitionError
 from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, require_columns
-from tablewake.operators.apply import latest_per_key, surviving, without_keys
+from tablewake.operators.apply import apply_changes, latest_per_key, surviving, without_keys
 from tablewake.operators.markers import mark_only_insert
 from tablewake.operators.schema import merge_schemas, union_evolving
+from tablewake.session import broadcast_if_small
 from tablewake.sinks.store import Store, Stored, Version
 
 BASE = "base"
@@ -28,10 +30,26 @@ FOLD_MIN_ROWS = "spark.tablewake.replica.foldMinRows"
 DEFAULT_FOLD_MIN_ROWS = 5_000_000
 # Short of that, this many folders of changes are combined into one.
 MAX_CHANGE_FOLDERS = 32
+# From this size on, sparing the base a shuffle is worth a job that measures the other side of its join.
+LARGE_BASE_ROWS = 1_000_000
 
 _MERGE_NO = "__merge__"
 
 
+class _Layout(NamedTuple):
+    keys: list[str]
+    versioned_by: list[str]
+
+
+def _join_side(keys: DataFrame, version: Version) -> DataFrame:
+    return broadcast_if_small(keys) if version.rows(BASE) >= LARGE_BASE_ROWS else keys
+
+
+def _last_merged(changes: DataFrame, keys: Sequence[str], version: Version) -> DataFrame:
+    is_one_merge = len(version.tables[CHANGES].folders) <= 1
+    return (changes if is_one_merge else latest_per_key(changes, keys, [_MERGE_NO])).drop(_MERGE_NO)
+
+
 class Replica:
     """A replica keyed on ``keys``; with an empty key list it is only appended to.
 
@@ -47,13 +65,13 @@ class Replica:
     ):
         self.spark = spark
         self.store = Store(spark, path)
-        self._declared = None if keys is None else {"keys": list(keys), "versioned_by": list(versioned_by)}
+        self._declared = None if keys is None else _Layout(list(keys), list(versioned_by))
 
     def version(self, number: int | None = None) -> Version:
         return self.store.version(number)
 
-    def _layout(self, version: Version) -> dict:
-        stored = version.progress.get("layout")
+    def _layout(self, version: Version) -> _Layout:
+        stored = _Layout(**version.progress["layout"]) if "layout" in version.progress else None
         if stored and self._declared and stored != self._declared:
             raise DefinitionError(f"{self.store.root.path} was written with {stored}, not {self._declared}")
         if not (stored or self._declared):
@@ -64,7 +82,7 @@ class Replica:
         """The rows of a version, by default the newest; ``with_seq`` adds the batch that decided each."""
         version = version or self.version()
         rows = self._resolved(version)
-        if self._layout(version)["versioned_by"]:
+        if self._layout(version).versioned_by:
             rows = surviving(rows)
         if with_seq and SEQ not in rows.columns:
             return rows.withColumn(SEQ, F.lit(None).cast("bigint"))
@@ -76,49 +94,54 @@ class Replica:
         Stored rows are narrowed to those keys before they are resolved, so a small ``wanted`` costs a scan
         of the replica and no shuffle of it.
         """
-        return self._resolved(version or self.version(), wanted)
+        version = version or self.version()
+        keys, versioned_by = self._layout(version)
+        wanted = _join_side(wanted.select(*all_quoted(keys)).distinct(), version)
+        base, *changes = (rows.join(wanted, keys, "left_semi") for rows in self._stored(version))
+        if not changes:
+            return base
+        if versioned_by:
+            return latest_per_key(union_evolving([base, *changes]), keys, versioned_by)
+        return apply_changes(base, _last_merged(*changes, keys, version), keys)
 
     def quarantine(self, version: Version | None = None) -> DataFrame:
         """The rows that were refused, each with its ``__reason__``."""
         return self.store.read(QUARANTINE, version)
 
-    def _resolved(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
-        layout = self._layout(version)
-        keys, versioned_by = layout["keys"], layout["versioned_by"]
-
-        def narrowed(rows: DataFrame, to: DataFrame | None) -> DataFrame:
-            return rows if to is None else rows.join(to.select(*all_quoted(keys)).distinct(), keys, "left_semi")
-
-        base = narrowed(self.store.read(BASE, version), wanted)
-        if CHANGES not in version.tables:
-            return base
-        changes = narrowed(self.store.read(CHANGES, version), wanted)
-        if not keys:
-            return union_evolving([base, changes])
-        if versioned_by and wanted is not None:
-            return latest_per_key(union_evolving([base, changes]), keys, versioned_by)
+    def _stored(self, version: Version) -> list[DataFrame]:
+        """The base, and the changes if there are any."""
+        return [self.store.read(name, version) for name in (BASE, CHANGES) if name == BASE or name in version.tables]
+
+    def _resolved(self, version: Version) -> DataFrame:
+        keys, versioned_by = self._layout(version)
+        stored = self._stored(version)
+        if len(stored) == 1 or not keys:
+            return union_evolving(stored)
+        base, changes = stored
+        touched = _join_side(changes.select(*all_quoted(keys)), version)
         if versioned_by:
-            changed = latest_per_key(union_evolving([narrowed(base, changes), changes]), keys, versioned_by)
+            rivals = union_evolving([base.join(touched, keys, "left_semi"), changes])
+            changed = latest_per_key(rivals, keys, versioned_by)
         else:
-            is_one_merge = len(version.tables[CHANGES].folders) <= 1
-            changed = surviving(changes if is_one_merge else latest_per_key(changes, keys, [_MERGE_NO]))
-        return union_evolving([without_keys(base, changes, keys), changed.drop(_MERGE_NO)])
+            changed = surviving(_last_merged(changes, keys, version))
+        return union_evolving([without_keys(base, touched, keys), changed])
 
     def declare(self, schema: StructType, alongside: Mapping[str, StructType] | None = None, **progress) -> None:
         """Make a replica that was never written readable as an empty table. This runs no Spark job."""
         parent = self.version()
         if not parent.number:
             tables = {name: Stored.empty(columns) for name, columns in {BASE: schema, **(alongside or {})}.items()}
-            self.store.commit(self.store.prepare(parent, replace=tables, layout=self._layout(parent), **progress))
+            layout = self._layout(parent)
+            self.store.commit(self.store.prepare(parent, replace=tables, layout=layout._asdict(), **progress))
 
     def load(self, rows: DataFrame, **progress) -> Version:
         """Replace the whole replica by rows that hold no key twice."""
         parent = self.version()
         layout = self._declared or self._layout(parent)
-        require_columns(rows, layout["keys"], "key")
-        base = mark_only_insert(rows) if layout["versioned_by"] else rows
-        emptied = Version(parent.number)
-        return self.store.commit(self.store.prepare(emptied, replace={BASE: base}, layout=layout, **progress))
+        require_columns(rows, layout.keys, "key")
+        base = mark_only_insert(rows) if layout.versioned_by else rows
+        loaded = self.store.prepare(Version(parent.number), replace={BASE: base}, layout=layout._asdict(), **progress)
+        return self.store.commit(loaded)
 
     def prepare(
         self,
@@ -135,7 +158,7 @@ class Replica:
         or those that the replica is versioned by. Tables in ``alongside`` are replaced in the same version.
         """
         layout = self._layout(parent)
-        keys, versioned_by = layout["keys"], layout["versioned_by"]
+        keys, versioned_by = layout
         # Raises now if a column's type has changed in a way that would make the replica unreadable.
         merge_schemas([changes.schema, *(parent.tables[name].schema for name in {BASE, CHANGES} & set(parent.tables))])
         if keys and not one_row_per_key:
@@ -147,13 +170,13 @@ class Replica:
         tables = {CHANGES if has_rows else BASE: changes}
         if rejected is not None:
             tables[QUARANTINE] = rejected
-        return self.store.prepare(parent, replace=alongside, append=tables, layout=layout, **progress)
+        return self.store.prepare(parent, replace=alongside, append=tables, layout=layout._asdict(), **progress)
 
     def commit(self, prepared: Version) -> Version:
         """Make a prepared merge visible, then tidy up if enough changes have piled up."""
         version = self.store.commit(prepared)
-        layout, changes = self._layout(version), version.tables.get(CHANGES)
-        keys = layout["keys"]
+        keys, versioned_by = self._layout(version)
+        changes = version.tables.get(CHANGES)
         floor = int(self.spark.conf.get(FOLD_MIN_ROWS, str(DEFAULT_FOLD_MIN_ROWS)))
         if keys and version.rows(CHANGES) > max(floor, FOLD_SHARE * version.rows(BASE)):
             return self.compact()
@@ -161,7 +184,7 @@ class Replica:
             # Appended rows join the base where they lie.
             return self.store.commit(self.store.prepare(version, replace={CHANGES: None}, append={BASE: changes}))
         if changes and len(changes.folders) >= MAX_CHANGE_FOLDERS:
-            rows, order = self.store.scan(changes), layout["versioned_by"] or [_MERGE_NO]
+            rows, order = self.store.scan(changes), versioned_by or [_MERGE_NO]
             combined = latest_per_key(rows, keys, order) if keys else rows.hint("rebalance")
             return self.store.commit(self.store.prepare(version, replace={CHANGES: combined}))
         return version

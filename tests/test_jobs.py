@@ -78,6 +78,8 @@ EXPECTED = {
     statements.capture_insert: statements_sql.OFFER_OUTCOMES,
     statements.capture_statements: statements_sql.SALARY_REVISION_READINGS,
     statements.capture_update: statements_sql.EXPIRY_ENTRIES,
+    syncs.mirror_delimited_table: syncs_sql.CURRENT_MERCHANTS,
+    syncs.mirror_flat_files: syncs_sql.CURRENT_TXNS,
     syncs.mirror_source_to_replica: syncs_sql.STAMP_SYNCED_REPLICA,
     syncs.source_cursors: syncs_sql.CURSORS_PER_RUN,
     syncs.sync_audit_columns: syncs_sql.AUDIT_COLUMN_BATCHES,

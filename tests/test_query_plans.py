@@ -12,7 +12,7 @@ from tablewake.operators.extract import changed_since, stamped_up_to
 from tablewake.operators.markers import mark_upserts
 from tablewake.session import CHECKPOINT_DIR, shared_folder, work_folder
 from tablewake.sinks.replica import Replica
-from tests.support import KEY, day, physical_plan
+from tests.support import KEY, configured, day, physical_plan
 
 
 def pushed_filters(rows) -> str:
@@ -36,6 +36,18 @@ def test_filters_on_a_replica_reach_its_base(spark, target):
     assert "EqualTo(value,5)" in pushed_filters(replica.read().where("value = 5"))
 
 
+@pytest.mark.parametrize("limit, is_shuffled", [(10_000, False), (100, True)])
+def test_a_large_base_is_shuffled_only_if_its_changed_keys_are_too_many(spark, target, monkeypatch, limit, is_shuffled):
+    monkeypatch.setattr("tablewake.sinks.replica.LARGE_BASE_ROWS", 100)
+    monkeypatch.setattr("tablewake.session.MAX_BROADCAST_BYTES", limit)
+    replica = Replica(spark, target, KEY)
+    replica.load(spark.range(100))
+    replica.merge(mark_upserts(spark.range(90, 110)), one_row_per_key=True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert ("Exchange hashpartitioning" in physical_plan(replica.read())) == is_shuffled
+        assert replica.read().count() == 110
+
+
 @pytest.mark.parametrize(
     "job",
     [replicas.replica_as_of_batch, replicas.replica_change_feed, changelog.net_changes, drift.diff_keyless_table],
