@@ -7,6 +7,7 @@ Batches with the same columns share one scan. A batch without a marker column ho
 filled in before batches are combined, so that it cannot be confused with a null marker.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -19,18 +20,25 @@ from tablewake.functions.columns import MARKER, POS, RAW, SEQ, all_quoted, colum
 from tablewake.operators.conform import Conformed, conform_batch
 from tablewake.operators.schema import align, empty_frame, merge_schemas, union_evolving
 from tablewake.session import as_lookup
-from tablewake.sources.files import literal_path
+from tablewake.sources.files import literal_path, url_decoded
 from tablewake.sources.formats import ROW_BITS, ROW_MASK, DelimitedBatches, ParquetBatches
-from tablewake.sources.landing import Batch, LandingTable
+from tablewake.sources.landing import Batch, LandingTable, in_part_order
 
-_FILES_PER_TASK = 1000
+# Spark names a file by its task, a job id of fixed length, and its number among the files of that task.
+_SPARK_PART = re.compile(r"part-[0-9]{5,6}-[0-9a-f-]{36}[-.]c[0-9]{3}\.")
+_TASK = "substring_index(substring(_metadata.file_name, 6, 6), '-', 1)"
+_SPARK_PART_NUMBER = f"BIGINT({_TASK} || substring(_metadata.file_name, 45 + length({_TASK}), 3))"
 
-# Spark names its files part-<task>-<job id>-c<file of that task>. Other names go by their first number.
-_FILE_NUMBER = f"""zeroifnull(
-    CASE WHEN _metadata.file_name LIKE 'part-%' AND substring_index(_metadata.file_name, '-', -1) LIKE 'c%'
-         THEN try_cast(substring_index(substring(_metadata.file_name, 6, 9), '-', 1) AS BIGINT) * {_FILES_PER_TASK}
-              + try_cast(substring_index(substring_index(_metadata.file_name, '-c', -1), '.', 1) AS BIGINT)
-         ELSE try_cast(regexp_substr(_metadata.file_name, '[0-9]{{1,9}}') AS BIGINT) END)"""
+
+def _part_number(batches: Sequence[Batch]) -> str:
+    """SQL for a number that rises with the place of a row's file in its batch."""
+    if all(len(batch.parts or ()) <= 1 for batch in batches):
+        return "0L"
+    names = in_part_order({name for batch in batches for name in batch.parts})
+    if all(map(_SPARK_PART.match, names)):
+        return _SPARK_PART_NUMBER
+    listed = ", ".join(f"string(X'{name.encode().hex()}')" for name in names)
+    return f"array_position(array({listed}), {url_decoded('_metadata.file_name')})"
 
 
 def _with_declared_integers(rows: DataFrame, declared: StructType) -> DataFrame:
@@ -64,7 +72,7 @@ def read_batches(
         in_path = f"BIGINT(left(substring_index(_metadata.file_path, '/', {-2 if is_folder else -1}), 20))"
         tags = [
             f"{in_path if len(group) > 1 else f'{group[0].seq}L'} AS {SEQ}",
-            f"shiftleft({_FILE_NUMBER if is_folder else '0L'}, {ROW_BITS}) + {form.row_index} AS {POS}",
+            f"shiftleft({_part_number(group)}, {ROW_BITS}) + {form.row_index} AS {POS}",
         ]
         if MARKER not in columns.names:
             tags.append(f"{form.insert_marker} AS {MARKER}")

@@ -23,6 +23,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def url_decoded(name: str) -> str:
+    """SQL for a plain file name, given SQL for one from ``_metadata``, where names are percent-encoded."""
+    return f"url_decode(replace({name}, '+', '%2B'))"
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 

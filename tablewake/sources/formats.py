@@ -15,7 +15,7 @@ from tablewake.errors import SchemaConflict
 from tablewake.functions.columns import INSERT, MARKER, RAW, column, quoted
 from tablewake.functions.stamps import from_epoch_micros
 from tablewake.sources.files import Location
-from tablewake.sources.landing import Batch, data_files
+from tablewake.sources.landing import Batch
 from tablewake.sources.manifest import Manifest
 
 # A row's index in its file fits in this many bits, as does its index in a Spark partition.
@@ -28,7 +28,7 @@ _NANOSECONDS = "nanoseconds"
 
 def _files_of(spark: SparkSession, batch: Batch) -> list[Location]:
     location = Location(spark, batch.path)
-    return [location / name for name in data_files(location)] if batch.is_folder else [location]
+    return [location / name for name in batch.parts] if batch.is_folder else [location]
 
 
 def _footer(file: Location) -> pq.FileMetaData:

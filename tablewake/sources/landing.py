@@ -16,7 +16,7 @@ batch is complete, so a consumer that is still reading the old one is not cut of
 import json
 import re
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -50,13 +50,17 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Batch:
-    """A complete batch. Those written by other tools have no receipt."""
+    """A complete batch. ``parts`` are its files if it is a folder. Other tools' batches have no receipt."""
 
     seq: int
     path: str
-    is_folder: bool
+    parts: tuple[str, ...] | None
     receipt: Receipt | None
 
+    @property
+    def is_folder(self) -> bool:
+        return self.parts is not None
+
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
@@ -73,9 +77,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def in_part_order(names: Iterable[str]) -> list[str]:
+    """File names in the order of the partitions that wrote them, whether or not their numbers are padded."""
+    return sorted(names, key=lambda name: (len(name), name))
+
+
 def data_files(folder: Location) -> list[str]:
-    """The part files of a folder, in the order of the partitions that wrote them."""
-    return sorted((name for name in folder.names() if name[0] not in "._"), key=lambda n: (len(n), n))
+    return in_part_order(name for name in folder.names() if name[0] not in "._")
 
 
 def unbroken_run(batches: Sequence[Batch], after_seq: int) -> list[Batch]:
@@ -200,10 +208,10 @@ class LandingTable:
 
     def _complete_batch(self, seq: int, receipt: Receipt | None) -> Batch | None:
         location = self.batch_location(seq)
-        is_folder = not receipt.flat if receipt else location.is_folder()
-        if is_folder:
-            # An object store moves a folder file by file, so being there does not make it whole.
-            whole = len(data_files(location)) == receipt.n_files if receipt else (location / "_SUCCESS").exists()
-            if not whole:
-                return None
-        return Batch(seq, location.path, is_folder, receipt)
+        if receipt.flat if receipt else not location.is_folder():
+            return Batch(seq, location.path, None, receipt)
+        # An object store moves a folder file by file, so being there does not make it whole.
+        if not receipt and not (location / "_SUCCESS").exists():
+            return None
+        parts = tuple(data_files(location))
+        return None if receipt and len(parts) != receipt.n_files else Batch(seq, location.path, parts, receipt)

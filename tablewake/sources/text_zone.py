@@ -61,8 +61,8 @@ class ZoneColumn:
 def _data_files(reader: DataFrameReader | DataStreamReader, root: str, encoding: str) -> DataFrame:
     listing = reader.format("binaryFile").schema(BINARY_FILES).load(f"{literal_path(root.rstrip('/'))}/*")
     return listing.select(
-        F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS folder"),
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+        F.expr(url_decoded("split_part(_metadata.file_path, '/', -2)")).alias("folder"),
+        F.expr(url_decoded("_metadata.file_name")).alias("file_name"),
         wall_clock(F.col("modificationTime"), TimestampType()).alias("landed_at"),
         F.decode("content", encoding).alias("file_text"),
     )

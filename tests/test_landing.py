@@ -126,6 +126,25 @@ def test_row_order_survives_across_many_part_files(spark, path, flat):
         assert with_row_numbers(rows, "n").where("n != id + 1").isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "part-{:05d}-c0000000-c000-c000-c000-c00000000000-c000.snappy.parquet",
+        "part-{:05d}-c0000000-c000-c000-c000-c0000000000a.c000.snappy.parquet",
+        "2024 it's+piece {}.parquet",
+    ],
+)
+def test_part_files_are_ordered_by_their_number_however_they_are_named(spark, path, name):
+    batch = Path(path, f"{numbered(1)}.parquet")
+    batch.mkdir(parents=True)
+    Path(path, "_metadata.json").write_text('{"keyColumns": []}')
+    for n, part in enumerate([0, 9, 10, 100_000]):
+        pq.write_table(pa.table({"id": [2 * n + 1, 2 * n + 2]}), batch / name.format(part))
+    (batch / "_SUCCESS").touch()
+    numbered_rows = with_row_numbers(read_landing_parquet(spark, path), "n")
+    assert bag(numbered_rows.select("id", "n")) == bag((n, n) for n in range(1, 9))
+
+
 @pytest.mark.parametrize("flat", [False, True])
 def test_a_move_that_stopped_halfway_is_finished_by_the_next_writer(spark, path, monkeypatch, flat):
     with configured(spark, {FLAT_LAYOUT: flat}), monkeypatch.context() as patched:
