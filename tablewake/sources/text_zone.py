@@ -33,7 +33,7 @@ from tablewake.functions.stamps import wall_clock
 from tablewake.operators.conform import any_of, first_reason
 from tablewake.operators.schema import wider_type
 from tablewake.session import as_lookup, spread
-from tablewake.sources.files import BINARY_FILES, Location, literal_path
+from tablewake.sources.files import BINARY_FILES, Location, literal_path, url_decoded
 from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, spark_type
 
 FILES_SCHEMA = "folder string, file_name string, landed_at timestamp_ntz, file_text string"
