@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import SEQ
+from tablewake.functions.columns import SEQ, any_null
 from tablewake.jobs.tables import (
     ACCOUNT_KEY,
     RUNS,
@@ -17,11 +17,13 @@ from tablewake.jobs.tables import (
     with_report_names,
 )
 from tablewake.operators.estimates import changed_key_counts, extract_ranges, frequent_keys, replication_lag
-from tablewake.operators.models import ChangeModel, age_class, forecast_hourly_rows, label_changes
+from tablewake.operators.models import ChangeModel, age_class, forecast_hourly_rows, label_changes, with_lost_values
 
 LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 HISTORY = (date(2024, 1, 1), date(2024, 2, 29))
-CHANGE_FEATURES = ("txn_status", "age_class", "was_modified")
+CHANGE_FEATURES = ("is_incomplete", "txn_status", "was_modified", "age_class")
+# A transaction that lacks one of these, or has lost any value since the run before, tends to be completed later.
+ESSENTIAL_COLUMNS = ("card_id", "merchant_id", "amount", "currency", "txn_status", "created_on")
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,14 @@ def predict_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from runs 1 and 2 which transactions change, and score run 2's. Run 3 only says which did."""
     first, second, third = (txns_at(spark, data_dir, run) for run in RUNS)
 
-    def with_features(txns: DataFrame) -> DataFrame:
-        age = age_class(txns, "created_on")
-        return txns.withColumns({"age_class": age, "was_modified": F.isnotnull("modified_on")})
-
-    model = ChangeModel.fit(label_changes(with_features(first), second, TXN_KEY), CHANGE_FEATURES)
-    return label_changes(model.score(with_features(second)), third, TXN_KEY).select("txn_id", "change_score", "changed")
+    def features(txns: DataFrame, lost_value: Column) -> dict[str, Column]:
+        return {
+            "is_incomplete": any_null(ESSENTIAL_COLUMNS) | lost_value,
+            "was_modified": F.isnotnull("modified_on"),
+            "age_class": age_class(txns, "created_on"),
+        }
+
+    history = label_changes(first, second, TXN_KEY).withColumns(features(first, F.lit(False)))
+    current = with_lost_values(first, second, TXN_KEY).withColumns(features(second, F.col("lost_value")))
+    scored = ChangeModel.fit(history, CHANGE_FEATURES).score(current)
+    return label_changes(scored, third, TXN_KEY).select("txn_id", "change_score", "changed")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewake.functions.columns import SEQ, all_quoted, column, data_columns, payload_columns, quoted
-from tablewake.operators.compare import OLD, pair_marker, pair_rows
+from tablewake.operators.compare import NEW, OLD, pair_marker, pair_rows
 from tablewake.session import as_lookup
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -54,6 +54,14 @@ def label_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return pairs.select(*values, pair_marker(pairs, payload_columns(new, keys)).isNotNull().alias("changed"))
 
 
+def with_lost_values(previous: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``lost_value``: whether a column that had a value in the ``previous`` state is now null."""
+    payload = all_quoted(payload_columns(rows, keys))
+    lost = " OR ".join(f"{OLD}.{name} IS NOT NULL AND {NEW}.{name} IS NULL" for name in payload)
+    pairs = pair_rows(previous, rows, keys, "right")
+    return pairs.selectExpr(*all_quoted(keys), *(f"{NEW}.{name}" for name in payload), f"{lost} AS lost_value")
+
+
 def age_class(rows: DataFrame, stamp: str) -> Column:
     """A row's age in days on a doubling scale, counted back from the day the table was read.
 
