@@ -11,4 +11,35 @@ applied in order to a stored replica.
 - ``jobs``: ready-made jobs over a card issuer's tables.
 """
 
-__version__ = "0.1.0"
+from tablewake.operators.definitions import MirrorSpec
+from tablewake.plans.consume import ApplyOptions, apply_landing
+from tablewake.plans.detectors import AuditStamps, Comparison, FullLoad, InclusiveStamps, LogChanges, Lookback
+from tablewake.plans.project import sync_project
+from tablewake.plans.sync import mirror_table, request_restart, sync_table
+from tablewake.session import build_session
+from tablewake.sinks.control import ControlTable
+from tablewake.sinks.replica import Replica
+from tablewake.sources.database import JdbcSource, SparkSource
+from tablewake.streaming.landing import stream_apply
+
+__all__ = [
+    "ApplyOptions",
+    "AuditStamps",
+    "Comparison",
+    "ControlTable",
+    "FullLoad",
+    "InclusiveStamps",
+    "JdbcSource",
+    "LogChanges",
+    "Lookback",
+    "MirrorSpec",
+    "Replica",
+    "SparkSource",
+    "apply_landing",
+    "build_session",
+    "mirror_table",
+    "request_restart",
+    "stream_apply",
+    "sync_project",
+    "sync_table",
+]

@@ -23,14 +23,17 @@ from tablewake.plans.onboarding import include_captured
 from tablewake.plans.project import sync_project
 from tablewake.plans.sync import request_restart, saved_cursor, set_cursor
 from tablewake.plans.table_list import Keys, TableOutcome, register_tables, snapshot_tables, sync_tables
+from tablewake.plans.text_zone import PROGRESS, apply_zone
 from tablewake.plans.upkeep import repair_drift
 from tablewake.session import build_session
 from tablewake.sinks.control import ControlTable
+from tablewake.sinks.store import Store
 from tablewake.sources.batches import read_landing_csv, read_landing_parquet
 from tablewake.sources.database import JdbcSource, Source, SparkSource, scan_table
 from tablewake.sources.files import Location, literal_path
 from tablewake.sources.landing import LandingTable, Receipt
 from tablewake.sources.system_views import read_catalog
+from tablewake.sources.text_zone import read_zone_files
 from tablewake.streaming.landing import stream_apply
 
 JOB_MODULES = (loads, syncs, replicas, text_zone, drift, changelog, statements, catalog, planning)
@@ -146,6 +149,12 @@ def apply(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"batch {reached.missing_seq} is missing; waiting: {', '.join(map(str, reached.waiting))}")
 
 
+def apply_text_zone(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the new batches of all delimited tables under a folder, in one job, to one set of replicas."""
+    stored = apply_zone(read_zone_files(spark, args.root), args.replica, args.undeclared)
+    stored.store.read(PROGRESS).orderBy("folder").show(_SHOWN_ROWS, truncate=False)
+
+
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep applying a landing table's batches to a replica as they land, until stopped."""
     options, trigger = _apply_options(args), {"processingTime": args.every}
@@ -182,6 +191,12 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     landing_status(rows, manifest.keys, stamps).orderBy(SEQ).show(_SHOWN_ROWS, truncate=False)
 
 
+def retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files of a landing table or replica that are no longer used, for a retention job to remove."""
+    for path in (*LandingTable(spark, args.path).retired_paths(), *Store(spark, args.path).retired_paths()):
+        print(path)
+
+
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of the card issuer's tables."""
     result = available_jobs()[args.name](spark, args.data_dir)
@@ -237,10 +252,13 @@ def build_parser() -> argparse.ArgumentParser:
     for applying in (command(apply, "landing", "replica"), following):
         applying.add_argument("--columns", help="the columns to expect, such as 'id bigint, name string'")
         applying.add_argument("--strict", action="store_true", help="stop at the first batch with an invalid row")
+    zone = command(apply_text_zone, "root", "replica")
+    zone.add_argument("--undeclared", nargs="*", default=[], help="columns to keep although no manifest has them")
     _add_source(command(repair, "table", "landing", "replica"))
     command(restart, "landing")
     command(take_over, "landing", "cursor")
     command(status, "landing")
+    command(retired, "path")
 
     jobs = available_jobs()
     listing = "jobs:\n" + "\n".join(f"  {name}\n      {_summary(run)}" for name, run in jobs.items())

@@ -22,13 +22,14 @@ from tablewake.jobs.tables import (
     source_at,
     source_catalog,
     txns_at,
+    with_report_names,
 )
 from tablewake.operators.definitions import CONDITION, ONLY_INSERT, MirrorSpec
 from tablewake.operators.extract import cursor_profile
 from tablewake.plans import project
-from tablewake.plans.consume import apply_landing
+from tablewake.plans.consume import Consumer, apply_landing
 from tablewake.plans.detectors import AuditStamps, Comparison, Detector, Lookback
-from tablewake.plans.sync import mirror_table, set_cursor, sync_table
+from tablewake.plans.sync import SyncRun, mirror_table, set_cursor, sync_table
 from tablewake.plans.table_list import sync_tables
 from tablewake.session import work_folder
 from tablewake.sinks.control import ControlTable
@@ -121,6 +122,38 @@ def mirror_source_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read(with_seq=True).select(*txns.columns, F.coalesce(*senders).alias("sent_run"))
 
 
+def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: mirror the keyless payments with three interruptions; returns the replica's totals.
+
+    Each interruption runs a workflow's steps only up to an awkward point, and then starts again from what is
+    stored. Without a key nothing would absorb a repeated row, so the totals show any batch that was doubled.
+    """
+    work = work_folder(spark, "resume")
+    path, target = f"{work}/landing", f"{work}/replica"
+    first, second, third = (payments_at(spark, data_dir, run) for run in RUNS)
+    mirror_table(first, path, target, keys=())
+
+    # Stop after publishing, before the cursor is saved.
+    run = SyncRun(second, path, keys=())
+    if extract := run.extract(AuditStamps()):
+        run.publish(extract, run.stage(extract))
+    mirror_table(second, path, target, keys=())
+
+    # Stop with the batch unfinished.
+    run = SyncRun(third, path, keys=())
+    if extract := run.extract(AuditStamps()):
+        run.stage(extract)
+    apply_landing(spark, path, target)
+    sync_table(third, path, (), AuditStamps())
+
+    # Stop after the rows are appended to the replica, before that is recorded.
+    Consumer(spark, path, target).prepare()
+    apply_landing(spark, path, target)
+
+    per_batch = Replica(spark, target).read(with_seq=True).groupBy(SEQ, "currency")
+    return with_report_names(per_batch.agg(F.count("*").alias("n_rows"), F.sum("amount").alias("total_amount")))
+
+
 def mirror_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the merchants by comparison through delimited batches; returns the replica, which equals run 3."""
     work = work_folder(spark, "mirror-text")

@@ -65,6 +65,12 @@ WHERE n.run_no > 1 AND (o.txn_id IS NULL OR {differs("o", "n", TXN_PAYLOAD)})"""
 STAMP_SYNCED_REPLICA = f"""
 SELECT {TXN_COLUMNS}, run_no AS sent_run FROM ({last_sent("txn_states", "txn_id")})"""
 
+PAYMENT_TOTALS_PER_BATCH = f"""
+WITH {PAYMENT_STATES}
+SELECT dense_rank() OVER (ORDER BY run_no) AS batch_seq, currency, count(*) AS n_rows,
+       sum(amount)::DECIMAL(22,2) AS total_amount
+FROM ({strictly_sent("payment_states")}) GROUP BY run_no, currency"""
+
 CURRENT_MERCHANTS = "SELECT * EXCLUDE (run_no) FROM merchant_states WHERE run_no = 3"
 
 CURRENT_TXNS = f"SELECT {TXN_COLUMNS} FROM txn_states WHERE run_no = 3"

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
 from tablewake.functions.columns import all_quoted
-from tablewake.sources.files import literal_path
+from tablewake.sources.files import Location, literal_path
 
 T = TypeVar("T")
 
@@ -21,6 +22,7 @@ CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
 _HASH_ENTRY_BYTES = 48
+_SPLIT_BYTES = 128 << 20
 
 
 def build_session(
@@ -65,9 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows out to all cores before costly work, but only if they come from fewer files than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+    """Deal rows out before costly work, unless their files are many or large enough to keep all cores busy."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not files:
+        return rows.hint("rebalance", *by)
+    if len(files) >= cores or sum(Location(spark, unquote(file)).size() for file in files) >= cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *by)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

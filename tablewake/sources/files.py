@@ -58,6 +58,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._handle).isDirectory()
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._handle).getLen()
+
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._handle).getModificationTime()
 
@@ -80,7 +83,7 @@ class Location:
     def tail(self, n_bytes: int) -> bytes:
         stream = self._fs.open(self._handle)
         try:
-            stream.seek(self._fs.getFileStatus(self._handle).getLen() - n_bytes)
+            stream.seek(self.size() - n_bytes)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()

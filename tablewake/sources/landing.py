@@ -198,17 +198,19 @@ class LandingTable:
 
     def batches(self, after_seq: int = 0, upto_seq: int | None = None) -> list[Batch]:
         """The complete batches above ``after_seq``, up to and including ``upto_seq``, in order."""
+        numbers = [n for n in self._batch_numbers() if n > after_seq and (upto_seq is None or n <= upto_seq)]
+        # A receipt is written before its batch, so reading them second misses none that matters.
         receipt_of = {
             seq: receipt
             for receipt in self.receipts(after_seq, upto_seq)
             for seq in range(receipt.seq, receipt.last_seq + 1)
         }
-        numbers = [n for n in self._batch_numbers() if n > after_seq and (upto_seq is None or n <= upto_seq)]
         return [batch for seq in numbers if (batch := self._complete_batch(seq, receipt_of.get(seq)))]
 
     def _complete_batch(self, seq: int, receipt: Receipt | None) -> Batch | None:
         location = self.batch_location(seq)
-        if receipt.flat if receipt else not location.is_folder():
+        is_one_file = receipt.flat if receipt else not location.is_folder()
+        if is_one_file:
             return Batch(seq, location.path, None, receipt)
         # An object store moves a folder file by file, so being there does not make it whole.
         if not receipt and not (location / "_SUCCESS").exists():

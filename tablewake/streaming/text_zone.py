@@ -47,6 +47,7 @@ def ingest_files(
     def ingest(delivery: Delivery) -> None:
         parent = store.version()
         if not delivery.is_in(parent):
+            # A source may repeat a file within one delivery, where the ledger cannot see it yet.
             batches = batch_files(delivery.rows.dropDuplicates(["folder", "file_name"]), manifests)
             unseen = batches.join(store.read(LEDGER, parent), ["folder", SEQ], "left_anti")
             store.commit(store.prepare(parent, append=_decoded_tables(unseen), **delivery.progress))

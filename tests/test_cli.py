@@ -31,6 +31,17 @@ def test_load_sync_apply_repair_and_restart(spark, run, tmp_path):
     assert "n_deletes" in run("status", root / "items")
     run("restart", root / "items")
     assert "items: batch 1, 2 rows" in run("sync", root, "items:id", "--parquet", new)
+    assert len(run("retired", root / "items").splitlines()) == 3
+
+
+def test_delimited_tables_are_applied_and_described(spark, run, tmp_path):
+    folder = tmp_path / "zone" / "items"
+    folder.mkdir(parents=True)
+    (folder / "_metadata.json").write_text('{"keyColumns": ["id"], "FileFormat": "DelimitedText"}')
+    (folder / "00000000000000000001.csv").write_text("id,name\n1,a\n1,b\n,c\n")
+    run("apply-text-zone", folder.parent, tmp_path / "replica", "--undeclared", "name")
+    assert bag(Replica(spark, str(tmp_path / "replica")).read().select("id", "name")) == bag([("1", "b")])
+    assert "|1|3|2|0|0|0|1|1|" in run("status", folder).replace(" ", "")
 
 
 def test_register_run_and_edit_a_project(spark, run, tmp_path):

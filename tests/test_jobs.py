@@ -87,6 +87,7 @@ EXPECTED = {
     syncs.sync_condition_mode: syncs_sql.CONDITION_BATCHES,
     syncs.sync_created_only: syncs_sql.CREATED_ONLY_BATCHES,
     syncs.sync_only_insert_mode: syncs_sql.ONLY_INSERT_BATCHES,
+    syncs.sync_resume_after_stop: syncs_sql.PAYMENT_TOTALS_PER_BATCH,
     syncs.sync_table_list: syncs_sql.TABLE_LIST_PROGRESS,
     syncs.sync_with_lookback: syncs_sql.LOOKBACK_BATCHES,
     text_zone.apply_csv_landing: text_zone_sql.CONTACT_REPLICAS,
