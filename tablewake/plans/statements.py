@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from tablewake.errors import DefinitionError
 from tablewake.operators.capture import capture_delete, capture_update, decide_offers, insert_decided
-from tablewake.operators.changelog import LogFormat
+from tablewake.operators.changelog import LogFormat, last_changes, log_to_markers
+from tablewake.operators.markers import mark_only_insert
 from tablewake.operators.schema import union_evolving
-from tablewake.sinks.store import Store
+from tablewake.sinks.replica import Replica
 
 # Statements are numbered from 1, and that number is the position of their entries.
 STATEMENT_LOG = LogFormat(position="lsn", sequence=None, committed=None)
 
+_LOG = "log"
+_OFFERS = "offers"
+
 
 @dataclass(frozen=True)
 class Insert:
@@ -35,41 +39,47 @@ class Delete:
     where: Column | str
 
 
+Statement = Insert | Update | Delete
+
+
 class CapturedTable:
     """``initial`` is the table before its first statement. It is not needed once one has been stored."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], initial: DataFrame | None = None):
-        self.store = Store(spark, path)
         self.keys = keys
+        self._table = Replica(spark, path, keys)
+        self._store = self._table.store
         self._initial = initial
 
     def rows(self) -> DataFrame:
-        return self.store.read("table")
+        return self._table.read()
 
     def log(self) -> DataFrame:
         """All entries so far, in the format ``STATEMENT_LOG``."""
-        return self.store.read("log")
+        return self._store.read(_LOG)
 
     def offers(self) -> DataFrame:
         """Every row that was offered to an insert, with the statement's ``lsn`` and its ``outcome``."""
-        return self.store.read("offers")
+        return self._store.read(_OFFERS)
 
-    def execute(self, *statements: Insert | Update | Delete) -> None:
-        """Run statements in order, all or none. However many there are, the table is rewritten once."""
-        parent = self.store.version()
+    def execute(self, first: Statement, *more: Statement) -> None:
+        """Run statements in order, all or none. After the first call, only the rows they change are written."""
+        parent = self._table.version()
         is_new = not parent.number and self._initial is not None
-        table = self._initial if is_new else self.store.read("table", parent)
-        lsn = parent.progress.get("lsn", 0)
-        entries, appended = [], {}
-        for statement in statements:
-            lsn += 1
+        table = self._initial if is_new else self._table.read(parent)
+        records = {name: parent.tables[name] for name in (_LOG, _OFFERS) if name in parent.tables}
+
+        def record(name: str, rows: DataFrame) -> DataFrame:
+            written = self._store.write(rows)
+            records[name] = records[name] + written if name in records else written
+            return self._store.scan(written)
+
+        entries = []
+        for lsn, statement in enumerate((first, *more), parent.progress.get("lsn", 0) + 1):
             match statement:
                 case Insert(rows, order):
-                    # Table, log and report all depend on the outcomes, so these are computed only once.
-                    decided = decide_offers(table, rows, self.keys, order).withColumn("lsn", F.lit(lsn).cast("bigint"))
-                    offers = self.store.write(decided)
-                    appended["offers"] = appended["offers"] + offers if appended else offers
-                    result = insert_decided(table, self.store.scan(offers), lsn, STATEMENT_LOG)
+                    offers = decide_offers(table, rows, self.keys, order).withColumn("lsn", F.lit(lsn).cast("bigint"))
+                    result = insert_decided(table, record(_OFFERS, offers), lsn, STATEMENT_LOG)
                 case Update(where, assignments):
                     if set(assignments) & set(self.keys):
                         raise DefinitionError("a key cannot be updated; delete the row and insert it anew")
@@ -80,6 +90,7 @@ class CapturedTable:
                     raise TypeError(f"not a statement: {statement!r}")
             table = result.table
             entries.append(result.log)
-        if entries:
-            appended["log"] = union_evolving(entries)
-            self.store.commit(self.store.prepare(parent, replace={"table": table}, append=appended, lsn=lsn))
+
+        logged = last_changes(record(_LOG, union_evolving(entries)), self.keys, form=STATEMENT_LOG)
+        changes = mark_only_insert(table) if is_new else log_to_markers(logged, self.keys, STATEMENT_LOG)
+        self._table.commit(self._table.prepare(parent, changes, one_row_per_key=True, alongside=records, lsn=lsn))

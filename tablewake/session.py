@@ -18,7 +18,8 @@ from tablewake.sources.files import Location, literal_path
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = "spark.tablewake.concurrentJobs"
+DEFAULT_CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
 _HASH_ENTRY_BYTES = 48
@@ -98,9 +99,7 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
 
-def run_concurrently(
-    spark: SparkSession, tasks: Iterable[Callable[[], T]], limit: int = CONCURRENT_JOBS
-) -> list[T]:
+def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in the order given.
 
     Every task runs to its end before the first error is raised, so a failure leaves no write in flight.
@@ -108,6 +107,6 @@ def run_concurrently(
     tasks = list(tasks)
     if len(tasks) < 2:
         return [task() for task in tasks]
-    with ThreadPoolExecutor(limit) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, str(DEFAULT_CONCURRENT_JOBS)))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
