@@ -122,7 +122,7 @@ def sync_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "log-sync")
     for seen in _growing(log):
         sync_cdc(employees, seen, path, EMPLOYEE_KEY, reading="net", keys_enforced=True)
-    return landed_rows(path, employees)
+    return landed_rows(spark, path)
 
 
 def mirror_log_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:

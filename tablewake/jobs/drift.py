@@ -117,4 +117,4 @@ def publish_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     first_load = write_snapshot(seen.drop("run_no"), path, TXN_KEY, one_row_per_key=True)
     source = txns_at(spark, data_dir, 3)
     publish_vanished(source, path, f"{work}/replica")
-    return landed_rows(path, source, after_seq=first_load.last_seq).drop("batch_seq")
+    return landed_rows(spark, path, source.schema, after_seq=first_load.last_seq).drop("batch_seq")

@@ -65,7 +65,7 @@ def _sync_each_run(
     for run in RUNS:
         rows = table_at(spark, data_dir, run)
         sync_table(rows, path, keys, detector, keys_enforced=True)
-    return landed_rows(path, rows)
+    return landed_rows(spark, path, rows.schema)
 
 
 def sync_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def _sync_definition(spark: SparkSession, data_dir: str, spec: MirrorSpec, runs:
     root = work_folder(spark, "definition")
     for run in runs:
         project.sync_definition(spark, spec, source_at(spark, data_dir, run), root)
-    path = table_path(root, spec.name)
-    return landed_rows(path, read_landing_parquet(spark, path, upto_seq=1))
+    return landed_rows(spark, table_path(root, spec.name))
 
 
 def sync_condition_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +107,7 @@ def sync_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in RUNS:
         txns = txns_at(spark, data_dir, run)
         mirror_table(txns, path, target, TXN_KEY, Lookback(STAMPS, LOOKBACK, target), keys_enforced=True)
-    return landed_rows(path, txns, after_seq=1)
+    return landed_rows(spark, path, after_seq=1)
 
 
 def mirror_source_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,12 +120,11 @@ def with_report_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({SEQ: "batch_seq", POS: "row_pos", MARKER: "row_marker"})
 
 
-def landed_rows(path: str, source: DataFrame, after_seq: int = 0) -> DataFrame:
-    """Published rows as they are stored: ``batch_seq``, the source's columns, and a marker if the batch has one."""
-    landing = LandingTable(source.sparkSession, path)
+def landed_rows(spark: SparkSession, path: str, schema: T.StructType | None = None, after_seq: int = 0) -> DataFrame:
+    """Published rows as they are stored: ``batch_seq``, their columns, and a marker only if the batch has one."""
+    landing = LandingTable(spark, path)
     batches = landing.batches(after_seq)
-    if not batches:
-        return source.limit(0).selectExpr("BIGINT(NULL) AS batch_seq", "*", "INT(NULL) AS row_marker")
+    rows = read_batches(landing, batches, schema)
     marked = [batch.seq for batch in batches if MARKER in batch.schema.names]
     marker = F.when(F.col(SEQ).isin(marked), F.col(MARKER)).alias(MARKER)
-    return with_report_names(read_batches(landing, batches).select(SEQ, *data_columns(source), marker))
+    return with_report_names(rows.select(SEQ, *data_columns(rows), marker))

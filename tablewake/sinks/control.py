@@ -1,11 +1,12 @@
 """The stored control table. Every edit writes a new version, so a run in progress is not disturbed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from tablewake.errors import WriteConflict
 from tablewake.functions.columns import small_frame
 from tablewake.functions.stamps import wall_clock
 from tablewake.operators.definitions import DEFINITION_SCHEMA, LOG_QUERY_COLUMNS, MirrorSpec, check_definitions
@@ -14,6 +15,7 @@ from tablewake.operators.skew import number_rows
 from tablewake.sinks.store import Store, Stored, Version
 
 _TABLE = "definitions"
+_EDIT_ATTEMPTS = 5
 
 # What older control databases call these columns.
 _FORMER_NAMES = {
@@ -70,15 +72,21 @@ class ControlTable:
         added = small_frame(self.store.spark, rows, f"{DEFINITION_SCHEMA}, {LOG_QUERY_COLUMNS}")
         return self._append(version, added, last_id)
 
-    def _rewrite(self, version: Version, definitions: DataFrame) -> None:
-        self.store.commit(self.store.prepare(version, replace={_TABLE: definitions}))
+    def _edit(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Projects share the table and may finish at the same moment, so an edit that loses a race is redone."""
+        for attempts_left in reversed(range(_EDIT_ATTEMPTS)):
+            version = self.store.version()
+            try:
+                self.store.commit(self.store.prepare(version, replace={_TABLE: change(self.read(version))}))
+                return
+            except WriteConflict:
+                if not attempts_left:
+                    raise
 
     def update(self, def_id: int, **values) -> None:
         """Set columns of one definition, for example ``active=False``."""
-        version = self.store.version()
-        definitions = self.read(version)
-        constants = {name: F.lit(value).cast(definitions.schema[name].dataType) for name, value in values.items()}
-        self._rewrite(version, _set_where(definitions, F.col("def_id") == def_id, constants))
+        constants = {name: F.lit(value) for name, value in values.items()}
+        self._edit(lambda definitions: _set_where(definitions, F.col("def_id") == def_id, constants))
 
     def restart(self, def_id: int) -> None:
         """Clear a definition's sequence and cursor, so that its next run is a full load."""
@@ -86,20 +94,16 @@ class ControlTable:
 
     def remove(self, def_id: int) -> None:
         """Forget a definition. Its landing table stays."""
-        version = self.store.version()
-        self._rewrite(version, self.read(version).where(F.col("def_id") != def_id))
+        self._edit(lambda definitions: definitions.where(F.col("def_id") != def_id))
 
     def advance(self, states: DataFrame) -> None:
         """Store ``new_sequence`` and ``new_cursor`` per ``def_id`` after a run that began at ``old_sequence``.
 
         A definition that was restarted during the run no longer has that sequence, and stays restarted.
         """
-        version = self.store.version()
-        definitions = self.read(version)
         ran = F.expr("new_sequence IS NOT NULL AND next_file_sequence <=> old_sequence")
         values = {"next_file_sequence": F.col("new_sequence"), "saved_cursor": F.col("new_cursor")}
-        advanced = _set_where(definitions.join(states, "def_id", "left"), ran, values)
-        self._rewrite(version, advanced.select(*definitions.columns))
+        self._edit(lambda stored: _set_where(stored.join(states, "def_id", "left"), ran, values).select(stored.columns))
 
 
 def _set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewake.functions.columns import BATCH_ORDER, MARKER, POS, all_quoted, column, row_of
+from tablewake.functions.columns import BATCH_ORDER, MARKER, POS, SEQ, all_quoted, column, row_of
 from tablewake.operators.apply import surviving
 from tablewake.operators.batch_history import effective_changes
 from tablewake.operators.conform import valid_changes
@@ -28,21 +28,22 @@ def forward_effective_changes(
 ) -> StreamingQuery:
     """Append the changes that alter something to the table ``forwarded`` of the store at ``target``.
 
-    Batches must arrive whole and in order. A re-sent row is dropped however long ago its key last changed.
+    Batches must arrive whole and in order, and one that arrives again is skipped. A re-sent row is dropped
+    however long ago its key last changed.
     """
     state = Replica(changes.sparkSession, target, keys)
     state.declare(changes.drop(POS, MARKER).schema, alongside={FORWARDED: changes.schema})
 
     def forward(delivery: Delivery) -> None:
         parent = state.version()
-        if delivery.is_in(parent):
-            return
-        forwarded = state.store.write(effective_changes(delivery.rows, keys, state.lookup(delivery.rows, parent)))
-        so_far = parent.tables[FORWARDED] + forwarded
-        # The forwarded rows lead to the same state as the whole delivery, and there are fewer of them.
-        state.commit(
-            state.prepare(parent, state.store.scan(forwarded), alongside={FORWARDED: so_far}, **delivery.progress)
-        )
+        applied = parent.progress.get("applied_seq")
+        rows = delivery.rows if applied is None else delivery.rows.where(F.col(SEQ) > applied)
+        written = state.store.write(effective_changes(rows, keys, state.lookup(rows, parent)))
+        if written.rows:
+            # The forwarded rows lead to the same state as the whole delivery, and there are fewer of them.
+            forwarded, tables = state.store.scan(written), {FORWARDED: parent.tables[FORWARDED] + written}
+            applied = forwarded.agg(F.max(SEQ)).first()[0]
+            state.commit(state.prepare(parent, forwarded, alongside=tables, applied_seq=applied))
 
     return for_each_delivery(valid_changes(changes, keys), forward, checkpoint, trigger)
 

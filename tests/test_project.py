@@ -87,6 +87,20 @@ def test_a_restart_requested_during_a_run_is_not_lost(spark, source, control, pa
     assert states(control) == [(None, None)]
 
 
+def test_an_edit_that_loses_a_race_is_made_on_top_of_the_winner(spark, control, monkeypatch):
+    control.add_specs("p", [ITEMS, replace(ITEMS, name="other")])
+    commit = control.store.commit
+
+    def lose_once(version):
+        monkeypatch.undo()
+        ControlTable(spark, control.store.root.path).remove(2)
+        commit(version)
+
+    monkeypatch.setattr(control.store, "commit", lose_once)
+    control.update(1, active=False)
+    assert bag(control.read().select("def_id", "active")) == bag([(1, False)])
+
+
 def test_an_outage_is_raised_after_the_other_definitions_are_recorded(spark, source, control, path):
     class Unreachable(SparkSource):
         def query(self, *args):

@@ -120,6 +120,7 @@ def test_forwarding_remembers_keys_across_a_stop(spark, deliver, target, checkpo
     forward_effective_changes(stream, target, KEY, checkpoint, AVAILABLE_NOW).awaitTermination()
     deliver([(1, "a", 2, 0, 4), (2, None, 2, 1, 2), (2, None, 2, 2, 2), (2, None, 2, 3, 1)], ITEM_CHANGES)
     stop_after_commit(lambda: forward_effective_changes(stream, target, KEY, checkpoint, AVAILABLE_NOW))
+    forward_effective_changes(stream, target, KEY, f"{checkpoint}-anew", AVAILABLE_NOW).awaitTermination()
     assert bag(Store(spark, target).read(FORWARDED).select(SEQ, POS)) == bag([(1, 0), (1, 2), (2, 1), (2, 3)])
 
 
