@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import MapType, StructField, StructType
+from pyspark.sql.types import IntegralType, MapType, StructField, StructType
 
 from tablewake.errors import DefinitionError
 
@@ -70,6 +70,16 @@ def payload_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in data_columns(rows) if name not in keys]
 
 
+def in_sorting_order(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Quoted key columns in the order in which grouping by them is quickest.
+
+    Spark sorts on the first column alone wherever it can. In a key such as region and id the integer is what
+    tells rows apart, so it goes first.
+    """
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return all_quoted(sorted(keys, key=lambda name: name not in integers or name in BOOKKEEPING))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
     present = rows.columns
     missing = [name for name in names if name not in present]

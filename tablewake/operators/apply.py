@@ -20,6 +20,7 @@ from tablewake.functions.columns import (
     UPSERT,
     all_quoted,
     data_columns,
+    in_sorting_order,
     quoted,
     row_of,
 )
@@ -37,7 +38,7 @@ def latest_per_key(
     """
     names = rows.columns
     last = F.max_by(row_of(name for name in names if name not in keys), row_of(order))
-    reduced = rows.groupBy(*all_quoted(keys)).agg(
+    reduced = rows.groupBy(*in_sorting_order(rows, keys)).agg(
         last.alias("__last__"), *(value.alias(name) for name, value in aggregates.items())
     )
     restored = (quoted(name) if name in keys else f"__last__.{quoted(name)}" for name in names)

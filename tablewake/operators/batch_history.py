@@ -7,7 +7,7 @@ however often the key changes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewake.functions.columns import (
@@ -20,6 +20,7 @@ from tablewake.functions.columns import (
     UPDATE,
     all_quoted,
     comparable,
+    in_sorting_order,
     payload_columns,
     quoted,
     row_of,
@@ -86,11 +87,15 @@ def _states_after_batches(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(changes, [*keys, SEQ], [POS])
 
 
+def _batches_of_key(changes: DataFrame, keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*in_sorting_order(changes, keys)).orderBy(SEQ)
+
+
 def sizes_by_batch(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per batch, ``replica_rows``: the size of the table after it."""
     states = _states_after_batches(changes.select(*all_quoted(keys), *BATCH_ORDER, MARKER), keys)
     present = F.expr(f"INT({MARKER} != {DELETE})")
-    growth = present - F.lag(present, 1, 0).over(Window.partitionBy(*all_quoted(keys)).orderBy(SEQ))
+    growth = present - F.lag(present, 1, 0).over(_batches_of_key(changes, keys))
     per_batch = states.select(SEQ, growth.alias("growth")).groupBy(SEQ).agg(F.sum("growth").alias("growth"))
     return per_batch.select(SEQ, so_far(F.sum("growth")).alias("replica_rows"))
 
@@ -101,7 +106,7 @@ def key_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     Re-sent rows and changes that are undone within their batch start no version.
     """
     payload = payload_columns(changes, keys)
-    batches = Window.partitionBy(*all_quoted(keys)).orderBy(SEQ)
+    batches = _batches_of_key(changes, keys)
     turning_points = (
         _states_after_batches(changes, keys)
         .withColumn(_BEFORE, F.lag(row_of([MARKER, *payload])).over(batches))
@@ -121,7 +126,7 @@ def change_feed(changes: DataFrame, keys: Sequence[str], from_seq: int, to_seq:
         changes = changes.where(F.col(SEQ) <= to_seq)
     image = F.when(F.col(MARKER) != DELETE, row_of(payload_columns(changes, keys) or keys))
     place = row_of(BATCH_ORDER)
-    pairs = changes.groupBy(*all_quoted(keys)).agg(
+    pairs = changes.groupBy(*in_sorting_order(changes, keys)).agg(
         F.max_by(image, F.when(F.col(SEQ) <= from_seq, place)).alias(OLD), F.max_by(image, place).alias(NEW)
     )
     return change_images(pairs.where(f"{OLD} IS NOT NULL OR {NEW} IS NOT NULL"), keys)
@@ -138,7 +143,7 @@ def totals_by_batch(
     groups = all_quoted(by)
     needed = all_quoted(dict.fromkeys([*keys, *by, amount, *BATCH_ORDER, MARKER]))
     states = _states_after_batches(changes.select(*needed), keys)
-    ended_at = F.lead(SEQ).over(Window.partitionBy(*all_quoted(keys)).orderBy(SEQ))
+    ended_at = F.lead(SEQ).over(_batches_of_key(changes, keys))
     differences = (
         states.withColumn("__ended__", ended_at)
         .where(f"{MARKER} != {DELETE}")

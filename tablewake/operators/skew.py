@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewake.functions.columns import all_quoted, quoted, row_of
+from tablewake.functions.columns import all_quoted, in_sorting_order, quoted, row_of
 from tablewake.session import parallelism
 
 # A key with fewer rows than this setting is never worth splitting.
@@ -137,7 +137,7 @@ def along_key(
     """
     cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, order)
     if not cuts:
-        whole_key = Window.partitionBy(*all_quoted(keys)).orderBy(*all_quoted(order))
+        whole_key = Window.partitionBy(*in_sorting_order(rows, keys)).orderBy(*all_quoted(order))
         return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
 
     is_oversized = F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in cuts)})")
@@ -154,7 +154,7 @@ def along_key(
     # At most two rows per cut, so about twice MAX_SLICES, which is what makes it safe to broadcast.
     carried = summaries.select(_KEY, _SLICE, carries.alias("__carried__"))
 
-    one_slice = Window.partitionBy(*all_quoted(keys), _SLICE).orderBy(*all_quoted(order))
+    one_slice = Window.partitionBy(*in_sorting_order(rows, keys), _SLICE).orderBy(*all_quoted(order))
     partial = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
     joined = partial.withColumn(_KEY, key_values).join(F.broadcast(carried), [_KEY, _SLICE], "left")
     results = (scan.combine(F.col(name), F.col(f"__carried__.{name}")).alias(name) for name, scan in scans.items())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewake.functions.columns import BATCH_ORDER, MARKER, POS, SEQ, all_quoted, column, row_of
+from tablewake.functions.columns import BATCH_ORDER, MARKER, POS, SEQ, all_quoted, column, in_sorting_order, row_of
 from tablewake.operators.apply import surviving
 from tablewake.operators.batch_history import effective_changes
 from tablewake.operators.conform import valid_changes
@@ -54,7 +54,7 @@ def _signed_rows(changes: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
     row, place = row_of(changes.columns), row_of(BATCH_ORDER)
     images = (
         union_evolving(sides)
-        .groupBy(*all_quoted(keys))
+        .groupBy(*in_sorting_order(changes, keys))
         .agg(F.max_by(row, F.when(F.col("__known__"), place)).alias("__old__"), F.max_by(row, place).alias("__new__"))
     )
     signed = images.selectExpr("stack(2, -1, __old__, 1, __new__) AS (__sign__, image)")
