@@ -27,7 +27,11 @@ LOG_QUERY_COLUMNS = "query_new_lsn string, query_full string, query_incremental
 
 @dataclass(frozen=True)
 class MirrorSpec:
-    """One decoded definition. ``keys`` and ``stamps`` are ``None`` where their stored text is unreadable."""
+    """One decoded definition. ``keys`` and ``stamps`` are ``None`` where their stored text is unreadable.
+
+    In the mode ``change_log``, ``changes_query`` selects the log. ``position_query`` gives one row with the
+    position up to which it is complete and, optionally, the position up to which it has been pruned.
+    """
 
     name: str
     base_query: str

@@ -90,11 +90,13 @@ def _in_few_files(changed: DataFrame, keys: Sequence[str], stamps: Sequence[str]
 
 @dataclass(frozen=True)
 class FullLoad:
-    """Every row, unmarked, with a cursor over ``stamps`` if there are any."""
+    """Every row, unmarked, with a cursor over ``stamps`` if there are any. Loading again takes a restart."""
 
     stamps: Sequence[str] = ()
 
-    def extract(self, source: DataFrame, context: SyncContext) -> Extract:
+    def extract(self, source: DataFrame, context: SyncContext) -> Extract | None:
+        if not context.is_first:
+            return None
         cursor = take_cursor(source, self.stamps) if self.stamps else None
         return Extract(stamped_up_to(source, cursor, self.stamps), format_cursor(cursor), context.keys_enforced)
 

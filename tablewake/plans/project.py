@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
-from tablewake.errors import DefinitionError, SchemaConflict
+from tablewake.errors import DefinitionError, LogExpired, SchemaConflict
 from tablewake.functions.columns import require_columns, small_frame
 from tablewake.functions.stamps import format_cursor
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
@@ -45,7 +45,7 @@ class RunOutcome:
 
 
 def _is_own_fault(error: Exception) -> bool:
-    if isinstance(error, DefinitionError | SchemaConflict | AnalysisException):
+    if isinstance(error, DefinitionError | LogExpired | SchemaConflict | AnalysisException):
         return True
     return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(_OWN_FAULTS)
 
@@ -130,9 +130,8 @@ class _Runner:
         log = self._query(spec, spec.changes_query)
         require_columns(log, [*self.form.order, self.form.operation], "log")
         stated = spec.position_query and self._query(spec, spec.position_query).first()
-        position = stated[0] if stated else None
-        position = position.hex().upper() if isinstance(position, bytes | bytearray) else position
-        detector = LogChanges(log, form=self.form, complete_through=position)
+        positions = (value.hex().upper() if isinstance(value, bytes | bytearray) else value for value in stated or ())
+        detector = LogChanges(log, form=self.form, **dict(zip(("complete_through", "pruned_through"), positions)))
         if spec.needs_full_load:
             return detector, None
         try:

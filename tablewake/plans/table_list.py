@@ -77,8 +77,7 @@ def snapshot_tables(
         if reload:
             request_restart(spark, path)
         run = SyncRun(rows, path, keys, keys_enforced=isinstance(catalog, Catalog))
-        if not run.state.last_seq:
-            run.send(run.extract(FullLoad(stamps)))
+        run.complete(FullLoad(stamps))
         return TableOutcome(name, path, keys, stamps, run.landing.last_receipt())
 
     return run_concurrently(spark, (partial(load, *table) for table in primary_keys(catalog, tables).items()))

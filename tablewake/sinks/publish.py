@@ -21,7 +21,7 @@ from tablewake.operators.schema import align
 from tablewake.sources.files import Draft
 from tablewake.sources.formats import ROW_MASK
 from tablewake.sources.landing import LandingTable, Receipt, data_files
-from tablewake.sources.manifest import Dialect, Manifest
+from tablewake.sources.manifest import Dialect, Manifest, is_utf8
 
 # Set this for consumers that accept only plain files. Each part file then becomes a batch of its own, so
 # the write stays parallel. A table that already has batches keeps the layout it has.
@@ -42,7 +42,7 @@ class StagedBatch:
 
 def _as_lines(rows: DataFrame, dialect: Dialect) -> DataFrame:
     """Rows as lines of text. Spark's CSV writer would rewrite the line breaks inside values."""
-    if dialect.encoding.upper().replace("-", "") != "UTF8":
+    if not is_utf8(dialect.encoding):
         raise DefinitionError(f"delimited batches are written in UTF-8, not {dialect.encoding}")
     specials = (dialect.separator, dialect.quote, dialect.escape)
     syntax = Syntax(*map(F.lit, (*specials, dialect.null_token or "")))

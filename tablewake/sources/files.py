@@ -76,7 +76,7 @@ class Location:
     def read_text(self) -> str:
         stream = self._fs.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8-sig")
+            return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
         finally:
             stream.close()
 

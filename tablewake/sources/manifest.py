@@ -58,6 +58,10 @@ def type_name(data_type: T.DataType) -> str:
     raise DefinitionError(f"delimited text cannot hold {data_type.simpleString()}; use Parquet batches")
 
 
+def is_utf8(encoding: str) -> bool:
+    return encoding.upper() in ("UTF-8", "UTF8")
+
+
 @dataclass(frozen=True)
 class Dialect:
     header: bool = True

@@ -34,7 +34,7 @@ from tablewake.operators.conform import any_of, first_reason
 from tablewake.operators.schema import wider_type
 from tablewake.session import as_lookup, spread
 from tablewake.sources.files import BINARY_FILES, Location, literal_path, url_decoded
-from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, spark_type
+from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, is_utf8, spark_type
 
 FILES_SCHEMA = "folder string, file_name string, landed_at timestamp_ntz, file_text string"
 FOLDER = "__folder__"
@@ -60,11 +60,13 @@ class ZoneColumn:
 
 def _data_files(reader: DataFrameReader | DataStreamReader, root: str, encoding: str) -> DataFrame:
     listing = reader.format("binaryFile").schema(BINARY_FILES).load(f"{literal_path(root.rstrip('/'))}/*")
+    # Unlike decoding, a cast does not fail on a stray binary file.
+    text = F.col("content").cast("string") if is_utf8(encoding) else F.decode("content", encoding)
     return listing.select(
         F.expr(url_decoded("split_part(_metadata.file_path, '/', -2)")).alias("folder"),
         F.expr(url_decoded("_metadata.file_name")).alias("file_name"),
         wall_clock(F.col("modificationTime"), TimestampType()).alias("landed_at"),
-        F.decode("content", encoding).alias("file_text"),
+        text.alias("file_text"),
     )
 
 

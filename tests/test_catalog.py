@@ -1,5 +1,6 @@
 import pytest
 
+from tablewake import cli
 from tablewake.functions.columns import small_frame
 from tablewake.jobs.tables import SCHEMAS
 from tablewake.operators.catalog import discover_keys
@@ -16,7 +17,7 @@ from tests.support import bag, stamped
 
 
 @pytest.fixture
-def catalog(spark):
+def system_views(spark):
     """``items`` exists in two schemas with different keys, and ``notes`` has only a secondary index."""
     views = {
         "sys.schemas": "(1, 'dbo'), (2, 'old') t(schema_id, name)",
@@ -29,7 +30,12 @@ def catalog(spark):
         "sys.index_columns": """(10, 1, 1, 2), (10, 1, 2, 1), (20, 1, 1, 1), (30, 2, 1, 1)
                                 t(object_id, index_id, column_id, key_ordinal)""",
     }
-    return read_catalog(spark, SparkSource({name: spark.sql(f"VALUES {sql}") for name, sql in views.items()}), "shop")
+    return {name: spark.sql(f"VALUES {sql}") for name, sql in views.items()}
+
+
+@pytest.fixture
+def catalog(spark, system_views):
+    return read_catalog(spark, SparkSource(system_views), "shop")
 
 
 @pytest.fixture
@@ -88,3 +94,12 @@ def test_captured_tables_get_one_runnable_definition(spark, catalog, registry, t
     (spec,) = control.specs("shop")
     assert (spec.keys, spec.active, spec.next_seq, spec.cursor, spec.problems) == (["id"], True, None, None, [])
     assert spec.changes_query == 'SELECT * FROM "cdc"."dbo_items_CT"'
+
+
+def test_the_include_command_reads_the_catalog_itself(spark, system_views, tmp_path, target, monkeypatch):
+    for name, rows in system_views.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main(["include", target, "shop", "--parquet", str(tmp_path)]) == 0
+    (spec,) = ControlTable(spark, target).specs("shop")
+    assert (spec.name, spec.keys) == ("dbo.items", ["name", "id"])

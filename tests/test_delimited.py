@@ -123,6 +123,7 @@ def test_a_reloaded_folder_is_rebuilt_while_the_others_carry_on(spark, target):
 
 def test_screening_puts_every_record_in_exactly_one_table(spark, path, target):
     write_folder(Path(path, "contacts"), BATCHES)
+    Path(path, "contacts", "stray.zip").write_bytes(b"\xff\xfe\x00")
     store = screen_zone(read_zone_files(spark, path), target)
     accepted, rejected = (bag(store.read(name).select(SEQ, POS)) for name in (ACCEPTED, QUARANTINE))
     lines = [(seq, n) for seq, text in enumerate(BATCHES, 1) for n, line in enumerate(text.splitlines(), 1) if line]

@@ -5,6 +5,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
+from tablewake.errors import LogExpired
 from tablewake.functions.stamps import format_cursor
 from tablewake.jobs import loads, syncs
 from tablewake.operators.definitions import MirrorSpec
@@ -119,6 +120,15 @@ def test_comparison_without_stamps_goes_incremental_against_its_own_batches(spar
     assert (run.outcome, run.receipt.seq, run.receipt.rows) == ("incremental", 2, 1)
 
 
+def test_a_log_based_definition_is_rejected_once_unread_entries_are_pruned(spark, source, control, path):
+    changes = "SELECT 9L AS start_lsn, 0 AS seq_val, 'U' AS op, * FROM items"
+    spec = replace(ITEMS, mode="change_log", changes_query=changes, position_query="SELECT 9L, 5L", next_seq=2)
+    control.add_specs("p", [replace(spec, name="slow", cursor="4"), replace(spec, cursor="5")])
+    slow, current = sync_project(spark, control, "p", source, path)
+    assert (slow.outcome, type(slow.error)) == ("rejected", LogExpired)
+    assert (current.receipt.rows, states(control)) == (2, [(2, "4"), (3, "9")])
+
+
 def expected_run(connection, definition: dict) -> tuple:
     """Run one definition in DuckDB, the plain way."""
 

@@ -42,7 +42,8 @@ def names(replica: Replica) -> str:
 
 
 def test_a_sync_continues_after_a_full_load_and_then_has_nothing_to_send(spark, earlier, later, path):
-    sync_table(earlier, path, KEY, FullLoad(STAMPS))
+    assert sync_table(earlier, path, KEY, FullLoad(STAMPS)).rows == 4
+    assert sync_table(earlier, path, KEY, FullLoad(STAMPS)) is None
     receipt = sync_incremental(later, path, KEY)
     assert (receipt.seq, receipt.rows, saved_cursor(spark, path)) == (2, 2, format_cursor(day(8)))
     assert sync_incremental(later, path, KEY) is None
