@@ -20,6 +20,7 @@ from tablewake.functions.columns import (
 from tablewake.functions.stamps import seconds_between
 from tablewake.operators.batch_history import so_far
 from tablewake.operators.compare import pair_marker, pair_rows
+from tablewake.operators.skew import with_range_no
 from tablewake.session import parallelism
 
 # Keeps all six fraction digits of a timestamp that is part of a key.
@@ -101,11 +102,10 @@ def range_cuts(rows: DataFrame, key: str, ranges: int, sketch_size: int = 8192)
 
 def extract_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """The non-empty ranges of ``range_cuts`` in key order: ``range_no``, ``low``, ``high`` and ``n_rows``."""
-    cuts = F.lit(range_cuts(rows, key, ranges)).cast("array<bigint>")
     value = column(key)
     sizes = (
-        rows.where(value.isNotNull())
-        .groupBy(F.size(F.filter(cuts, lambda cut: cut < value)))
+        with_range_no(rows.where(value.isNotNull()), value, range_cuts(rows, key, ranges), "__range__")
+        .groupBy("__range__")
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n_rows"))
     )
     return sizes.select(F.row_number().over(Window.orderBy("low")).alias("range_no"), "low", "high", "n_rows")

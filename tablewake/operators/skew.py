@@ -24,7 +24,7 @@ MAX_SLICES = 8192
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
-_PLACE = "__place__"
+_SOUGHT = "__sought__"
 _SLICE = "__slice__"
 _KEY = "__key_values__"
 
@@ -110,19 +110,23 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return {key: json.loads(text) for key, text in oversized.selectExpr("key_hash", "to_json(cuts)").collect()}
 
 
-def _with_slices(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) -> DataFrame:
-    """Add the number of cuts at or before each row's place. A key without cuts stays in one slice.
+def with_range_no(rows: DataFrame, value: Column, cuts: Sequence, name: str) -> DataFrame:
+    """Add the number of sorted ``cuts``, given as JSON values, that lie below each row's value.
 
     This is a binary search with one projection per level, which unlike a loop stays in generated code.
     """
-    ordered = [cut for key in sorted(cuts) for cut in cuts[key]]
-    cut_list = ArrayType(rows.select(place).schema[0].dataType.toNullable())
-    rows = rows.withColumns({_PLACE: place.cast(cut_list.elementType), _SLICE: F.lit(0)})
-    for bit in reversed(range(len(ordered).bit_length())):
-        level = F.from_json(F.lit(json.dumps(ordered[(1 << bit) - 1 :: 2 << bit])), cut_list)
-        is_passed = F.get(level, F.col(_SLICE)) <= F.col(_PLACE)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + F.when(is_passed, 1).otherwise(0))
-    return rows.drop(_PLACE)
+    cut_list = ArrayType(rows.select(value).schema[0].dataType).toNullable()
+    rows = rows.withColumns({_SOUGHT: value.cast(cut_list.elementType), name: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])), cut_list)
+        is_passed = F.get(level, F.col(name)) < F.col(_SOUGHT)
+        rows = rows.withColumn(name, F.col(name) * 2 + F.when(is_passed, 1).otherwise(0))
+    return rows.drop(_SOUGHT)
+
+
+def _with_slices(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) -> DataFrame:
+    """Places sort by key first, so a key without cuts of its own stays in one slice."""
+    return with_range_no(rows, place, [cut for key in sorted(cuts) for cut in cuts[key]], _SLICE)
 
 
 def along_key(

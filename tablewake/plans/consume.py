@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.errors import InvalidRows, MirrorError
-from tablewake.functions.columns import BATCH_ORDER, SEQ
-from tablewake.operators.apply import replay_changes, surviving
+from tablewake.functions.columns import BATCH_ORDER, SEQ, all_quoted
+from tablewake.operators.apply import replay_changes, surviving, without_keys
 from tablewake.operators.conform import conform_batch
+from tablewake.operators.schema import union_evolving
+from tablewake.session import join_side
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Stored, Version
 from tablewake.sources.batches import read_batches
@@ -108,7 +110,7 @@ class Consumer:
         waiting = [batch.seq for batch in landed if batch.seq > applied]
         if not applied and self._schema:
             self.replica.declare(self._schema, applied_seq=0)
-        elif applied and waiting != version.progress.get("waiting", []):
+        elif applied and upto_seq is None and waiting != version.progress.get("waiting", []):
             self.replica.store.commit(self.replica.store.prepare(version, waiting=waiting))
         is_unfinished = (upto_seq is None or applied < upto_seq) and self.landing.batch_location(applied + 1).exists()
         return ApplyStatus(applied, tuple(waiting), is_unfinished)
@@ -151,6 +153,12 @@ def landed_state(landing: LandingTable, upto_seq: int | None = None) -> DataFram
 
     keys = landing.manifest.keys
     full_load = _leading_unique(batches) if keys else batches
-    base = surviving(valid(full_load)) if full_load else None
     later = batches[len(full_load) :]
-    return (replay_changes(valid(later), keys, base) if later else base).drop(*BATCH_ORDER)
+    if not full_load:
+        return replay_changes(valid(later), keys).drop(*BATCH_ORDER)
+    state = surviving(valid(full_load))
+    if later:
+        changes = valid(later)
+        touched = join_side(changes.select(*all_quoted(keys)), against_rows=full_load[0].receipt.rows)
+        state = union_evolving([without_keys(state, touched, keys), replay_changes(changes, keys)])
+    return state.drop(*BATCH_ORDER)

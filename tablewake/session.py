@@ -22,6 +22,8 @@ CONCURRENT_JOBS = "spark.tablewake.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
+# From this size on, sparing a table a shuffle is worth a job that measures the other side of its join.
+LARGE_TABLE_ROWS = 1_000_000
 _HASH_ENTRY_BYTES = 48
 _SPLIT_BYTES = 128 << 20
 
@@ -89,11 +91,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return materialize(rows).hint("merge")
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure a relation of key columns, and mark it for broadcast if it fits.
+def join_side(keys: DataFrame, against_rows: int) -> DataFrame:
+    """Key columns to join with a table of that many rows: measured, and marked for broadcast if they fit.
 
-    Left to itself, Spark learns the true size only after it has shuffled the large side of the join too.
+    Left to itself, Spark learns their true size only after it has shuffled the table too.
     """
+    if against_rows < LARGE_TABLE_ROWS:
+        return keys
     widths = "".join(f" + 8 + zeroifnull(octet_length(string({name})))" for name in all_quoted(keys.columns))
     size = keys.selectExpr(f"sum({_HASH_ENTRY_BYTES}{widths})").first()[0] or 0
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys

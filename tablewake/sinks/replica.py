@@ -17,7 +17,7 @@ from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, requi
 from tablewake.operators.apply import apply_changes, latest_per_key, surviving, without_keys
 from tablewake.operators.markers import mark_only_insert
 from tablewake.operators.schema import merge_schemas, union_evolving
-from tablewake.session import broadcast_if_small
+from tablewake.session import join_side
 from tablewake.sinks.store import Store, Stored, Version
 
 BASE = "base"
@@ -30,8 +30,6 @@ FOLD_MIN_ROWS = "spark.tablewake.replica.foldMinRows"
 DEFAULT_FOLD_MIN_ROWS = 5_000_000
 # Short of that, this many folders of changes are combined into one.
 MAX_CHANGE_FOLDERS = 32
-# From this size on, sparing the base a shuffle is worth a job that measures the other side of its join.
-LARGE_BASE_ROWS = 1_000_000
 
 _MERGE_NO = "__merge__"
 
@@ -41,10 +39,6 @@ class _Layout(NamedTuple):
     versioned_by: list[str]
 
 
-def _join_side(keys: DataFrame, version: Version) -> DataFrame:
-    return broadcast_if_small(keys) if version.rows(BASE) >= LARGE_BASE_ROWS else keys
-
-
 def _last_merged(changes: DataFrame, keys: Sequence[str], version: Version) -> DataFrame:
     is_one_merge = len(version.tables[CHANGES].folders) <= 1
     return (changes if is_one_merge else latest_per_key(changes, keys, [_MERGE_NO])).drop(_MERGE_NO)
@@ -96,7 +90,7 @@ class Replica:
         """
         version = version or self.version()
         keys, versioned_by = self._layout(version)
-        wanted = _join_side(wanted.select(*all_quoted(keys)).distinct(), version)
+        wanted = join_side(wanted.select(*all_quoted(keys)).distinct(), version.rows(BASE))
         base, *changes = (rows.join(wanted, keys, "left_semi") for rows in self._stored(version))
         if not changes:
             return base
@@ -118,7 +112,7 @@ class Replica:
         if len(stored) == 1 or not keys:
             return union_evolving(stored)
         base, changes = stored
-        touched = _join_side(changes.select(*all_quoted(keys)), version)
+        touched = join_side(changes.select(*all_quoted(keys)), version.rows(BASE))
         if versioned_by:
             rivals = union_evolving([base.join(touched, keys, "left_semi"), changes])
             changed = latest_per_key(rivals, keys, versioned_by)

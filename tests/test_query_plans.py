@@ -38,7 +38,7 @@ def test_filters_on_a_replica_reach_its_base(spark, target):
 
 @pytest.mark.parametrize("limit, is_shuffled", [(10_000, False), (100, True)])
 def test_a_large_base_is_shuffled_only_if_its_changed_keys_are_too_many(spark, target, monkeypatch, limit, is_shuffled):
-    monkeypatch.setattr("tablewake.sinks.replica.LARGE_BASE_ROWS", 100)
+    monkeypatch.setattr("tablewake.session.LARGE_TABLE_ROWS", 100)
     monkeypatch.setattr("tablewake.session.MAX_BROADCAST_BYTES", limit)
     replica = Replica(spark, target, KEY)
     replica.load(spark.range(100))

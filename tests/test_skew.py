@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import Window
@@ -78,6 +79,12 @@ def test_numbering_is_dense_ordered_and_not_gathered_in_one_task(rows):
     assert [row.number for row in numbered.orderBy(*ORDER).collect()] == list(range(11, 3011))
 
 
+@pytest.mark.parametrize("cuts", [[], [5], [0, 3, 3, 4, 9], list(range(1, 9))])
+def test_range_numbers_equal_bisection(spark, cuts):
+    found = skew.with_range_no(spark.range(-1, 11), F.col("id"), cuts, "range_no")
+    assert bag(found) == bag((value, bisect_left(cuts, value)) for value in range(-1, 11))
+
+
 def test_salted_lookup_equals_a_plain_join(spark, rows):
     lookup = small_frame(spark, [("x", 1), ("7", 2), ("unused", 3), (None, 4)], "a string, label int")
     joined = join_lookup(rows, lookup, ["a"], spread_by=["step"])
