@@ -18,7 +18,7 @@ from tablewake.session import parallelism
 
 # A key with fewer rows than this setting is never worth splitting.
 MIN_SLICE_ROWS = "spark.tablewake.skew.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 5_000
 # Bounds the cuts that are collected and the rows that are broadcast, whatever the size of the table.
 MAX_SLICES = 8192
 _SLICES_PER_TASK = 4
