@@ -52,6 +52,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The path with its file system named, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -96,13 +100,13 @@ class Location:
         finally:
             reader.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make this file appear whole, or fail if it is already there."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
         draft._fs = self._fs
         stream = self._fs.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         try:
