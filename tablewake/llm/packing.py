@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tablewake.functions.columns import small_frame
 from tablewake.llm.arrays import as_binaries
+from tablewake.llm.documents import doc_id, whole_text
 from tablewake.llm.runtime import column_function, map_partitions, settle, task_number, text_slices
-from tablewake.llm.tokens import TextEncoder, ids_from_bytes, in_id_order
+from tablewake.llm.tokens import TextEncoder, ids_from_bytes
 
 SEQUENCE_LENGTH = 2048
 
@@ -23,10 +24,10 @@ def pack(docs: DataFrame, encoder: TextEncoder, end_id: int, length: int = SEQUE
     The columns are ``doc_id``; ``start``, the document's ids before the piece; ``length``; ``doc_tokens``;
     ``sequence_id``; ``offset`` within the sequence; and the piece's ``ids``. Only the last sequence has room left.
 
-    Documents follow each other in ascending id, each ended by ``end_id``, so the result does not depend on how the
-    input is partitioned. Null ids come first, and every repeated row is packed. A null or empty text is just its
-    end id, and a long one runs through as many sequences as it needs. Other columns are ignored, and an empty
-    table gives no pieces.
+    Documents follow each other as they lie in the input, each ended by ``end_id``, so neither texts nor ids are
+    shuffled. Sort the input if the result must not depend on its files. Every row is packed, even if it is repeated
+    or has a null id. A null or empty text is just its end id, and a long one runs through as many sequences as it
+    needs. Other columns are ignored, and an empty table gives no pieces.
     """
     if length < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -83,7 +84,7 @@ def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
             so_far += len(ids)
 
     schema = "doc_id long, part long, local_start long, doc_tokens long, packed binary"
-    return map_partitions(in_id_order(docs), tokenize, schema)
+    return map_partitions(docs.select(doc_id(), whole_text()), tokenize, schema)
 
 
 def _partition_starts(stream: DataFrame) -> DataFrame:
