@@ -15,6 +15,7 @@ from tablewake.llm.pii import find_pii, redact
 from tablewake.llm.quality import apply_quality_rules
 from tablewake.llm.queries import load, packed_pieces
 from tablewake.llm.runtime import Scratch, settle
+from tablewake.llm.tokens import in_id_order
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -45,8 +46,11 @@ def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token stream into sequences, and return the pieces with their ids. A null text counts as empty."""
-    return packed_pieces(docs)
+    """Cut the token stream into sequences, and return the pieces with their ids. A null text counts as empty.
+
+    Documents are packed by ascending id, so the result does not depend on how earlier stages laid out their files.
+    """
+    return packed_pieces(in_id_order(docs))
 
 
 STAGES = [
