@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewake.llm.arrays import flat_bytes, flat_values, offsets_of
+from tablewake.llm.arrays import flat_bytes, offsets_of
 from tablewake.llm.documents import whole_text
 from tablewake.llm.runtime import column_function
 from tablewake.llm.tokens import TextEncoder
@@ -109,7 +109,7 @@ class BytePairModel(TextEncoder):
         return pa.array([spelled.get(number, b"") for number in range(self.n_ids + 1)], pa.large_binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        values, counts = flat_values(ids)
+        values, counts = ids.flatten().fill_null(-1).to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
         known = np.where((values >= 0) & (values < self.n_ids), values, self.n_ids).astype(np.int32)
         data, offsets = flat_bytes(self._token_bytes.take(known))
         bounds = pairwise(offsets[offsets_of(counts)].tolist())
