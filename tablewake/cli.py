@@ -181,7 +181,7 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a landing table's keys and cursor, and the contents of its newest batches."""
     landing = LandingTable(spark, args.landing)
     manifest, after_seq = landing.required_manifest, max(landing.last_seq() - _SHOWN_ROWS, 0)
-    print(f"keys {list(manifest.keys)}, generation {landing.generation}, cursor {saved_cursor(spark, args.landing)}")
+    print(f"keys {list(manifest.keys)}, cursor {saved_cursor(spark, args.landing)}")
     if manifest.dialect:
         valid, rejected = read_landing_csv(spark, args.landing, after_seq)
         rows = valid.unionByName(rejected.select(SEQ), allowMissingColumns=True)

@@ -1,5 +1,13 @@
 """Errors raised by the library."""
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+
+# SQLSTATE classes that a definition's own SQL causes: cardinality, bad data, and syntax or access.
+_OWN_FAULTS = ("21", "22", "42")
+
 
 class MirrorError(Exception):
     """A mirror cannot go on without someone's attention."""
@@ -9,6 +17,10 @@ class DefinitionError(MirrorError):
     """Keys, columns, a cursor or a manifest cannot be used as given."""
 
 
+class NoManifest(DefinitionError):
+    """A landing table's manifest is missing or unreadable, as it is for a moment during a reload."""
+
+
 class SchemaConflict(MirrorError):
     """Two sets of rows disagree about their columns in a way that would lose data."""
 
@@ -23,3 +35,12 @@ class InvalidRows(MirrorError):
 
 class LogExpired(MirrorError):
     """Changes after the saved log position have been pruned, so the table must be reloaded."""
+
+
+def is_own_fault(error: Exception) -> bool:
+    """Whether a definition or its SQL is to blame, and not an outage, so that trying again would not help."""
+    if isinstance(error, DefinitionError | LogExpired | SchemaConflict | AnalysisException):
+        return True
+    if isinstance(error, Py4JJavaError):
+        return bool(re.search(f"SQL(SyntaxError|Data)Exception|SQLSTATE: ({'|'.join(_OWN_FAULTS)})", str(error)))
+    return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(_OWN_FAULTS)

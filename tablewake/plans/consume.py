@@ -21,20 +21,16 @@ from tablewake.session import join_side
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Stored, Version
 from tablewake.sources.batches import read_batches
-from tablewake.sources.landing import Batch, LandingTable, unbroken_run
+from tablewake.sources.landing import Batch, LandingTable, LoadId, unbroken_run
 from tablewake.sources.manifest import Manifest
 
 
 @dataclass(frozen=True)
 class ApplyStatus:
-    """How far a replica has come, and the complete batches that wait behind a missing number.
-
-    ``next_is_unfinished`` says that the next batch has begun to land but is not complete.
-    """
+    """How far a replica has come, and the complete batches that wait behind a missing number."""
 
     applied_seq: int
     waiting: tuple[int, ...] = ()
-    next_is_unfinished: bool = False
 
     @property
     def missing_seq(self) -> int | None:
@@ -61,20 +57,24 @@ def _leading_unique(batches: Sequence[Batch]) -> list[Batch]:
 
 
 class Consumer:
-    """Feeds one replica from the current generation of one landing table."""
+    """Feeds one replica from the load that a landing table holds when the consumer is made."""
 
     def __init__(self, spark: SparkSession, path: str, target: str, options: ApplyOptions = ApplyOptions()):
         self.landing = LandingTable(spark, path)
+        self._load_id = self.landing.load_id
         manifest = self.landing.required_manifest
         self.replica = Replica(spark, target, manifest.keys)
         self.options = options
         self._schema = options.schema or manifest.schema
-        self._load_id = self.landing.load_id
+
+    def is_outdated(self) -> bool:
+        return self.landing.load_id != self._load_id
 
     def _start(self) -> Version:
         """The replica's newest version, or an empty one in its place if the table has since been reloaded."""
         version = self.replica.version()
-        return version if version.progress.get("load_id") == self._load_id else Version(version.number)
+        applied = version.progress.get("load")
+        return version if applied and self._load_id.continues(LoadId(*applied)) else Version(version.number)
 
     def prepare(self, upto_seq: int | None = None) -> Version | None:
         """Write, but do not commit, the batches that are due. Applied batches are not opened again."""
@@ -91,9 +91,10 @@ class Consumer:
         valid, rejected = conform_batch(rows, self.landing.manifest)
         if all(batch.receipt and batch.receipt.all_valid for batch in due):
             rejected = Stored.empty(rejected.schema)
-        prepared = self.replica.prepare(
-            parent, valid, rejected, one_row_per_key=due == unique, applied_seq=due[-1].seq, load_id=self._load_id
-        )
+        progress = {"applied_seq": due[-1].seq, "load": parent.progress.get("load", self._load_id)}
+        prepared = self.replica.prepare(parent, valid, rejected, one_row_per_key=due == unique, **progress)
+        if self.is_outdated():
+            raise MirrorError(f"{self.landing.root.path} was reloaded while it was being read")
         if self.options.stop_on_invalid and prepared.rows(QUARANTINE) > parent.rows(QUARANTINE):
             raise InvalidRows(f"batches {due[0].seq} to {due[-1].seq} of {self.landing.root.path} hold invalid rows")
         return prepared
@@ -104,16 +105,15 @@ class Consumer:
         applied = version.progress.get("applied_seq", 0)
         landed = self.landing.batches(applied, upto_seq)
         reachable = applied + len(unbroken_run(landed, applied))
-        while applied < reachable:
-            version = self.replica.commit(self.prepare(reachable))
+        while applied < reachable and (prepared := self.prepare(reachable)):
+            version = self.replica.commit(prepared)
             applied = version.progress["applied_seq"]
         waiting = [batch.seq for batch in landed if batch.seq > applied]
         if not applied and self._schema:
             self.replica.declare(self._schema, applied_seq=0)
         elif applied and upto_seq is None and waiting != version.progress.get("waiting", []):
             self.replica.store.commit(self.replica.store.prepare(version, waiting=waiting))
-        is_unfinished = (upto_seq is None or applied < upto_seq) and self.landing.batch_location(applied + 1).exists()
-        return ApplyStatus(applied, tuple(waiting), is_unfinished)
+        return ApplyStatus(applied, tuple(waiting))
 
 
 def apply_landing(
@@ -123,7 +123,14 @@ def apply_landing(
 
     If the table has been reloaded since the replica last read it, the replica is rebuilt from batch 1.
     """
-    return Consumer(spark, path, target, options).apply(upto_seq)
+    while True:
+        consumer = Consumer(spark, path, target, options)
+        try:
+            return consumer.apply(upto_seq)
+        except Exception:
+            # A reload takes files away under the reader, which can then fail in many ways.
+            if not consumer.is_outdated():
+                raise
 
 
 def apply_batches(changes: DataFrame, target: str, keys: Sequence[str]) -> Version:

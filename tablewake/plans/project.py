@@ -20,7 +20,7 @@ from tablewake.plans.detectors import Comparison, Cursor, Detector, InclusiveSta
 from tablewake.plans.sync import sync_table
 from tablewake.session import run_concurrently
 from tablewake.sinks.control import ControlTable
-from tablewake.sinks.publish import finish_interrupted, publish, reload_manifest, stage
+from tablewake.sinks.publish import finish_interrupted, publish, publish_load, reload_manifest, stage
 from tablewake.sources.database import Source, scan_query
 from tablewake.sources.landing import LandingTable, Receipt, table_path
 
@@ -108,12 +108,12 @@ class _Runner:
         if extract is None:
             return landing, None
         manifest = reload_manifest(landing, rows, spec.keys)
+        notes = {"cursor": extract.cursor, "def_id": spec.def_id}
         if spec.needs_full_load:
-            landing = landing.next_generation()
+            staged = stage(landing, extract.rows, manifest)
+            return landing, publish_load(landing, manifest, staged, extract.one_row_per_key, notes)
         landing.ensure_manifest(manifest)
-        seq = 1 if spec.needs_full_load else spec.next_seq
-        notes = {"cursor": extract.cursor, "def_id": spec.def_id}
-        return landing, publish(landing, stage(landing, extract.rows), seq, extract.one_row_per_key, notes)
+        return landing, publish(landing, stage(landing, extract.rows), spec.next_seq, extract.one_row_per_key, notes)
 
     def _detector(self, spec: MirrorSpec) -> tuple[Detector, Cursor]:
         if spec.mode == CHANGE_LOG:

@@ -15,7 +15,7 @@ from tablewake.functions.columns import require_columns
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
 from tablewake.plans.consume import ApplyOptions, apply_landing
 from tablewake.plans.detectors import AuditStamps, Cursor, Detector, Extract, LogChanges, Reading, SyncContext
-from tablewake.sinks.publish import StagedBatch, finish_interrupted, publish, reload_manifest, stage
+from tablewake.sinks.publish import StagedBatch, finish_interrupted, publish, publish_load, reload_manifest, stage
 from tablewake.sinks.replica import Replica
 from tablewake.sources.files import Journal
 from tablewake.sources.landing import LandingTable, Receipt
@@ -29,11 +29,14 @@ class SyncState:
     cursor: Cursor
 
 
+_RESTART = SyncState(None, None)
+
+
 class _StoredState:
     """A landing table's sync state as it was read. Saving fails if anyone else has saved since."""
 
     def __init__(self, landing: LandingTable):
-        self._journal = Journal(landing.folder / "_sync")
+        self._journal = Journal(landing.root / "_sync")
         self._number = self._journal.last_number()
         self.value = SyncState(**self._journal.read(self._number)) if self._number else None
 
@@ -55,8 +58,8 @@ def set_cursor(spark: SparkSession, path: str, cursor: Cursor) -> None:
 
 
 def request_restart(spark: SparkSession, path: str) -> None:
-    """Clear the sequence and cursor. The next run then supersedes all batches by a new full load."""
-    _StoredState(LandingTable(spark, path)).save(SyncState(None, None))
+    """Clear the sequence and cursor. The next run then replaces all batches by a new full load."""
+    _StoredState(LandingTable(spark, path)).save(_RESTART)
 
 
 class SyncRun:
@@ -69,22 +72,23 @@ class SyncRun:
     def __init__(self, source: DataFrame, path: str, keys: Sequence[str], keys_enforced: bool = False):
         self.source, self.keys, self.keys_enforced = source, keys, keys_enforced
         self.landing = LandingTable(source.sparkSession, path)
-        manifest = reload_manifest(self.landing, source, keys)
+        self._manifest = reload_manifest(self.landing, source, keys)
         finish_interrupted(self.landing)
         self._stored = _StoredState(self.landing)
-        if self.state.last_seq is None:
-            self.landing = self.landing.next_generation()
-            self._stored = _StoredState(self.landing)
-            self._stored.save(SyncState(0, None))
-        self._next_seq = self.landing.last_seq() + 1
-        self.recovered = self._recover()
-        if self._stored.value is None and self._next_seq > 1:
-            raise MirrorError(f"{path} has batches but no cursor; use set_cursor or request_restart")
-        self.landing.ensure_manifest(manifest)
+        self._next_seq, self.recovered = self.landing.last_seq() + 1, None
+        if not self._is_reload:
+            self.recovered = self._recover()
+            if self._stored.value is None and self._next_seq > 1:
+                raise MirrorError(f"{path} has batches but no cursor; use set_cursor or request_restart")
+            self.landing.ensure_manifest(self._manifest)
+
+    @property
+    def _is_reload(self) -> bool:
+        return self._stored.value == _RESTART
 
     @property
     def state(self) -> SyncState:
-        return self._stored.value or SyncState(0, None)
+        return SyncState(0, None) if self._stored.value in (None, _RESTART) else self._stored.value
 
     def _recover(self) -> Receipt | None:
         unrecorded = [receipt for receipt in self.landing.receipts(self.state.last_seq) if "cursor" in receipt.notes]
@@ -99,16 +103,20 @@ class SyncRun:
         return detector.extract(self.source, context)
 
     def stage(self, extract: Extract) -> StagedBatch:
-        return stage(self.landing, extract.rows)
+        return stage(self.landing, extract.rows, self._manifest if self._is_reload else None)
 
     def publish(self, extract: Extract, staged: StagedBatch, **notes) -> Receipt | None:
         # A reload takes over only with its first batch, so that one is published even if it is empty.
-        is_reload = self.landing.generation > 1 and not self.state.last_seq
-        if extract.skip_empty and not staged.rows and not is_reload:
+        if extract.skip_empty and not staged.rows and not self._is_reload:
             staged.draft.discard()
             return None
         notes = {"cursor": extract.cursor, **notes}
-        receipt = publish(self.landing, staged, self._next_seq, extract.one_row_per_key, notes)
+        if self._is_reload:
+            # Saving the request again fails for all but one of the runs that have seen it.
+            self._stored.save(_RESTART)
+            receipt = publish_load(self.landing, self._manifest, staged, extract.one_row_per_key, notes)
+        else:
+            receipt = publish(self.landing, staged, self._next_seq, extract.one_row_per_key, notes)
         self._next_seq = receipt.last_seq + 1
         return receipt
 

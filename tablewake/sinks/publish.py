@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -20,7 +21,7 @@ from tablewake.operators.conform import is_valid
 from tablewake.operators.schema import align
 from tablewake.sources.files import Draft
 from tablewake.sources.formats import ROW_MASK
-from tablewake.sources.landing import LandingTable, Receipt, data_files
+from tablewake.sources.landing import COMPLETION_MARKER, LandingTable, Receipt, data_files
 from tablewake.sources.manifest import Dialect, Manifest, is_utf8
 
 # Set this for consumers that accept only plain files. Each part file then becomes a batch of its own, so
@@ -64,12 +65,23 @@ def _as_lines(rows: DataFrame, dialect: Dialect) -> DataFrame:
     return rows.select(line, starts_file).select(F.when(F.col("starts_file"), with_header).otherwise(F.col("line")))
 
 
-def stage(landing: LandingTable, rows: DataFrame) -> StagedBatch:
+def _write(rows: DataFrame, dialect: Dialect | None, path: str) -> None:
+    """The completion marker is left out here, so that it cannot reach the batch's name before the rows do."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    if dialect is None:
+        rows.write.options(**options).parquet(path)
+    else:
+        # Each task's lines start with the header, so a task must not roll over into a second file.
+        _as_lines(rows, dialect).write.options(**options, maxRecordsPerFile=0).text(path, lineSep=dialect.row_separator)
+
+
+def stage(landing: LandingTable, rows: DataFrame, manifest: Manifest | None = None) -> StagedBatch:
     """Write rows in the table's format, marker last. Their order is kept, across part files too.
 
-    The rows are counted and checked as they are written, which takes no second pass.
+    The rows are counted and checked as they are written, which takes no second pass. A reload passes the
+    ``manifest`` that is to replace the table's.
     """
-    manifest = landing.required_manifest
+    manifest = manifest or landing.required_manifest
     marker = [MARKER] if MARKER in rows.columns else []
     if manifest.dialect and not manifest.dialect.header:
         rows = align(rows, StructType([*manifest.schema, *(rows.schema[name] for name in marker)]))
@@ -81,10 +93,12 @@ def stage(landing: LandingTable, rows: DataFrame) -> StagedBatch:
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("rows"), F.count_if(known_valid).alias("valid"))
     draft = Draft(landing.staging)
-    if manifest.dialect:
-        _as_lines(rows, manifest.dialect).write.text(draft.path, lineSep=manifest.dialect.row_separator)
-    else:
-        rows.write.parquet(draft.path)
+    try:
+        _write(rows, manifest.dialect, draft.path)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise DefinitionError(error.getMessageParameters()["errorMessage"]) from error
     counts = written.get
     return StagedBatch(draft, counts["rows"], rows.schema, all_valid=counts["valid"] == counts["rows"])
 
@@ -99,20 +113,21 @@ def _uses_flat_layout(landing: LandingTable, last_seq: int) -> bool:
 def _move_into_place(landing: LandingTable, receipt: Receipt) -> None:
     """Move whatever of a receipt's files is still in staging. Doing this again changes nothing."""
     staged = landing.staging / receipt.staging
-    left = data_files(staged)
     target = landing.batch_location(receipt.seq)
     if not receipt.flat and staged.exists() and not target.exists():
         staged.move_to(target)
-        return
+    left = data_files(staged)
     for seq, name in enumerate(left, receipt.last_seq - len(left) + 1):
         destination = landing.batch_location(seq) if receipt.flat else target / name
         if not destination.exists():
             (staged / name).move_to(destination)
+    if not receipt.flat and not (target / COMPLETION_MARKER).exists() and (target / receipt.first_file).exists():
+        (target / COMPLETION_MARKER).create("")
 
 
 def finish_interrupted(landing: LandingTable) -> Receipt | None:
     """Complete the newest publication in case its writer stopped halfway, and return its receipt."""
-    receipt = landing.last_receipt()
+    receipt = landing.manifest and landing.last_receipt()
     if receipt:
         _move_into_place(landing, receipt)
     return receipt
@@ -135,14 +150,15 @@ def publish(
     last_seq = landing.last_seq()
     seq = seq or last_seq + 1
     flat = _uses_flat_layout(landing, last_seq) if flat is None else flat
-    n_files = len(data_files(staged.draft))
+    files = data_files(staged.draft)
     receipt = Receipt(
         seq=seq,
-        last_seq=seq + n_files - 1 if flat else seq,
+        last_seq=seq + len(files) - 1 if flat else seq,
         rows=staged.rows,
         schema_json=staged.schema.toNullable().json(),
         staging=staged.draft.name,
-        n_files=n_files,
+        first_file=files[0],
+        first_size=(staged.draft / files[0]).size(),
         flat=flat,
         one_row_per_key=one_row_per_key,
         all_valid=staged.all_valid,
@@ -155,6 +171,27 @@ def publish(
     return receipt
 
 
+def publish_load(
+    landing: LandingTable,
+    manifest: Manifest,
+    staged: StagedBatch,
+    one_row_per_key: bool = False,
+    notes: dict | None = None,
+    flat: bool | None = None,
+) -> Receipt:
+    """Make staged rows batch 1 under ``manifest``, in the layout of the load that they replace, if any.
+
+    The old load stays in place until the new one is fully written. If this is stopped, simply load again.
+    """
+    finish_interrupted(landing)
+    last_seq = landing.last_seq()
+    flat = _uses_flat_layout(landing, last_seq) if flat is None else flat
+    if last_seq or landing.manifest != manifest:
+        landing.retire()
+    landing.ensure_manifest(manifest)
+    return publish(landing, staged, 1, one_row_per_key, notes, flat)
+
+
 def _append(landing: LandingTable, changes: DataFrame, skip_empty: bool, one_row_per_key: bool) -> Receipt | None:
     require_columns(changes, landing.required_manifest.keys, "key")
     staged = stage(landing, changes)
@@ -188,14 +225,6 @@ def append_batch_csv(changes: DataFrame, path: str, manifest: Manifest, skip_emp
     return _append(landing, changes, skip_empty, one_row_per_key=False)
 
 
-def _load(
-    landing: LandingTable, rows: DataFrame, manifest: Manifest, one_row_per_key: bool, flat: bool | None
-) -> Receipt:
-    require_columns(rows, manifest.keys, "key")
-    landing.ensure_manifest(manifest)
-    return publish(landing, stage(landing, rows.drop(MARKER)), 1, one_row_per_key, flat=flat)
-
-
 def write_snapshot(
     rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False, flat: bool | None = None
 ) -> Receipt:
@@ -203,12 +232,14 @@ def write_snapshot(
     landing = LandingTable(rows.sparkSession, path)
     if landing.last_seq():
         raise WriteConflict(f"{path} already has batches; reseed it to load it again")
-    return _load(landing, rows, Manifest(tuple(keys)), one_row_per_key, flat)
+    require_columns(rows, keys, "key")
+    landing.ensure_manifest(Manifest(tuple(keys)))
+    return publish(landing, stage(landing, rows.drop(MARKER)), 1, one_row_per_key, flat=flat)
 
 
 def reload_manifest(landing: LandingTable, rows: DataFrame, keys: Sequence[str]) -> Manifest:
     """The manifest for loading a table anew. Keys and columns may change, while the file format stays."""
-    old = landing.manifest
+    old = landing.last_manifest()
     if old and old.dialect:
         return Manifest.delimited(rows.schema, keys, old.dialect, old.extension)
     return Manifest(tuple(keys))
@@ -217,6 +248,8 @@ def reload_manifest(landing: LandingTable, rows: DataFrame, keys: Sequence[str])
 def reseed(
     rows: DataFrame, path: str, keys: Sequence[str], one_row_per_key: bool = False, flat: bool | None = None
 ) -> Receipt:
-    """Supersede everything in a landing table by a new batch 1. Consumers notice and rebuild."""
+    """Replace everything in a landing table by a new batch 1. Consumers notice and rebuild."""
+    require_columns(rows, keys, "key")
     landing = LandingTable(rows.sparkSession, path)
-    return _load(landing.next_generation(), rows, reload_manifest(landing, rows, keys), one_row_per_key, flat)
+    manifest = reload_manifest(landing, rows, keys)
+    return publish_load(landing, manifest, stage(landing, rows.drop(MARKER), manifest), one_row_per_key, flat=flat)

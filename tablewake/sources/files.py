@@ -3,14 +3,21 @@
 import json
 import re
 import uuid
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from typing import NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tablewake.errors import WriteConflict
 
+T = TypeVar("T")
+
 # The fixed schema of Spark's binaryFile source, which a stream must be told.
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+# How Hadoop prints the status of a file.
+_FILE_STATUS = re.compile(r"(?s)\{path=(.*); isDirectory=false; length=([0-9]+);.*? modification_time=([0-9]+);")
 
 
 def numbered(number: int) -> str:
@@ -28,6 +35,14 @@ def url_decoded(name: str) -> str:
     return f"url_decode(replace({name}, '+', '%2B'))"
 
 
+class FoundFile(NamedTuple):
+    """``names`` lead to the file from the folder that was searched."""
+
+    names: list[str]
+    size: int
+    modified_at: int
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop settings."""
 
@@ -52,6 +67,10 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self.qualified().rpartition("/")[0])
+
     def qualified(self) -> str:
         """The path with its file system named, so that it means the same on every machine."""
         return self._fs.makeQualified(self._handle).toString()
@@ -65,17 +84,37 @@ class Location:
     def size(self) -> int:
         return self._fs.getFileStatus(self._handle).getLen()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._handle).getModificationTime()
+    def identity(self) -> str | None:
+        """What changes when this file is written anew, or None if there is no such file."""
+        status = self.unless_missing(lambda: self._fs.getFileStatus(self._handle))
+        return status and f"{status.getModificationTime()}:{status.getLen()}"
+
+    def unless_missing(self, read: Callable[[], T]) -> T | None:
+        """The result of reading this file, or None if it is not there or goes while it is read."""
+        try:
+            return read() if self.exists() else None
+        except Py4JJavaError as error:
+            if "FileNotFoundException" not in str(error):
+                raise
+            return None
+
+    def _printed(self, array) -> list[str]:
+        """The elements of a JVM array as text, fetched in one piece however many there are."""
+        joined = array and getattr(self.spark._jvm, "scala.collection.mutable.ArraySeq").make(array).mkString("\0")
+        return joined.split("\0") if joined else []
 
     def names(self) -> list[str]:
-        """The sorted names in this folder, fetched from the JVM in one piece however many there are."""
+        """The sorted names in this folder."""
         if not self.exists():
             return []
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
-        listing = getattr(jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle))
+        return sorted(path.rpartition("/")[2] for path in self._printed(paths))
+
+    def find(self, pattern: str) -> list[FoundFile]:
+        """The files under this folder that match a glob. Unlike Spark's scans, this sees empty and hidden ones."""
+        statuses = self._fs.globStatus(Location(self.spark, f"{literal_path(self.path)}/{pattern}")._handle)
+        files, depth = filter(None, map(_FILE_STATUS.search, self._printed(statuses))), pattern.count("/") + 1
+        return [FoundFile(file[1].split("/")[-depth:], int(file[2]), int(file[3])) for file in files]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._handle)
@@ -92,14 +131,19 @@ class Location:
         finally:
             stream.close()
 
-    def first_line(self, encoding: str) -> str:
+    def lines(self, encoding: str) -> Iterator[str]:
+        """A text file's lines, each fetched only when it is asked for."""
         io = self.spark._jvm.java.io
         reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._handle), encoding))
         try:
-            return (reader.readLine() or "").removeprefix("\ufeff")
+            for line in iter(reader.readLine, None):
+                yield line.removeprefix("\ufeff") + "\n"
         finally:
             reader.close()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._handle)
+
     def create(self, content: str | bytes) -> None:
         """Make this file appear whole, or fail if it is already there."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")

@@ -111,9 +111,11 @@ class DelimitedBatches:
         if batch.receipt:
             return _text_columns(batch.schema.names)
         dialect = self.dialect
-        lines = filter(None, (file.first_line(dialect.encoding) for file in _files_of(self.spark, batch)))
+        lines = (line for file in _files_of(self.spark, batch) for line in file.lines(dialect.encoding))
         escape = None if dialect.escape == dialect.quote else dialect.escape
-        names = next(csv.reader(lines, delimiter=dialect.separator, quotechar=dialect.quote, escapechar=escape), [])
+        records = csv.reader(lines, delimiter=dialect.separator, quotechar=dialect.quote, escapechar=escape)
+        names = next(filter(None, records), [])
+        lines.close()
         if not dialect.header or not names:
             names = self.declared + [MARKER] * (len(names) > len(self.declared))
         if len(set(names)) < len(names):

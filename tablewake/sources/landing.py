@@ -2,15 +2,16 @@
 
 ::
 
-    <table>/
-      _metadata.json                 the manifest
-      00000000000000000001.parquet   a batch: one file, or a folder of part files
-      _receipts/                     what this library published, by first batch number
-      _staging/                      batches still being written
-      generation-2/                  the same layout again, after a full reload
-
-A reload never deletes the earlier load. It fills a new generation, which takes over when its first
-batch is complete, so a consumer that is still reading the old one is not cut off.
+    <zone>/
+      <table>/
+        _metadata.json                 the manifest
+        00000000000000000001.parquet   a batch: one file, or a folder of part files that ends with _SUCCESS
+        _receipts/                     what this library published, by first batch number
+        _staging/                      batches still being written
+      _retired/<table>/1/              the same layout again, for each load that a reload has replaced
+
+A reload puts its batch 1 where the old one was, as outside consumers expect. It deletes nothing: the earlier
+load is moved aside, and stays readable there as a landing table of its own.
 """
 
 import json
@@ -18,14 +19,17 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tablewake.errors import DefinitionError
+from tablewake.errors import DefinitionError, NoManifest
 from tablewake.sources.files import Journal, Location, numbered
 from tablewake.sources.manifest import MANIFEST_NAME, Manifest
 
+COMPLETION_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -34,6 +38,7 @@ class Receipt:
     It covers the single batch ``seq``, except in the flat layout, where every part file is a batch of
     its own up to ``last_seq``. ``one_row_per_key`` spares consumers a shuffle of the rows, and
     ``all_valid`` a search for rejects. ``notes`` carries what the writer needs to resume, such as its cursor.
+    ``first_file`` and ``first_size`` tell the publication from files that were later put in its place.
     """
 
     seq: int
@@ -41,7 +46,8 @@ class Receipt:
     rows: int
     schema_json: str
     staging: str
-    n_files: int
+    first_file: str
+    first_size: int
     flat: bool
     one_row_per_key: bool
     all_valid: bool
@@ -70,6 +76,17 @@ class Batch:
         return self.receipt and StructType.fromJson(json.loads(self.receipt.schema_json))
 
 
+class LoadId(NamedTuple):
+    """When the manifest and batch 1 were written. A reload by any tool replaces at least one of the two."""
+
+    manifest: str | None
+    first_batch: str | None
+
+    def continues(self, earlier: "LoadId") -> bool:
+        """A batch 1 that has merely gone, as it does under retention, is no sign of a reload."""
+        return self.manifest == earlier.manifest and self.first_batch in (None, earlier.first_batch)
+
+
 def table_path(root: str, name: str) -> str:
     """The folder of one table in a landing zone. A name must not lead anywhere else."""
     if not name or name[0] in "._" or re.search(r"[/\\:\x00-\x1f]", name):
@@ -96,58 +113,53 @@ def _numbers(names: list[str], pattern: str) -> list[int]:
 
 
 class LandingTable:
-    """One generation of a landing table: by default the one that is current when it is opened."""
-
-    def __init__(self, spark: SparkSession, path: str, generation: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
-        self.generation = generation or self._current_generation()
-        self.folder = self._generation_folder(self.generation)
-        self.staging = self.folder / "_staging"
-        self._manifest_file = self.folder / MANIFEST_NAME
-        self._receipts = Journal(self.folder / "_receipts")
+        self.staging = self.root / "_staging"
+        self._manifest_file = self.root / MANIFEST_NAME
+        self._receipts = Journal(self.root / "_receipts")
         self._manifest = None
 
-    def _generation_folder(self, generation: int) -> Location:
-        return self.root if generation == 1 else self.root / f"generation-{generation}"
-
-    def _later_generations(self) -> list[int]:
-        return _numbers(self.root.names(), r"generation-([0-9]+)")
-
-    def _current_generation(self) -> int:
-        for generation in reversed(self._later_generations()):
-            if LandingTable(self.spark, self.root.path, generation)._first_load_is_done():
-                return generation
-        return 1
-
-    def _first_load_is_done(self) -> bool:
-        receipts = self.receipts(upto_seq=1)
-        if not receipts:
-            return False
-        last = receipts[0].last_seq
-        return not data_files(self.staging / receipts[0].staging) or bool(self.batches(last - 1, last))
-
-    def next_generation(self) -> "LandingTable":
-        """An empty generation for a full load: this one if nothing was ever written to it."""
-        if self.manifest is None:
-            return self
-        return LandingTable(self.spark, self.root.path, max(self._later_generations(), default=1) + 1)
+    def _retired_loads(self) -> tuple[Location, list[int]]:
+        shelf = self.root.parent / "_retired" / self.root.name
+        return shelf, _numbers(shelf.names(), "([0-9]+)")
 
     def retired_paths(self) -> list[str]:
-        """The batches of earlier generations, for a retention job to remove when no reader needs them."""
-        retired = [n for n in (1, *self._later_generations()) if n < self.generation]
-        return [batch.path for n in retired for batch in LandingTable(self.spark, self.root.path, n).batches()]
+        """The earlier loads, oldest first. They are kept until their owner decides that no reader needs them."""
+        shelf, numbers = self._retired_loads()
+        return [f"{shelf.path}/{number}" for number in numbers]
+
+    def retire(self) -> None:
+        """Move the manifest, batches and receipts aside. The manifest goes first, which stops consumers at once."""
+        names = self.root.names()
+        batches = [name for name in reversed(names) if re.match(r"[0-9]{20}\.", name)]
+        if leaving := [name for name in (MANIFEST_NAME, *batches, self._receipts.folder.name) if name in names]:
+            shelf, numbers = self._retired_loads()
+            place = shelf / str(max(numbers, default=0) + 1)
+            place.make_folder()
+            for name in leaving:
+                (self.root / name).move_to(place / name)
+        self._manifest = None
+
+    def last_manifest(self) -> Manifest | None:
+        """The manifest, or the one that a reload moved aside before it was stopped."""
+        if self.manifest or not self.staging.exists():
+            return self.manifest
+        earlier = (LandingTable(self.spark, path).manifest for path in reversed(self.retired_paths()))
+        return next(filter(None, earlier), None)
 
     @property
     def manifest(self) -> Manifest | None:
-        if self._manifest is None and self._manifest_file.exists():
-            self._manifest = Manifest.from_json(self._manifest_file.read_text())
+        if self._manifest is None:
+            file = self._manifest_file
+            self._manifest = file.unless_missing(lambda: Manifest.from_json(file.read_text()))
         return self._manifest
 
     @property
     def required_manifest(self) -> Manifest:
         if self.manifest is None:
-            raise DefinitionError(f"{self.root.path} has no manifest")
+            raise NoManifest(f"{self.root.path} has no manifest")
         return self.manifest
 
     def ensure_manifest(self, manifest: Manifest) -> None:
@@ -161,17 +173,20 @@ class LandingTable:
             )
 
     @property
-    def load_id(self) -> str:
-        """Changes with every full reload, also if another tool reloads by recreating the folder."""
-        return f"{self.generation}@{self._manifest_file.modified_at()}"
+    def load_id(self) -> LoadId:
+        manifest = self._manifest_file.identity()
+        if manifest is None:
+            return LoadId(None, None)
+        first = self.batch_location(1)
+        return LoadId(manifest, (first / COMPLETION_MARKER).identity() or first.identity())
 
     def batch_location(self, seq: int) -> Location:
-        return self.folder / f"{numbered(seq)}.{self.manifest.extension}"
+        return self.root / f"{numbered(seq)}.{self.required_manifest.extension}"
 
     def _batch_numbers(self) -> list[int]:
         if self.manifest is None:
             return []
-        return _numbers(self.folder.names(), rf"([0-9]{{20}})\.{re.escape(self.manifest.extension)}")
+        return _numbers(self.root.names(), rf"([0-9]{{20}})\.{re.escape(self.manifest.extension)}")
 
     def _receipt_numbers(self) -> list[int]:
         return _numbers(self._receipts.folder.names(), r"([0-9]{20})\.json")
@@ -199,21 +214,32 @@ class LandingTable:
     def batches(self, after_seq: int = 0, upto_seq: int | None = None) -> list[Batch]:
         """The complete batches above ``after_seq``, up to and including ``upto_seq``, in order."""
         numbers = [n for n in self._batch_numbers() if n > after_seq and (upto_seq is None or n <= upto_seq)]
+        if not numbers:
+            return []
         # A receipt is written before its batch, so reading them second misses none that matters.
         receipt_of = {
             seq: receipt
             for receipt in self.receipts(after_seq, upto_seq)
+            if not self._is_replaced(receipt)
             for seq in range(receipt.seq, receipt.last_seq + 1)
         }
         return [batch for seq in numbers if (batch := self._complete_batch(seq, receipt_of.get(seq)))]
 
+    def _is_replaced(self, receipt: Receipt) -> bool:
+        """Whether another tool, which knows nothing of receipts, has put its own batch under this number."""
+        batch = self.batch_location(receipt.seq)
+        if not batch.exists():
+            return False
+        if receipt.flat:
+            return batch.is_folder() or batch.size() != receipt.first_size
+        return not any((place / receipt.first_file).exists() for place in (batch, self.staging / receipt.staging))
+
     def _complete_batch(self, seq: int, receipt: Receipt | None) -> Batch | None:
         location = self.batch_location(seq)
         is_one_file = receipt.flat if receipt else not location.is_folder()
         if is_one_file:
             return Batch(seq, location.path, None, receipt)
         # An object store moves a folder file by file, so being there does not make it whole.
-        if not receipt and not (location / "_SUCCESS").exists():
+        if not (location / COMPLETION_MARKER).exists():
             return None
-        parts = tuple(data_files(location))
-        return None if receipt and len(parts) != receipt.n_files else Batch(seq, location.path, parts, receipt)
+        return Batch(seq, location.path, tuple(data_files(location)), receipt)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tablewake.errors import DefinitionError
+from tablewake.errors import DefinitionError, NoManifest
 from tablewake.functions.columns import BOOKKEEPING
 
 MANIFEST_NAME = "_metadata.json"
@@ -107,7 +107,7 @@ class Manifest:
             stated = document.get("FileFormatTypeProperties", {})
             settings = {ours: stated[name] for name, ours in DIALECT_PROPERTIES.items() if name in stated}
         except (ValueError, KeyError, TypeError, AttributeError) as error:
-            raise DefinitionError(f"unreadable manifest: {error!r}") from error
+            raise NoManifest(f"unreadable manifest: {error!r}") from error
         schema = T.StructType(fields) if fields else None
         if document.get("FileFormat") != DELIMITED_FORMAT:
             return cls(keys, schema)

@@ -1,20 +1,46 @@
-"""Keeping a replica current as batches land."""
+"""Keeping a replica current as batches land.
+
+A file stream would be a poor guide here. It may cut a batch in two or bring a later one first, never reports a
+completion marker or a file that is replaced under its name, and lists every part file at each trigger. So the
+stream is only a clock, and each of its ticks compares the table's folder with the replica's stored progress.
+"""
 
 import logging
 import time
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewake.errors import NoManifest
 from tablewake.plans.consume import ApplyOptions, ApplyStatus, apply_landing
-from tablewake.sources.files import BINARY_FILES, literal_path
 from tablewake.streaming.deliveries import Delivery, Trigger, for_each_delivery
 
 logger = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.25
+DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+_WAKE_SECONDS = 0.02
+
+
+class _ClockedQuery(StreamingQuery):
+    """Calls ``tick`` at every trigger."""
+
+    def __init__(self, spark: SparkSession, tick: Callable[[], object], checkpoint: str, trigger: Trigger):
+        self._current_as_of = float("-inf")
+
+        def run(delivery: Delivery) -> None:
+            began = time.monotonic()
+            tick()
+            self._current_as_of = began
+
+        clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        super().__init__(for_each_delivery(clock, run, checkpoint, trigger)._jsq)
+
+    def processAllAvailable(self) -> None:
+        """A clock never runs dry, so wait instead for the end of a tick that begins after this call."""
+        asked = time.monotonic()
+        while self._current_as_of < asked and not self.awaitTermination(_WAKE_SECONDS):
+            continue
 
 
 def stream_apply(
@@ -25,31 +51,28 @@ def stream_apply(
     options: ApplyOptions = ApplyOptions(),
     on_status: Callable[[ApplyStatus], object] | None = None,
     trigger: Trigger = None,
-    patience: timedelta = timedelta(seconds=30),
 ) -> StreamingQuery:
     """Watch the landing table at ``path`` and apply its batches to the replica at ``target``.
 
-    A file stream delivers files by modification time, and may cut a batch in two or bring a later one first.
-    So the stream only reports that files have landed, and each report applies the complete batches that
-    follow the replica's last one. Batches behind a gap wait until it closes, a repeated delivery finds nothing
-    to do, and after a reload the replica is rebuilt. ``on_status`` hears how things stand each time.
+    Each trigger applies the complete batches that follow the replica's last one, however late they became complete.
+    Batches behind a gap wait until it closes. After a reload, by this library or any other tool, the replica is
+    rebuilt, and it keeps the old rows until then. ``on_status`` hears how things stand at each trigger.
     """
+    reported = None
 
-    def apply_arrivals(delivery: Delivery) -> None:
-        n_files = delivery.rows.count()
-        status = apply_landing(spark, path, target, options=options)
-        # The stream does not report a completion marker, so a batch that lacks only that is waited for.
-        deadline = time.monotonic() + patience.total_seconds()
-        while status.next_is_unfinished and time.monotonic() < deadline:
-            time.sleep(_POLL_SECONDS)
+    def look() -> None:
+        nonlocal reported
+        try:
             status = apply_landing(spark, path, target, options=options)
-        logger.info("%s: %d new files, applied up to batch %d", path, n_files, status.applied_seq)
-        if status.waiting:
+        except NoManifest as error:
+            logger.warning("waiting for a reload to finish: %s", error)
+            return
+        if status.waiting and status != reported:
             logger.warning("%s: batch %d is missing, and %s wait for it", path, status.missing_seq, status.waiting)
+        reported = status
         if on_status:
             on_status(status)
 
     # Applies nothing, but fails early without a manifest and lets readers find the replica from the start.
     apply_landing(spark, path, target, upto_seq=0, options=options)
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
-    return for_each_delivery(files.load(literal_path(path)).select("path"), apply_arrivals, checkpoint, trigger)
+    return _ClockedQuery(spark, look, checkpoint, trigger or DEFAULT_TRIGGER)

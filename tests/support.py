@@ -1,17 +1,21 @@
 """Helpers shared by the tests."""
 
 import os
+import shutil
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewake.functions.columns import DELETE, MARKER, POS, SEQ, small_frame
 from tablewake.jobs.tables import SCHEMAS
 from tablewake.session import CHECKPOINT_DIR, build_session
+from tablewake.sources.files import numbered
 
 ITEMS = "id int, name string"
 MARKED_ITEMS = f"{ITEMS}, {MARKER} int"
@@ -99,6 +103,20 @@ def replayed(changes, table=()) -> list[tuple]:
     return list(state.items())
 
 
+def reload_as_another_tool(path: str, batches: list[list[int]], is_manifest_kept: bool = False) -> None:
+    """Replace the batches of a test's landing table by plain files of ids, under the same names."""
+    Path(path).mkdir(exist_ok=True)
+    for old in Path(path).glob("0*"):
+        shutil.rmtree(old) if old.is_dir() else old.unlink()
+    for checksum in Path(path).glob(".*.crc"):
+        checksum.unlink()
+    if not is_manifest_kept:
+        Path(path, "_metadata.json").write_text('{"keyColumns": ["id"]}')
+    for seq, ids in enumerate(batches, 1):
+        pq.write_table(pa.table({"id": ids}), Path(path, ".upload"))
+        Path(path, ".upload").rename(Path(path, f"{numbered(seq)}.parquet"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()

@@ -21,7 +21,7 @@ from tablewake.sources.batches import read_landing_csv
 from tablewake.sources.files import numbered
 from tablewake.sources.manifest import Dialect, Manifest
 from tablewake.sources.text_zone import FILES_SCHEMA, FOLDER, read_zone_files, zone_manifests
-from tests.support import KEY, bag, day
+from tests.support import KEY, bag, configured, day
 
 MANIFEST = {
     "KeyColumns": ["area", "id"],
@@ -158,6 +158,14 @@ def test_every_declarable_type_survives_a_round_trip(spark, path, dialect):
     assert back.exceptAll(mark_upserts(rows)).isEmpty() and back.count() == 2
 
 
+@pytest.mark.parametrize("dialect", DIALECTS)
+def test_no_row_is_lost_when_the_session_asks_for_small_files(spark, path, dialect):
+    rows = spark.range(0, 100, numPartitions=2)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": 10}):
+        append_batch_csv(rows, path, Manifest.delimited(rows.schema, KEY, dialect))
+    assert bag(read_landing_csv(spark, path).valid.select("id")) == bag(rows)
+
+
 def test_written_text_is_plain_where_it_can_be(spark, path):
     rows = small_frame(spark, [(1, "plain"), (2, 'a "b"'), (3, None)], "id int, name string").coalesce(1)
     append_batch_csv(mark_upserts(rows), path, Manifest.delimited(rows.schema, KEY, DIALECTS[0]))

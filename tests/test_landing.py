@@ -20,7 +20,7 @@ from tablewake.sinks.replica import Replica
 from tablewake.sources.batches import read_landing_parquet, with_row_numbers
 from tablewake.sources.files import Journal, Location, numbered
 from tablewake.sources.landing import LandingTable, table_path
-from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, configured, replayed
+from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, configured, reload_as_another_tool, replayed
 
 
 def numbers(spark, path):
@@ -161,17 +161,51 @@ def test_a_move_that_stopped_halfway_is_finished_by_the_next_writer(spark, path,
     assert [row.id for row in read_landing_parquet(spark, path).orderBy(SEQ, POS).collect()] == list(range(10))
 
 
-def test_reseeding_supersedes_the_old_batches_without_deleting_them(spark, path):
-    write_snapshot(spark.range(3), path, KEY)
+@pytest.mark.parametrize("flat", [False, True])
+def test_reseeding_replaces_the_batches_in_place_and_keeps_the_old_load_elsewhere(spark, path, flat):
+    write_snapshot(spark.range(3).coalesce(1), path, KEY, flat=flat)
     append_batch(mark_upserts(spark.range(5)), path)
-    old = LandingTable(spark, path)
-    reader_in_progress = read_landing_parquet(spark, path)
+    Path(path, "notes.txt").write_text("not part of the layout")
     reseed(small_frame(spark, [(7, "new")], ITEMS), path, ["name"])
-    new = LandingTable(spark, path)
-    assert (new.manifest.keys, numbers(spark, path)) == (("name",), [1])
-    assert new.load_id != old.load_id
-    assert new.retired_paths() == [batch.path for batch in old.batches()]
-    assert reader_in_progress.count() == 8
+    (batch,) = Path(path).rglob("0*.parquet")
+    assert (batch, batch.is_file()) == (Path(path, f"{numbered(1)}.parquet"), flat)
+    assert pq.read_table(batch).to_pylist() == [{"id": 7, "name": "new"}]
+    assert LandingTable(spark, path).manifest.keys == ("name",) and Path(path, "notes.txt").exists()
+    (retired,) = LandingTable(spark, path).retired_paths()
+    assert read_landing_parquet(spark, retired).count() == 8
+
+
+@pytest.mark.parametrize("is_manifest_kept", [False, True])
+@pytest.mark.parametrize("flat", [False, True])
+def test_another_tool_s_reload_under_the_same_names_rebuilds_the_replica(spark, path, target, flat, is_manifest_kept):
+    write_snapshot(small_frame(spark, [(1, "a"), (2, "b")], ITEMS).coalesce(1), path, KEY, True, flat)
+    apply_landing(spark, path, target)
+    reload_as_another_tool(path, [[10, 10], [11]], is_manifest_kept)
+    apply_landing(spark, path, target)
+    assert bag(Replica(spark, target).read()) == bag([(10,), (11,)])
+
+
+def test_a_reload_in_the_middle_of_an_apply_is_never_mixed_with_the_old_load(spark, path, target, monkeypatch):
+    reload_as_another_tool(path, [[1], [2]])
+    apply_landing(spark, path, target, upto_seq=1)
+
+    def prepare_then_reload(replica, *arguments, **named):
+        monkeypatch.undo()
+        prepared = replica.prepare(*arguments, **named)
+        reload_as_another_tool(path, [[10]])
+        return prepared
+
+    monkeypatch.setattr(Replica, "prepare", prepare_then_reload)
+    apply_landing(spark, path, target)
+    assert (Replica(spark, target).version().number, bag(Replica(spark, target).read())) == (2, bag([(10,)]))
+
+
+def test_applied_batches_may_be_cleared_away(spark, path, target):
+    reload_as_another_tool(path, [[1], [2], [3]])
+    for seq in (1, 2, 3):
+        apply_landing(spark, path, target, upto_seq=seq)
+        Path(path, f"{numbered(seq)}.parquet").unlink()
+    assert bag(Replica(spark, target).read()) == bag([(1,), (2,), (3,)])
 
 
 def test_a_failed_reseed_leaves_the_old_load_current(spark, path):

@@ -1,5 +1,4 @@
 import json
-import threading
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewake.functions.columns import MARKER, POS, SEQ, small_frame
-from tablewake.plans.consume import ApplyStatus
+from tablewake.plans.consume import ApplyOptions, ApplyStatus
 from tablewake.sinks.publish import append_batch, publish, reseed, stage, write_snapshot
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Store
@@ -22,7 +22,7 @@ from tablewake.streaming.changes import FORWARDED, TOTALS, forward_effective_cha
 from tablewake.streaming.deliveries import AVAILABLE_NOW
 from tablewake.streaming.landing import stream_apply
 from tablewake.streaming.text_zone import LEDGER, RECORDS, ingest_files
-from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, day
+from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, day, reload_as_another_tool
 
 LOG = "start_lsn bigint, seq_val bigint, op string, id int, name string, committed_at timestamp_ntz"
 
@@ -78,15 +78,46 @@ def test_a_replica_follows_late_batches_restarts_and_a_reseed(spark, path, targe
     assert follow() == (ApplyStatus(2), bag([(5, "e"), (6, "f")]))
 
 
-def test_a_completion_marker_that_comes_a_little_late_is_waited_for(spark, path, target, checkpoint):
+@pytest.fixture
+def follow(spark, path, target, checkpoint):
+    """Start a stream that keeps running. The result waits until it has caught up, and gives the replica's ids."""
+
+    def start():
+        options = ApplyOptions(StructType.fromDDL("id bigint"))
+        query = stream_apply(spark, path, target, checkpoint, options, trigger={"processingTime": "50 milliseconds"})
+
+        def ids() -> list[int]:
+            query.processAllAvailable()
+            return sorted(row.id for row in Replica(spark, target).read().collect())
+
+        return ids
+
+    yield start
+    for query in spark.streams.active:
+        query.stop()
+
+
+def test_a_completion_marker_is_noticed_however_late_it_comes_with_no_further_file(path, follow):
     batch = Path(path, f"{numbered(1)}.parquet")
     batch.mkdir(parents=True)
     Path(path, "_metadata.json").write_text('{"keyColumns": ["id"]}')
     pq.write_table(pa.table({"id": [5]}), batch / "part-0.parquet")
-    query = stream_apply(spark, path, target, checkpoint, trigger=AVAILABLE_NOW)
-    threading.Timer(1.5, (batch / "_SUCCESS").touch).start()
-    query.awaitTermination()
-    assert bag(Replica(spark, target).read()) == bag([(5,)])
+    ids = follow()
+    assert ids() == ids() == []
+    (batch / "_SUCCESS").touch()
+    assert ids() == [5]
+
+
+@pytest.mark.parametrize("is_manifest_kept", [False, True])
+def test_a_running_stream_follows_a_reload_under_the_same_names(path, follow, is_manifest_kept):
+    reload_as_another_tool(path, [[1, 2], [3]])
+    ids = follow()
+    assert ids() == [1, 2, 3]
+    if not is_manifest_kept:
+        Path(path, "_metadata.json").unlink()
+        assert ids() == [1, 2, 3]
+    reload_as_another_tool(path, [[10], [11]], is_manifest_kept)
+    assert ids() == [10, 11]
 
 
 def test_log_entries_land_once_even_if_the_checkpoint_is_lost(spark, deliver, path, tmp_path):

@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -21,6 +22,7 @@ from tablewake.sinks.publish import write_snapshot
 from tablewake.sinks.replica import Replica
 from tablewake.sources.files import Location
 from tablewake.sources.landing import LandingTable
+from tablewake.sources.manifest import Manifest
 from tests.support import KEY, bag, day, stamped
 
 STAMPS = ["created_on", "modified_on"]
@@ -85,30 +87,57 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("has_stamps", [True, False])
-@pytest.mark.parametrize("moves_before_stop", range(4))
-def test_a_stop_at_any_commit_point_loses_and_doubles_nothing(
-    spark, path, target, monkeypatch, moves_before_stop, has_stamps
-):
-    """A run moves four things into place: the receipt, the batch, the cursor and the replica's version."""
-    first = stamped(spark, *[(1, "a", 1 if has_stamps else None, None)] * 2)
-    second = first.union(stamped(spark, (2, "b", 2, None)))
-    mirror_table(first, path, target, [])
-    move_to, moves = Location.move_to, iter(range(moves_before_stop))
+@contextmanager
+def stopped_after(n_moves: int):
+    move_to, moves = Location.move_to, iter(range(n_moves))
 
     def move_or_stop(location, destination):
         if next(moves, None) is None:
             raise Stopped
         move_to(location, destination)
 
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
+@pytest.mark.parametrize("has_stamps", [True, False])
+@pytest.mark.parametrize("moves_before_stop", range(5))
+def test_a_stop_at_any_commit_point_loses_and_doubles_nothing(spark, path, target, moves_before_stop, has_stamps):
+    """A run moves five things into place: the receipt, the batch, its marker, the cursor and the replica's version."""
+    first = stamped(spark, *[(1, "a", 1 if has_stamps else None, None)] * 2)
+    second = first.union(stamped(spark, (2, "b", 2, None)))
+    mirror_table(first, path, target, [])
+    with stopped_after(moves_before_stop):
         mirror_table(second, path, target, [])
     assert names(Replica(spark, target)) == "aa"
     assert names(mirror_table(second, path, target, [])) == ("aab" if has_stamps else "aaaab")
     assert [batch.seq for batch in LandingTable(spark, path).batches()] == [1, 2]
 
 
+@pytest.mark.parametrize("moves_before_stop", range(9))
+def test_a_reload_that_is_stopped_anywhere_is_completed_in_the_same_format(
+    spark, earlier, later, path, target, moves_before_stop
+):
+    LandingTable(spark, path).ensure_manifest(Manifest.delimited(earlier.schema, KEY))
+    sync_incremental(earlier, path, KEY)
+    request_restart(spark, path)
+    with stopped_after(moves_before_stop):
+        sync_incremental(later, path, KEY)
+    assert names(mirror_table(later, path, target, KEY)) == "ABcef"
+    assert [batch.name[-5:] for batch in LandingTable(spark, path).batches()] == ["1.csv"]
+
+
+def test_of_two_overlapping_reloads_only_one_replaces_the_table(spark, earlier, later, path):
+    sync_incremental(earlier, path, KEY)
+    request_restart(spark, path)
+    slow, quick = SyncRun(earlier, path, KEY), SyncRun(later, path, KEY)
+    published = quick.complete(AuditStamps())
+    with pytest.raises(WriteConflict):
+        slow.complete(AuditStamps())
+    assert LandingTable(spark, path).last_receipt() == published
+
+
 def test_tasks_that_die_halfway_and_are_retried_neither_double_rows_nor_miscount(spark, path, target):
     def die_once(batches):
         yield from batches
@@ -134,7 +163,7 @@ def test_a_restart_requested_during_a_run_is_not_lost(spark, earlier, path):
     with pytest.raises(WriteConflict):
         run.complete(AuditStamps())
     assert sync_incremental(earlier, path, KEY).seq == 1
-    assert LandingTable(spark, path).generation == 2
+    assert len(LandingTable(spark, path).retired_paths()) == 1
 
 
 def test_batches_without_a_cursor_must_be_taken_over_explicitly(spark, earlier, later, path):
