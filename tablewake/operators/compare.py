@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -34,10 +34,20 @@ def _same_shape(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     return align(old, schema), align(new, schema)
 
 
-def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
+def refusing_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, in a plan that fails if a key repeats. A join on the keys reuses its shuffle and its sort."""
+    counted = rows.withColumn("__copies__", F.count("*").over(Window.partitionBy(*all_quoted(keys))))
+    refusal = f"rows cannot be compared by {list(keys)}, whose values repeat"
+    return counted.where(F.assert_true(F.col("__copies__") == 1, refusal).isNull()).drop("__copies__")
+
+
+def pair_rows(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full", null_keys_match: bool = True
+) -> DataFrame:
     """One row per key with the structs ``__old__`` and ``__new__``, each null where its side lacks the key.
 
-    Neither side may repeat a key; ``validate_keys`` checks that for keys which the source does not enforce.
+    Neither side may repeat a key; ``refusing_repeats`` checks that for keys which the source does not enforce.
+    Turn ``null_keys_match`` off if one side has no null keys, because only then can the join use its buckets.
     """
     if not keys:
         raise DefinitionError("rows can only be paired by a key")
@@ -46,7 +56,7 @@ def pair_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "f
     payload = row_of([name for name in new.columns if name not in keys] or keys)
     left = old.select(*(column(key).alias(f"old_{n}") for n, key in enumerate(keys)), payload.alias(OLD))
     right = new.select(*(column(key).alias(f"new_{n}") for n, key in enumerate(keys)), payload.alias(NEW))
-    same_key = F.expr(" AND ".join(f"old_{n} <=> new_{n}" for n in range(len(keys))))
+    same_key = F.expr(" AND ".join(f"old_{n} {'<=>' if null_keys_match else '='} new_{n}" for n in range(len(keys))))
     key_values = (f"coalesce(new_{n}, old_{n}) AS {quoted(key)}" for n, key in enumerate(keys))
     return left.join(right, same_key, how).selectExpr(*key_values, OLD, NEW)
 
@@ -69,14 +79,19 @@ def pair_marker(pairs: DataFrame, compare: Sequence[str] | None = None) -> Colum
 
 
 def diff_snapshots(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], compare: Sequence[str] | None = None, explain: bool = False
+    old: DataFrame,
+    new: DataFrame,
+    keys: Sequence[str],
+    compare: Sequence[str] | None = None,
+    explain: bool = False,
+    null_keys_match: bool = True,
 ) -> DataFrame:
     """The inserts, updates and deletes that turn ``old`` into ``new``, one per key that differs.
 
     ``compare`` limits the columns in which a difference counts. ``explain`` adds ``changed_columns``, the
     columns that differ in an update.
     """
-    pairs = pair_rows(old, new, keys)
+    pairs = pair_rows(old, new, keys, null_keys_match=null_keys_match)
     values = [quoted(name) if name in keys else f"{NEW}.{quoted(name)}" for name in data_columns(new)]
     if explain:
         is_update = F.col(MARKER) == UPDATE

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.errors import InvalidRows, MirrorError
-from tablewake.functions.columns import BATCH_ORDER, SEQ, all_quoted
-from tablewake.operators.apply import replay_changes, surviving, without_keys
+from tablewake.functions.columns import SEQ
 from tablewake.operators.conform import conform_batch
-from tablewake.operators.schema import union_evolving
-from tablewake.session import join_side
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Stored, Version
 from tablewake.sources.batches import read_batches
@@ -85,14 +82,15 @@ class Consumer:
             return None
         unique = _leading_unique(due)
         if unique and not applied:
-            # A full load is by far the largest batch, and on its own it is copied without a shuffle.
+            # A full load is by far the largest batch, and on its own it need not be searched for repeated keys.
             due = unique
         rows = read_batches(self.landing, due, self._schema, self.options.new_columns)
         valid, rejected = conform_batch(rows, self.landing.manifest)
         if all(batch.receipt and batch.receipt.all_valid for batch in due):
             rejected = Stored.empty(rejected.schema)
         progress = {"applied_seq": due[-1].seq, "load": parent.progress.get("load", self._load_id)}
-        prepared = self.replica.prepare(parent, valid, rejected, one_row_per_key=due == unique, **progress)
+        n_rows = due[0].receipt.rows if due[0].receipt else 0
+        prepared = self.replica.prepare(parent, valid, rejected, due == unique, expected_rows=n_rows, **progress)
         if self.is_outdated():
             raise MirrorError(f"{self.landing.root.path} was reloaded while it was being read")
         if self.options.stop_on_invalid and prepared.rows(QUARANTINE) > parent.rows(QUARANTINE):
@@ -147,25 +145,3 @@ def apply_batches(changes: DataFrame, target: str, keys: Sequence[str]) -> Versi
         return version
     valid, rejected = conform_batch(pending.where(F.col(SEQ) <= last), Manifest(tuple(keys)))
     return replica.commit(replica.prepare(version, valid, rejected, applied_seq=last))
-
-
-def landed_state(landing: LandingTable, upto_seq: int | None = None) -> DataFrame:
-    """The table that the landed batches add up to, without a stored replica. None of them may be missing."""
-    batches = landing.batches(0, upto_seq)
-    if not batches or unbroken_run(batches, 0) != batches:
-        raise MirrorError(f"{landing.root.path} does not hold all of its batches from 1")
-
-    def valid(some: Sequence[Batch]) -> DataFrame:
-        return conform_batch(read_batches(landing, some), landing.manifest).valid
-
-    keys = landing.manifest.keys
-    full_load = _leading_unique(batches) if keys else batches
-    later = batches[len(full_load) :]
-    if not full_load:
-        return replay_changes(valid(later), keys).drop(*BATCH_ORDER)
-    state = surviving(valid(full_load))
-    if later:
-        changes = valid(later)
-        touched = join_side(changes.select(*all_quoted(keys)), against_rows=full_load[0].receipt.rows)
-        state = union_evolving([without_keys(state, touched, keys), replay_changes(changes, keys)])
-    return state.drop(*BATCH_ORDER)

@@ -22,7 +22,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewake.errors import DefinitionError, LogExpired
+from tablewake.errors import DefinitionError, LogExpired, MirrorError
 from tablewake.functions.columns import all_quoted
 from tablewake.functions.stamps import format_cursor, parse_cursor
 from tablewake.operators.changelog import (
@@ -35,7 +35,7 @@ from tablewake.operators.changelog import (
     net_changes,
     newest_position,
 )
-from tablewake.operators.compare import diff_snapshots, rows_not_held
+from tablewake.operators.compare import diff_snapshots, refusing_repeats, rows_not_held
 from tablewake.operators.extract import (
     changed_since,
     changed_since_inclusive,
@@ -44,8 +44,7 @@ from tablewake.operators.extract import (
     take_cursor,
 )
 from tablewake.operators.markers import mark_by_condition, mark_by_modified, mark_only_insert, mark_upserts
-from tablewake.operators.quality import validate_keys
-from tablewake.plans.consume import apply_landing, landed_state
+from tablewake.plans.consume import apply_landing
 from tablewake.sinks.replica import Replica
 from tablewake.sources.landing import LandingTable
 
@@ -182,8 +181,9 @@ class Lookback:
 class Comparison:
     """After a full load, the difference from the last published state. Every run publishes a batch.
 
-    That state is replayed from the landed batches unless it is passed as ``baseline``, for example from a
-    replica. ``stamps`` only feed the cursor, which lets a mirror switch to a timestamp detector later.
+    Unless that state is passed as ``baseline``, it is kept as a replica in the table's folder ``_published``.
+    Each run merges only the batches since the run before into it, and shuffles only the source. ``stamps`` only
+    feed the cursor, which lets a mirror switch to a timestamp detector later.
     """
 
     stamps: Sequence[str] = ()
@@ -193,13 +193,27 @@ class Comparison:
         cursor = format_cursor(take_cursor(source, self.stamps)) if self.stamps else context.cursor
         if context.is_first:
             return Extract(source, cursor, context.keys_enforced)
-        published = landed_state(context.landing) if self.baseline is None else self.baseline
-        changes = diff_snapshots(published, source, context.keys)
-        if not context.keys_enforced and not validate_keys(source, context.keys).where("n_rows > 1").isEmpty():
-            raise DefinitionError(f"rows cannot be compared by {list(context.keys)}, whose values repeat")
+        if not context.keys:
+            raise DefinitionError("rows can only be compared by a key")
+        published = self.baseline
+        if published is None:
+            state = _published_state(context.landing)
+            published, bucketing = state.read(), state.bucketing()
+            source = bucketing.dealt(source) if bucketing else source
+        if not context.keys_enforced:
+            source = refusing_repeats(source, context.keys)
+        changes = diff_snapshots(published, source, context.keys, null_keys_match=self.baseline is not None)
         return Extract(changes, cursor, one_row_per_key=True)
 
 
+def _published_state(landing: LandingTable) -> Replica:
+    target = (landing.root / "_published").path
+    applied_seq = apply_landing(landing.spark, landing.root.path, target).applied_seq
+    if not applied_seq or applied_seq < landing.last_seq():
+        raise MirrorError(f"batch {applied_seq + 1} of {landing.root.path} is missing, so its state is unknown")
+    return Replica(landing.spark, target)
+
+
 @dataclass(frozen=True)
 class LogChanges:
     """After a full load, the log entries above the saved position. A run without any publishes nothing.

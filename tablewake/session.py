@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
-from tablewake.functions.columns import all_quoted
 from tablewake.sources.files import Location, literal_path
 
 T = TypeVar("T")
@@ -22,9 +21,6 @@ CONCURRENT_JOBS = "spark.tablewake.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 64 << 20
-# From this size on, sparing a table a shuffle is worth a job that measures the other side of its join.
-LARGE_TABLE_ROWS = 1_000_000
-_HASH_ENTRY_BYTES = 48
 _SPLIT_BYTES = 128 << 20
 
 
@@ -91,18 +87,6 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return materialize(rows).hint("merge")
 
 
-def join_side(keys: DataFrame, against_rows: int) -> DataFrame:
-    """Key columns to join with a table of that many rows: measured, and marked for broadcast if they fit.
-
-    Left to itself, Spark learns their true size only after it has shuffled the table too.
-    """
-    if against_rows < LARGE_TABLE_ROWS:
-        return keys
-    widths = "".join(f" + 8 + zeroifnull(octet_length(string({name})))" for name in all_quoted(keys.columns))
-    size = keys.selectExpr(f"sum({_HASH_ENTRY_BYTES}{widths})").first()[0] or 0
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
-
-
 def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in the order given.
 

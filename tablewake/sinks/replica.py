@@ -3,9 +3,13 @@
 Rewriting a large table for every batch would cost far more than the batch. A merge therefore writes only
 the last change of each key it touches, and reading lays these changes over the base. When they have grown
 to a share of the base they are folded into a new one, so the cost of a merge follows the changes.
+
+A large replica keeps base and changes in the same buckets of the key's hash. Reading it then shuffles nothing, a
+lookup opens only the buckets of its keys, and a fold rewrites only the buckets that have changes.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.errors import DefinitionError
-from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, require_columns
+from tablewake.functions.columns import BATCH_ORDER, POS, SEQ, all_quoted, column, require_columns
 from tablewake.operators.apply import apply_changes, latest_per_key, surviving, without_keys
 from tablewake.operators.markers import mark_only_insert
-from tablewake.operators.schema import merge_schemas, union_evolving
-from tablewake.session import join_side
+from tablewake.operators.schema import align, merge_schemas, union_evolving
+from tablewake.session import as_lookup
+from tablewake.sinks.buckets import MAX_BUCKETS, Bucketing
 from tablewake.sinks.store import Store, Stored, Version
 
 BASE = "base"
@@ -30,6 +35,9 @@ FOLD_MIN_ROWS = "spark.tablewake.replica.foldMinRows"
 DEFAULT_FOLD_MIN_ROWS = 5_000_000
 # Short of that, this many folders of changes are combined into one.
 MAX_CHANGE_FOLDERS = 32
+# A replica with more rows than this per bucket, or in all if it has none, is dealt anew into buckets a quarter full.
+BUCKET_ROWS = "spark.tablewake.replica.bucketRows"
+DEFAULT_BUCKET_ROWS = 1_000_000
 
 _MERGE_NO = "__merge__"
 
@@ -44,6 +52,14 @@ def _last_merged(changes: DataFrame, keys: Sequence[str], version: Version) -> D
     return (changes if is_one_merge else latest_per_key(changes, keys, [_MERGE_NO])).drop(_MERGE_NO)
 
 
+def _row_tables(version: Version) -> dict[str, Stored]:
+    return {name: version.tables[name] for name in (BASE, CHANGES) if name in version.tables}
+
+
+def _key_schema(schema: StructType, keys: Sequence[str]) -> StructType:
+    return merge_schemas([StructType([schema[key] for key in keys])])
+
+
 class Replica:
     """A replica keyed on ``keys``; with an empty key list it is only appended to.
 
@@ -85,12 +101,15 @@ class Replica:
     def lookup(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``; for a versioned replica, with marker and deletes.
 
-        Stored rows are narrowed to those keys before they are resolved, so a small ``wanted`` costs a scan
-        of the replica and no shuffle of it.
+        Only the buckets of those keys are opened, and their rows are narrowed before they are resolved.
         """
         version = version or self.version()
         keys, versioned_by = self._layout(version)
-        wanted = join_side(wanted.select(*all_quoted(keys)).distinct(), version.rows(BASE))
+        wanted = wanted.select(*all_quoted(keys)).distinct()
+        if bucketing := self.bucketing(version):
+            stored_as = _key_schema(version.tables[BASE].schema, keys)
+            wanted = as_lookup(wanted.select(*(column(key.name).try_cast(key.dataType) for key in stored_as)))
+            version = self._narrowed(version, bucketing.buckets_of(wanted))
         base, *changes = (rows.join(wanted, keys, "left_semi") for rows in self._stored(version))
         if not changes:
             return base
@@ -102,6 +121,22 @@ class Replica:
         """The rows that were refused, each with its ``__reason__``."""
         return self.store.read(QUARANTINE, version)
 
+    def bucketing(self, version: Version | None = None) -> Bucketing | None:
+        base = (version or self.version()).tables.get(BASE)
+        return base and base.bucketing
+
+    def _bucketing_for(self, n_rows: int, version: Version) -> Bucketing | None:
+        """The buckets for that many rows, which are the present ones as long as those have room."""
+        keys, present = self._layout(version).keys, self.bucketing(version)
+        room = int(self.spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS)))
+        if not keys or n_rows <= room * (present.n_buckets if present else 1):
+            return present
+        return Bucketing(keys, min(1 << ((4 * n_rows - 1) // room).bit_length(), MAX_BUCKETS))
+
+    def _narrowed(self, version: Version, buckets: set[int]) -> Version:
+        tables = {name: self.store.narrowed(table, buckets) for name, table in _row_tables(version).items()}
+        return replace(version, tables=tables)
+
     def _stored(self, version: Version) -> list[DataFrame]:
         """The base, and the changes if there are any."""
         return [self.store.read(name, version) for name in (BASE, CHANGES) if name == BASE or name in version.tables]
@@ -112,7 +147,10 @@ class Replica:
         if len(stored) == 1 or not keys:
             return union_evolving(stored)
         base, changes = stored
-        touched = join_side(changes.select(*all_quoted(keys)), version.rows(BASE))
+        touched = changes.select(*all_quoted(keys))
+        if self.bucketing(version):
+            # One bucket's changed keys fit in memory, which spares its base a sort.
+            touched = touched.hint("shuffle_hash")
         if versioned_by:
             rivals = union_evolving([base.join(touched, keys, "left_semi"), changes])
             changed = latest_per_key(rivals, keys, versioned_by)
@@ -135,7 +173,7 @@ class Replica:
         require_columns(rows, layout.keys, "key")
         base = mark_only_insert(rows) if layout.versioned_by else rows
         loaded = self.store.prepare(Version(parent.number), replace={BASE: base}, layout=layout._asdict(), **progress)
-        return self.store.commit(loaded)
+        return self.commit(loaded)
 
     def prepare(
         self,
@@ -144,35 +182,53 @@ class Replica:
         rejected: DataFrame | Stored | None = None,
         one_row_per_key: bool = False,
         alongside: Mapping[str, DataFrame | Stored] | None = None,
+        expected_rows: int = 0,
         **progress,
     ) -> Version:
         """Write valid changes, and the rows refused alongside them, as the version after ``parent``.
 
         Unless ``one_row_per_key``, changes carry the columns that order them: ``__seq__`` and ``__pos__``,
         or those that the replica is versioned by. Tables in ``alongside`` are replaced in the same version.
+        Given ``expected_rows``, a first load goes straight into its buckets and need not be dealt afterwards.
         """
         layout = self._layout(parent)
         keys, versioned_by = layout
         # Raises now if a column's type has changed in a way that would make the replica unreadable.
-        merge_schemas([changes.schema, *(parent.tables[name].schema for name in {BASE, CHANGES} & set(parent.tables))])
+        merged = merge_schemas([*(table.schema for table in _row_tables(parent).values()), changes.schema])
+        has_rows = parent.rows(BASE) or parent.rows(CHANGES)
+        bucketing = self._bucketing_for(0 if has_rows else expected_rows, parent)
+        if bucketing:
+            key_schema = _key_schema(merged, keys)
+            parent = self._with_wider_keys(parent, key_schema) if has_rows else parent
+            changes = align(changes, merge_schemas([changes.schema, key_schema]))
         if keys and not one_row_per_key:
             changes = latest_per_key(changes, keys, versioned_by or BATCH_ORDER)
-        has_rows = parent.rows(BASE) or parent.rows(CHANGES)
         if not versioned_by:
             changes = changes.drop(POS)
             changes = changes.withColumn(_MERGE_NO, F.lit(parent.number)) if keys and has_rows else surviving(changes)
-        tables = {CHANGES if has_rows else BASE: changes}
+        tables = {CHANGES if has_rows else BASE: self.store.write(changes, bucketing) if bucketing else changes}
         if rejected is not None:
             tables[QUARANTINE] = rejected
         return self.store.prepare(parent, replace=alongside, append=tables, layout=layout._asdict(), **progress)
 
+    def _with_wider_keys(self, version: Version, key_schema: StructType) -> Version:
+        """A key's bucket depends on its type, so all rows are dealt anew if that is widened."""
+        base = version.tables[BASE]
+        if _key_schema(base.schema, key_schema.names) == key_schema:
+            return version
+        rows = self._resolved(version)
+        dealt = self.store.write(align(rows, merge_schemas([rows.schema, key_schema])), base.bucketing)
+        others = {name: table for name, table in version.tables.items() if name != CHANGES}
+        return replace(version, tables=others | {BASE: dealt})
+
     def commit(self, prepared: Version) -> Version:
         """Make a prepared merge visible, then tidy up if enough changes have piled up."""
         version = self.store.commit(prepared)
         keys, versioned_by = self._layout(version)
         changes = version.tables.get(CHANGES)
         floor = int(self.spark.conf.get(FOLD_MIN_ROWS, str(DEFAULT_FOLD_MIN_ROWS)))
-        if keys and version.rows(CHANGES) > max(floor, FOLD_SHARE * version.rows(BASE)):
+        is_outgrown = self._bucketing_for(version.rows(BASE), version) != self.bucketing(version)
+        if is_outgrown or keys and version.rows(CHANGES) > max(floor, FOLD_SHARE * version.rows(BASE)):
             return self.compact()
         if not keys and version.rows(CHANGES) > floor:
             # Appended rows join the base where they lie.
@@ -180,6 +236,7 @@ class Replica:
         if changes and len(changes.folders) >= MAX_CHANGE_FOLDERS:
             rows, order = self.store.scan(changes), versioned_by or [_MERGE_NO]
             combined = latest_per_key(rows, keys, order) if keys else rows.hint("rebalance")
+            combined = self.store.write(combined, changes.bucketing)
             return self.store.commit(self.store.prepare(version, replace={CHANGES: combined}))
         return version
 
@@ -192,7 +249,21 @@ class Replica:
     def compact(self) -> Version:
         """Fold all changes into a new base, after which reading is a plain scan."""
         version = self.version()
-        if CHANGES not in version.tables:
+        bucketing = self._bucketing_for(version.rows(BASE) + version.rows(CHANGES), version)
+        if bucketing and bucketing == self.bucketing(version):
+            base = self._with_touched_buckets_folded(version, bucketing)
+        elif bucketing or CHANGES in version.tables:
+            base = self.store.write(self._resolved(version), bucketing)
+        else:
             return self.store.compact(BASE)
-        folded = {BASE: self._resolved(version), CHANGES: None}
-        return self.store.commit(self.store.prepare(version, replace=folded))
+        return self.store.commit(self.store.prepare(version, replace={BASE: base, CHANGES: None}))
+
+    def _with_touched_buckets_folded(self, version: Version, bucketing: Bucketing) -> Stored:
+        base = version.tables[BASE]
+        if not version.rows(CHANGES):
+            return base
+        touched = set().union(*self.store.buckets(version.tables[CHANGES]).values())
+        part = self._narrowed(version, touched)
+        rest = self.store.narrowed(base, set(range(bucketing.n_buckets)) - touched)
+        rest = replace(rest, rows=base.rows - self.store.read(BASE, part).count())
+        return rest + self.store.write(self._resolved(part), bucketing)

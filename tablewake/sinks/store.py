@@ -5,35 +5,58 @@ a new folder, and one small numbered record then says which folders make up each
 writer has come. Readers see the tables as they were before that record or after it, never a mix.
 """
 
-from collections.abc import Mapping
+import dataclasses
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from tablewake.errors import MirrorError
 from tablewake.operators.schema import empty_frame, merge_schemas
 from tablewake.session import run_concurrently
+from tablewake.sinks.buckets import Bucketing, buckets_in, files_of
 from tablewake.sources.files import Draft, Journal, Location, literal_path
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Written rows: the folders that hold them, their number and their columns."""
+    """Written rows: the folders that hold them, their number and their columns.
+
+    Rows may be bucketed. ``partial`` then names the folders of which only some buckets count, and those buckets.
+    """
 
     folders: tuple[str, ...]
     rows: int
     schema: StructType
+    bucketing: Bucketing | None = None
+    partial: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def empty(cls, schema: StructType) -> "Stored":
         return cls((), 0, schema.toNullable())
 
+    @classmethod
+    def from_record(cls, record: dict) -> "Stored":
+        bucketing = record.get("bucketing") and Bucketing(*record["bucketing"])
+        schema = StructType.fromJson(record["schema"])
+        return cls(tuple(record["folders"]), record["rows"], schema, bucketing, record.get("partial", {}))
+
+    def to_record(self) -> dict:
+        return vars(self) | {"schema": self.schema.jsonValue()}
+
+    def select(self, *names: str) -> "Stored":
+        return dataclasses.replace(self, schema=StructType([self.schema[name] for name in names]))
+
     def __add__(self, more: "Stored") -> "Stored":
         schema = merge_schemas([self.schema, more.schema])
-        return Stored(self.folders + more.folders, self.rows + more.rows, schema)
+        layouts = [part.bucketing for part in (self, more) if part.folders] or [None]
+        bucketing = layouts[0] if layouts[0] == layouts[-1] else None
+        return Stored(
+            self.folders + more.folders, self.rows + more.rows, schema, bucketing, {**self.partial, **more.partial}
+        )
 
 
 @dataclass(frozen=True)
@@ -61,10 +84,7 @@ class Store:
         if not number:
             return Version()
         record = self._versions.read(number)
-        tables = {
-            name: Stored(tuple(table["folders"]), table["rows"], StructType.fromJson(table["schema"]))
-            for name, table in record["tables"].items()
-        }
+        tables = {name: Stored.from_record(table) for name, table in record["tables"].items()}
         return Version(number, tables, record["progress"])
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
@@ -76,21 +96,48 @@ class Store:
     def scan(self, table: Stored) -> DataFrame:
         if not table.folders:
             return empty_frame(self.spark, table.schema)
+        if table.bucketing:
+            partly = {folder: f"{folder}/{files_of(buckets)}" for folder, buckets in table.partial.items()}
+            return table.bucketing.read(self._data, [partly.get(name, name) for name in table.folders], table.schema)
         paths = [literal_path(f"{self._data.path}/{folder}") for folder in table.folders]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def write(self, rows: DataFrame | Stored) -> Stored:
+    def buckets(self, table: Stored) -> dict[str, set[int]]:
+        """The buckets that each folder of a bucketed table holds."""
+        return {name: set(table.partial.get(name) or buckets_in(self._data / name)) for name in table.folders}
+
+    def narrowed(self, table: Stored, buckets: set[int]) -> Stored:
+        """The part of a bucketed table that lies in these buckets. Its ``rows`` are not counted anew."""
+        kept = {folder: sorted(held & buckets) for folder, held in self.buckets(table).items() if held & buckets}
+        return dataclasses.replace(table, folders=tuple(kept), partial=kept)
+
+    def write(self, rows: DataFrame | Stored, bucketing: Bucketing | None = None) -> Stored:
         """Write rows that belong to no table yet. They can be scanned at once, and committed later."""
         if isinstance(rows, Stored):
             return rows
         # Parquet cannot hold a column of no type. It joins the table with the first rows that give it one.
         rows = rows.drop(*(column.name for column in rows.schema if column.dataType == NullType()))
         draft, written = Draft(self._data), Observation()
-        rows.observe(written, F.expr("count(1) AS rows")).write.parquet(draft.path)
-        n_rows = written.get["rows"]
+        if bucketing:
+            bucketing.write(rows, draft)
+            n_rows = self.scan(Stored((draft.name,), 0, rows.schema)).count()
+        else:
+            rows.observe(written, F.expr("count(1) AS rows")).write.parquet(draft.path)
+            n_rows = written.get["rows"]
         if not n_rows:
             draft.discard()
-        return Stored((draft.name,) if n_rows else (), n_rows, rows.schema.toNullable())
+        return Stored((draft.name,) if n_rows else (), n_rows, rows.schema.toNullable(), bucketing)
+
+    def write_divided(self, rows: DataFrame, is_first: Column) -> tuple[Stored, Stored]:
+        """Write the rows that meet a condition, and the others, apart in one pass."""
+        draft, written = Draft(self._data), Observation()
+        sided = rows.withColumn("__side__", F.when(is_first, "first").otherwise("second"))
+        counts = [F.count_if(F.col("__side__") == side).alias(side) for side in ("first", "second")]
+        sided.observe(written, *counts).write.partitionBy("__side__").parquet(draft.path)
+        return tuple(
+            Stored((f"{draft.name}/__side__={side}",) if n_rows else (), n_rows, rows.schema.toNullable())
+            for side, n_rows in written.get.items()
+        )
 
     def prepare(
         self,
@@ -113,10 +160,7 @@ class Store:
 
     def commit(self, version: Version) -> Version:
         """Make a prepared version current. This fails if another writer has committed since its parent."""
-        tables = {
-            name: {"folders": table.folders, "rows": table.rows, "schema": table.schema.jsonValue()}
-            for name, table in version.tables.items()
-        }
+        tables = {name: table.to_record() for name, table in version.tables.items()}
         self._versions.write(version.number, {"tables": tables, "progress": version.progress})
         return version
 
@@ -137,5 +181,5 @@ class Store:
             for number in range(1, newest + 1)
         ]
         kept = max(keep_versions, 1)
-        retired = set().union(*used[:-kept]).difference(*used[-kept:]).intersection(self._data.names())
-        return [f"{self._data.path}/{folder}" for folder in sorted(retired)]
+        retired = (self._data / folder for folder in sorted(set().union(*used[:-kept]).difference(*used[-kept:])))
+        return [folder.path for folder in retired if folder.exists()]

@@ -23,7 +23,7 @@ from tablewake.jobs import (
     text_zone_sql,
 )
 from tablewake.operators.skew import MIN_SLICE_ROWS
-from tablewake.sinks.replica import FOLD_MIN_ROWS
+from tablewake.sinks.replica import BUCKET_ROWS, FOLD_MIN_ROWS
 from tests.support import assert_matches_sql, configured
 
 EXPECTED = {
@@ -105,8 +105,8 @@ def test_on_the_sample_tables(spark, data_dir, job):
 
 
 @each_job
-def test_on_distorted_tables_with_hot_keys_split_and_replicas_folded(spark, distorted_dir, job):
-    with configured(spark, {MIN_SLICE_ROWS: 20, FOLD_MIN_ROWS: 0}):
+def test_on_distorted_tables_with_hot_keys_split_and_replicas_bucketed_and_folded(spark, distorted_dir, job):
+    with configured(spark, {MIN_SLICE_ROWS: 20, FOLD_MIN_ROWS: 0, BUCKET_ROWS: 200}):
         assert_matches_sql(job(spark, distorted_dir), EXPECTED[job], distorted_dir)
 
 

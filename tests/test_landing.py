@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablewake.errors import DefinitionError, SchemaConflict, WriteConflict
 from tablewake.functions.columns import MARKER, POS, SEQ, small_frame
 from tablewake.operators.markers import mark_upserts
-from tablewake.plans.consume import ApplyOptions, apply_landing, landed_state
+from tablewake.plans.consume import ApplyOptions, apply_landing
 from tablewake.plans.upkeep import compact_landing
 from tablewake.sinks import publish as publishing
 from tablewake.sinks.publish import FLAT_LAYOUT, append_batch, publish, reseed, stage, write_snapshot
@@ -215,11 +215,12 @@ def test_a_failed_reseed_leaves_the_old_load_current(spark, path):
     assert read_landing_parquet(spark, path).count() == 3
 
 
-def test_a_compacted_table_leads_to_the_same_replica(spark, path):
+def test_a_compacted_table_leads_to_the_same_replica(spark, path, target):
     history = [(1, "a", 1, 0, 0), (1, "b", 1, 5, 0), (2, "c", 1, 3, 0), (2, "x", 2, 0, 2), (3, "d", 3, 0, 1)]
     compact_landing(small_frame(spark, [*history, (None, "bad", 3, 1, 0)], ITEM_CHANGES), KEY, path)
     assert numbers(spark, path) == [1, 2]
-    assert bag(landed_state(LandingTable(spark, path))) == bag(replayed(history))
+    apply_landing(spark, path, target)
+    assert bag(Replica(spark, target).read()) == bag(replayed(history))
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "_staging", "s3:x"])

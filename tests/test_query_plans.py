@@ -1,6 +1,7 @@
 """Properties of physical plans that decide how the jobs behave on large tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,12 @@ from tablewake.jobs import catalog, changelog, drift, planning, replicas, text_z
 from tablewake.jobs.tables import STAMPS, txns_at
 from tablewake.operators.extract import changed_since, stamped_up_to
 from tablewake.operators.markers import mark_upserts
+from tablewake.plans.detectors import Comparison
+from tablewake.plans.sync import SyncRun, sync_table
 from tablewake.session import CHECKPOINT_DIR, shared_folder, work_folder
-from tablewake.sinks.replica import Replica
-from tests.support import KEY, configured, day, physical_plan
+from tablewake.sinks.replica import BASE, BUCKET_ROWS, Replica
+from tablewake.sources.files import numbered
+from tests.support import KEY, bag, configured, day, physical_plan
 
 
 def pushed_filters(rows) -> str:
@@ -36,16 +40,46 @@ def test_filters_on_a_replica_reach_its_base(spark, target):
     assert "EqualTo(value,5)" in pushed_filters(replica.read().where("value = 5"))
 
 
-@pytest.mark.parametrize("limit, is_shuffled", [(10_000, False), (100, True)])
-def test_a_large_base_is_shuffled_only_if_its_changed_keys_are_too_many(spark, target, monkeypatch, limit, is_shuffled):
-    monkeypatch.setattr("tablewake.session.LARGE_TABLE_ROWS", 100)
-    monkeypatch.setattr("tablewake.session.MAX_BROADCAST_BYTES", limit)
+@pytest.fixture
+def large_tables(spark):
+    """A thousand rows then fill 16 buckets, and nothing is small enough to be broadcast."""
+    with configured(spark, {BUCKET_ROWS: 250, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def test_a_large_replica_is_read_without_any_exchange(spark, target, large_tables):
     replica = Replica(spark, target, KEY)
-    replica.load(spark.range(100))
-    replica.merge(mark_upserts(spark.range(90, 110)), one_row_per_key=True)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert ("Exchange hashpartitioning" in physical_plan(replica.read())) == is_shuffled
-        assert replica.read().count() == 110
+    replica.load(spark.range(1000))
+    for start in (900, 1000):
+        replica.merge(mark_upserts(spark.range(start, start + 200)), one_row_per_key=True)
+    assert "Exchange" not in physical_plan(replica.read())
+    assert bag(replica.read()) == bag(zip(range(1200)))
+    assert not spark.catalog.listTables(pattern="tablewake_*")
+
+
+def test_a_lookup_opens_and_a_fold_rewrites_only_the_buckets_concerned(spark, target, large_tables):
+    replica, changed = Replica(spark, target, KEY), spark.sql("SELECT 7 AS id, 'new' AS name")
+    replica.load(spark.range(1000))
+    loaded = set(replica.read().inputFiles())
+    replica.merge(mark_upserts(changed), one_row_per_key=True)
+    found = replica.lookup(changed)
+    assert (bag(found), len(found.inputFiles())) == (bag(changed), 2)
+    folded = replica.compact()
+    assert (len(loaded), len(loaded & set(replica.read().inputFiles()))) == (16, 15)
+    assert folded.rows(BASE) == replica.read().count() == 1000
+    assert bag(replica.read().dropna()) == bag(replica.lookup(changed)) == bag(changed)
+
+
+def test_a_comparison_opens_no_absorbed_batch_and_shuffles_only_the_source_once(spark, path, large_tables):
+    for size in (1000, 1010):
+        sync_table(spark.range(size), path, KEY, Comparison())
+    for part in Path(path, f"{numbered(1)}.parquet").glob("part-*"):
+        # Damaged on purpose, so that opening it would fail.
+        part.write_text("no longer Parquet")
+    run = SyncRun(spark.range(5, 1012), path, KEY)
+    extract = run.extract(Comparison())
+    assert physical_plan(extract.rows).count("Exchange") == 1
+    assert run.send(extract).rows == 7
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from tablewake.operators.markers import mark_upserts
 from tablewake.plans.consume import ApplyOptions, ApplyStatus, Consumer, apply_batches, apply_landing
 from tablewake.sinks import replica as replicas
 from tablewake.sinks.publish import append_batch, publish, reseed, stage, write_snapshot
-from tablewake.sinks.replica import BASE, CHANGES, FOLD_MIN_ROWS, Replica
+from tablewake.sinks.replica import BASE, BUCKET_ROWS, CHANGES, FOLD_MIN_ROWS, Replica
 from tablewake.sources.landing import LandingTable
 from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, configured, replayed
 
@@ -21,6 +21,13 @@ def random_batches(count: int) -> list[list[tuple]]:
     ]
 
 
+@pytest.fixture(params=[1000, 4], ids=["plain", "bucketed"])
+def either_layout(spark, request):
+    with configured(spark, {BUCKET_ROWS: request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("either_layout")
 @pytest.mark.parametrize("fold_min_rows", [0, 1000])
 def test_batch_by_batch_equals_all_at_once_however_the_replica_is_tidied(spark, target, monkeypatch, fold_min_rows):
     monkeypatch.setattr(replicas, "MAX_CHANGE_FOLDERS", 3)
@@ -44,6 +51,7 @@ def test_a_keyless_replica_keeps_every_row_however_it_is_tidied(spark, target, m
     assert len(version.tables[BASE].folders) == (1 if fold_min_rows else 4)
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_a_versioned_replica_ignores_arrival_order_and_repeats_even_after_compaction(spark, target):
     batches = random_batches(3)
     replica = Replica(spark, target, KEY, versioned_by=BATCH_ORDER)
@@ -77,6 +85,14 @@ def test_prepared_rows_are_invisible_and_only_one_writer_commits(spark, target):
     assert replica.read().count() == 2
 
 
+@pytest.mark.usefixtures("either_layout")
+def test_a_key_still_finds_its_row_after_its_type_is_widened(spark, target):
+    replica = Replica(spark, target, KEY)
+    replica.load(small_frame(spark, [(n, "old") for n in range(9)], ITEMS))
+    replica.merge(mark_upserts(spark.range(1, 9).selectExpr("id", "'new' AS name")), one_row_per_key=True)
+    assert bag(replica.read()) == bag((n, "new" if n else "old") for n in range(9))
+
+
 def test_keys_cannot_change_under_a_replica(spark, target):
     Replica(spark, target, KEY).load(small_frame(spark, [(1, "a")], ITEMS))
     with pytest.raises(DefinitionError):
