@@ -9,13 +9,15 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.llm.arrays import bounded_slices
 from tablewake.session import shared_folder, work_folder
 from tablewake.sources.files import Draft, Location, literal_path
 
+# Rows of a few numbers each, which makes a hash table of about 100 MB at most.
+MAX_LOOKUP_ROWS = 1_000_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
@@ -53,6 +55,15 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         return _written(rows, f"{self._folder.path}/{next(self._numbers)}")
 
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Keep the narrow side of a join, and have it broadcast only if its rows, counted as written, are few.
+
+        A larger one is joined by a shuffle. Spark can then split hot keys, as it could not next to an aggregate.
+        """
+        written = Observation()
+        kept = self.keep(rows.observe(written, F.count("*").alias("rows")))
+        return F.broadcast(kept) if written.get["rows"] <= MAX_LOOKUP_ROWS else kept
+
 
 def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
