@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tablewake.llm import warc
 from tablewake.llm.arrays import SLICE_LENGTH
-from tablewake.llm.runtime import map_partitions, rows_of, settle
+from tablewake.llm.runtime import Scratch, map_partitions, rows_of
 from tablewake.llm.storage import (
     CorruptFile,
     created_whole,
@@ -119,12 +119,13 @@ def write_packages(
             _write_package(f"{folder}/{part_name(number)}.wacz", run, captured_at.astimezone(UTC), level)
             yield pa.record_batch({"package": [number]})
 
-    captures = _captures(pages, min_revisit_bytes).sortWithinPartitions("page_id", "content", "url")
-    map_partitions(captures, write, "package long").write.format("noop").mode("append").save()
+    with Scratch(pages.sparkSession) as scratch:
+        captures = _captures(pages, min_revisit_bytes, scratch).sortWithinPartitions("page_id", "content", "url")
+        map_partitions(captures, write, "package long").write.format("noop").mode("append").save()
     (Location(pages.sparkSession, folder) / "_SUCCESS").create("")
 
 
-def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+def _captures(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """Pages with the id they revisit. Payloads are matched by SHA-256, as SHA-1 collisions can be made."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     keyed = pages.select(
@@ -135,7 +136,7 @@ def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     copies = keyed.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     firsts = copies.agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
-    joined = keyed.join(settle(firsts), "content", "left")
+    joined = keyed.join(scratch.lookup(firsts.drop("last")), "content", "left")
     return joined.select(*keyed.columns, F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("revisits"))
 
 
@@ -199,7 +200,8 @@ def _add_member(package: zipfile.ZipFile, name: str, pieces: Iterable[bytes], me
         for piece in pieces:
             member.write(piece)
             digest.update(piece)
-    return {"name": name.rpartition("/")[2], "path": name, "hash": f"sha256:{digest.hexdigest()}", "bytes": entry.file_size}
+    content = {"hash": f"sha256:{digest.hexdigest()}", "bytes": entry.file_size}
+    return {"name": name.rpartition("/")[2], "path": name} | content
 
 
 def _index_entries(package: str) -> Iterator[dict]:
