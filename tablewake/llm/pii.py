@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tablewake.llm.documents import ROW_KEY, attach, row_key, whole_text
-from tablewake.llm.runtime import Scratch, column_function, settle
+from tablewake.llm.runtime import Scratch, column_function, settle, settle_lookup
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 CONTEXTUAL = "contextual"
@@ -64,7 +64,7 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
         rank = F.array_position(F.lit([*SEED_KINDS, CONTEXTUAL]), F.col("kind"))
         ordered = F.sort_array(F.collect_set(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))
         found = mentions.join(known, "instance", "left_semi").groupBy(*ROW_KEY).agg(ordered["span"].alias("spans"))
-        findings = settle(found)
+        findings = settle_lookup(found)
     return attach(docs, findings).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewake.functions.columns import column
 from tablewake.llm.documents import ROW_KEY, SPACE, WORD, attach, let, lines_of, whole_text, without_lines, words
-from tablewake.llm.runtime import Scratch, settle
+from tablewake.llm.runtime import Scratch, settle_lookup
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = "[#*$%&|<>]"
@@ -82,7 +82,7 @@ def _frequent_lines(docs: DataFrame, host: Column, rules: QualityRules) -> DataF
             F.sort_array(F.collect_set(F.when(F.col("frequent"), F.col("line_no")))).alias("removed_lines"),
             (100 * removed_chars > rules.max_removed_percent * F.sum("chars")).alias("depleted"),
         )
-        return settle(verdicts.where(F.size("removed_lines") > 0))
+        return settle_lookup(verdicts.where(F.size("removed_lines") > 0))
 
 
 def _repeat_words(tokens: Column) -> Column:

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewake.llm.arrays import bounded_slices
 from tablewake.session import shared_folder, work_folder
 from tablewake.sources.files import Draft, Location, literal_path
 
-# Rows of a few numbers each, which makes a hash table of about 100 MB at most.
-MAX_LOOKUP_ROWS = 1_000_000
+# Rows and list elements of a few numbers each, which makes a hash table of about 100 MB at most.
+MAX_LOOKUP_ENTRIES = 1_000_000
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
@@ -39,6 +40,21 @@ def settle(rows: DataFrame) -> DataFrame:
     return _written(rows, work_folder(rows.sparkSession, "result"))
 
 
+def _broadcast_if_small(rows: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    elements = (F.size(field.name) for field in rows.schema if isinstance(field.dataType, ArrayType))
+    measured = Observation()
+    written = write(rows.observe(measured, F.zeroifnull(F.sum(sum(elements, F.lit(1)))).alias("entries")))
+    return F.broadcast(written) if measured.get["entries"] <= MAX_LOOKUP_ENTRIES else written
+
+
+def settle_lookup(rows: DataFrame) -> DataFrame:
+    """``settle`` the narrow side of a join, and have it broadcast only if it is small, as counted while it is written.
+
+    A larger one is joined by a shuffle. Spark can then split hot keys, as it could not next to an aggregate.
+    """
+    return _broadcast_if_small(rows, settle)
+
+
 class Scratch:
     """Intermediate tables in a fresh part of the shared folder, which is removed when the ``with`` block ends."""
 
@@ -56,13 +72,8 @@ class Scratch:
         return _written(rows, f"{self._folder.path}/{next(self._numbers)}")
 
     def lookup(self, rows: DataFrame) -> DataFrame:
-        """Keep the narrow side of a join, and have it broadcast only if its rows, counted as written, are few.
-
-        A larger one is joined by a shuffle. Spark can then split hot keys, as it could not next to an aggregate.
-        """
-        written = Observation()
-        kept = self.keep(rows.observe(written, F.count("*").alias("rows")))
-        return F.broadcast(kept) if written.get["rows"] <= MAX_LOOKUP_ROWS else kept
+        """``keep`` the narrow side of a join; see ``settle_lookup``."""
+        return _broadcast_if_small(rows, self.keep)
 
 
 def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tablewake.llm.arrays import flat_bytes, in_longer_run, owners, places, run_starts
 from tablewake.llm.documents import ROW_KEY, attach, let, row_key
 from tablewake.llm.prefix_free import Parser
-from tablewake.llm.runtime import Scratch, map_partitions, settle, task_number, text_slices
+from tablewake.llm.runtime import Scratch, map_partitions, settle_lookup, task_number, text_slices
 
 REPEAT_BYTES = 200
 _WINDOW_RUNS = "row_id long, text_hash long, start long, n_windows long"
@@ -45,7 +45,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, block_steps: int
         steps = scratch.keep(_repeating_steps(texts, parser))
         runs = _sorted_repeats(texts, steps.where("branches"), parser, block_steps, scratch)
         runs = runs.union(steps.where("tied").select(*runs.columns))
-        findings = settle(_maximal_spans(runs, length))
+        findings = settle_lookup(_maximal_spans(runs, length))
 
     def between(spans):
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
