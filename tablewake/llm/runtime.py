@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewake.llm.arrays import bounded_slices
+from tablewake.llm.arrays import SLICE_LENGTH, bounded_slices
 from tablewake.session import shared_folder, work_folder
 from tablewake.sources.files import Draft, Location, literal_path
 
 # Rows and list elements of a few numbers each, which makes a hash table of about 100 MB at most.
 MAX_LOOKUP_ENTRIES = 1_000_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_library = WeakSet()
 
@@ -84,7 +85,7 @@ def _modules(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the Python workers import this library, whether or not it is installed on their machines."""
     context = spark.sparkContext
     if context in _contexts_with_library:
@@ -99,6 +100,13 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, workers get small batches, because several are held outside the heap."""
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_LENGTH)
+
+
 def task_number() -> int:
     return TaskContext.get().partitionId()
 
@@ -106,7 +114,7 @@ def task_number() -> int:
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -124,7 +132,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from one on Arrow arrays, which is given a few megabytes of its first argument at a time."""
-    ship_library(spark)
+    _prepare_workers(spark)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = bounded_slices(columns[0])
