@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from tablewake.llm.runtime import Scratch
 
 
-def _lowest_parents(edges: DataFrame, named: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("lowest"))
+def _lowest_parents(edges: DataFrame, named: str, scratch: Scratch) -> DataFrame:
+    return scratch.lookup(edges.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("lowest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each edge past its parent, at that parent's own lowest parent."""
-    joined = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    joined = edges.join(_lowest_parents(edges, "parent", scratch), "parent", "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node, and all its other parents, under its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges, "node"), "node").select(moved, "lowest").toDF("node", "parent")
+    return edges.join(_lowest_parents(edges, "node", scratch), "node").select(moved, "lowest").toDF("node", "parent")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = scratch.keep(edges.where("node != parent").distinct())
     while not _are_stars(edges):
-        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))).distinct())
+        edges = scratch.keep(_small_star(_large_star(edges, scratch), scratch).distinct())
     return edges.toDF("node", "component")
 
 

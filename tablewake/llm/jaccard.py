@@ -1,8 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by PartEnum signatures.
 
 1. Documents with equal shingle sets form a class, which its smallest id represents.
-2. Representatives that share a signature form a bucket, and each bucket elects a *pivot*. All buckets of one pivot
-   are merged into its *circle*, so a pair that shares hundreds of signatures still meets only a few times.
+2. Representatives that share too few signatures to link with anything are ruled out. Of the others, those with a
+   common signature form a bucket, and each bucket elects a *pivot*. All buckets of one pivot are merged into its
+   *circle*, so a pair that shares hundreds of signatures still meets only a few times.
 3. Each member is compared with its pivot. That alone settles a group of near copies, whatever its size.
 4. Members unlike their pivot are compared with the rest of the circle, in tiles of bounded size. In a large circle,
    those with too many shingles of their own to link with anything are first ruled out by counting.
@@ -25,7 +26,15 @@ from tablewake.llm.arrays import flat_values, in_longer_run, offsets_of, owners,
 from tablewake.llm.components import connected_components, local_components
 from tablewake.llm.documents import doc_id, whole_text
 from tablewake.llm.partenum import PartEnum
-from tablewake.llm.runtime import Scratch, column_function, map_partitions, settle, task_number, text_slices
+from tablewake.llm.runtime import (
+    Scratch,
+    column_function,
+    map_partitions,
+    settle,
+    settle_lookup,
+    task_number,
+    text_slices,
+)
 from tablewake.llm.shingles import SHINGLE_WORDS, shingle_sets
 
 _LINKS = "left_id long, right_id long"
@@ -69,7 +78,7 @@ def jaccard_links(docs: DataFrame, options: JaccardOptions = JaccardOptions()) -
         classes = _classes(docs, options, scratch)
         links = _links(docs, classes, options, scratch, every_link=True).where("left_id != right_id")
         ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF(*links.columns)
-        return settle(ordered.distinct()), settle(classes)
+        return settle(ordered.distinct()), settle(classes.drop("min_shared"))
 
 
 def drop_near_duplicates(docs: DataFrame, options: JaccardOptions = JaccardOptions()) -> DataFrame:
@@ -77,9 +86,11 @@ def drop_near_duplicates(docs: DataFrame, options: JaccardOptions = JaccardOptio
 
     Of rows that are equal in id and text one stays. Rows with a null id all stay.
     """
-    firsts = jaccard_components(docs, options).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    ids = jaccard_components(docs, options).groupBy("doc_id", "component_id").count()
+    not_alone = settle_lookup(ids.where("doc_id != component_id OR count > 1").select("doc_id"))
+    repeated = settle_lookup(ids.where("doc_id = component_id AND count > 1").select("doc_id"))
+    once = docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(not_alone, docs["doc_id"] == not_alone["doc_id"], "left_anti").union(once)
 
 
 def _classes(docs: DataFrame, options: JaccardOptions, scratch: Scratch) -> DataFrame:
@@ -87,13 +98,14 @@ def _classes(docs: DataFrame, options: JaccardOptions, scratch: Scratch) -> Data
         for batch in text_slices(batches):
             shingles, sizes = flat_values(shingle_sets(batch["text"], options.shingle_words))
             digest = [xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets_of(sizes))]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digest})
+            measures = {"n_shingles": sizes, "min_shared": options.scheme.min_shared(sizes), "digest": digest}
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | measures)
 
     texts = docs.select(doc_id(), whole_text())
-    sets = scratch.keep(map_partitions(texts, digests, "doc_id long, n_shingles long, digest binary"))
+    sets = scratch.keep(map_partitions(texts, digests, "doc_id long, n_shingles long, min_shared long, digest binary"))
     firsts = scratch.keep(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("class_id")
-    return scratch.keep(sets.join(firsts, "digest", "left").select("doc_id", "n_shingles", class_id))
+    return scratch.keep(sets.join(firsts, "digest", "left").select("doc_id", "n_shingles", "min_shared", class_id))
 
 
 def _shared_signatures(texts: DataFrame, options: JaccardOptions) -> DataFrame:
@@ -120,14 +132,14 @@ def _shared_signatures(texts: DataFrame, options: JaccardOptions) -> DataFrame:
 
 def _circles(shared: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """``pivot`` and each other ``doc_id`` in its buckets. A pivot is the member with the most shared signatures."""
-    representatives = classes.where("doc_id = class_id").select("doc_id")
-    ranks = shared.groupBy("doc_id").count().join(representatives, "doc_id", "left_semi")
-    buckets = scratch.keep(shared.join(ranks, "doc_id"))
+    representatives = classes.where("doc_id = class_id").groupBy("doc_id").agg(F.min("min_shared").alias("needed"))
+    ranks = shared.groupBy("doc_id").count().join(representatives, "doc_id").where("count >= needed").drop("needed")
+    buckets = scratch.keep(shared.join(scratch.lookup(ranks), "doc_id"))
     pivots = buckets.groupBy("signature").agg(
         F.max(F.struct("count", "doc_id"))["doc_id"].alias("pivot"), F.expr("min(doc_id) != max(doc_id) AS has_pair")
     )
     elected = buckets.join(scratch.keep(pivots.where("has_pair")), "signature")
-    return scratch.keep(elected.where("doc_id != pivot").select("pivot", "doc_id").distinct())
+    return scratch.lookup(elected.where("doc_id != pivot").select("pivot", "doc_id").distinct())
 
 
 def _links(
@@ -138,11 +150,12 @@ def _links(
     circles = _circles(scratch.keep(_shared_signatures(texts, options)), classes, scratch)
 
     shingles = column_function(docs.sparkSession, partial(shingle_sets, width=options.shingle_words), "array<long>")
-    involved = circles.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    sets = texts.join(involved, "doc_id", "left_semi").distinct().select("doc_id", shingles("text").alias("shingles"))
+    roles = circles.selectExpr("stack(2, pivot, true, doc_id, false) AS (doc_id, is_pivot)")
+    involved = scratch.lookup(roles.groupBy("doc_id").agg(F.bool_or("is_pivot").alias("is_pivot")))
+    sets = texts.join(involved, "doc_id").distinct().select("doc_id", "is_pivot", shingles("text").alias("shingles"))
     sets = scratch.keep(sets.withColumn("set_hash", F.xxhash64("shingles")))
 
-    pivots = sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
+    pivots = sets.where("is_pivot").selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
     members = circles.join(sets, "doc_id").join(pivots, "pivot").selectExpr(
         "pivot",
         "doc_id",
@@ -155,7 +168,7 @@ def _links(
     members = scratch.keep(members.withColumn("like_pivot", like_pivot))
 
     unsettled = _unsettled(members.withColumn("settled", F.col("like_pivot") & (not every_link)), options, scratch)
-    tiles = _tiles(unsettled, options, scratch).join(sets, ["doc_id", "set_hash"])
+    tiles = _tiles(unsettled, sets.drop("is_pivot"), options, scratch)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, options.scheme, every_link)
@@ -176,30 +189,33 @@ def _unsettled(members: DataFrame, options: JaccardOptions, scratch: Scratch) ->
         F.min("size").alias("smallest"),
         _n_blocks(F.lit(True), options).alias("n_blocks"),
     )
-    members = members.join(scratch.keep(circles.where("is_open")), "pivot")
+    members = members.join(scratch.lookup(circles.where("is_open")), "pivot")
     extras = members.where("n_blocks > 1").select("pivot", "set_hash", F.explode("extra").alias("shingle"))
     holders = extras.groupBy("pivot", "shingle").agg(F.expr("min(set_hash) AS set_hash"), F.expr("count(*) AS n"))
     private = holders.where("n = 1").groupBy("pivot", "set_hash").agg(F.count("*").alias("n_private"))
 
     most_shared = F.col("size") - F.zeroifnull("n_private")
     least_union = F.col("size") + F.greatest("smallest", most_shared) - most_shared
-    hopeful = members.join(private, ["pivot", "set_hash"], "left").where(options.scheme.similar(most_shared, least_union))
-    return scratch.keep(hopeful.select("pivot", "doc_id", "set_hash", "size", "settled"))
+    could_link = options.scheme.similar(most_shared, least_union)
+    hopeful = members.join(private, ["pivot", "set_hash"], "left").where(could_link)
+    return scratch.lookup(hopeful.select("pivot", "doc_id", "set_hash", "size", "settled"))
 
 
-def _tiles(members: DataFrame, options: JaccardOptions, scratch: Scratch) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame, options: JaccardOptions, scratch: Scratch) -> DataFrame:
     """Deal each circle into blocks, settled members last, and pair each unsettled block with every block."""
     counts = members.groupBy("pivot").agg(
         _n_blocks(~F.col("settled"), options).alias("n_open"), _n_blocks(F.col("settled"), options).alias("n_settled")
     )
-    paired = members.join(scratch.keep(counts.where("n_open > 0")), "pivot").selectExpr(
+    members = sets.join(members, ["doc_id", "set_hash"]).join(scratch.lookup(counts.where("n_open > 0")), "pivot")
+    paired = members.selectExpr(
         "pivot",
         "doc_id",
-        "set_hash",
+        "shingles",
         "if(settled, n_open + pmod(set_hash, n_settled), pmod(set_hash, n_open)) AS block",
         "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1)) AS other",
     )
-    return paired.selectExpr("* EXCEPT (other)", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return paired.withColumns(tile).drop("other")
 
 
 def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

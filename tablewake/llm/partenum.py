@@ -4,6 +4,9 @@ Similar sets have similar sizes, so within a *band* of sizes they differ in at m
 hashed into enough *groups* that one of them holds at most ``spare`` of the differences. Each group is cut into
 ``cells``, and every subset that leaves out ``spare`` cells is signed. One of these subsets avoids all differences,
 and so has the same signature in both sets.
+
+Sets sign a little more than that takes, so similar ones share not just one signature but ``min_shared`` of them. A
+set that shares fewer with the whole corpus, as one with a single common passage does, needs no comparison at all.
 """
 
 from dataclasses import dataclass
@@ -18,6 +21,8 @@ from tablewake.llm.arrays import flat_values, offsets_of, owners, places, scramb
 
 # Groups beyond the necessary number let a set do without its emptiest signatures, which unrelated sets share.
 _GROUP_SURPLUS = 1.25
+# Similar sets share one more signature for so many allowed differences. The surplus of groups must cover that.
+_DIFFERENCES_PER_SHARED = 12
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
@@ -48,8 +53,15 @@ class PartEnum:
         top, bottom = self._ratio
         return both_sizes * (bottom - top) // (bottom + top)
 
+    def _margin(self, band: np.ndarray) -> np.ndarray:
+        return self._max_differences(2 * ((1 << band) - 1)) // _DIFFERENCES_PER_SHARED
+
+    def min_shared(self, sizes: np.ndarray) -> np.ndarray:
+        """How many signatures a set of each size has in common with any similar set, at least."""
+        return 1 + self._margin(_band(sizes))
+
     def signatures(self, sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Signatures of sets of hashes, and the row that each belongs to. Any two similar sets share one."""
+        """Signatures of sets of hashes, and the row that each belongs to."""
         top, bottom = self._ratio
         sizes = flat_values(sets)[1]
         largest_partner = sizes * bottom // top
@@ -62,7 +74,7 @@ class PartEnum:
 
         signatures, fill = self._enumerate(sets.take(row), band, n_groups)
         differences = self._max_differences(sizes[row] + np.minimum(largest_partner[row], band_end))
-        chosen, signer = self._fullest(fill, n_groups, differences)
+        chosen, signer = self._fullest(fill, n_groups, differences + self._margin(band))
         return signatures.ravel()[chosen].view(np.int64), row[signer]
 
     def _enumerate(self, sets: pa.ListArray, band: np.ndarray, n_groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +97,8 @@ class PartEnum:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Take each set's signatures, fullest first, until its allowed differences could not change them all.
 
-        All sets rank signatures alike, so the first one that two similar sets have in common is taken by both.
+        All sets rank signatures alike, so the first one that two similar sets have in common is taken by both. Each
+        difference that is allowed for beyond the real ones takes in the next common signature too.
         """
         n_subsets = fill.shape[1]
         # Differences in d cells of a group leave the subsets that spare them all. Changing one more takes another.
