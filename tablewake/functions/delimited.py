@@ -24,6 +24,7 @@ class Patterns(NamedTuple):
     separator: Column
     field: Column
     escaped: Column
+    record: Column
 
 
 def patterns_of(syntax: Syntax) -> Patterns:
@@ -31,12 +32,17 @@ def patterns_of(syntax: Syntax) -> Patterns:
         F.regexp_replace(text, r"([^A-Za-z0-9])", r"\\$1")
         for text in (syntax.separator, syntax.quote, syntax.escape)
     )
-    # A quoted run or else bare text, up to a separator. The possessive loop needs no stack on long fields.
-    field = "(?s)(%2$s(?:[^%2$s%3$s]++|%3$s[%2$s%3$s]|[^%2$s])*+%2$s|.*?)%1$s"
+    # Possessive loops need no stack on long fields.
+    in_quotes = "%2$s(?:[^%2$s%3$s]++|%3$s[%2$s%3$s]|[^%2$s])*+%2$s"
+    # A quoted run or else bare text, up to a separator.
+    field = f"(?s)({in_quotes}|.*?)%1$s"
+    # Text up to the first line ending that does not lie in a quoted field.
+    record = rf"((?:[^%2$s\r\n]++|(?<=\A|\n|%1$s){in_quotes}(?=%1$s|\r?\n|\z)|%2$s|\r(?!\n))*+)(?:\r?\n|\z)"
     return Patterns(
         separator,
         F.format_string(field, separator, quote, escape),
         F.format_string("%2$s([%1$s%2$s])", quote, escape),
+        F.format_string(record, separator, quote, escape),
     )
 
 
@@ -46,10 +52,18 @@ def split_fields(line: Column, syntax: Syntax, patterns: Patterns) -> Column:
     return F.when(line.contains(syntax.quote), matched).otherwise(F.split(line, patterns.separator))
 
 
+def _is_quoted(field: Column, syntax: Syntax) -> Column:
+    return field.startswith(syntax.quote) & field.endswith(syntax.quote) & (field != syntax.quote)
+
+
+def is_cut_off(field: Column, syntax: Syntax) -> Column:
+    """Whether a field opens a quote that it never closes."""
+    return field.startswith(syntax.quote) & ~_is_quoted(field, syntax)
+
+
 def unquote(field: Column, syntax: Syntax, patterns: Patterns) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith(syntax.quote) & field.endswith(syntax.quote) & (field != syntax.quote)
-    return F.when(is_quoted, F.regexp_replace(inner, patterns.escaped, "$1")).otherwise(field)
+    return F.when(_is_quoted(field, syntax), F.regexp_replace(inner, patterns.escaped, "$1")).otherwise(field)
 
 
 def decode_field(field: Column, syntax: Syntax, patterns: Patterns) -> Column:

@@ -12,10 +12,8 @@ from tablewake.operators.zone_audit import audit_sequences, header_drift, profil
 from tablewake.plans.text_zone import apply_zone, read_zone, screen_zone
 from tablewake.session import materialize, work_folder
 from tablewake.sinks.replica import QUARANTINE
-from tablewake.sources.text_zone import FOLDER, zone_manifests
-
-# Columns that some producers send although no manifest declares them.
-UNDECLARED = ("seqNum", "channel")
+from tablewake.sources.text_zone import zone_manifests
+from tablewake.sources.zone_columns import FOLDER
 
 _CONTACT = "zona string, id int, name string, email string, seq_num string, channel string"
 _REPORT_NAMES = {
@@ -35,20 +33,20 @@ def _report(rows: DataFrame, schema: str) -> DataFrame:
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that has its header's number of fields, typed, with its folder, batch and line."""
-    records = read_zone(load(spark, data_dir, "landing_files"), UNDECLARED)
+    records = read_zone(load(spark, data_dir, "landing_files"))
     whole = records.where(~F.col(REASON).eqNullSafe("field_count"))
     return _report(whole, f"folder string, batch_seq bigint, line_no bigint, {_CONTACT}, row_marker int")
 
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good records and the bad ones apart; returns the bad ones with their reason and raw text."""
-    store = screen_zone(load(spark, data_dir, "landing_files"), work_folder(spark, "screened"), UNDECLARED)
+    store = screen_zone(load(spark, data_dir, "landing_files"), work_folder(spark, "screened"))
     return store.read(QUARANTINE).withColumnsRenamed(_REPORT_NAMES)
 
 
 def apply_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every folder's batches by its own manifest; returns the stored replicas."""
-    replicas = apply_zone(load(spark, data_dir, "landing_files"), work_folder(spark, "contacts"), UNDECLARED)
+    replicas = apply_zone(load(spark, data_dir, "landing_files"), work_folder(spark, "contacts"))
     return _report(replicas.read(with_seq=True), f"folder string, {_CONTACT}, batch_seq bigint")
 
 

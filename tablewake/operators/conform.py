@@ -1,8 +1,6 @@
 """Separating the change rows that can be applied from those that cannot."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +30,10 @@ class Conformed(NamedTuple):
 
 
 def any_of(tests: Iterable[Column]) -> Column:
-    return reduce(operator.or_, tests, F.lit(False))
+    """The tests joined as a balanced tree. A chain over a very wide table would overflow the planner's stack."""
+    tests = list(tests) or [F.lit(False)]
+    middle = len(tests) // 2
+    return any_of(tests[:middle]) | any_of(tests[middle:]) if middle else tests[0]
 
 
 def first_reason(**faults: Column) -> Column:

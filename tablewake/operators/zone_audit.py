@@ -1,5 +1,7 @@
 """Reports on the files of a delimited landing zone; see ``sources.text_zone`` for the relations used."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tablewake.functions.columns import MARKER, REASON, SEQ
 from tablewake.operators.quality import MARKER_COUNTS
 from tablewake.operators.skew import along_key, previous_row, running_min
 from tablewake.sources.manifest import MANIFEST_NAME
-from tablewake.sources.text_zone import FOLDER, batch_files, classify_files, decode_records, zone_columns
+from tablewake.sources.text_zone import IS_PART, batch_files, classify_files, decode_records
+from tablewake.sources.zone_columns import FOLDER, into_families, table_columns
 
 
 def ready_sequences(batches: DataFrame, applied: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def audit_sequences(files: DataFrame, manifests: DataFrame) -> DataFrame:
     A batch is late if a higher-numbered one landed before it. A stray is any file that is neither a batch
     nor named like the manifest.
     """
-    listing = files.select("folder", "file_name", "landed_at")
+    listing = files.where(f"NOT {IS_PART}").select("folder", "file_name", "landed_at")
     classified = classify_files(listing, manifests.select("folder", "extension"))
     newest_first = along_key(
         classified.withColumn("descending", -F.col(SEQ)),
@@ -72,12 +75,12 @@ def header_drift(files: DataFrame, manifests: DataFrame) -> DataFrame:
         .groupBy("folder", "column_name")
         .agg(
             F.max("declared_type").alias("declared_type"),
-            F.count(SEQ).alias("n_with"),
+            F.count_distinct(SEQ).alias("n_with"),
             F.min(SEQ).alias("first_seq"),
             F.max(SEQ).alias("last_seq"),
         )
     )
-    sizes = batch_files(files, manifests).groupBy("folder").agg(F.count("*").alias("n_batches"))
+    sizes = batch_files(files, manifests).groupBy("folder").agg(F.count_distinct(SEQ).alias("n_batches"))
     return columns.join(sizes, "folder", "left").selectExpr(
         "folder",
         "column_name",
@@ -92,12 +95,12 @@ def header_drift(files: DataFrame, manifests: DataFrame) -> DataFrame:
 def count_records(batches: DataFrame, records: DataFrame) -> DataFrame:
     """Per batch file, those without records too: its records, split into malformed ones and the rest by marker.
 
-    ``records`` has ``folder``, ``__seq__``, ``is_whole`` and ``marker_text``.
+    ``records`` has ``folder``, ``file_name``, ``__seq__``, ``is_whole`` and ``marker_text``.
     """
     known = ", ".join(f"'{marker}'" for marker in MARKER_COUNTS.values())
-    rows = records.select("folder", SEQ, "is_whole", "marker_text")
-    rows = rows.unionByName(batches.select("folder", SEQ), allowMissingColumns=True)
-    return rows.groupBy("folder", SEQ).agg(
+    file = ["folder", "file_name", SEQ]
+    rows = records.select(*file, "is_whole", "marker_text").unionByName(batches.select(*file), allowMissingColumns=True)
+    return rows.groupBy(*file).agg(
         F.expr("count(is_whole) AS n_records"),
         F.expr("count_if(NOT is_whole) AS n_malformed"),
         *(F.expr(f"count_if(is_whole AND marker_text = '{code}') AS {name}") for name, code in MARKER_COUNTS.items()),
@@ -108,8 +111,9 @@ def count_records(batches: DataFrame, records: DataFrame) -> DataFrame:
 def profile_batches(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per batch file: ``n_records``, the usable ones by marker, and ``n_rejects`` for any reason."""
     batches = batch_files(files, manifests)
-    records = decode_records(batches, zone_columns(manifests))
-    rows = records.selectExpr(f"{FOLDER} AS folder", SEQ, f"{REASON} IS NULL AS is_usable", MARKER)
+    verdicts = [f"{FOLDER} AS folder", SEQ, f"{REASON} IS NULL AS is_usable", MARKER]
+    families = into_families(table_columns(manifests))
+    rows = reduce(DataFrame.union, (decode_records(batches, family).selectExpr(*verdicts) for family in families))
     rows = rows.unionByName(batches.select("folder", SEQ), allowMissingColumns=True)
     return rows.groupBy("folder", SEQ).agg(
         F.expr("count(is_usable) AS n_records"),

@@ -1,79 +1,158 @@
-"""Consuming all tables of a delimited landing zone in one job; see ``sources.text_zone`` for its input."""
+"""Consuming all tables of a delimited landing zone at once; see ``sources.text_zone`` for its input.
 
+Tables with like columns form a family, which is decoded and stored as one relation and told apart by
+``__folder__``. The work is thereby spread by key and not by folder, however many and uneven the folders are.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import DELETE, INSERT, MARKER, POS, RAW, REASON, SEQ, small_frame
-from tablewake.operators.conform import Conformed
+from tablewake.errors import MirrorError
+from tablewake.functions.columns import DELETE, INSERT, MARKER, POS, RAW, REASON, SEQ, column, small_frame
 from tablewake.operators.schema import union_evolving
 from tablewake.operators.zone_audit import ready_sequences
-from tablewake.session import as_lookup
+from tablewake.session import as_lookup, computed_once, run_concurrently
 from tablewake.sinks.replica import QUARANTINE, Replica
-from tablewake.sinks.store import Store
-from tablewake.sources.text_zone import FOLDER, KEY, batch_files, decode_records, zone_columns, zone_manifests
+from tablewake.sinks.store import Store, Version
+from tablewake.sources.files import Location
+from tablewake.sources.text_zone import batch_files, decode_records, zone_manifests
+from tablewake.sources.zone_columns import FOLDER, KEY, Family, into_families, table_columns
 
 ACCEPTED = "accepted"
 PROGRESS = "progress"
 
 _PROGRESS_SCHEMA = "folder string, loaded_at timestamp_ntz, applied_seq bigint"
-_LOAD = ["folder", "loaded_at"]
+_REJECT_COLUMNS = (FOLDER, SEQ, POS, REASON, RAW)
 
 
-def _divide(records: DataFrame) -> Conformed:
-    rejected = records.where(f"{REASON} IS NOT NULL").select(FOLDER, SEQ, POS, REASON, RAW).hint("rebalance")
-    return Conformed(records.where(f"{REASON} IS NULL").drop(REASON, RAW), rejected)
+def _together(families: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several families. A column whose type differs between them is given as text."""
+    types = defaultdict(set)
+    for name, kind in (entry for rows in families for entry in rows.dtypes):
+        types[name].add(kind)
 
+    def agreed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: column(name).cast("string") for name in rows.columns if len(types[name]) > 1})
 
-def read_zone(files: DataFrame, undeclared: Sequence[str] = ()) -> DataFrame:
-    """All records of all batch files, as ``decode_records`` gives them.
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), map(agreed, families))
 
-    The columns are those that the manifests declare, and then the ``undeclared`` ones asked for.
-    """
+
+def _raw_if_rejected() -> Column:
+    return F.when(F.col(REASON).isNotNull(), F.col(RAW))
+
+
+def read_zone(files: DataFrame) -> DataFrame:
+    """All records of all batch files, as ``decode_records`` gives them, with every declared or named column."""
     manifests = zone_manifests(files)
-    return decode_records(batch_files(files, manifests), zone_columns(manifests, undeclared))
+    batches = batch_files(files, manifests)
+    return _together([decode_records(batches, family) for family in into_families(table_columns(manifests, batches))])
 
 
-def screen_zone(files: DataFrame, target: str, undeclared: Sequence[str] = ()) -> Store:
+def screen_zone(files: DataFrame, target: str) -> Store:
     """Store every record either typed in ``accepted``, or with its reason and raw text in ``quarantine``."""
-    valid, rejected = _divide(read_zone(files, undeclared).drop(KEY))
+    records = read_zone(files).drop(KEY).withColumn(RAW, _raw_if_rejected())
     store = Store(files.sparkSession, target)
-    store.save(**{ACCEPTED: valid, QUARANTINE: rejected})
+    valid, rejected = store.write_divided(records, F.col(REASON).isNull())
+    typed = records.drop(REASON, RAW).columns
+    store.save(**{ACCEPTED: valid.select(*typed), QUARANTINE: rejected.select(*_REJECT_COLUMNS)})
     return store
 
 
-def apply_zone(files: DataFrame, target: str, undeclared: Sequence[str] = ()) -> Replica:
+class ZoneReplicas:
+    """The stored replicas of a zone's tables: one ``Replica`` per family, each with its tables' progress."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Location(spark, path)
+
+    def replica(self, family_no: int) -> Replica:
+        return Replica(self.root.spark, (self.root / f"family-{family_no}").path, [FOLDER, KEY])
+
+    def families(self) -> list[Family]:
+        found = []
+        while record := self.replica(len(found)).version().progress.get("family"):
+            found.append(Family.from_record(record))
+        return found
+
+    def _replicas(self, folder: str | None = None) -> list[Replica]:
+        numbered = enumerate(self.families())
+        return [self.replica(n) for n, family in numbered if folder is None or folder in family.folders]
+
+    def read(self, folder: str | None = None, with_seq: bool = False) -> DataFrame:
+        """The rows of one table, with the columns of its family, or by default those of all tables."""
+        replicas = self._replicas(folder)
+        if not replicas:
+            raise MirrorError(f"{self.root.path} holds no replica of {folder or 'any table'}")
+        rows = _together([replica.read(with_seq=with_seq) for replica in replicas])
+        return rows if folder is None else rows.where(F.col(FOLDER) == folder)
+
+    def quarantine(self) -> DataFrame:
+        return _together([replica.quarantine() for replica in self._replicas()])
+
+    def progress(self) -> DataFrame:
+        """Per ``folder``: when the load that it follows landed, and its ``applied_seq``."""
+        return _together([replica.store.read(PROGRESS) for replica in self._replicas()])
+
+
+def apply_zone(files: DataFrame, target: str) -> ZoneReplicas:
     """Apply every folder's new batches, up to its first missing number, to the replicas at ``target``.
 
-    The replicas share one stored table, told apart by ``__folder__``, so the work is spread by key and not by
-    folder, however uneven the folders are. Each folder's ``applied_seq`` is stored with them as ``progress``.
-    A folder whose manifest has landed anew was reloaded, and is rebuilt from its batch 1. A folder without a key
-    takes only inserts.
+    A folder whose manifest or batch 1 has landed anew was reloaded, and is rebuilt. Columns that only a header names
+    are added as text. A folder without a key takes only inserts.
     """
     spark = files.sparkSession
-    replica = Replica(spark, target, [FOLDER, KEY])
-    parent = replica.version()
-    applied = replica.store.read(PROGRESS, parent) if parent.number else small_frame(spark, [], _PROGRESS_SCHEMA)
-    manifests = zone_manifests(files)
-    under_way = applied.join(manifests, _LOAD, "left_semi")
-    # Fixed once, so that the rows applied and the progress recorded agree even if files keep landing.
-    due = as_lookup(manifests.join(ready_sequences(batch_files(files, manifests), under_way), "folder"))
+    stored = ZoneReplicas(spark, target)
+    known = stored.families()
+    due = _due(files, stored.progress() if known else small_frame(spark, [], _PROGRESS_SCHEMA))
     batches = batch_files(files, due).where(f"{SEQ} > applied_seq AND {SEQ} <= ready_seq")
-
+    tables = table_columns(due, batches)
+    had_work = {n for n, family in enumerate(known) if family.folders & tables.keys()}
+    work = [
+        (stored.replica(n), family)
+        for n, family in enumerate(into_families(tables, known))
+        if n in had_work or n >= len(known) or family.folders & tables.keys()
+    ]
+    versions = run_concurrently(spark, (partial(_prepare, replica, family, batches, due) for replica, family in work))
+    # Families are found by counting up, so none may be committed before the one below it.
+    for (replica, _), version in zip(work, versions, strict=True):
+        replica.commit(version)
+    return stored
+
+
+def _due(files: DataFrame, applied: DataFrame) -> DataFrame:
+    """The manifests of folders with batches to apply, and their range. It is fixed even if files keep landing."""
+    manifests = zone_manifests(files)
+    batches = batch_files(files, manifests)
+    loaded_at = F.expr(f"max(greatest(manifest_at, IF({SEQ} = 1, landed_at, NULL))) AS loaded_at")
+    loads = batches.groupBy("folder").agg(loaded_at)
+    same_load = applied.join(loads.toDF("folder", "current"), "folder").where("current <= loaded_at")
+    ranges = ready_sequences(batches, same_load.select("folder", "applied_seq")).where("ready_seq > applied_seq")
+    return as_lookup(manifests.join(ranges.join(loads, "folder"), "folder"))
+
+
+def _prepare(replica: Replica, family: Family, batches: DataFrame, due: DataFrame) -> Version:
+    """Write a family's next version. Its files are decoded once, and changes and rejects are taken from that."""
+    parent, is_member = replica.version(), F.col("folder").isin(family.folders)
+    progress = due.where(is_member).selectExpr("folder", "loaded_at", "ready_seq AS applied_seq")
     is_keyless = F.col(KEY).isNull()
-    records = decode_records(batches, zone_columns(due, undeclared)).withColumns(
+    records = decode_records(batches, family).withColumns(
         {
-            KEY: F.coalesce(KEY, F.concat_ws(":", SEQ, POS)),
+            KEY: F.coalesce(KEY, F.expr("uuid()")),
             REASON: F.coalesce(REASON, F.when(is_keyless & (F.col(MARKER) != INSERT), "needs_key")),
         }
     )
-    changes, rejected = _divide(records)
-    if parent.number:
-        starting_over = due.where("applied_seq = 0").selectExpr(f"folder AS {FOLDER}")
-        outdated = replica.read(parent).join(starting_over, FOLDER, "left_semi")
-        deletes = outdated.selectExpr(FOLDER, KEY, f"0L AS {SEQ}", f"0L AS {POS}", f"{DELETE} AS {MARKER}")
-        changes = union_evolving([changes, deletes])
-    progress = due.selectExpr(*_LOAD, "ready_seq AS applied_seq").union(applied.join(due, "folder", "left_anti"))
-    replica.commit(replica.prepare(parent, changes, rejected, alongside={PROGRESS: progress}))
-    return replica
+    with computed_once(records.withColumn(RAW, _raw_if_rejected())) as decoded:
+        changes = decoded.where(f"{REASON} IS NULL").drop(REASON, RAW)
+        rejected = decoded.where(f"{REASON} IS NOT NULL").select(*_REJECT_COLUMNS).hint("rebalance")
+        if parent.number:
+            applied = replica.store.read(PROGRESS, parent)
+            progress = progress.union(applied.where(is_member).join(due, "folder", "left_anti"))
+            ended = applied.select("folder").join(due, "folder").where(F.expr("applied_seq = 0") | ~is_member)
+            ended = as_lookup(ended.selectExpr(f"folder AS {FOLDER}"))
+            outdated = replica.read(parent).join(ended, FOLDER, "left_semi")
+            deletes = outdated.selectExpr(FOLDER, KEY, f"0L AS {SEQ}", f"0L AS {POS}", f"{DELETE} AS {MARKER}")
+            changes = union_evolving([changes, deletes])
+        return replica.prepare(parent, changes, rejected, alongside={PROGRESS: progress}, family=family.to_record())

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
-from tablewake.sources.files import Location, literal_path
+from tablewake.sources.files import Draft, Location, literal_path
 
 T = TypeVar("T")
 
@@ -65,6 +66,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` into a fresh folder, which is removed again when the ``with`` block ends."""
+    spark = rows.sparkSession
+    draft = Draft(Location(spark, shared_folder(spark)) / "tablewake")
+    try:
+        rows.write.parquet(draft.path)
+        yield spark.read.schema(rows.schema).parquet(literal_path(draft.path))
+    finally:
+        draft.discard()
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out before costly work, unless their files are many or large enough to keep all cores busy."""
     spark, files = rows.sparkSession, rows.inputFiles()

@@ -29,6 +29,8 @@ from tablewake.sources.files import Journal, Location, numbered
 from tablewake.sources.manifest import MANIFEST_NAME, Manifest
 
 COMPLETION_MARKER = "_SUCCESS"
+# A glob for the folders of a zone that can be tables.
+TABLE_FOLDERS = "[^._]*"
 
 
 @dataclass(frozen=True)

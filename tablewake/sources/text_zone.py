@@ -4,25 +4,24 @@ The input is a relation of files: ``folder``, ``file_name``, ``landed_at`` and `
 rows of it like any other file, and reach their batches by a join, so one plan decodes any number of folders
 that each have their own keys, dialect and headers.
 
-Here a record is one line, ended by LF or CRLF. Tables whose values hold line breaks, or whose files are too
-large for a row, are read one by one with ``sources.batches``.
+A batch is one file, or a folder whose parts are named ``<batch>/<part>``. A record ends at the first LF or CRLF
+outside quotes. Each file must fit in a row; zones with larger files are applied by ``plans.consume.apply_tables``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, IntegerType, StringType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, TimestampType
 
-from tablewake.errors import DefinitionError, SchemaConflict
 from tablewake.functions.columns import DELETE, INSERT, MARKER, MARKERS, POS, RAW, REASON, SEQ, small_frame
 from tablewake.functions.delimited import (
     Patterns,
     Syntax,
     decode_field,
+    is_cut_off,
     parse_field,
     patterns_of,
     split_fields,
@@ -31,17 +30,21 @@ from tablewake.functions.delimited import (
 from tablewake.functions.json_text import is_json_object
 from tablewake.functions.stamps import wall_clock
 from tablewake.operators.conform import any_of, first_reason
-from tablewake.operators.schema import wider_type
-from tablewake.session import as_lookup, spread
-from tablewake.sources.files import BINARY_FILES, Location, literal_path, url_decoded
-from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, is_utf8, spark_type
+from tablewake.session import as_lookup, run_concurrently, spread
+from tablewake.sources.files import BINARY_FILES, FoundFile, Location, literal_path, url_decoded
+from tablewake.sources.formats import ROW_BITS
+from tablewake.sources.landing import COMPLETION_MARKER, TABLE_FOLDERS
+from tablewake.sources.manifest import DELIMITED_FORMAT, MANIFEST_NAME, Dialect, is_utf8
+from tablewake.sources.zone_columns import FOLDER, KEY, Family
 
 FILES_SCHEMA = "folder string, file_name string, landed_at timestamp_ntz, file_text string"
-FOLDER = "__folder__"
-KEY = "__key__"
+IS_PART = "contains(file_name, '/')"
 
-# One relation holds the columns of all tables in the zone, which only suits tables that share most of them.
-MAX_ZONE_COLUMNS = 1000
+_BATCH_NAME = "substring_index(file_name, '/', 1)"
+_BATCH_PATHS = f"{TABLE_FOLDERS}/[0-9]*"
+# Parts are in the order of the first number in their names. Spark's own also count the files of each task.
+_PART_NUMBER = """zeroifnull(try_cast(regexp_extract(file_name, '/[^0-9]*([0-9]{1,6})') AS BIGINT)) * 1000
+                  + zeroifnull(try_cast(regexp_extract(file_name, '/.*[-.]c([0-9]{3})[.]') AS BIGINT))"""
 _LINES_PER_BLOCK = 2000
 
 _MANIFEST = """
@@ -51,49 +54,58 @@ _MANIFEST = """
                                     EscapeCharacter: string, NullValue: string>"""
 
 
-@dataclass(frozen=True)
-class ZoneColumn:
-    name: str
-    data_type: DataType = StringType()
-    is_key_somewhere: bool = False
-
-
 def _data_files(reader: DataFrameReader | DataStreamReader, root: str, encoding: str) -> DataFrame:
-    listing = reader.format("binaryFile").schema(BINARY_FILES).load(f"{literal_path(root.rstrip('/'))}/*")
+    files_and_parts = f"{literal_path(root.rstrip('/'))}/{{{TABLE_FOLDERS},{_BATCH_PATHS}/[^._]*}}"
+    listing = reader.format("binaryFile").schema(BINARY_FILES).load(files_and_parts)
+    name, parent, grandparent = (F.expr(url_decoded(f"split_part(_metadata.file_path, '/', -{n})")) for n in (1, 2, 3))
+    is_part = parent.rlike(r"\A[0-9]{20}\.")
     # Unlike decoding, a cast does not fail on a stray binary file.
     text = F.col("content").cast("string") if is_utf8(encoding) else F.decode("content", encoding)
     return listing.select(
-        F.expr(url_decoded("split_part(_metadata.file_path, '/', -2)")).alias("folder"),
-        F.expr(url_decoded("_metadata.file_name")).alias("file_name"),
+        F.when(is_part, grandparent).otherwise(parent).alias("folder"),
+        F.concat_ws("/", F.when(is_part, parent), name).alias("file_name"),
         wall_clock(F.col("modificationTime"), TimestampType()).alias("landed_at"),
         text.alias("file_text"),
     )
 
 
+def _as_files(spark: SparkSession, found: Iterable[tuple[FoundFile, str]]) -> DataFrame:
+    epoch = datetime(1970, 1, 1)
+    rows = ((*file.names[:2], epoch + timedelta(milliseconds=file.modified_at), text) for file, text in found)
+    return small_frame(spark, rows, FILES_SCHEMA)
+
+
 def read_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """The manifests under ``root`` as files. Spark's scans hide names that start with an underscore."""
     zone = Location(spark, root)
-    manifests = {name: zone / name / MANIFEST_NAME for name in zone.names()}
-    rows = (
-        (name, MANIFEST_NAME, datetime(1970, 1, 1) + timedelta(milliseconds=file.modified_at()), file.read_text())
-        for name, file in manifests.items()
-        if file.exists()
-    )
-    return small_frame(spark, rows, FILES_SCHEMA)
+    found = zone.find(f"{TABLE_FOLDERS}/{MANIFEST_NAME}")
+    texts = run_concurrently(spark, ((zone / "/".join(file.names)).read_text for file in found))
+    return _as_files(spark, zip(found, texts, strict=True))
 
 
 def read_zone_files(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
-    """The non-empty files directly inside the table folders under ``root``; ``landed_at`` is in UTC."""
-    return _data_files(spark.read, root, encoding).union(read_manifest_files(spark, root))
+    """The files in the table folders under ``root``, and the parts of complete batch folders. Times are in UTC.
+
+    A complete batch folder is also listed itself, as an empty file, so that it counts even if it has no rows.
+    """
+    zone = Location(spark, root)
+    whole = _as_files(spark, ((marker, "") for marker in zone.find(f"{_BATCH_PATHS}/{COMPLETION_MARKER}")))
+    # Spark's scans skip empty files.
+    empty = _as_files(spark, ((file, "") for file in zone.find(_BATCH_PATHS) if not file.size))
+    files = _data_files(spark.read, root, encoding).withColumn("batch", F.expr(_BATCH_NAME))
+    whole_batches = whole.selectExpr("folder", "file_name AS batch", "true AS is_whole")
+    files = files.join(whole_batches, ["folder", "batch"], "left")
+    files = files.where(f"is_whole OR NOT {IS_PART}").select(whole.columns)
+    return files.union(whole).union(empty).union(read_manifest_files(spark, root))
 
 
 def stream_zone_files(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
-    """The same files as they land, without the manifests."""
+    """Files and parts as they land, without the manifests."""
     return _data_files(spark.readStream, root, encoding)
 
 
 def zone_manifests(files: DataFrame) -> DataFrame:
-    """One row per folder whose manifest is a well-formed JSON object, with what it says and its ``loaded_at``."""
+    """One row per folder whose manifest is a well-formed JSON object, with what it says and its ``manifest_at``."""
     text = F.col("file_text")
     # The two spellings of the key list differ only in case, so one struct cannot hold both.
     parsed = files.where((F.col("file_name") == MANIFEST_NAME) & is_json_object(text)).select(
@@ -114,7 +126,7 @@ def zone_manifests(files: DataFrame) -> DataFrame:
     )
     manifests = parsed.select(
         "folder",
-        F.expr("landed_at AS loaded_at"),
+        F.expr("landed_at AS manifest_at"),
         F.expr("coalesce(stated.KeyColumns, respelled.keyColumns) AS key_columns"),
         F.expr("filter(coalesce(stated.SchemaDefinition.Columns, array()), c -> c.Name IS NOT NULL) AS declared"),
         F.expr(
@@ -133,93 +145,78 @@ def _dialect() -> tuple[Syntax, Patterns]:
 
 def classify_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """All files, with their folder's manifest if it has one, and ``__seq__`` for those that are batches."""
-    is_batch = "left(file_name, 20) RLIKE '[0-9]{20}' AND substring(file_name, 21) = '.' || extension"
+    is_batch = f"left(file_name, 20) RLIKE '[0-9]{{20}}' AND substring({_BATCH_NAME}, 21) = '.' || extension"
     seq = F.expr(f"CASE WHEN {is_batch} THEN try_cast(left(file_name, 20) AS BIGINT) END")
     return files.join(manifests, "folder", "left").withColumn(SEQ, seq)
 
 
 def batch_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The delimited batch files, each with its ``header``: the names of its fields, in order."""
+    """The delimited batch files, each with its ``header``: the names of its fields, in order.
+
+    A file without a header line has the declared columns, and a marker if its first record has one field more.
+    """
     syntax, patterns = _dialect()
     batches = classify_files(files, manifests).where(f"{SEQ} IS NOT NULL AND extension != 'parquet'")
-    line = F.col("first_line")
-    names = F.transform(split_fields(line, syntax, patterns), lambda name: unquote(name, syntax, patterns))
-    header = F.when(~F.col("has_header"), F.col("declared.Name")).when(line != "", names).otherwise(F.array())
     first_line = F.regexp_replace(F.substring_index("file_text", "\n", 1), r"\A\x{feff}|\r\z", "")
-    return batches.withColumn("first_line", first_line).withColumn("header", header).drop("first_line")
+    first = F.when(F.col("has_header"), first_line).otherwise(F.expr("regexp_extract(file_text, record_pattern)"))
+    fields, declared = split_fields(F.col("first"), syntax, patterns), F.col("declared.Name")
+    named = F.when(F.col("first") != "", F.transform(fields, lambda name: unquote(name, syntax, patterns)))
+    implied = F.when(F.size(fields) == F.size(declared) + 1, F.array_append(declared, MARKER)).otherwise(declared)
+    header = F.when(F.col("has_header"), named.otherwise(F.array())).otherwise(implied)
+    return batches.withColumn("first", first).withColumn("header", header).drop("first")
 
 
-def _lines(batches: DataFrame) -> DataFrame:
-    """Every line of the files as ``__raw__``, with its line number as ``__pos__``.
+def _records(batches: DataFrame, evenly: bool) -> DataFrame:
+    """Every record as ``__raw__``. Its ``__pos__`` counts lines, those in quotes aside, below the part's number.
 
-    Lines are spread in blocks, so that one long file is not left to one task.
+    To work ``evenly``, records are spread in blocks, so that one long file is not left to one task.
     """
     kept = [name for name in batches.columns if name != "file_text"]
     blocks = (
-        batches.select(*kept, F.expr(r"split(replace(file_text, '\r\n', '\n'), '\n') AS lines"))
+        batches.select(*kept, F.expr("regexp_extract_all(file_text, record_pattern) AS lines"))
         .withColumn("first_no", F.expr(f"explode(sequence(1, array_size(lines), {_LINES_PER_BLOCK}))"))
         .withColumn("lines", F.expr(f"slice(lines, first_no, {_LINES_PER_BLOCK})"))
+        .withColumn("first_pos", F.expr(f"shiftleft({_PART_NUMBER}, {ROW_BITS}) + first_no"))
     )
-    blocks = spread(blocks, "folder", SEQ, "first_no")
-    lines = blocks.selectExpr(*kept, "first_no", f"posexplode(lines) AS (offset, {RAW})")
-    return lines.selectExpr(*kept, f"BIGINT(first_no) + offset AS {POS}", RAW)
+    blocks = spread(blocks, "folder", SEQ, "first_pos") if evenly else blocks
+    lines = blocks.selectExpr("*", f"posexplode(lines) AS (offset, {RAW})")
+    records = lines.where(f"{RAW} != '' AND (first_no + offset > 1 OR NOT has_header)")
+    return records.selectExpr(*kept, f"first_pos + offset AS {POS}", RAW)
 
 
-def split_records(batches: DataFrame) -> DataFrame:
+def split_records(batches: DataFrame, evenly: bool = True) -> DataFrame:
     """One row per record of ``batch_files``, with its decoded ``fields``, ``is_whole`` and ``marker_text``.
 
-    A record is whole if it has as many fields as its header. A file without a marker column holds inserts.
+    A record is whole if it has as many fields as its header and closes its quotes. A file without a marker column
+    holds inserts.
     """
-    dialect = _dialect()
-    lines = _lines(batches.withColumns({"marker_at": _index_of(MARKER), "width": F.size("header")}))
-    records = lines.where(f"{RAW} != '' AND ({POS} > 1 OR NOT has_header)")
-    fields = F.transform(split_fields(F.col(RAW), *dialect), lambda field: decode_field(field, *dialect))
-    # Filters are not pushed through a generator, so later conditions cannot cause a line to be split again.
-    return records.withColumn("fields", F.explode(F.array(fields))).selectExpr(
-        "*",
-        "size(fields) = width AS is_whole",
-        f"IF(marker_at < 0, '{INSERT}', get(fields, marker_at)) AS marker_text",
-    )
+    syntax, patterns = _dialect()
+    records = _records(batches.withColumns({"marker_at": _index_of(MARKER), "width": F.size("header")}), evenly)
+
+    def decoded(fields: Column) -> Column:
+        is_broken = F.col(RAW).contains(syntax.quote) & F.exists(fields, lambda field: is_cut_off(field, syntax))
+        values = F.transform(fields, lambda field: decode_field(field, syntax, patterns))
+        return F.struct(values.alias("fields"), ((F.size(fields) == F.col("width")) & ~is_broken).alias("is_whole"))
+
+    # Filters are not pushed through a generator, so later conditions cannot cause a record to be split again.
+    only_element = F.transform(F.array(split_fields(F.col(RAW), syntax, patterns)), decoded)
+    split = records.select("*", F.inline_outer(only_element))
+    return split.withColumn("marker_text", F.expr(f"IF(marker_at < 0, '{INSERT}', get(fields, marker_at))"))
 
 
 def _index_of(name: str) -> Column:
     return (F.array_position("header", F.lit(name)) - 1).cast("int")
 
 
-def _common_type(name: str, type_names: Sequence[str]) -> DataType:
-    """The type that suits a column in every folder. Text always does."""
-    try:
-        common, *others = map(spark_type, type_names)
-        for other in others:
-            common = wider_type(name, common, other)
-        return common
-    except (DefinitionError, SchemaConflict, ValueError):
-        return StringType()
-
-
-def zone_columns(manifests: DataFrame, undeclared: Sequence[str] = ()) -> list[ZoneColumn]:
-    """The columns that any manifest declares or keys on, followed by the ``undeclared`` ones as text."""
-    mentions = """inline(concat(
-        transform(declared, (c, n) -> struct(c.Name AS name, c.DataType AS type, n AS place, false AS is_key)),
-        transform(array_compact(coalesce(key_columns, array())),
-                  k -> struct(k AS name, string(NULL) AS type, size(declared) AS place, true AS is_key))))"""
-    summary = manifests.selectExpr(mentions).groupBy("name")
-    summary = summary.agg(F.min("place"), F.collect_set("type"), F.bool_or("is_key"))
-    found = summary.orderBy("min(place)", "name").take(MAX_ZONE_COLUMNS + 1)
-    if len(found) > MAX_ZONE_COLUMNS:
-        raise SchemaConflict(f"the zone has over {MAX_ZONE_COLUMNS} columns; decode similar folders together")
-    columns = {name: ZoneColumn(name, _common_type(name, types), is_key) for name, _, types, is_key in found}
-    return [*columns.values(), *(ZoneColumn(name) for name in undeclared if name not in columns)]
-
-
-def decode_records(batches: DataFrame, columns: Sequence[ZoneColumn]) -> DataFrame:
-    """The records of ``batch_files`` as typed rows, bound by header name and checked by their own manifest.
-
-    Besides ``columns`` and the marker, a row has ``__folder__``, ``__seq__``, ``__pos__`` (its line),
+def decode_records(batches: DataFrame, family: Family) -> DataFrame:
+    """A family's records in ``batch_files`` as typed rows, bound by header name and checked by their own manifest.
+
+    Besides its columns and the marker, a row has ``__folder__``, ``__seq__``, ``__pos__`` (its line),
     ``__raw__``, ``__key__`` (the values of its folder's key, as text) and ``__reason__``. The reason is null
     for a usable record, and otherwise the first that fits of ``field_count``, ``bad_type``, ``null_key``,
     ``bad_marker`` and ``null_required``.
     """
+    columns = list(family.columns.values())
     numbers = range(len(columns))
     # What a column means in a file is worked out once per file, and named by the column's number.
     per_file = {}
@@ -230,13 +227,13 @@ def decode_records(batches: DataFrame, columns: Sequence[ZoneColumn]) -> DataFra
         per_file[f"required_{n}"] = F.array_contains(required, wanted.name)
         per_file[f"key_{n}"] = F.array_contains("key_columns", wanted.name)
     records = (
-        split_records(batches.withColumns(per_file))
+        split_records(batches.where(F.col("folder").isin(family.folders)).withColumns(per_file))
         .withColumns({f"text_{n}": F.expr(f"get(fields, at_{n})") for n in numbers})
         .withColumns({f"value_{n}": parse_field(F.col(f"text_{n}"), columns[n].data_type) for n in numbers})
     )
 
     typed = [n for n in numbers if columns[n].data_type != StringType()]
-    keys = sorted((n for n in numbers if columns[n].is_key_somewhere), key=lambda n: columns[n].name)
+    keys = sorted((n for n in numbers if columns[n].is_key), key=lambda n: columns[n].name)
     marker = F.col("marker_text")
     reason = first_reason(
         field_count=~F.col("is_whole"),
@@ -248,7 +245,7 @@ def decode_records(batches: DataFrame, columns: Sequence[ZoneColumn]) -> DataFra
     key_values = [F.expr(f"IF(key_{n}, string(value_{n}), NULL)").alias(columns[n].name) for n in keys]
     return records.select(
         F.col("folder").alias(FOLDER),
-        *(F.col(f"value_{n}").alias(columns[n].name) for n in numbers),
+        *(F.col(f"value_{n}").alias(columns[n].label) for n in numbers),
         F.when(F.size("key_columns") > 0, F.to_json(F.struct(*key_values)) if keys else F.lit("")).alias(KEY),
         SEQ,
         POS,

@@ -1,12 +1,13 @@
 """Ingesting the delimited files of many landing folders as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewake.functions.columns import POS, RAW, SEQ
 from tablewake.operators.schema import empty_frame
 from tablewake.operators.zone_audit import count_records
-from tablewake.session import materialize
+from tablewake.session import as_lookup, materialize
 from tablewake.sinks.replica import QUARANTINE
 from tablewake.sinks.store import Store, Stored
 from tablewake.sources.text_zone import batch_files, split_records
@@ -15,15 +16,25 @@ from tablewake.streaming.deliveries import Delivery, Trigger, for_each_delivery
 RECORDS = "records"
 LEDGER = "ledger"
 
+_FILE = ["folder", "file_name"]
+_KEPT_COLUMNS = {
+    RECORDS: ("folder", SEQ, POS, "marker_text", "header", "fields"),
+    QUARANTINE: ("folder", SEQ, POS, RAW),
+}
 
-def _decoded_tables(batches: DataFrame) -> dict[str, DataFrame]:
-    records = split_records(batches)
-    place = ["folder", SEQ, POS]
-    return {
-        RECORDS: records.where("is_whole").select(*place, "marker_text", "header", "fields"),
-        QUARANTINE: records.where("NOT is_whole").select(*place, RAW),
-        LEDGER: count_records(batches, records),
-    }
+
+def _decoded(batches: DataFrame) -> DataFrame:
+    raw_if_malformed = F.when(~F.col("is_whole"), F.col(RAW)).alias(RAW)
+    records = split_records(batches, evenly=False)
+    return records.select(*_KEPT_COLUMNS[RECORDS], "file_name", "is_whole", raw_if_malformed)
+
+
+def _unseen(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that the ledger lacks, each once. They are told by name, so texts move only if a file came twice."""
+    listed = files.groupBy(*_FILE).count().join(ledger.selectExpr(*_FILE, "true AS is_seen"), _FILE, "left")
+    irregular = as_lookup(listed.where("is_seen OR count > 1"))
+    repeated = files.join(irregular.where("is_seen IS NULL"), _FILE, "left_semi").dropDuplicates(_FILE)
+    return files.join(irregular, _FILE, "left_anti").union(repeated)
 
 
 def ingest_files(
@@ -35,21 +46,28 @@ def ingest_files(
     - ``quarantine``: the raw text of records with the wrong number of fields.
     - ``ledger``: one row per ingested file, with its ``count_records``.
 
-    The three grow in one commit, and a file that the ledger lists is never ingested again.
+    A file is decoded once for all three. They grow in one commit, and a file that the ledger lists is
+    never ingested again.
     """
     spark = files.sparkSession
     store = Store(spark, target)
     manifests = materialize(manifests)
     if not store.version().number:
-        tables = _decoded_tables(batch_files(empty_frame(spark, files.schema), manifests))
-        store.save(**{name: Stored.empty(rows.schema) for name, rows in tables.items()})
+        nothing = _decoded(batch_files(empty_frame(spark, files.schema), manifests))
+        tables = {name: Stored.empty(nothing.schema).select(*kept) for name, kept in _KEPT_COLUMNS.items()}
+        store.save(**tables, **{LEDGER: Stored.empty(count_records(nothing, nothing).schema)})
 
     def ingest(delivery: Delivery) -> None:
         parent = store.version()
-        if not delivery.is_in(parent):
-            # A source may repeat a file within one delivery, where the ledger cannot see it yet.
-            batches = batch_files(delivery.rows.dropDuplicates(["folder", "file_name"]), manifests)
-            unseen = batches.join(store.read(LEDGER, parent), ["folder", SEQ], "left_anti")
-            store.commit(store.prepare(parent, append=_decoded_tables(unseen), **delivery.progress))
+        if delivery.is_in(parent):
+            return
+        batches = batch_files(_unseen(delivery.rows, store.read(LEDGER, parent)), manifests)
+        whole, malformed = store.write_divided(_decoded(batches), F.col("is_whole"))
+        tables = {
+            RECORDS: whole.select(*_KEPT_COLUMNS[RECORDS]),
+            QUARANTINE: malformed.select(*_KEPT_COLUMNS[QUARANTINE]),
+            LEDGER: count_records(batches, store.scan(whole + malformed)),
+        }
+        store.commit(store.prepare(parent, append=tables, **delivery.progress))
 
     return for_each_delivery(files, ingest, checkpoint, trigger)

@@ -14,13 +14,14 @@ from tablewake.functions.json_text import is_json_object
 from tablewake.operators.markers import mark_upserts
 from tablewake.operators.zone_audit import audit_sequences
 from tablewake.plans.consume import apply_landing
-from tablewake.plans.text_zone import ACCEPTED, PROGRESS, apply_zone, read_zone, screen_zone
-from tablewake.sinks.publish import append_batch_csv
+from tablewake.plans.text_zone import ACCEPTED, apply_zone, read_zone, screen_zone
+from tablewake.sinks.publish import FLAT_LAYOUT, append_batch_csv, reseed
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sources.batches import read_landing_csv
 from tablewake.sources.files import numbered
 from tablewake.sources.manifest import Dialect, Manifest
-from tablewake.sources.text_zone import FILES_SCHEMA, FOLDER, read_zone_files, zone_manifests
+from tablewake.sources.text_zone import FILES_SCHEMA, read_zone_files, zone_manifests
+from tablewake.sources.zone_columns import FOLDER
 from tests.support import KEY, bag, configured, day
 
 MANIFEST = {
@@ -98,13 +99,13 @@ def test_a_zone_gives_the_same_replica_and_continues_per_folder(spark, path, tar
     write_folder(Path(path, "a b+c"), BATCHES[:2])
     write_folder(Path(path, "a b+c"), BATCHES[3:], first=4)
     write_folder(Path(path, "keyless"), [BATCHES[0], BATCHES[0], BATCHES[2]], {**MANIFEST, "KeyColumns": []})
-    replica = apply_zone(read_zone_files(spark, path), target, ["seqNum"])
-    assert bag(replica.store.read(PROGRESS).drop("loaded_at")) == bag([("a b+c", 2), ("keyless", 3)])
+    replica = apply_zone(read_zone_files(spark, path), target)
+    assert bag(replica.progress().drop("loaded_at")) == bag([("a b+c", 2), ("keyless", 3)])
 
     write_folder(Path(path, "a b+c"), BATCHES[2:3], first=3)
     for _ in range(2):
-        replica = apply_zone(read_zone_files(spark, path), target, ["seqNum"])
-    assert bag(replica.store.read(PROGRESS).drop("loaded_at")) == bag([("a b+c", 5), ("keyless", 3)])
+        replica = apply_zone(read_zone_files(spark, path), target)
+    assert bag(replica.progress().drop("loaded_at")) == bag([("a b+c", 5), ("keyless", 3)])
     assert bag(replica.read().where(f"{FOLDER} = 'a b+c'").select("area", "id", "name", "seqNum")) == CONTACTS
     assert replica.read().where(f"{FOLDER} = 'keyless'").count() == 6
     assert bag(replica.quarantine().select(REASON)) == REASONS + bag(zip(["needs_key"] * 2))
@@ -121,6 +122,45 @@ def test_a_reloaded_folder_is_rebuilt_while_the_others_carry_on(spark, target):
     assert bag(replica.read().select(FOLDER, "id")) == bag([("a", 2), ("a", 9), ("b", 7), ("b", 8)])
 
 
+@pytest.mark.parametrize("flat", [False, True])
+def test_a_zone_that_the_library_wrote_is_applied_from_disk_and_follows_a_reload(spark, path, target, flat):
+    rows = spark.range(0, 100, numPartitions=3).selectExpr("id % 40 AS id", r"'line\n' || id AS name")
+    with configured(spark, {FLAT_LAYOUT: flat}):
+        for name, dialect in zip(("headed", "bare"), DIALECTS[::2], strict=True):
+            for batch in (rows.limit(0), mark_upserts(rows)):
+                append_batch_csv(batch, f"{path}/{name}", Manifest.delimited(rows.schema, KEY, dialect))
+    unfinished = Path(path, "headed", f"{numbered(5 if flat else 3)}.csv")
+    unfinished.mkdir()
+    (unfinished / "part-0.csv").write_text("id,name\n1,too early")
+    replicas = apply_zone(read_zone_files(spark, path), target)
+    last = bag((n % 40, f"line\n{n}") for n in range(60, 100))
+    assert bag(replicas.read().select("id", "name")) == last + last and replicas.quarantine().isEmpty()
+
+    reseed(spark.sql("SELECT 'now text' AS id"), f"{path}/bare", KEY)
+    replicas = apply_zone(read_zone_files(spark, path), target)
+    assert bag(replicas.read("headed").select("id", "name")) == last
+    assert bag(replicas.read().where(f"{FOLDER} = 'bare'").select("id")) == bag([("now text",)])
+
+
+def test_any_header_name_becomes_a_column_and_an_unclosed_quote_is_quarantined(spark, path, target):
+    write_folder(Path(path, "contacts"), ['area,id,Name,__seq__,a.b\nN,1,x,y,z\nN,2,x,y,"cut off'])
+    replicas = apply_zone(read_zone_files(spark, path), target)
+    (row,) = replicas.read().collect()
+    assert row[:7] == ("contacts", "N", 1, None, "x", "y", "z")
+    assert bag(replicas.quarantine().select(RAW)) == bag([('N,2,x,y,"cut off',)])
+
+
+def test_a_zone_may_have_any_number_of_columns(spark):
+    manifest, files = json.dumps({"keyColumns": KEY, "FileFormat": "DelimitedText"}), []
+    for table in range(11):
+        names = ",".join(f"c{table}_{n}" for n in range(95))
+        files += [(f"t{table}", "_metadata.json", day(1), manifest)]
+        files += [(f"t{table}", f"{numbered(1)}.csv", day(1), f"id,{names}\n7,{names}")]
+    records = read_zone(small_frame(spark, files, FILES_SCHEMA))
+    assert len(records.columns) > 1000
+    assert bag(records.select(FOLDER, "id", "c10_94").dropna()) == bag([("t10", "7", "c10_94")])
+
+
 def test_screening_puts_every_record_in_exactly_one_table(spark, path, target):
     write_folder(Path(path, "contacts"), BATCHES)
     Path(path, "contacts", "stray.zip").write_bytes(b"\xff\xfe\x00")
@@ -174,7 +214,7 @@ def test_written_text_is_plain_where_it_can_be(spark, path):
 
 
 def test_one_plan_decodes_every_dialect(spark):
-    texts, files = awkward_texts([]), []
+    texts, files = awkward_texts(["\n", "\r", "\r\n"]), []
     schema = small_frame(spark, [], "text string, id int").schema
     for n, dialect in enumerate(DIALECTS):
         escaped = {ord(special): dialect.escape + special for special in (dialect.quote, dialect.escape)}
