@@ -136,3 +136,19 @@ def match_registry(tables: DataFrame, columns: DataFrame, registry: DataFrame) -
         *COLUMN_IDENTITY, "data_type", "entry_id", "unique_key IS TRUE AS unique_key", "'removed' AS outcome"
     )
     return live.union(removed)
+
+
+def with_key_choices(registry: DataFrame, choices: DataFrame) -> DataFrame:
+    """The registry after users' choices, with each entry's ``outcome``: ``set``, ``cleared`` or ``kept``.
+
+    A choice has ``connection_name``, ``object_name`` and the list ``key_columns``. It replaces all flags of that
+    table, so an empty list clears them. Choices for the same table combine, and other tables keep their flags.
+    """
+    table = COLUMN_IDENTITY[:2]
+    names = choices.select(*table, F.explode_outer("key_columns").alias("name"))
+    chosen = names.groupBy(*table).agg(F.collect_set("name").alias("chosen"))
+    flag = F.expr("IF(chosen IS NULL, unique_key, array_contains(chosen, column_name) IS TRUE)")
+    was_set = F.expr("unique_key IS TRUE")
+    outcome = F.when(flag & ~was_set, "set").when(was_set & ~flag, "cleared").otherwise("kept")
+    entries = registry.join(chosen, table, "left").withColumn("outcome", outcome).withColumn("unique_key", flag)
+    return entries.select(*registry.columns, "outcome")

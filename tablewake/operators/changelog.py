@@ -16,13 +16,16 @@ from tablewake.functions.columns import (
     INSERT,
     MARKER,
     UPDATE,
+    UPSERT,
     all_quoted,
     column,
     data_columns,
+    quoted,
     row_of,
 )
 from tablewake.operators.apply import apply_changes, latest_per_key
-from tablewake.operators.markers import blank_deletes, mark
+from tablewake.operators.compare import NEW, OLD, pair_marker
+from tablewake.operators.markers import as_expression, blank_deletes, mark
 
 Position = int | str
 
@@ -32,7 +35,8 @@ class LogFormat:
     """Which columns of a log are not table data, and what its operation codes mean.
 
     ``sequence`` orders the entries of one transaction; it may be ``None`` if no key changes twice in one.
-    Entries whose code is not in ``op_codes``, such as the before images of updates, are ignored.
+    Entries whose code is not in ``op_codes`` are ignored. That includes the old rows of updates, whose code is
+    ``before_image``; only a ``LogView`` makes use of those.
     """
 
     position: str = "start_lsn"
@@ -41,11 +45,17 @@ class LogFormat:
     committed: str | None = "committed_at"
     op_codes: Mapping[str | int, int] = field(default_factory=lambda: {"I": INSERT, "U": UPDATE, "D": DELETE})
     other: Sequence[str] = ()
+    before_image: str | int | None = None
 
     @property
     def order(self) -> list[str]:
         return [name for name in (self.position, self.sequence) if name]
 
+    @property
+    def strict_order(self) -> list[str]:
+        """Where entries can share their place in ``order``, as an update's two images do, their codes rank them."""
+        return self.order if self.before_image is None else [*self.order, self.operation]
+
     @property
     def marker(self) -> Column:
         """The entry's operation as a landing marker."""
@@ -61,7 +71,7 @@ class LogFormat:
 
 
 DEFAULT_FORMAT = LogFormat()
-# The columns and operation codes of a database's own capture tables. Code 3 is an update's before image.
+# The columns and operation codes of a database's own capture tables.
 CAPTURE_TABLE_FORMAT = LogFormat(
     position="__$start_lsn",
     sequence="__$seqval",
@@ -69,9 +79,25 @@ CAPTURE_TABLE_FORMAT = LogFormat(
     committed=None,
     op_codes={1: DELETE, 2: INSERT, 4: UPDATE},
     other=("__$end_lsn", "__$update_mask", "__$command_id"),
+    before_image=3,
 )
 
 
+@dataclass(frozen=True)
+class LogView:
+    """Chosen ``columns``, keys included, of the rows that meet a ``condition``. ``None`` chooses all."""
+
+    columns: Sequence[str] | None = None
+    condition: Column | str | None = None
+
+    @property
+    def includes(self) -> Column:
+        return F.lit(True) if self.condition is None else as_expression(self.condition)
+
+    def of(self, table: DataFrame) -> DataFrame:
+        return table.where(self.includes).select(*all_quoted(self.columns or table.columns))
+
+
 def position_literal(position: Position) -> Column:
     return F.lit(bytes.fromhex(position) if isinstance(position, str) else position)
 
@@ -125,7 +151,7 @@ def last_changes(
     form: LogFormat = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Each key's last entry in the range. Unlike net changes, these are right whatever the table held before."""
-    return latest_per_key(all_changes(log, from_lsn, to_lsn, form), keys, form.order)
+    return latest_per_key(all_changes(log, from_lsn, to_lsn, form), keys, form.strict_order)
 
 
 def net_changes(
@@ -141,7 +167,7 @@ def net_changes(
     to a delete if it is last deleted, and otherwise to an update.
     """
     entries = mark(all_changes(log, from_lsn, to_lsn, form), form.marker)
-    last = latest_per_key(entries, keys, form.order, __first__=F.min_by(MARKER, row_of(form.order)))
+    last = latest_per_key(entries, keys, form.strict_order, __first__=F.min_by(MARKER, row_of(form.strict_order)))
     is_new, is_gone = F.col("__first__") == INSERT, F.col(MARKER) == DELETE
     net = F.when(is_new, form.code_of(INSERT)).when(is_gone, form.code_of(DELETE)).otherwise(form.code_of(UPDATE))
     return last.where(~(is_new & is_gone)).withColumn(form.operation, net).drop("__first__", MARKER)
@@ -173,6 +199,30 @@ def log_to_markers(
     return blank_deletes(marked.select(*all_quoted([*form.table_columns(log), *keep]), MARKER), [*keys, *keep])
 
 
+def view_changes(log: DataFrame, keys: Sequence[str], view: LogView, form: LogFormat = DEFAULT_FORMAT) -> DataFrame:
+    """The log's net effect on a view, as landing rows: rows that enter it are inserts, and rows that leave it deletes.
+
+    A key's first entry shows its old row and its last entry the new one, so the table itself is not needed, and
+    changes that the view does not show are left out. In a log without before images the old row is unknown; every
+    changed key then gets an upsert or a delete.
+    """
+    names = view.columns or form.table_columns(log)
+    is_new = form.marker.isin(INSERT, UPDATE)
+    is_old = (form.marker == DELETE) | (column(form.operation) == form.before_image)
+    image, place = F.when(view.includes, row_of(names)), row_of(form.strict_order)
+    pairs = (
+        log.where(is_old | is_new)
+        .groupBy(*all_quoted(keys))
+        .agg(F.min_by(F.when(is_old, image), place).alias(OLD), F.max_by(F.when(is_new, image), place).alias(NEW))
+    )
+    if form.before_image is None:
+        marker = F.expr(f"IF({NEW} IS NULL, {DELETE}, {UPSERT})")
+    else:
+        marker = F.when(F.coalesce(OLD, NEW).isNotNull(), pair_marker(pairs))
+    values = (quoted(name) if name in keys else f"{NEW}.{quoted(name)}" for name in names)
+    return pairs.select(*values, marker.alias(MARKER)).where(f"{MARKER} IS NOT NULL")
+
+
 def fold_log(table: DataFrame, log: DataFrame, keys: Sequence[str], form: LogFormat = DEFAULT_FORMAT) -> DataFrame:
     """The table after all entries of the log: each key's last entry decides."""
     return apply_changes(table, log_to_markers(last_changes(log, keys, form=form), keys, form), keys)

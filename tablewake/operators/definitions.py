@@ -21,16 +21,22 @@ DEFINITION_SCHEMA = """
     def_id bigint, project_name string, connection_name string, query_name string, base_query string,
     unique_keys string, timestamp_keys string, change_detection_mode string, change_detection_code string,
     next_file_sequence bigint, saved_cursor string, active boolean, created_at timestamp_ntz"""
-# Log-based definitions also say how to ask for the newest position, the whole table and its log.
-LOG_QUERY_COLUMNS = "query_new_lsn string, query_full string, query_incremental string"
+# Log-based definitions also say how to ask for the newest position, the whole table and its log,
+# and which of the log's entries and columns to publish.
+LOG_QUERY_COLUMNS = """
+    query_new_lsn string, query_full string, query_incremental string, log_reading string, log_columns array<string>"""
 
 
 @dataclass(frozen=True)
 class MirrorSpec:
     """One decoded definition. ``keys`` and ``stamps`` are ``None`` where their stored text is unreadable.
 
-    In the mode ``change_log``, ``changes_query`` selects the log. ``position_query`` gives one row with the
-    position up to which it is complete and, optionally, the position up to which it has been pruned.
+    Queries, and the ``condition`` that tells updates from inserts, are in the source's own dialect.
+
+    In the mode ``change_log``, ``position_query`` gives one row with the log's newest position and, optionally, its
+    lowest available one; a mirror that stands below that is refused. ``changes_query`` selects the log, and may
+    narrow it by ``:saved_lsn`` and ``:new_lsn``. ``reading`` is that of ``LogChanges``. ``columns``, and here a
+    ``condition`` in Spark SQL, mirror only a ``LogView`` of the table.
     """
 
     name: str
@@ -48,6 +54,9 @@ class MirrorSpec:
     problems: Sequence[str] = ()
     position_query: str | None = None
     changes_query: str | None = None
+    reading: str | None = None
+    columns: Sequence[str] | None = None
+    project: str | None = None
 
     @classmethod
     def from_row(cls, row: Row) -> "MirrorSpec":
@@ -69,6 +78,9 @@ class MirrorSpec:
             problems=row.problems,
             position_query=optional.get("query_new_lsn"),
             changes_query=optional.get("query_incremental"),
+            reading=optional.get("log_reading"),
+            columns=optional.get("log_columns"),
+            project=row.project_name,
         )
 
     def to_row(self, def_id: int, project: str) -> tuple:
@@ -78,6 +90,7 @@ class MirrorSpec:
             *(json.dumps(list(self.keys)), json.dumps(list(self.stamps)), self.mode, self.condition),
             *(self.next_seq, self.cursor, self.active, None),
             *(self.position_query, self.changes_query and self.base_query, self.changes_query),
+            *(self.reading, self.columns),
         )
 
 

@@ -7,6 +7,7 @@ effect exactly once even in a table without a key.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from pyspark.sql.types import StructType
 from tablewake.errors import InvalidRows, MirrorError
 from tablewake.functions.columns import SEQ
 from tablewake.operators.conform import conform_batch
+from tablewake.session import run_concurrently
 from tablewake.sinks.replica import QUARANTINE, Replica
 from tablewake.sinks.store import Stored, Version
 from tablewake.sources.batches import read_batches
-from tablewake.sources.landing import Batch, LandingTable, LoadId, unbroken_run
-from tablewake.sources.manifest import Manifest
+from tablewake.sources.files import Location
+from tablewake.sources.landing import TABLE_FOLDERS, Batch, LandingTable, LoadId, table_path, unbroken_run
+from tablewake.sources.manifest import MANIFEST_NAME, Manifest
 
 
 @dataclass(frozen=True)
@@ -131,6 +134,16 @@ def apply_landing(
                 raise
 
 
+def apply_tables(spark: SparkSession, root: str, target: str) -> dict[str, ApplyStatus]:
+    """Apply every table of the zone at ``root``, side by side, to the replica of the same name under ``target``.
+
+    Tables may be Parquet or delimited, and of any size. For thousands of small ones, see ``plans.text_zone``.
+    """
+    names = [file.names[0] for file in Location(spark, root).find(f"{TABLE_FOLDERS}/{MANIFEST_NAME}")]
+    tasks = (partial(apply_landing, spark, table_path(root, name), table_path(target, name)) for name in names)
+    return dict(zip(names, run_concurrently(spark, tasks), strict=True))
+
+
 def apply_batches(changes: DataFrame, target: str, keys: Sequence[str]) -> Version:
     """Apply change rows that are kept in a table, not in files, to the replica at ``target``.
 

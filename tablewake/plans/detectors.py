@@ -16,24 +16,26 @@ source that keeps committing while its ranges are read in parallel therefore los
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewake.errors import DefinitionError, LogExpired, MirrorError
-from tablewake.functions.columns import all_quoted
+from tablewake.functions.columns import MARKER, all_quoted, require_columns
 from tablewake.functions.stamps import format_cursor, parse_cursor
 from tablewake.operators.changelog import (
     DEFAULT_FORMAT,
     LogFormat,
+    LogView,
     Position,
     entries_between,
     last_changes,
     log_to_markers,
     net_changes,
     newest_position,
+    view_changes,
 )
 from tablewake.operators.compare import diff_snapshots, refusing_repeats, rows_not_held
 from tablewake.operators.extract import (
@@ -46,6 +48,7 @@ from tablewake.operators.extract import (
 from tablewake.operators.markers import mark_by_condition, mark_by_modified, mark_only_insert, mark_upserts
 from tablewake.plans.consume import apply_landing
 from tablewake.sinks.replica import Replica
+from tablewake.sources.database import Maxima
 from tablewake.sources.landing import LandingTable
 
 Cursor = str | int | None
@@ -61,6 +64,14 @@ class SyncContext:
     is_first: bool
     cursor: Cursor
     keys_enforced: bool = False
+    maxima: Maxima | None = None
+
+    def newest(self, rows: DataFrame, stamps: Sequence[str], expected_from: datetime | None = None) -> datetime | None:
+        """The newest stamp: that of the whole source if it can tell its ``maxima``, or else that of ``rows``."""
+        if not (self.maxima and stamps):
+            return take_cursor(rows, stamps, expected_from)
+        require_columns(rows, stamps, "timestamp")
+        return take_cursor(self.maxima(stamps), stamps)
 
 
 @dataclass(frozen=True)
@@ -96,8 +107,9 @@ class FullLoad:
     def extract(self, source: DataFrame, context: SyncContext) -> Extract | None:
         if not context.is_first:
             return None
-        cursor = take_cursor(source, self.stamps) if self.stamps else None
-        return Extract(stamped_up_to(source, cursor, self.stamps), format_cursor(cursor), context.keys_enforced)
+        cursor = context.newest(source, self.stamps) if self.stamps else None
+        rows = stamped_up_to(source.drop(MARKER), cursor, self.stamps)
+        return Extract(rows, format_cursor(cursor), context.keys_enforced)
 
 
 @dataclass(frozen=True)
@@ -119,8 +131,8 @@ class AuditStamps:
             pending = mark_by_modified(changed_since(source, saved, self.created, self.modified), self.modified)
         else:
             pending = mark_only_insert(created_since(source, saved, self.created))
-        cursor = take_cursor(pending, stamps)
-        if saved and not cursor:
+        cursor = context.newest(pending, stamps)
+        if saved and (cursor is None or cursor <= saved):
             return None
         rows = stamped_up_to(pending, cursor, stamps)
         rows = _in_few_files(rows, context.keys, stamps) if saved else rows
@@ -143,7 +155,7 @@ class InclusiveStamps:
         saved = parse_cursor(context.cursor, round_up=True)
         pending = changed_since_inclusive(source, saved, self.stamps)
         marked = mark_only_insert(pending) if self.condition is None else mark_by_condition(pending, self.condition)
-        cursor = take_cursor(source, self.stamps, expected_from=saved)
+        cursor = context.newest(source, self.stamps, expected_from=saved)
         rows = _in_few_files(stamped_up_to(marked, cursor, self.stamps), context.keys, self.stamps)
         return Extract(rows, format_cursor(cursor), context.keys_enforced)
 
@@ -168,7 +180,7 @@ class Lookback:
         saved = parse_cursor(context.cursor)
         start = saved and saved - self.window
         candidates = changed_since_inclusive(source, start, self.stamps)
-        cursor = max(filter(None, [saved, take_cursor(candidates, self.stamps)]), default=None)
+        cursor = max(filter(None, [saved, context.newest(candidates, self.stamps)]), default=None)
         # A replica that lags behind could hide a row that has changed back to what the replica holds.
         apply_landing(source.sparkSession, context.landing.root.path, self.target)
         # A stored row can equal a candidate only if its stamps are as recent, so no others are joined.
@@ -190,7 +202,7 @@ class Comparison:
     baseline: DataFrame | None = None
 
     def extract(self, source: DataFrame, context: SyncContext) -> Extract:
-        cursor = format_cursor(take_cursor(source, self.stamps)) if self.stamps else context.cursor
+        cursor = format_cursor(context.newest(source, self.stamps)) if self.stamps else context.cursor
         if context.is_first:
             return Extract(source, cursor, context.keys_enforced)
         if not context.keys:
@@ -216,7 +228,7 @@ def _published_state(landing: LandingTable) -> Replica:
 
 @dataclass(frozen=True)
 class LogChanges:
-    """After a full load, the log entries above the saved position. A run without any publishes nothing.
+    """After a full load, the log entries above the saved position.
 
     ``reading`` says which entries are published:
 
@@ -227,6 +239,8 @@ class LogChanges:
 
     ``keep`` names log columns to publish as well. ``pruned_through`` is the position up to which the log has
     been pruned, and ``complete_through`` the one that the source vouches for, by default the newest entry's.
+    With a ``view``, only its net changes are published. A run without changes publishes nothing, or an empty batch
+    if ``skip_empty`` is off.
     """
 
     log: DataFrame
@@ -235,38 +249,49 @@ class LogChanges:
     keep: Sequence[str] = ()
     pruned_through: Position | None = None
     complete_through: Position | None = None
+    view: LogView | None = None
+    skip_empty: bool = True
 
     def _position_after(self, saved: Position | None) -> Position | None:
         stated = self.complete_through
-        reached = newest_position(self.log, saved, self.form) if stated is None else stated
-        return max((position for position in (saved, reached) if position is not None), key=_rank, default=None)
+        return later_position(saved, newest_position(self.log, saved, self.form) if stated is None else stated)
 
     def extract(self, source: DataFrame, context: SyncContext) -> Extract | None:
         if not context.is_first:
             return self.after(context.cursor, context.keys)
         position = self._position_after(self.pruned_through)
         rows = source.withColumns({name: F.lit(None).cast(self.log.schema[name].dataType) for name in self.keep})
-        return Extract(rows, position, context.keys_enforced)
+        return Extract(self.view.of(source) if self.view else rows, position, context.keys_enforced)
 
     def after(self, saved: Position | None, keys: Sequence[str]) -> Extract | None:
-        if self.pruned_through is not None and (saved is None or _rank(saved) < _rank(self.pruned_through)):
-            raise LogExpired(f"the log starts after {self.pruned_through}, but the mirror stands at {saved}")
+        require_unexpired(saved, self.pruned_through)
         position = self._position_after(saved)
-        if position == saved:
+        if position == saved and self.skip_empty:
             return None
-        entries = entries_between(self.log, saved, position, self.form)
+        entries = self.log.limit(0) if position == saved else entries_between(self.log, saved, position, self.form)
+        rows = view_changes(entries, keys, self.view, self.form) if self.view else self._marked(entries, keys)
+        return Extract(rows, position, one_row_per_key=self.reading != "all", skip_empty=self.skip_empty)
+
+    def _marked(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
         if self.reading == "net":
             entries = net_changes(entries, keys, form=self.form)
         elif self.reading == "last":
             entries = last_changes(entries, keys, form=self.form)
         elif self.reading != "all":
-            raise ValueError(f"unknown reading {self.reading!r}")
-        order = [name for name in self.form.order if name not in self.keep]
+            raise DefinitionError(f"unknown reading {self.reading!r}")
+        order = [name for name in self.form.strict_order if name not in self.keep]
         rows = log_to_markers(entries, keys, self.form, keep=[*self.keep, *order])
-        if self.reading == "all":
-            rows = rows.orderBy(*all_quoted(self.form.order))
-        return Extract(rows.drop(*order), position, one_row_per_key=self.reading != "all", skip_empty=True)
+        return (rows.orderBy(*all_quoted(self.form.strict_order)) if self.reading == "all" else rows).drop(*order)
 
 
 def _rank(position: Position) -> int | bytes:
     return bytes.fromhex(position) if isinstance(position, str) else position
+
+
+def later_position(*positions: Position | None) -> Position | None:
+    return max((position for position in positions if position is not None), key=_rank, default=None)
+
+
+def require_unexpired(saved: Position | None, log_start: Position | None) -> None:
+    if log_start is not None and (saved is None or _rank(saved) < _rank(log_start)):
+        raise LogExpired(f"the log reaches back only to {log_start}, but the mirror stands at {saved}")

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewake.operators.catalog import COLUMN_IDENTITY, Catalog, captured_sources, match_registry, with_object_name
+from tablewake.operators.catalog import (
+    COLUMN_IDENTITY,
+    Catalog,
+    captured_sources,
+    match_registry,
+    with_key_choices,
+    with_object_name,
+)
 from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT, LogFormat
 from tablewake.operators.definitions import CHANGE_LOG
 from tablewake.operators.skew import number_rows
@@ -41,6 +48,14 @@ def refresh_registry(tables: DataFrame, columns: DataFrame, registry: DataFrame,
     return outcomes
 
 
+def choose_keys(registry: DataFrame, choices: DataFrame, target: str) -> DataFrame:
+    """Store ``registry`` with all choices taking effect at once; returns its stored rows, see ``with_key_choices``."""
+    store = Store(registry.sparkSession, target)
+    written = store.write(with_key_choices(registry, choices))
+    store.save(registry=written.select(*registry.columns))
+    return store.scan(written)
+
+
 def include_captured(
     control: ControlTable,
     catalog: Catalog,
@@ -51,12 +66,15 @@ def include_captured(
     """Add a log-based definition for every captured table that has a key and no definition yet.
 
     Returns the rows of ``captured_sources``. Each connection is its own project. ``log_table`` spells the
-    name of a table's log, given its schema and name.
+    name of a table's log, given its schema and name. A definition reads only the range of its log that is new to
+    it, and is refused once the log no longer reaches back to its position.
     """
     sources = materialize(captured_sources(catalog, registry, control.read()))
     names = [F.replace(part, F.lit('"'), F.lit('""')) for part in ("schema_name", "table_name")]
     whole_table = F.format_string('SELECT * FROM "%s"."%s"', *names)
-    newest_position = F.format_string(f'SELECT MAX("{form.position}") AS new_lsn FROM {log_table}', *names)
+    lsn = f'"{form.position}"'
+    positions = F.format_string(f"SELECT MAX({lsn}) AS new_lsn, MIN({lsn}) AS min_lsn FROM {log_table}", *names)
+    changes = F.format_string(f"SELECT * FROM {log_table} WHERE {lsn} > :saved_lsn AND {lsn} <= :new_lsn", *names)
     control.add(
         sources.where("outcome = 'added'").select(
             F.col("connection_name").alias("project_name"),
@@ -66,9 +84,9 @@ def include_captured(
             F.to_json("key_columns").alias("unique_keys"),
             F.lit("[]").alias("timestamp_keys"),
             F.lit(CHANGE_LOG).alias("change_detection_mode"),
-            newest_position.alias("query_new_lsn"),
+            positions.alias("query_new_lsn"),
             whole_table.alias("query_full"),
-            F.format_string(f"SELECT * FROM {log_table}", *names).alias("query_incremental"),
+            changes.alias("query_incremental"),
         )
     )
     return sources

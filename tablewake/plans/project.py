@@ -4,33 +4,36 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType
+from pyspark.sql import functions as F
 
-from tablewake.errors import DefinitionError, LogExpired, SchemaConflict
-from tablewake.functions.columns import require_columns, small_frame
-from tablewake.functions.stamps import format_cursor
+from tablewake.errors import DefinitionError, is_own_fault
+from tablewake.functions.columns import MARKER, UPDATE, require_columns, small_frame
+from tablewake.functions.stamps import format_cursor, parse_cursor
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
 from tablewake.operators.definitions import CHANGE_LOG, COMPARISON, CONDITION, ONLY_INSERT, MirrorSpec
-from tablewake.plans.detectors import Comparison, Cursor, Detector, InclusiveStamps, LogChanges, SyncContext
-from tablewake.plans.sync import sync_table
+from tablewake.plans.detectors import Comparison, Detector, Extract, InclusiveStamps, SyncContext
+from tablewake.plans.log_definitions import LOG_START, extract_from_log
+from tablewake.plans.sync import SyncRun, saved_cursor
 from tablewake.session import run_concurrently
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.publish import finish_interrupted, publish, publish_load, reload_manifest, stage
-from tablewake.sources.database import Source, scan_query
+from tablewake.sources.database import Source, marked_query, scan_query
 from tablewake.sources.landing import LandingTable, Receipt, table_path
+from tablewake.sources.ranges import ByKey
 
 logger = logging.getLogger(__name__)
 
+# One source for all definitions, or a source per connection name.
+Sources = Source | Mapping[str, Source]
+
 # No run can start with one of these. Other problems matter only once a run needs what they concern.
 FATAL_PROBLEMS = ("bad_keys", "bad_timestamps", "unknown_mode", "no_condition")
-
-# SQLSTATE classes that a definition's own SQL causes: cardinality, bad data, and syntax or access.
-_OWN_FAULTS = ("21", "22", "42")
+# The cursor of a table that was loaded without any stamp. An empty one would have it loaded again at every run.
+NO_STAMP_YET = format_cursor(datetime.min)
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,11 @@ class RunOutcome:
     error: Exception | None = None
 
 
-def _is_own_fault(error: Exception) -> bool:
-    if isinstance(error, DefinitionError | LogExpired | SchemaConflict | AnalysisException):
-        return True
-    return isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(_OWN_FAULTS)
+def source_of(spec: MirrorSpec, sources: Sources) -> Source:
+    source = sources.get(spec.connection) if isinstance(sources, Mapping) else sources
+    if source is None:
+        raise DefinitionError(f"unknown connection {spec.connection!r}")
+    return source
 
 
 def _query_detector(spec: MirrorSpec, baseline: DataFrame | None = None) -> Detector:
@@ -56,23 +60,35 @@ def _query_detector(spec: MirrorSpec, baseline: DataFrame | None = None) -> Dete
     if spec.mode == ONLY_INSERT:
         return InclusiveStamps(spec.stamps)
     if spec.mode == CONDITION and spec.condition:
-        return InclusiveStamps(spec.stamps, spec.condition)
+        return InclusiveStamps(spec.stamps, F.col(MARKER) == UPDATE)
     raise DefinitionError(f"{spec.name!r} needs the mode {COMPARISON}, {ONLY_INSERT}, or {CONDITION} with a condition")
 
 
+def _query_rows(spark: SparkSession, spec: MirrorSpec, source: Source, cursor: str | None, marked: bool) -> DataFrame:
+    """The base query's rows, and if they are to be ``marked``, the source's own verdict on the condition."""
+    has_condition = marked and spec.mode == CONDITION
+    sql = marked_query(source, spec.base_query, spec.condition) if has_condition else spec.base_query
+    since = None if spec.mode == COMPARISON else parse_cursor(cursor)
+    rows = scan_query(spark, source, sql, ByKey(spec.keys, spec.stamps, since))
+    require_columns(rows, spec.keys, "key")
+    return rows
+
+
 def sync_definition(spark: SparkSession, spec: MirrorSpec, source: Source, root: str) -> Receipt:
     """Sync one query-based definition without a control table. Its landing table keeps the state."""
-    rows = scan_query(spark, source, spec.base_query)
-    return sync_table(rows, table_path(root, spec.name), spec.keys, _query_detector(spec))
+    path, detector = table_path(root, spec.name), _query_detector(spec)
+    rows = _query_rows(spark, spec, source, saved_cursor(spark, path), marked=True)
+    return SyncRun(rows, path, spec.keys, maxima=source.maxima(spark, spec.base_query)).complete(detector)
 
 
 @dataclass(frozen=True)
 class _Runner:
     spark: SparkSession
-    sources: Source | Mapping[str, Source]
+    sources: Sources
     root: str
     baseline: Source | None
     form: LogFormat
+    skip_empty: bool
 
     def run(self, spec: MirrorSpec) -> RunOutcome:
         if not spec.active:
@@ -80,13 +96,7 @@ class _Runner:
         try:
             return RunOutcome(spec, "full" if spec.needs_full_load else "incremental", *self._sync(spec))
         except Exception as error:
-            return RunOutcome(spec, "rejected" if _is_own_fault(error) else "failed", error=error)
-
-    def _query(self, spec: MirrorSpec, sql: str) -> DataFrame:
-        source = self.sources.get(spec.connection) if isinstance(self.sources, Mapping) else self.sources
-        if source is None:
-            raise DefinitionError(f"unknown connection {spec.connection!r}")
-        return scan_query(self.spark, source, sql)
+            return RunOutcome(spec, "rejected" if is_own_fault(error) else "failed", error=error)
 
     def _sync(self, spec: MirrorSpec) -> tuple[LandingTable, Receipt | None]:
         if fatal := [problem for problem in spec.problems if problem in FATAL_PROBLEMS]:
@@ -94,81 +104,90 @@ class _Runner:
         if spec.problems:
             logger.warning("definition %d (%s): %s", spec.def_id, spec.name, ", ".join(spec.problems))
         landing = LandingTable(self.spark, table_path(self.root, spec.name))
-        last = finish_interrupted(landing)
-        if not spec.needs_full_load and last and (last.seq, last.notes.get("def_id")) == (spec.next_seq, spec.def_id):
-            # The previous run published this batch, and stopped before it could advance the control table.
-            return landing, last
-        if not spec.needs_full_load and spec.next_seq <= landing.last_seq():
-            raise DefinitionError(f"something else has written batch {spec.next_seq} or later to {landing.root.path}")
-
-        rows = self._query(spec, spec.base_query)
-        require_columns(rows, spec.keys, "key")
-        detector, cursor = self._detector(spec)
-        extract = detector.extract(rows, SyncContext(landing, spec.keys, spec.needs_full_load, cursor))
-        if extract is None:
-            return landing, None
-        manifest = reload_manifest(landing, rows, spec.keys)
-        notes = {"cursor": extract.cursor, "def_id": spec.def_id}
-        if spec.needs_full_load:
-            staged = stage(landing, extract.rows, manifest)
-            return landing, publish_load(landing, manifest, staged, extract.one_row_per_key, notes)
-        landing.ensure_manifest(manifest)
-        return landing, publish(landing, stage(landing, extract.rows), spec.next_seq, extract.one_row_per_key, notes)
-
-    def _detector(self, spec: MirrorSpec) -> tuple[Detector, Cursor]:
+        if not spec.needs_full_load and (recovered := _unrecorded_batch(spec, landing)):
+            return landing, recovered
+        extract = self._extract(spec, landing)
+        return landing, extract and _publish(spec, landing, extract)
+
+    def _extract(self, spec: MirrorSpec, landing: LandingTable) -> Extract | None:
+        source, is_first = source_of(spec, self.sources), spec.needs_full_load
         if spec.mode == CHANGE_LOG:
-            return self._log_detector(spec)
-        if spec.mode != COMPARISON:
-            return _query_detector(spec), spec.cursor
-        uses_baseline = self.baseline and not spec.needs_full_load
-        baseline = scan_query(self.spark, self.baseline, spec.base_query) if uses_baseline else None
-        return _query_detector(spec, baseline), None
-
-    def _log_detector(self, spec: MirrorSpec) -> tuple[Detector, Cursor]:
-        if not spec.keys:
-            raise DefinitionError("a change log can only be mirrored on a key")
-        log = self._query(spec, spec.changes_query)
-        require_columns(log, [*self.form.order, self.form.operation], "log")
-        stated = spec.position_query and self._query(spec, spec.position_query).first()
-        positions = (value.hex().upper() if isinstance(value, bytes | bytearray) else value for value in stated or ())
-        detector = LogChanges(log, form=self.form, **dict(zip(("complete_through", "pruned_through"), positions)))
-        if spec.needs_full_load:
-            return detector, None
-        try:
-            is_binary = log.schema[self.form.position].dataType == BinaryType()
-            return detector, bytes.fromhex(spec.cursor).hex().upper() if is_binary else int(spec.cursor)
-        except ValueError as error:
-            raise DefinitionError(f"cursor {spec.cursor!r} is not a position of this log") from error
+            return extract_from_log(self.spark, spec, source, self.form, self.skip_empty)
+        cursor = _stamp_cursor(spec)
+        rows = _query_rows(self.spark, spec, source, cursor, marked=not is_first)
+        uses_baseline = self.baseline and spec.mode == COMPARISON and not is_first
+        baseline = scan_query(self.spark, self.baseline, spec.base_query, ByKey(spec.keys)) if uses_baseline else None
+        context = SyncContext(landing, spec.keys, is_first, cursor, maxima=source.maxima(self.spark, spec.base_query))
+        return _query_detector(spec, baseline).extract(rows, context)
+
+
+def _stamp_cursor(spec: MirrorSpec) -> str | None:
+    """The stamp from which a definition's next run reads, if it goes by one."""
+    goes_by_stamps = spec.mode in (CONDITION, ONLY_INSERT) and not spec.needs_full_load
+    return spec.cursor if goes_by_stamps and spec.cursor != NO_STAMP_YET else None
+
+
+def _unrecorded_batch(spec: MirrorSpec, landing: LandingTable) -> Receipt | None:
+    """The batch of a run that stopped before it advanced the control table. Another writer's batch is an error."""
+    last = finish_interrupted(landing)
+    writer = last and last.notes.get("def_id")
+    if writer not in (None, spec.def_id):
+        raise DefinitionError(f"{landing.root.path} holds the rows of definition {writer}; rename one of the two")
+    if writer is not None and last.seq == spec.next_seq:
+        return last
+    if spec.next_seq <= landing.last_seq():
+        raise DefinitionError(f"something else has written batch {spec.next_seq} or later to {landing.root.path}")
+    return None
+
+
+def _publish(spec: MirrorSpec, landing: LandingTable, extract: Extract) -> Receipt | None:
+    require_columns(extract.rows, spec.keys, "key")
+    manifest = reload_manifest(landing, extract.rows, spec.keys)
+    notes = {"cursor": extract.cursor, "def_id": spec.def_id}
+    if spec.needs_full_load:
+        return publish_load(landing, manifest, stage(landing, extract.rows, manifest), extract.one_row_per_key, notes)
+    landing.ensure_manifest(manifest)
+    staged = stage(landing, extract.rows)
+    if extract.skip_empty and not staged.rows:
+        staged.draft.discard()
+        return None
+    return publish(landing, staged, spec.next_seq, extract.one_row_per_key, notes)
+
+
+def _new_cursor(spec: MirrorSpec, reached: str | int | None) -> str | None:
+    """A definition's cursor never moves back, and never becomes empty if the definition could go on from it."""
+    if spec.mode == CHANGE_LOG:
+        return LOG_START if reached is None else str(reached)
+    lowest = NO_STAMP_YET if spec.stamps or spec.mode == COMPARISON else None
+    return max(filter(None, [reached, _stamp_cursor(spec)]), key=parse_cursor, default=lowest)
 
 
 def _new_state(run: RunOutcome) -> tuple:
-    cursor = run.receipt.notes["cursor"]
-    if cursor is None and run.spec.mode == COMPARISON:
-        # A comparison needs no cursor, but a definition without one would be loaded in full every time.
-        cursor = format_cursor(datetime.now(UTC).replace(tzinfo=None))
-    return run.spec.def_id, run.spec.next_seq, run.receipt.last_seq + 1, None if cursor is None else str(cursor)
+    spec, receipt = run.spec, run.receipt
+    return spec.def_id, spec.next_seq, receipt.last_seq + 1, _new_cursor(spec, receipt.notes["cursor"])
 
 
 def sync_project(
     spark: SparkSession,
     control: ControlTable,
     project: str,
-    sources: Source | Mapping[str, Source],
+    sources: Sources,
     root: str,
     baseline: Source | None = None,
     form: LogFormat = DEFAULT_FORMAT,
+    skip_empty: bool = True,
 ) -> list[RunOutcome]:
     """Publish a batch for every active definition of a project, then advance the control table.
 
-    ``sources`` is one source for all, or a source per connection name. Each definition lands in the folder of
-    its name under ``root``. A definition without a sequence or cursor is loaded in full, which supersedes
-    whatever its folder held. ``baseline`` is the source as it was last published, for comparison
-    definitions whose earlier batches are no longer in the zone.
+    Each definition lands in the folder of its name under ``root``. One without a sequence or cursor is loaded in
+    full, which replaces whatever its folder held. ``baseline`` is the source as it was last published, for
+    comparison definitions whose earlier batches are no longer in the zone. ``form`` describes the sources' logs,
+    and a log-based definition without changes publishes nothing unless ``skip_empty`` is off.
 
     Definitions run side by side, and one that is rejected does not stop the others. If one fails for a
     reason outside itself, the others are still recorded, and then its error is raised.
     """
-    runner = _Runner(spark, sources, root, baseline, form)
+    runner = _Runner(spark, sources, root, baseline, form, skip_empty)
     by_folder = defaultdict(list)
     for spec in control.specs(project):
         by_folder[spec.name].append(spec)

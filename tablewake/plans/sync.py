@@ -5,6 +5,7 @@ that belongs to it, so a run that finds a published but unrecorded batch just re
 or sent twice, wherever the previous run stopped.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewake.errors import MirrorError
 from tablewake.functions.columns import require_columns
+from tablewake.functions.stamps import parse_cursor
 from tablewake.operators.changelog import DEFAULT_FORMAT, LogFormat
 from tablewake.plans.consume import ApplyOptions, apply_landing
 from tablewake.plans.detectors import AuditStamps, Cursor, Detector, Extract, LogChanges, Reading, SyncContext
 from tablewake.sinks.publish import StagedBatch, finish_interrupted, publish, publish_load, reload_manifest, stage
 from tablewake.sinks.replica import Replica
+from tablewake.sources.database import Maxima
 from tablewake.sources.files import Journal
 from tablewake.sources.landing import LandingTable, Receipt
 
+# The file in which other tools keep a landing table's cursor, and its one property.
+INHERITED_CURSOR = ("_current_timestamp.json", "current_timestamp")
+
 
 @dataclass(frozen=True)
 class SyncState:
@@ -52,11 +58,23 @@ def saved_cursor(spark: SparkSession, path: str) -> Cursor:
 
 
 def set_cursor(spark: SparkSession, path: str, cursor: Cursor) -> None:
-    """Continue from ``cursor``. This is how a landing table that another tool has filled is taken over."""
+    """Let the next sync continue from ``cursor``, after whatever batches the table has."""
     landing = LandingTable(spark, path)
     _StoredState(landing).save(SyncState(landing.last_seq(), cursor))
 
 
+def adopt_cursor(spark: SparkSession, path: str) -> None:
+    """Go on from the cursor that another tool left beside its batches. Without one, every row is sent next.
+
+    That tool's files stay as they are, and a table that already has a cursor of this library keeps it.
+    """
+    landing, (file_name, entry) = LandingTable(spark, path), INHERITED_CURSOR
+    if _StoredState(landing).value is None:
+        file = landing.root / file_name
+        cursor = json.loads(file.read_text()).get(entry) if file.exists() else None
+        set_cursor(spark, path, cursor if parse_cursor(cursor) else None)
+
+
 def request_restart(spark: SparkSession, path: str) -> None:
     """Clear the sequence and cursor. The next run then replaces all batches by a new full load."""
     _StoredState(LandingTable(spark, path)).save(_RESTART)
@@ -67,10 +85,20 @@ class SyncRun:
 
     Opening a run finishes whatever the previous one left undone. If that was a whole batch, its receipt is
     in ``recovered``. The next batch number is fixed at that moment, so of two runs that overlap one fails.
+
+    ``maxima`` lets a database find the cursor itself; see ``Source.maxima``. ``flat`` is that of ``publish``.
     """
 
-    def __init__(self, source: DataFrame, path: str, keys: Sequence[str], keys_enforced: bool = False):
-        self.source, self.keys, self.keys_enforced = source, keys, keys_enforced
+    def __init__(
+        self,
+        source: DataFrame,
+        path: str,
+        keys: Sequence[str],
+        keys_enforced: bool = False,
+        maxima: Maxima | None = None,
+        flat: bool | None = None,
+    ):
+        self.source, self.keys, self.keys_enforced, self.maxima, self.flat = source, keys, keys_enforced, maxima, flat
         self.landing = LandingTable(source.sparkSession, path)
         self._manifest = reload_manifest(self.landing, source, keys)
         finish_interrupted(self.landing)
@@ -99,7 +127,7 @@ class SyncRun:
 
     def extract(self, detector: Detector) -> Extract | None:
         is_first = self.state.last_seq == 0
-        context = SyncContext(self.landing, self.keys, is_first, self.state.cursor, self.keys_enforced)
+        context = SyncContext(self.landing, self.keys, is_first, self.state.cursor, self.keys_enforced, self.maxima)
         return detector.extract(self.source, context)
 
     def stage(self, extract: Extract) -> StagedBatch:
@@ -114,9 +142,9 @@ class SyncRun:
         if self._is_reload:
             # Saving the request again fails for all but one of the runs that have seen it.
             self._stored.save(_RESTART)
-            receipt = publish_load(self.landing, self._manifest, staged, extract.one_row_per_key, notes)
+            receipt = publish_load(self.landing, self._manifest, staged, extract.one_row_per_key, notes, self.flat)
         else:
-            receipt = publish(self.landing, staged, self._next_seq, extract.one_row_per_key, notes)
+            receipt = publish(self.landing, staged, self._next_seq, extract.one_row_per_key, notes, self.flat)
         self._next_seq = receipt.last_seq + 1
         return receipt
 
@@ -186,3 +214,18 @@ def mirror_table(
     sync_table(source, path, keys, detector, keys_enforced)
     apply_landing(spark, path, target, options=ApplyOptions(source.schema))
     return Replica(spark, target, keys)
+
+
+def continue_inherited(
+    source: DataFrame, path: str, target: str, detector: Detector = AuditStamps(), flat: bool | None = None
+) -> Replica:
+    """``mirror_table`` for a table that another tool has filled: keys, cursor and batch number come from its files.
+
+    Whatever types that tool guessed for its batches, the replica gets those of ``source``.
+    """
+    spark = source.sparkSession
+    keys = LandingTable(spark, path).required_manifest.keys
+    adopt_cursor(spark, path)
+    SyncRun(source, path, keys, flat=flat).complete(detector)
+    apply_landing(spark, path, target, options=ApplyOptions(source.schema))
+    return Replica(spark, target, keys)

@@ -11,15 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import quoted
+from tablewake.functions.stamps import parse_cursor
 from tablewake.operators.catalog import Catalog, discover_keys
 from tablewake.operators.definitions import CONDITION, MirrorSpec
 from tablewake.plans.detectors import AuditStamps, FullLoad
-from tablewake.plans.sync import SyncRun, request_restart
+from tablewake.plans.sync import SyncRun, request_restart, saved_cursor
 from tablewake.session import run_concurrently
 from tablewake.sinks.control import ControlTable
 from tablewake.sources.database import Source, scan_table
 from tablewake.sources.landing import LandingTable, Receipt, table_path
+from tablewake.sources.ranges import ByKey
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +49,13 @@ def primary_keys(catalog: Keys, tables: Sequence[str]) -> dict[str, list[str]]:
     return {name: found.get(name, []) for name in tables}
 
 
-def _scan(spark: SparkSession, source: Source, name: str, keys: Sequence[str]) -> DataFrame:
+def _open_run(spark: SparkSession, source: Source, name: str, path: str, split: ByKey, keys_enforced: bool) -> SyncRun:
     """An outdated catalog does not stop the rows from landing, but consumers will not be able to apply them."""
-    rows = scan_table(spark, source, name)
-    if missing := [key for key in keys if key not in rows.columns]:
+    rows = scan_table(spark, source, name, split)
+    if missing := [key for key in split.keys if key not in rows.columns]:
         logger.warning("%s lacks the key columns %s that the catalog names", name, missing)
-    return rows
+    maxima = source.maxima(spark, f"SELECT * FROM {source.relation(name)}")
+    return SyncRun(rows, path, split.keys, keys_enforced, maxima)
 
 
 def snapshot_tables(
@@ -72,11 +74,11 @@ def snapshot_tables(
     """
 
     def load(name: str, keys: list[str]) -> TableOutcome:
-        path, rows = table_path(root, name), _scan(spark, source, name, keys)
-        stamps = audit.stamps_of(rows)
+        path = table_path(root, name)
         if reload:
             request_restart(spark, path)
-        run = SyncRun(rows, path, keys, keys_enforced=isinstance(catalog, Catalog))
+        run = _open_run(spark, source, name, path, ByKey(keys), keys_enforced=isinstance(catalog, Catalog))
+        stamps = audit.stamps_of(run.source)
         run.complete(FullLoad(stamps))
         return TableOutcome(name, path, keys, stamps, run.landing.last_receipt())
 
@@ -98,10 +100,10 @@ def sync_tables(
 
     def sync(name: str) -> TableOutcome:
         keys = discovered[name] if name in discovered else list(manifests[name].keys)
-        path, rows = table_path(root, name), _scan(spark, source, name, keys)
-        is_primary_key = name in discovered and isinstance(catalog, Catalog)
-        receipt = SyncRun(rows, path, keys, keys_enforced=is_primary_key).complete(audit)
-        return TableOutcome(name, path, keys, audit.stamps_of(rows), receipt)
+        path = table_path(root, name)
+        split = ByKey(keys, [audit.created, audit.modified], parse_cursor(saved_cursor(spark, path)))
+        run = _open_run(spark, source, name, path, split, name in discovered and isinstance(catalog, Catalog))
+        return TableOutcome(name, path, keys, audit.stamps_of(run.source), run.complete(audit))
 
     return run_concurrently(spark, (partial(sync, name) for name in manifests))
 
@@ -117,13 +119,14 @@ def register_tables(
     """Add and return a definition for each loaded table that the project lacks, set to follow its load."""
 
     def definition(table: TableOutcome) -> MirrorSpec:
+        was_modified = f"{source.identifier(audit.modified)} IS NOT NULL"
         return MirrorSpec(
             name=table.name,
             base_query=f"SELECT * FROM {source.relation(table.name)}",
             keys=table.keys,
             stamps=table.stamps,
             mode=CONDITION,
-            condition=f"{quoted(audit.modified)} IS NOT NULL" if audit.modified in table.stamps else "false",
+            condition=was_modified if audit.modified in table.stamps else "1 = 0",
             connection=connection,
             next_seq=table.receipt and table.receipt.last_seq + 1,
             cursor=table.receipt and table.receipt.notes.get("cursor"),

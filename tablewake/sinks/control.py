@@ -43,9 +43,10 @@ class ControlTable:
         tables = (version or self.store.version()).tables
         return self.store.scan(tables.get(_TABLE) or Stored.empty(StructType.fromDDL(DEFINITION_SCHEMA)))
 
-    def specs(self, project: str) -> list[MirrorSpec]:
-        """The checked definitions of one project: one small record for each table that it mirrors."""
-        rows = check_definitions(self.read().where(F.col("project_name") == project)).collect()
+    def specs(self, project: str | None = None) -> list[MirrorSpec]:
+        """The checked definitions of one project, or of all: one small record for each mirrored table."""
+        chosen = self.read() if project is None else self.read().where(F.col("project_name") == project)
+        rows = check_definitions(chosen).collect()
         return sorted(map(MirrorSpec.from_row, rows), key=lambda spec: spec.def_id)
 
     def _last_id(self, version: Version) -> int:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, IntegralType, StructType
 
 from tablewake.errors import DefinitionError, MirrorError
 from tablewake.functions.columns import MARKER, POS, RAW, SEQ, all_quoted, column, data_columns
@@ -41,13 +41,15 @@ def _part_number(batches: Sequence[Batch]) -> str:
     return f"array_position(array({listed}), {url_decoded('_metadata.file_name')})"
 
 
-def _with_declared_integers(rows: DataFrame, declared: StructType) -> DataFrame:
-    """pandas stores an integer column as doubles in every batch in which it has a null."""
+def _with_declared_numbers(rows: DataFrame, declared: StructType) -> DataFrame:
+    """pandas stores decimals as doubles, and an integer column too in every batch in which it has a null."""
     doubles = {field.name for field in rows.schema if field.dataType == DoubleType()}
     for field in declared:
         if field.name in doubles and isinstance(field.dataType, IntegralType):
             value, refusal = column(field.name), F.raise_error(f"integer column {field.name!r} holds a fraction")
             rows = rows.withColumn(field.name, F.when(value % 1 != 0, refusal).otherwise(value.cast(field.dataType)))
+        elif field.name in doubles and isinstance(field.dataType, DecimalType):
+            rows = rows.withColumn(field.name, column(field.name).cast(field.dataType))
     return rows
 
 
@@ -77,7 +79,7 @@ def read_batches(
         if MARKER not in columns.names:
             tags.append(f"{form.insert_marker} AS {MARKER}")
         scan = form.scan([literal_path(batch.path) for batch in group], columns, is_ours, tags)
-        scans.append(_with_declared_integers(scan, schema) if schema else scan)
+        scans.append(_with_declared_numbers(scan, schema) if schema else scan)
 
     expected = [form.as_stored(schema)] if schema else []
     if not scans:

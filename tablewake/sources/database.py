@@ -1,49 +1,59 @@
 """Source systems: tables that Spark already has, or a relational database reached over JDBC."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import types as T
 
-from tablewake.errors import DefinitionError
-from tablewake.functions.columns import quoted
+from tablewake.functions.columns import INSERT, MARKER, UPDATE, quoted
+from tablewake.sources.ranges import ByKey, Partitioning, Split, even_cuts, range_predicates
 
+logger = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Read in parallel ranges of an integer column.
+# Given the names of columns, one row with the greatest value of each.
+Maxima = Callable[[Sequence[str]], DataFrame]
 
-    The ranges meet at ``cuts``. Without cuts, the span between the column's least and greatest value is
-    divided into ``ranges`` of equal width. If the values are unevenly spread, take the cuts from
-    ``operators.estimates.range_cuts``. Whatever the cuts, every row is in exactly one range.
+_CUTTABLE = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType, T.StringType, T.BinaryType)
+# Standard SQL for a text constant, a binary constant and the row after so many, and the databases that depart from it.
+_STANDARD_SQL = {"text": "'{}'", "backslash": "\\", "binary": "X'{}'", "row": "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY"}
+_DEPARTURES = {
+    "sqlserver": {"text": "N'{}'", "binary": "0x{}"},
+    "postgresql": {"binary": "decode('{}', 'hex')"},
+    "oracle": {"binary": "HEXTORAW('{}')"},
+    "mysql": {"backslash": "\\\\", "row": "LIMIT 1 OFFSET {}"},
+    "mariadb": {"backslash": "\\\\", "row": "LIMIT 1 OFFSET {}"},
+}
 
-    No cut can divide the rows of one value. ``then_by`` divides them by a second column, for nulls and for a
-    value that is repeated among the cuts, which is how quantiles show that it fills a range by itself.
-    """
 
-    column: str
-    ranges: int = 8
-    cuts: Sequence[int] | None = None
-    then_by: "Partitioning | None" = None
+class Source(Protocol):
+    """``relation``, ``identifier`` and ``literal`` say how its queries spell a table, a column and a constant."""
 
+    def relation(self, name: str) -> str: ...
 
-class Source(Protocol):
-    def relation(self, name: str) -> str:
-        """How this source's queries spell a table name."""
+    def identifier(self, name: str) -> str: ...
+
+    def literal(self, value: int | bytes) -> str: ...
 
-    def table(self, spark: SparkSession, name: str, partitioning: Partitioning | None = None) -> DataFrame: ...
+    def table(self, spark: SparkSession, name: str, split: Split = ByKey()) -> DataFrame: ...
 
-    def query(self, spark: SparkSession, sql: str, partitioning: Partitioning | None = None) -> DataFrame: ...
+    def query(self, spark: SparkSession, sql: str, split: Split = ByKey()) -> DataFrame: ...
+
+    def maxima(self, spark: SparkSession, sql: str) -> Maxima | None:
+        """How the source finds a query's greatest values itself, or ``None`` if Spark does that best."""
 
 
 @dataclass(frozen=True)
 class SparkSource:
     """The given DataFrames under their names, and behind them the tables of the session's catalog.
 
-    Spark splits these scans itself, so a ``Partitioning`` has no effect.
+    Spark splits these scans itself, so a ``Split`` has no effect.
     """
 
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -52,10 +62,19 @@ class SparkSource:
         parts = [name] if name in self.tables else name.split(".")
         return ".".join(part if part.isascii() and part.isidentifier() else quoted(part) for part in parts)
 
-    def table(self, spark: SparkSession, name: str, partitioning: Partitioning | None = None) -> DataFrame:
+    def identifier(self, name: str) -> str:
+        return quoted(name)
+
+    def literal(self, value: int | bytes) -> str:
+        return f"X'{value.hex()}'" if isinstance(value, bytes) else f"{value:d}"
+
+    def maxima(self, spark: SparkSession, sql: str) -> None:
+        return None
+
+    def table(self, spark: SparkSession, name: str, split: Split = ByKey()) -> DataFrame:
         return self.tables[name] if name in self.tables else spark.table(self.relation(name))
 
-    def query(self, spark: SparkSession, sql: str, partitioning: Partitioning | None = None) -> DataFrame:
+    def query(self, spark: SparkSession, sql: str, split: Split = ByKey()) -> DataFrame:
         # The names are bound for this query alone, so concurrent syncs cannot see each other's tables.
         # As a subquery, the text cannot be a command either.
         frames = {f"table_{n}": rows.alias(name) for n, (name, rows) in enumerate(self.tables.items())}
@@ -72,7 +91,7 @@ class JdbcSource:
 
     ``options`` are those of Spark's JDBC reader, such as ``user`` and ``password``. Table names without a
     schema are looked up in ``schema``. Unless a read names its own ``Partitioning``, it is split into
-    ``ranges`` ranges of its first integer column.
+    about ``ranges`` ranges; see ``ByKey``.
     """
 
     url: str = field(repr=False)
@@ -81,78 +100,128 @@ class JdbcSource:
     ranges: int = 8
     identifier_quote: str = '"'
 
-    def _identifier(self, name: str) -> str:
+    def spelled(self, what: str, *values: object) -> str:
+        return (_STANDARD_SQL | _DEPARTURES.get(self.url.split(":")[1], {}))[what].format(*values)
+
+    def identifier(self, name: str) -> str:
         quote = self.identifier_quote
         return quote + name.replace(quote, quote * 2) + quote
 
     def relation(self, name: str) -> str:
         parts = [self.schema, name] if self.schema and "." not in name else name.split(".")
-        return ".".join(map(self._identifier, parts))
-
-    def table(self, spark: SparkSession, name: str, partitioning: Partitioning | None = None) -> DataFrame:
-        return self._scan(spark, self.relation(name), partitioning)
-
-    def query(self, spark: SparkSession, sql: str, partitioning: Partitioning | None = None) -> DataFrame:
-        return self._scan(spark, _subquery(sql), partitioning)
-
-    def _read(self, spark: SparkSession, relation: str, predicates: list[str] | None = None) -> DataFrame:
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
-        return spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)
-
-    def _scan(self, spark: SparkSession, relation: str, partitioning: Partitioning | None) -> DataFrame:
-        if partitioning is None:
-            whole = self._read(spark, relation)
-            integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
-            if self.ranges == 1 or not integers:
-                return whole
-            partitioning = Partitioning(integers[0], self.ranges)
-        return self._read(spark, relation, self._predicates(spark, relation, partitioning))
-
-    def _predicates(self, spark: SparkSession, relation: str, partitioning: Partitioning) -> list[str]:
-        name = self._identifier(partitioning.column)
-        cuts = partitioning.cuts
+        return ".".join(map(self.identifier, parts))
+
+    def literal(self, value: int | Decimal | date | str | bytes) -> str:
+        match value:
+            case str():
+                return self.spelled("text", value.replace("\\", self.spelled("backslash")).replace("'", "''"))
+            case bytes() | bytearray():
+                return self.spelled("binary", value.hex())
+            case datetime():
+                return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
+            case date():
+                return f"{{d '{value}'}}"
+        return f"{Decimal(value):f}"
+
+    def table(self, spark: SparkSession, name: str, split: Split = ByKey()) -> DataFrame:
+        return _Relation(self, spark, self.relation(name)).scan(split)
+
+    def query(self, spark: SparkSession, sql: str, split: Split = ByKey()) -> DataFrame:
+        return _Relation(self, spark, _subquery(sql)).scan(split)
+
+    def maxima(self, spark: SparkSession, sql: str) -> Maxima:
+        def ask(names: Sequence[str]) -> DataFrame:
+            greatest = ", ".join(f"MAX({name}) AS {name}" for name in map(self.identifier, dict.fromkeys(names)))
+            return self.query(spark, f"SELECT {greatest} FROM {_subquery(sql)}", None)
+
+        return ask
+
+
+@dataclass(frozen=True)
+class _Relation:
+    """A table or subquery of a database, and the small queries that find its ranges."""
+
+    source: JdbcSource
+    spark: SparkSession
+    text: str
+
+    def _read(self, predicates: list[str] | None = None) -> DataFrame:
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.source.options}
+        return self.spark.read.jdbc(self.source.url, self.text, predicates=predicates or None, properties=options)
+
+    def _ask(self, values: str, where: str) -> Row | None:
+        return self.source.query(self.spark, f"SELECT {values} FROM {self.text} WHERE {where}", None).first()
+
+    def scan(self, split: Split) -> DataFrame:
+        if isinstance(split, Partitioning):
+            return self._read(self._stated_ranges(split))
+        whole = self._read()
+        return whole if split is None or self.source.ranges == 1 else self._read(self._key_ranges(split, whole.schema))
+
+    def _stated_ranges(self, split: Partitioning, where: str = "1 = 1") -> list[str]:
+        name, cuts = self.source.identifier(split.column), split.cuts
         if cuts is None:
-            extent = _subquery(f"SELECT MIN({name}) AS low_end, MAX({name}) AS high_end FROM {relation}")
-            cuts = even_cuts(*self._read(spark, extent).first(), partitioning.ranges)
-        finer = self._predicates(spark, relation, partitioning.then_by) if partitioning.then_by else ()
-        return range_predicates(name, cuts, finer)
+            cuts = even_cuts(*self._ask(f"MIN({name}) AS low_end, MAX({name}) AS high_end", where), split.ranges)
+        finer = self._stated_ranges(split.then_by) if split.then_by else ()
+        return range_predicates(name, sorted(map(int, cuts)), lambda _: finer)
+
+    def _key_ranges(self, split: ByKey, schema: T.StructType) -> list[str]:
+        source, types = self.source, {column.name: column.dataType for column in schema}
+        stamps = [source.identifier(name) for name in split.stamps if split.since and name in types]
+        where = f"({' OR '.join(f'{name} >= {source.literal(split.since)}' for name in stamps) or '1 = 1'})"
+        integers = [name for name in types if isinstance(types[name], T.IntegralType)]
+        if len(split.keys) == 1 and split.keys[0] in integers:
+            return self._stated_ranges(Partitioning(split.keys[0], source.ranges), where)
+        names = split.keys or dict.fromkeys([*integers, *types])
+        cuttable = [source.identifier(name) for name in names if isinstance(types.get(name), _CUTTABLE)]
+        return self._ranges_of_size(self._count(where) // source.ranges + 1, cuttable, where)
+
+    def _count(self, where: str) -> int:
+        # In some databases COUNT overflows at 32 bits.
+        return int(self._ask("SUM(CAST(1 AS DECIMAL(19))) AS n_rows", where)[0] or 0)
+
+    def _ranges_of_size(self, size: int, names: Sequence[str], where: str) -> list[str]:
+        if not names:
+            return []
+
+        def finer(value: str) -> list[str]:
+            within = f"{where} AND {value}"
+            return self._ranges_of_size(size, names[1:], within) if names[1:] and self._count(within) > size else []
+
+        try:
+            cuts = self._cuts(size, names[0], where)
+        except (Py4JJavaError, PySparkException):
+            # Large objects look like any text to Spark. If the database is out of reach, the scan itself will say so.
+            logger.warning("the database did not order by %s, so rows are not divided by it", names[0])
+            return self._ranges_of_size(size, names[1:], where)
+        return range_predicates(names[0], cuts, finer)
+
+    def _cuts(self, size: int, name: str, where: str) -> list[str]:
+        """Each cut is looked for from the one before, so cuts ascend in any collation, even while rows change."""
+        cuts, onwards, most = [], "IS NOT NULL", 2 * self.source.ranges
+        further = f"ORDER BY {name} {self.source.spelled('row', size)}"
+        while len(cuts) < most and (row := self._ask(name, f"{where} AND {name} {onwards} {further}")):
+            cut = self.source.literal(row[0])
+            onwards = f"> {cut}" if cut in cuts else f">= {cut}"
+            cuts.append(cut)
+        return cuts
 
 
 def _subquery(sql: str) -> str:
     return f"(\n{sql.strip().removesuffix(';')}\n) base_query"
 
 
-def even_cuts(low: int | None, high: int | None, ranges: int) -> list[int]:
-    if ranges < 1:
-        raise DefinitionError("a table is read in at least one range")
-    if low is None:
-        return []
-    return [int(low) + (int(high) - int(low)) * n // ranges for n in range(1, ranges)]
-
-
-def range_predicates(name: str, cuts: Sequence[int], finer: Sequence[str] = ()) -> list[str]:
-    """Conditions that together select every row once. Nulls and repeated cuts are set apart and divided."""
-    repeats = Counter(sorted(map(int, cuts)))
-    ranges, single_values = [], [f"{name} IS NULL"]
-    above = f"{name} IS NOT NULL"
-    for cut, count in repeats.items():
-        ranges.append(f"{above} AND {name} {'<' if count > 1 else '<='} {cut}")
-        if count > 1:
-            single_values.append(f"{name} = {cut}")
-        above = f"{name} > {cut}"
-    divided = [f"{value} AND {part}" for value in single_values for part in finer]
-    return [*ranges, above, *(divided or single_values)]
+def marked_query(source: Source, base_query: str, condition: str) -> str:
+    """The query with a marker from the source itself: an update where the condition holds, else an insert."""
+    marker = f"CASE WHEN (\n{condition}\n) THEN {UPDATE} ELSE {INSERT} END"
+    return f"SELECT base_query.*, {marker} AS {source.identifier(MARKER)} FROM {_subquery(base_query)}"
 
 
-def scan_table(
-    spark: SparkSession, source: Source, table: str, partitioning: Partitioning | None = None
-) -> DataFrame:
+def scan_table(spark: SparkSession, source: Source, table: str, split: Split = ByKey()) -> DataFrame:
     """All rows and columns of a source table, with the source's types."""
-    return source.table(spark, table, partitioning)
+    return source.table(spark, table, split)
 
 
-def scan_query(
-    spark: SparkSession, source: Source, base_query: str, partitioning: Partitioning | None = None
-) -> DataFrame:
+def scan_query(spark: SparkSession, source: Source, base_query: str, split: Split = ByKey()) -> DataFrame:
     """The result of a query, which can be mirrored like any table."""
-    return source.query(spark, base_query, partitioning)
+    return source.query(spark, base_query, split)

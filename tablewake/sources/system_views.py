@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewake.operators.catalog import Catalog
 from tablewake.sources.database import Source, scan_query
+from tablewake.sources.ranges import ByKey
 
 # The system views that describe tables and their keys, and the columns that are needed of each.
 SYSTEM_VIEWS = {
@@ -21,7 +22,8 @@ def read_catalog(spark: SparkSession, source: Source, connection: str) -> Catalo
     """The tables, columns and index columns of one connection, as ``operators.catalog`` expects them."""
 
     def view(name: str) -> DataFrame:
-        return scan_query(spark, source, f"SELECT {SYSTEM_VIEWS[name]} FROM {source.relation(name)}")
+        by_id = ByKey(SYSTEM_VIEWS[name].split(", ")[:1])
+        return scan_query(spark, source, f"SELECT {SYSTEM_VIEWS[name]} FROM {source.relation(name)}", by_id)
 
     schemas = view("sys.schemas").withColumnRenamed("name", "schema_name")
     types = view("sys.types").withColumnRenamed("name", "data_type")

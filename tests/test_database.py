@@ -5,12 +5,15 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import small_frame
+from tablewake.errors import LogExpired
+from tablewake.functions.columns import MARKER, small_frame
 from tablewake.jobs.tables import SCHEMAS
 from tablewake.operators.catalog import Catalog
 from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT
+from tablewake.operators.definitions import MirrorSpec
 from tablewake.operators.estimates import range_cuts
 from tablewake.operators.extract import changed_since
 from tablewake.plans.consume import apply_landing
@@ -18,9 +21,13 @@ from tablewake.plans.detectors import AuditStamps
 from tablewake.plans.onboarding import include_captured
 from tablewake.plans.project import sync_project
 from tablewake.plans.sync import SyncRun, mirror_table
+from tablewake.plans.table_list import snapshot_tables
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.replica import Replica
-from tablewake.sources.database import JdbcSource, Partitioning, SparkSource, scan_query, scan_table
+from tablewake.sources.batches import read_landing_parquet
+from tablewake.sources.database import JdbcSource, SparkSource, scan_query, scan_table
+from tablewake.sources.landing import LandingTable
+from tablewake.sources.ranges import ByKey, Partitioning
 from tests.support import ITEMS, KEY, bag, day, physical_plan, stamped
 
 
@@ -33,6 +40,10 @@ def source(spark):
     return JdbcSource(url, schema="APP", ranges=3)
 
 
+def task_sizes(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("cuts", [None, [], [-50, 900], [7, 7, 7]])
 def test_every_row_is_read_once_whatever_the_ranges(spark, source, cuts):
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
@@ -48,11 +59,52 @@ def test_a_value_that_holds_a_third_of_the_rows_is_divided_by_a_second_column(sp
     rows = spark.range(300).selectExpr("IF(id % 3 = 0, 150, id) AS account", "id")
     rows.write.jdbc(source.url, '"items"')
     ranges = Partitioning("account", cuts=range_cuts(rows, "account", 10), then_by=Partitioning("id", 4))
-    read = scan_table(spark, source, "items", ranges)
-    sizes = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(scan_table(spark, source, "items", ranges))
     assert sum(sizes) == 300 and max(sizes) <= 31
 
 
+def test_a_keyless_table_is_divided_although_its_first_columns_are_null_hot_or_unordered(spark, source):
+    columns = ["INT(NULL) unused", "IF(id < 250, 1, id) account", "'clob' note", "DATE'2024-01-01' + INT(id) day"]
+    spark.range(300).selectExpr(*columns).write.jdbc(source.url, '"items"')
+    sizes = task_sizes(scan_table(spark, source, "items"))
+    assert sum(sizes) == 300 and max(sizes) <= 102
+
+
+def test_a_load_is_split_on_its_text_key_and_gets_its_cursor_from_the_database(spark, source, path, monkeypatch):
+    items = stamped(spark, *((1, f"it's \\{n:02d} é", 1 + n % 9, None) for n in range(90)))
+    items.write.option("createTableColumnTypes", "name VARCHAR(20)").jdbc(source.url, '"items"')
+    asked, read = [], DataFrameReader.jdbc
+
+    def record(reader, url, relation, **options):
+        asked.append(relation)
+        return read(reader, url, relation, **options)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", record)
+    (loaded,) = snapshot_tables(spark, source, ["items"], path, {"items": ["name"]})
+    assert (loaded.receipt.rows, loaded.receipt.notes["cursor"][:10]) == (90, "2024-03-09")
+    assert len(LandingTable(spark, loaded.path).batches()[0].parts) == source.ranges
+    assert any('MAX("created_on")' in relation for relation in asked)
+    recent = changed_since(scan_table(spark, source, "items", ByKey(["name"], ["created_on"], day(9))), day(8))
+    assert sorted(task_sizes(recent)) == [1, 4, 5]
+
+
+def test_conditions_are_in_the_dialect_of_the_database(spark, source, path, tmp_path):
+    stamped(spark, (1, "a", 2, None), (2, "b", 2, 3)).write.jdbc(source.url, '"items"')
+    control = ControlTable(spark, str(tmp_path / "control"))
+    shared = {"base_query": 'SELECT * FROM "items"', "keys": KEY, "stamps": ["created_on"], "mode": "condition"}
+    shared |= {"next_seq": 2, "cursor": "2024-03-01 00:00:00"}
+    conditions = {"native": '"modified_on" IS NOT NULL', "foreign": "`modified_on` IS NOT NULL"}
+    control.add_specs("p", [MirrorSpec(name, condition=condition, **shared) for name, condition in conditions.items()])
+    assert [run.outcome for run in sync_project(spark, control, "p", source, path)] == ["incremental", "rejected"]
+    assert bag(read_landing_parquet(spark, f"{path}/native").select("id", MARKER)) == bag([(1, 0), (2, 1)])
+
+
+def test_constants_are_spelled_for_their_database():
+    sources = [JdbcSource(f"jdbc:{kind}://host") for kind in ("sqlserver", "mysql")]
+    constants = [source.literal(value) for source in sources for value in ("\\'", b"\1")]
+    assert constants == [r"N'\'''", "0x01", r"'\\'''", "X'01'"]
+
+
 def test_a_base_query_is_read_in_ranges_with_the_cursor_sent_to_the_database(spark, source):
     stamped(spark, *((n, "x", n, None) for n in range(1, 10))).write.jdbc(source.url, '"items"')
     changed = changed_since(scan_query(spark, source, 'SELECT * FROM "items" WHERE "id" <> 8;'), day(6))
@@ -74,13 +126,13 @@ def test_commits_between_taking_the_cursor_and_reading_are_sent_by_the_next_run(
     assert bag(mirror_table(live, path, target, KEY).read()) == bag(live)
 
 
-def test_a_captured_table_is_included_and_mirrored_from_its_capture_table(spark, source, path, target, tmp_path):
-    def log(*entries):
+def test_an_included_table_is_loaded_once_follows_its_log_and_notices_pruning(spark, source, path, target, tmp_path):
+    def log(*entries, mode="append"):
         schema = f"`__$start_lsn` bigint, `__$seqval` int, `__$operation` int, {ITEMS}"
-        small_frame(spark, entries, schema).coalesce(1).write.jdbc(source.url, '"cdc"."dbo_items_CT"', "append")
+        small_frame(spark, entries, schema).coalesce(1).write.jdbc(source.url, '"cdc"."dbo_items_CT"', mode)
 
     small_frame(spark, [(1, "a"), (2, "b")], ITEMS).write.jdbc(source.url, '"dbo"."items"')
-    log((10, 0, 2, 2, "b"))
+    log()
     catalog = Catalog(
         small_frame(spark, [(1, "shop", "dbo", "items", True)], SCHEMAS["catalog_tables"]),
         small_frame(spark, [(1, 1, "id", "int")], SCHEMAS["catalog_columns"]),
@@ -88,11 +140,17 @@ def test_a_captured_table_is_included_and_mirrored_from_its_capture_table(spark,
     )
     control = ControlTable(spark, str(tmp_path / "control"))
     include_captured(control, catalog, small_frame(spark, [], SCHEMAS["source_columns"]))
-    sync_project(spark, control, "shop", source, path, form=CAPTURE_TABLE_FORMAT)
+
+    def sync():
+        return sync_project(spark, control, "shop", source, path, form=CAPTURE_TABLE_FORMAT)[0]
+
+    assert (sync().outcome, sync().receipt) == ("full", None)
     log((11, 0, 3, 1, "a"), (11, 0, 4, 1, "A"), (12, 0, 1, 2, "b"))
-    sync_project(spark, control, "shop", source, path, form=CAPTURE_TABLE_FORMAT)
+    assert sync().receipt.seq == 2
     apply_landing(spark, f"{path}/dbo.items", target)
     assert bag(Replica(spark, target).read()) == bag([(1, "A")])
+    log((20, 0, 1, 1, "A"), mode="overwrite")
+    assert isinstance(sync().error, LogExpired)
     assert control.specs("shop")[0].cursor == "12"
 
 
