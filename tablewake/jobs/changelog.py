@@ -41,7 +41,7 @@ CAPTURED_EMPLOYEES = MirrorSpec(
     stamps=(),
     mode=CHANGE_LOG,
     connection="cards",
-    position_query="SELECT COALESCE(MAX(start_lsn), X'00') FROM employee_log",
+    position_query="SELECT MAX(start_lsn) FROM employee_log",
     changes_query="SELECT * FROM employee_log",
 )
 
@@ -158,4 +158,4 @@ def catch_up_in_rounds(spark: SparkSession, data_dir: str, parts: int = 8) -> Da
     work = work_folder(spark, "catch-up")
     limit = math.ceil(changelog.all_changes(log).count() / parts)
     catch_up(employees, log, f"{work}/landing", f"{work}/replica", EMPLOYEE_KEY, limit)
-    return catch_up_report(spark, f"{work}/landing")
+    return catch_up_report(spark, f"{work}/landing", f"{work}/replica")

@@ -17,12 +17,12 @@ from tablewake.jobs.tables import (
     with_report_names,
 )
 from tablewake.operators.estimates import changed_key_counts, extract_ranges, frequent_keys, replication_lag
-from tablewake.operators.models import ChangeModel, age_class, forecast_hourly_rows, label_changes, with_lost_values
+from tablewake.operators.models import ChangeModel, age_class, forecast_hourly_rows, label_changes
 
 LAG_QUANTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 HISTORY = (date(2024, 1, 1), date(2024, 2, 29))
 CHANGE_FEATURES = ("is_incomplete", "txn_status", "was_modified", "age_class")
-# A transaction that lacks one of these, or has lost any value since the run before, tends to be completed later.
+# A transaction that lacks one of these tends to be completed later.
 ESSENTIAL_COLUMNS = ("card_id", "merchant_id", "amount", "currency", "txn_status", "created_on")
 
 
@@ -62,14 +62,13 @@ def predict_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from runs 1 and 2 which transactions change, and score run 2's. Run 3 only says which did."""
     first, second, third = (txns_at(spark, data_dir, run) for run in RUNS)
 
-    def features(txns: DataFrame, lost_value: Column) -> dict[str, Column]:
+    def features(txns: DataFrame) -> dict[str, Column]:
         return {
-            "is_incomplete": any_null(ESSENTIAL_COLUMNS) | lost_value,
+            "is_incomplete": any_null(ESSENTIAL_COLUMNS),
             "was_modified": F.isnotnull("modified_on"),
             "age_class": age_class(txns, "created_on"),
         }
 
-    history = label_changes(first, second, TXN_KEY).withColumns(features(first, F.lit(False)))
-    current = with_lost_values(first, second, TXN_KEY).withColumns(features(second, F.col("lost_value")))
-    scored = ChangeModel.fit(history, CHANGE_FEATURES).score(current)
+    history = label_changes(first, second, TXN_KEY).withColumns(features(first))
+    scored = ChangeModel.fit(history, CHANGE_FEATURES).score(second.withColumns(features(second)))
     return label_changes(scored, third, TXN_KEY).select("txn_id", "change_score", "changed")

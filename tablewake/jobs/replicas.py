@@ -121,7 +121,7 @@ def _full_load_and_later(spark: SparkSession, data_dir: str, marker: int) -> tup
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A register of accounts as they were opened: the full load with later inserts, and no other change."""
+    """Every account as it was last loaded or inserted: a later insert replaces its row, and nothing else does."""
     return with_report_names(apply.apply_inserts(*_full_load_and_later(spark, data_dir, INSERT), ACCOUNT_KEY))
 
 

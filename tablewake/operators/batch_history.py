@@ -91,15 +91,6 @@ def _batches_of_key(changes: DataFrame, keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*in_sorting_order(changes, keys)).orderBy(SEQ)
 
 
-def sizes_by_batch(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per batch, ``replica_rows``: the size of the table after it."""
-    states = _states_after_batches(changes.select(*all_quoted(keys), *BATCH_ORDER, MARKER), keys)
-    present = F.expr(f"INT({MARKER} != {DELETE})")
-    growth = present - F.lag(present, 1, 0).over(_batches_of_key(changes, keys))
-    per_batch = states.select(SEQ, growth.alias("growth")).groupBy(SEQ).agg(F.sum("growth").alias("growth"))
-    return per_batch.select(SEQ, so_far(F.sum("growth")).alias("replica_rows"))
-
-
 def key_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct version of each key, valid from ``from_batch`` until ``to_batch``, if any.
 

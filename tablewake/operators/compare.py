@@ -150,7 +150,8 @@ def profile_column_changes(old: DataFrame, new: DataFrame, keys: Sequence[str],
     return pairs.agg(profile.alias("profile")).select(F.inline("profile"))
 
 
-def _both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
+def both_sides(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """The rows of both in one shape, ending in ``__source__``, which tells them apart."""
     replica, source = _same_shape(replica, source)
     return source.withColumn("__source__", F.lit(True)).union(replica.withColumn("__source__", F.lit(False)))
 
@@ -160,7 +161,7 @@ def diff_keyless(source: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both sides are counted in one aggregation, so a row with very many copies shrinks before the shuffle.
     """
-    rows = _both_sides(source, replica)
+    rows = both_sides(source, replica)
     copies = rows.groupBy(*all_quoted(rows.columns[:-1])).agg(
         F.expr("count_if(__source__) AS source_copies"), F.expr("count_if(NOT __source__) AS replica_copies")
     )
@@ -169,7 +170,7 @@ def diff_keyless(source: DataFrame, replica: DataFrame) -> DataFrame:
 
 def reconcile_totals(source: DataFrame, replica: DataFrame, by: Mapping[str, Column], amount: str) -> DataFrame:
     """Control totals of both sides per group, and whether the counts and sums are equal (``agrees``)."""
-    groups = _both_sides(source, replica).groupBy(*(value.alias(name) for name, value in by.items()))
+    groups = both_sides(source, replica).groupBy(*(value.alias(name) for name, value in by.items()))
     totals = groups.agg(
         F.expr("count_if(__source__) AS source_rows"),
         F.expr("count_if(NOT __source__) AS replica_rows"),
@@ -195,7 +196,7 @@ def drift_ranges(source: DataFrame, replica: DataFrame, key: str, widths: Sequen
     leaf = min(widths)
     if any(width % leaf for width in widths):
         raise ValueError(f"every width must be a multiple of the smallest, {leaf}")
-    rows = _both_sides(source, replica)
+    rows = both_sides(source, replica)
     hashed = rows.select(
         F.expr(_floor_div(quoted(key), leaf)).alias("leaf_no"),
         F.expr("IF(__source__, 1, -1) AS side"),

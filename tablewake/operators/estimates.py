@@ -1,4 +1,4 @@
-"""Cheap estimates for planning loads and merges. They use fixed-size sketches and shuffle no table."""
+"""Cheap estimates for planning loads and merges. They use sketches or hashes, and shuffle no whole rows."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,20 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import (
-    DELETE,
-    INSERT,
-    MARKER,
-    SEQ,
-    UPDATE,
-    all_quoted,
-    column,
-    quoted,
-    row_of,
-)
+from tablewake.functions.columns import SEQ, all_quoted, column, fingerprint, quoted, row_of
 from tablewake.functions.stamps import seconds_between
 from tablewake.operators.batch_history import so_far
-from tablewake.operators.compare import pair_marker, pair_rows
+from tablewake.operators.compare import both_sides
 from tablewake.operators.skew import with_range_no
 from tablewake.session import parallelism
 
@@ -111,23 +101,25 @@ def extract_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     return sizes.select(F.row_number().over(Window.orderBy("low")).alias("range_no"), "low", "high", "n_rows")
 
 
-def change_shares(old: DataFrame, new: DataFrame, keys: Sequence[str], sample_keys: int = 200_000) -> DataFrame:
-    """One row: both sides' exact sizes, and the estimated shares of keys inserted, updated and deleted.
+def change_shares(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: both sides' sizes, and the shares of all keys that were inserted, updated and deleted.
 
-    Both sides keep the keys whose hash falls in the same interval, so a key is compared in full or not at
-    all, and only about ``sample_keys`` rows of each side are joined. The standard error of a share is at
-    most ``0.5 / sqrt(sample_keys)``, and a smaller table is compared exactly.
+    Every row counts, but only its key and a 64-bit hash are shuffled. An update is missed only if its hashes collide.
     """
-    sides = old.selectExpr("true AS is_old").union(new.selectExpr("false AS is_old"))
-    old_rows, new_rows = sides.selectExpr("count_if(is_old)", "count_if(NOT is_old)").first()
-    if max(old_rows, new_rows) > sample_keys:
-        below = 2**64 * sample_keys // max(old_rows, new_rows) - 2**63
-        in_sample = F.xxhash64(*(column(key).cast("string") for key in keys)) < below
-        old, new = old.where(in_sample), new.where(in_sample)
-    pairs = pair_rows(old, new, keys)
-    shares = {"inserted_share": INSERT, "updated_share": UPDATE, "deleted_share": DELETE}
-    return pairs.select(pair_marker(pairs).alias(MARKER)).selectExpr(
-        f"{old_rows}L AS old_rows",
-        f"{new_rows}L AS new_rows",
-        *(f"coalesce(avg(INT({MARKER} <=> {marker})), 0) AS {name}" for name, marker in shares.items()),
+    rows = both_sides(new, old)
+    hashed = rows.select(*all_quoted(keys), "__source__", fingerprint(rows.schema[:-1]).alias("__hash__"))
+    per_key = hashed.groupBy(*all_quoted(keys)).agg(
+        F.expr("count_if(NOT __source__) AS __old__"),
+        F.expr("count_if(__source__) AS __new__"),
+        F.expr("min(__hash__) != max(__hash__) AS __differs__"),
+    )
+    shares = {
+        "inserted_share": "__old__ = 0",
+        "updated_share": "__old__ > 0 AND __new__ > 0 AND __differs__",
+        "deleted_share": "__new__ = 0",
+    }
+    return per_key.selectExpr(
+        "zeroifnull(sum(__old__)) AS old_rows",
+        "zeroifnull(sum(__new__)) AS new_rows",
+        *(f"zeroifnull(avg(INT({test}))) AS {name}" for name, test in shares.items()),
     )

@@ -16,14 +16,18 @@ from tablewake.functions.columns import (
     all_quoted,
     any_null,
     column,
+    fingerprint,
     require_columns,
     row_of,
+    small_frame,
 )
 from tablewake.operators.apply import latest_per_key
 from tablewake.operators.conform import first_reason, is_valid
-from tablewake.session import spread
+from tablewake.session import as_lookup, spread
 
 MARKER_COUNTS = {"n_inserts": INSERT, "n_updates": UPDATE, "n_deletes": DELETE, "n_upserts": UPSERT}
+# One counterexample refutes a candidate key. More of them only save passes.
+_EXAMPLES_PER_CANDIDATE = 64
 
 
 def validate_keys(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -74,25 +78,36 @@ def find_orphans(
     return orphans.select(*link, reason, "n_rows", *all_quoted(aggregates))
 
 
-def _counterexamples(rows: DataFrame, candidates: Sequence[frozenset[int]]) -> tuple[set, set]:
-    """Test sets of column numbers on the whole table in one pass.
+def clashing_rows(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
+    """Some pairs of different rows that agree on a ``candidate`` key, as their hashes ``low`` and ``high``.
 
-    Returns the candidates on which two different rows agree, and the sets of columns in which such rows
-    differ. A group is represented by its least and greatest row, so its size does not matter.
+    All candidates are tested on the whole table in one pass, which shuffles only their own values and a row hash.
     """
-    names = all_quoted(rows.columns)
+    used = all_quoted(name for name in rows.columns if any(name in candidate for candidate in candidates))
 
-    def values_in(number: int, candidate: frozenset[int]) -> str:
-        values = (f"IF({n in candidate}, {name}, NULL) AS value_{n}" for n, name in enumerate(names))
+    def values_in(number: int, candidate: Sequence[str]) -> str:
+        values = (f"IF({name in all_quoted(candidate)}, {name}, NULL) AS value_{n}" for n, name in enumerate(used))
         return f"struct({number} AS candidate, {', '.join(values)})"
 
     projections = ", ".join(values_in(number, candidate) for number, candidate in enumerate(candidates))
-    grouped = spread(rows).select(F.expr(f"inline(array({projections}))"), row_of(rows.columns).alias("whole"))
-    extremes = grouped.groupBy(*grouped.columns[:-1]).agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-    flags = ", ".join(f"NOT (low.{name} <=> high.{name})" for name in names)
-    found = extremes.where("low != high").selectExpr("candidate", f"array({flags})").distinct().collect()
-    refuted = {candidates[number] for number, _ in found}
-    return refuted, {frozenset(n for n, differs in enumerate(flags) if differs) for _, flags in found}
+    hashed = spread(rows.select(*used, fingerprint(rows.schema).alias("__hash__")))
+    copies = hashed.select(F.expr(f"inline(array({projections}))"), "__hash__")
+    extremes = copies.groupBy(*copies.columns[:-1]).agg(F.expr("min(__hash__) AS low"), F.expr("max(__hash__) AS high"))
+    clashes = extremes.where("low != high").groupBy("candidate", F.pmod("low", F.lit(_EXAMPLES_PER_CANDIDATE)))
+    return clashes.agg(F.expr("min(struct(low, high)) AS pair")).select("candidate", "pair.*")
+
+
+def _counterexamples(rows: DataFrame, candidates: Sequence[frozenset[int]]) -> tuple[set, set]:
+    """Those sets of column numbers on which two different rows agree, and sets of columns in which such rows differ."""
+    names = rows.columns
+    pairs = clashing_rows(rows, [[names[n] for n in candidate] for candidate in candidates]).collect()
+    wanted = small_frame(rows.sparkSession, {pair[1:] for pair in pairs}, "low bigint, high bigint")
+    wanted = as_lookup(wanted.withColumn("hash", F.explode(F.array("low", "high"))))
+    examples = rows.select(fingerprint(rows.schema).alias("hash"), row_of(names).alias("whole")).join(wanted, "hash")
+    both = examples.groupBy("low", "high").agg(F.min("whole").alias("one"), F.max("whole").alias("other"))
+    found = both.selectExpr(*(f"NOT (one.{name} <=> other.{name})" for name in all_quoted(names))).collect()
+    refuted = {candidates[pair.candidate] for pair in pairs}
+    return refuted, {frozenset(n for n, differs in enumerate(flags) if differs) for flags in found}
 
 
 def _hitting(candidates: set[frozenset[int]], difference: frozenset[int]) -> set[frozenset[int]]:
@@ -102,7 +117,7 @@ def _hitting(candidates: set[frozenset[int]], difference: frozenset[int]) -> set
 
 
 def candidate_keys(rows: DataFrame) -> DataFrame:
-    """Every minimal set of columns that tells the table's different rows apart, decided exactly.
+    """Every minimal set of columns that tells the table's different rows apart, decided on all rows.
 
     Gives ``key_columns`` and ``n_null_rows``, the different rows that a mirror on that key would reject.
 

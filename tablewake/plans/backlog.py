@@ -9,9 +9,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import SEQ, column, small_frame
+from tablewake.functions.columns import column, small_frame
 from tablewake.functions.stamps import stamp_literal
-from tablewake.operators.batch_history import sizes_by_batch
 from tablewake.operators.changelog import (
     DEFAULT_FORMAT,
     LogFormat,
@@ -31,9 +30,9 @@ from tablewake.plans.detectors import Extract
 from tablewake.plans.sync import SyncRun
 from tablewake.session import materialize, run_concurrently
 from tablewake.sinks.publish import StagedBatch
+from tablewake.sinks.replica import Replica
 from tablewake.sinks.store import Store, Version
-from tablewake.sources.batches import read_landing_parquet
-from tablewake.sources.landing import LandingTable
+from tablewake.sources.landing import LandingTable, Receipt
 
 # Batches do not depend on each other until they are published, so this many are written side by side.
 STAGED_AHEAD = 5
@@ -105,17 +104,24 @@ def catch_up(
     return published
 
 
-def catch_up_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per batch of ``catch_up``, numbered by ``round_no``: its span, ``n_keys``, and ``replica_rows`` after it."""
-    landing = LandingTable(spark, path)
-    spans = [(Span(**receipt.notes["span"]), receipt) for receipt in landing.receipts() if "span" in receipt.notes]
-    rows = (
-        (number, str(span.first_lsn), str(span.last_lsn), span.n_changes, receipt.rows, receipt.last_seq)
-        for number, (span, receipt) in enumerate(spans, 1)
-    )
-    schema = f"round_no int, first_lsn string, last_lsn string, n_changes bigint, n_keys bigint, {SEQ} bigint"
-    sizes = sizes_by_batch(read_landing_parquet(spark, path), landing.manifest.keys)
-    return small_frame(spark, rows, schema).join(sizes, SEQ).drop(SEQ)
+def catch_up_report(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Per batch of ``catch_up``, numbered by ``round_no``: its span, ``n_keys``, and ``replica_rows`` after it.
+
+    The last is counted in the stored version of the replica that the batch led to.
+    """
+    receipts = [receipt for receipt in LandingTable(spark, path).receipts() if "span" in receipt.notes]
+    replica = Replica(spark, target)
+    versions = map(replica.version, range(1, replica.version().number + 1))
+    after_batch = {version.progress.get("applied_seq"): version for version in versions}
+
+    def line(round_no: int, receipt: Receipt) -> tuple:
+        span, version = Span(**receipt.notes["span"]), after_batch.get(receipt.last_seq)
+        size = version and replica.read(version).count()
+        return round_no, str(span.first_lsn), str(span.last_lsn), span.n_changes, receipt.rows, size
+
+    lines = run_concurrently(spark, (partial(line, *numbered) for numbered in enumerate(receipts, 1)))
+    schema = "round_no int, first_lsn string, last_lsn string, n_changes bigint, n_keys bigint, replica_rows bigint"
+    return small_frame(spark, lines, schema)
 
 
 def prune_log(

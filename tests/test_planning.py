@@ -108,11 +108,10 @@ def test_change_shares(spark, any_dir):
         assert row[3:] == pytest.approx([count / max(len(old | new), 1) for count in counts])
 
 
-def test_change_shares_of_a_table_larger_than_the_sample(spark):
+def test_change_shares_count_every_row_of_a_large_table(spark):
     old = spark.range(900_000).selectExpr("id", "0 AS value")
     new = spark.range(20_000, 1_000_000).selectExpr("id", "INT(id % 10 = 0) AS value")
-    for estimate, share in zip(change_shares(old, new, KEY).first()[2:], (0.1, 0.088, 0.02)):
-        assert abs(estimate - share) <= 0.002 + 0.05 * share
+    assert change_shares(old, new, KEY).first() == (900_000, 980_000, 0.1, 0.088, 0.02)
 
 
 def test_forecast_equals_least_squares_with_empty_hours_counted(spark):

@@ -5,17 +5,23 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewake.errors import MirrorError
-from tablewake.jobs import catalog, changelog, drift, planning, replicas, text_zone
-from tablewake.jobs.tables import STAMPS, txns_at
+from tablewake.jobs import catalog, changelog, drift, planning, replicas, syncs, text_zone
+from tablewake.jobs.tables import STAMPS, load, txns_at
 from tablewake.operators.extract import changed_since, stamped_up_to
 from tablewake.operators.markers import mark_upserts
+from tablewake.operators.quality import clashing_rows
 from tablewake.plans.detectors import Comparison
 from tablewake.plans.sync import SyncRun, sync_table
 from tablewake.session import CHECKPOINT_DIR, shared_folder, work_folder
 from tablewake.sinks.replica import BASE, BUCKET_ROWS, Replica
+from tablewake.sources.database import SparkSource, scan_query
 from tablewake.sources.files import numbered
+from tablewake.sources.text_zone import FILES_SCHEMA, zone_manifests
+from tablewake.streaming.deliveries import AVAILABLE_NOW
+from tablewake.streaming.text_zone import ingest_files
 from tests.support import KEY, bag, configured, day, physical_plan
 
 
@@ -102,6 +108,54 @@ def test_lines_are_split_once_and_files_are_never_broadcast(spark, data_dir):
     assert "file_text" not in plan.split("BroadcastExchange")[1]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every DataFrame that is written from here on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def ingest_zone(spark, data_dir):
+    files = spark.readStream.schema(FILES_SCHEMA).parquet(data_dir, pathGlobFilter="landing_files.parquet")
+    manifests, work = zone_manifests(load(spark, data_dir, "landing_files")), work_folder(spark, "ingest")
+    ingest_files(files, manifests, f"{work}/target", f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+
+
+@pytest.mark.parametrize("job", [text_zone.apply_csv_landing, text_zone.quarantine_csv_records, ingest_zone])
+def test_records_are_decoded_once_for_all_outputs(spark, data_dir, written_plans, job):
+    job(spark, data_dir)
+    assert "".join(written_plans).count("regexp_extract_all(concat(__raw__") == 1
+
+
+def test_candidate_keys_are_tested_without_shuffling_whole_rows(spark):
+    rows = spark.range(9).selectExpr("id", "id % 2 AS parity", "string(id) AS bulky")
+    above_the_copies = physical_plan(clashing_rows(rows, [["id"], ["parity"]])).partition("Generate")[0]
+    assert "Exchange" in above_the_copies and "bulky" not in above_the_copies
+
+
+def test_the_hot_merchant_of_a_mirrored_join_is_split_among_tasks(spark):
+    stamps = [f"TIMESTAMP_NTZ'2024-01-01' AS {name}" for name in STAMPS]
+    txn = ["id AS txn_id", "IF(id % 3 = 0, 0, id) AS merchant_id", "id AS amount"]
+    txns = spark.range(0, 60_000, numPartitions=8).selectExpr(*txn, *stamps)
+    merchants = spark.range(60_000).selectExpr("id + 0 AS merchant_id", "'shop' AS merchant_name", *stamps)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with configured(spark, scaled_down):
+        details = scan_query(spark, SparkSource({"txns": txns, "merchants": merchants}), syncs.TXN_DETAILS.base_query)
+        assert len(details.collect()) == 60_000
+        assert "skew=true" in physical_plan(details)
+
+
 @pytest.mark.parametrize(
     "job",
     [
