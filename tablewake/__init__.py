@@ -12,10 +12,11 @@ applied in order to a stored replica.
 """
 
 from tablewake.operators.definitions import MirrorSpec
-from tablewake.plans.consume import ApplyOptions, apply_landing
+from tablewake.plans.consume import ApplyOptions, apply_landing, apply_tables
 from tablewake.plans.detectors import AuditStamps, Comparison, FullLoad, InclusiveStamps, LogChanges, Lookback
 from tablewake.plans.project import sync_project
-from tablewake.plans.sync import mirror_table, request_restart, sync_table
+from tablewake.plans.status import project_status
+from tablewake.plans.sync import continue_inherited, mirror_table, request_restart, sync_table
 from tablewake.session import build_session
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.replica import Replica
@@ -36,8 +37,11 @@ __all__ = [
     "Replica",
     "SparkSource",
     "apply_landing",
+    "apply_tables",
     "build_session",
+    "continue_inherited",
     "mirror_table",
+    "project_status",
     "request_restart",
     "stream_apply",
     "sync_project",

@@ -12,18 +12,31 @@ from pyspark.sql.types import StructType
 from tablewake.errors import MirrorError
 from tablewake.functions.columns import SEQ, small_frame
 from tablewake.functions.stamps import STAMP_TYPES, format_cursor, parse_cursor
-from tablewake.jobs import catalog, changelog, drift, loads, planning, replicas, statements, syncs, text_zone
+from tablewake.jobs import (
+    cards,
+    catalog,
+    changelog,
+    drift,
+    loads,
+    planning,
+    projects,
+    replicas,
+    statements,
+    syncs,
+    text_zone,
+)
 from tablewake.operators.catalog import REGISTRY_SCHEMA
 from tablewake.operators.changelog import CAPTURE_TABLE_FORMAT, DEFAULT_FORMAT
 from tablewake.operators.definitions import check_definitions
 from tablewake.operators.quality import landing_status
-from tablewake.plans.consume import ApplyOptions, apply_landing
+from tablewake.plans.consume import ApplyOptions, ApplyStatus, apply_landing, apply_tables
 from tablewake.plans.detectors import AuditStamps
-from tablewake.plans.onboarding import include_captured
+from tablewake.plans.onboarding import choose_keys, include_captured
 from tablewake.plans.project import sync_project
-from tablewake.plans.sync import request_restart, saved_cursor, set_cursor
+from tablewake.plans.status import project_status
+from tablewake.plans.sync import adopt_cursor, request_restart, saved_cursor, set_cursor
 from tablewake.plans.table_list import Keys, TableOutcome, register_tables, snapshot_tables, sync_tables
-from tablewake.plans.text_zone import PROGRESS, apply_zone
+from tablewake.plans.text_zone import apply_zone
 from tablewake.plans.upkeep import repair_drift
 from tablewake.session import build_session
 from tablewake.sinks.control import ControlTable
@@ -32,12 +45,14 @@ from tablewake.sources.batches import read_landing_csv, read_landing_parquet
 from tablewake.sources.database import JdbcSource, Source, SparkSource, scan_table
 from tablewake.sources.files import Location, literal_path
 from tablewake.sources.landing import LandingTable, Receipt
+from tablewake.sources.ranges import ByKey
 from tablewake.sources.system_views import read_catalog
 from tablewake.sources.text_zone import read_zone_files
 from tablewake.streaming.landing import stream_apply
 
-JOB_MODULES = (loads, syncs, replicas, text_zone, drift, changelog, statements, catalog, planning)
-_SHOWN_ROWS = 50
+JOB_MODULES = (loads, syncs, projects, replicas, text_zone, drift, changelog, cards, statements, catalog, planning)
+_ALL_ROWS = 2**31 - 1
+_PREVIEW_ROWS = 50
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -83,6 +98,19 @@ def _describe(receipt: Receipt | None) -> str:
     return f"batch {receipt.seq}, {receipt.rows} rows, cursor {receipt.notes.get('cursor')}"
 
 
+def _describe_progress(reached: ApplyStatus) -> str:
+    held_back = f"; batch {reached.missing_seq} is missing, waiting: {', '.join(map(str, reached.waiting))}"
+    return f"applied up to batch {reached.applied_seq}{held_back if reached.waiting else ''}"
+
+
+def _report(lines: DataFrame, args: argparse.Namespace) -> None:
+    """A report has a line per batch, table or definition. All of them are printed, or written to ``--output``."""
+    if args.output:
+        lines.write.parquet(args.output)
+    else:
+        lines.show(_ALL_ROWS, truncate=False)
+
+
 def _print_outcomes(outcomes: Sequence[TableOutcome]) -> None:
     for table in outcomes:
         print(f"{table.name}: {_describe(table.receipt)}")
@@ -115,18 +143,39 @@ def project(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(run.outcome == "rejected" for run in runs))
 
 
+def overview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show which definitions are off, unreadable or awaiting a load, and how far the others lag behind."""
+    lines = project_status(spark, ControlTable(spark, args.control), _source(spark, args), args.project)
+    _report(lines.orderBy("def_id"), args)
+
+
 def import_control(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the definitions of an existing control database, with their state, into a control table."""
     control = ControlTable.create(scan_table(spark, _source(spark, args), args.table), args.control)
     checked = check_definitions(control.read()).select("def_id", "query_name", "problems")
     print("definitions with problems:")
-    checked.where("size(problems) > 0").orderBy("def_id").show(_SHOWN_ROWS, truncate=False)
+    _report(checked.where("size(problems) > 0").orderBy("def_id"), args)
+
+
+def _registry(spark: SparkSession, path: str | None) -> DataFrame:
+    """The column registry of a store or of a plain Parquet folder."""
+    if path is None:
+        return small_frame(spark, [], REGISTRY_SCHEMA)
+    store = Store(spark, path)
+    return store.read("registry") if store.version().number else spark.read.parquet(literal_path(path))
+
+
+def set_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store key choices in the column registry, given as Parquet with connection_name, object_name and key_columns."""
+    choices = spark.read.parquet(literal_path(args.choices))
+    stored = choose_keys(_registry(spark, args.start_from or args.registry), choices, args.registry)
+    stored.groupBy("outcome").count().show()
 
 
 def include(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a log-based definition for every table of a database that is under change capture."""
     found = read_catalog(spark, _source(spark, args), args.connection)
-    chosen = spark.read.parquet(args.registry) if args.registry else small_frame(spark, [], REGISTRY_SCHEMA)
+    chosen = _registry(spark, args.registry)
     include_captured(ControlTable(spark, args.control), found, chosen).groupBy("outcome").count().show()
 
 
@@ -143,16 +192,18 @@ def definition(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a landing table's new batches to a replica."""
-    reached = apply_landing(spark, args.landing, args.replica, options=_apply_options(args))
-    print(f"applied up to batch {reached.applied_seq}")
-    if reached.waiting:
-        print(f"batch {reached.missing_seq} is missing; waiting: {', '.join(map(str, reached.waiting))}")
+    print(_describe_progress(apply_landing(spark, args.landing, args.replica, options=_apply_options(args))))
+
+
+def apply_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the new batches of every table of a landing zone, each to a replica of its own."""
+    for name, reached in apply_tables(spark, args.root, args.replicas).items():
+        print(f"{name}: {_describe_progress(reached)}")
 
 
 def apply_text_zone(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the new batches of all delimited tables under a folder, in one job, to one set of replicas."""
-    stored = apply_zone(read_zone_files(spark, args.root), args.replica, args.undeclared)
-    stored.store.read(PROGRESS).orderBy("folder").show(_SHOWN_ROWS, truncate=False)
+    """Apply the new batches of many small delimited tables under a folder together, to one set of replicas."""
+    _report(apply_zone(read_zone_files(spark, args.root), args.replica).progress().orderBy("folder"), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,7 +214,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare a replica with its source table, and publish and apply the differences."""
-    rows = scan_table(spark, _source(spark, args), args.table)
+    keys = LandingTable(spark, args.landing).required_manifest.keys
+    rows = scan_table(spark, _source(spark, args), args.table, ByKey(keys))
     print(f"{repair_drift(rows, args.landing, args.replica).count()} rows repaired")
 
 
@@ -174,21 +226,23 @@ def restart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def take_over(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set a landing table's cursor, so that syncs continue where another tool left off."""
-    set_cursor(spark, args.landing, format_cursor(parse_cursor(args.cursor)))
+    if args.cursor is None:
+        adopt_cursor(spark, args.landing)
+    else:
+        set_cursor(spark, args.landing, format_cursor(parse_cursor(args.cursor)))
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show a landing table's keys and cursor, and the contents of its newest batches."""
-    landing = LandingTable(spark, args.landing)
-    manifest, after_seq = landing.required_manifest, max(landing.last_seq() - _SHOWN_ROWS, 0)
+    """Show a landing table's keys and cursor, and the contents of its batches."""
+    manifest = LandingTable(spark, args.landing).required_manifest
     print(f"keys {list(manifest.keys)}, cursor {saved_cursor(spark, args.landing)}")
     if manifest.dialect:
-        valid, rejected = read_landing_csv(spark, args.landing, after_seq)
+        valid, rejected = read_landing_csv(spark, args.landing, args.after, args.upto)
         rows = valid.unionByName(rejected.select(SEQ), allowMissingColumns=True)
     else:
-        rows = read_landing_parquet(spark, args.landing, after_seq)
+        rows = read_landing_parquet(spark, args.landing, args.after, args.upto)
     stamps = [field.name for field in rows.schema if isinstance(field.dataType, STAMP_TYPES)]
-    landing_status(rows, manifest.keys, stamps).orderBy(SEQ).show(_SHOWN_ROWS, truncate=False)
+    _report(landing_status(rows, manifest.keys, stamps).orderBy(SEQ), args)
 
 
 def retired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,7 +257,7 @@ def job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_SHOWN_ROWS)
+        result.show(_PREVIEW_ROWS)
 
 
 def _add_source(parser: argparse.ArgumentParser) -> None:
@@ -240,9 +294,14 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--register", nargs=2, metavar=("CONTROL", "PROJECT"), help="add a definition per table")
     _add_table_list(command(sync, "root"))
     _add_source(command(project, "control", "name", "root"))
-    _add_source(command(import_control, "table", "control"))
+    surveying, importing = command(overview, "control"), command(import_control, "table", "control")
+    surveying.add_argument("--project", help="by default, all projects")
+    _add_source(surveying)
+    _add_source(importing)
+    choosing = command(set_keys, "choices", "registry")
+    choosing.add_argument("--start-from", metavar="FOLDER", help="a Parquet registry to use in place of the stored one")
     including = command(include, "control", "connection")
-    including.add_argument("--registry", metavar="FOLDER", help="a Parquet registry of the keys that users chose")
+    including.add_argument("--registry", metavar="FOLDER", help="a registry of the keys that users chose")
     _add_source(including)
     editing = command(definition, "control")
     editing.add_argument("def_id", type=int)
@@ -253,11 +312,13 @@ def build_parser() -> argparse.ArgumentParser:
         applying.add_argument("--columns", help="the columns to expect, such as 'id bigint, name string'")
         applying.add_argument("--strict", action="store_true", help="stop at the first batch with an invalid row")
     zone = command(apply_text_zone, "root", "replica")
-    zone.add_argument("--undeclared", nargs="*", default=[], help="columns to keep although no manifest has them")
+    command(apply_all, "root", "replicas")
     _add_source(command(repair, "table", "landing", "replica"))
     command(restart, "landing")
-    command(take_over, "landing", "cursor")
-    command(status, "landing")
+    command(take_over, "landing").add_argument("cursor", nargs="?", help="by default, the one in the table's folder")
+    describing = command(status, "landing")
+    describing.add_argument("--after", type=int, default=0, help="leave out the batches up to this number")
+    describing.add_argument("--upto", type=int, help="leave out the batches above this number")
     command(retired, "path")
 
     jobs = available_jobs()
@@ -265,7 +326,8 @@ def build_parser() -> argparse.ArgumentParser:
     running = command(job, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("name", choices=list(jobs), metavar="name")
     running.add_argument("data_dir")
-    running.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    for reporting in (surveying, importing, zone, describing, running):
+        reporting.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 

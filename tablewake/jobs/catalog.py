@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewake.jobs.tables import load, txns_at, whole_catalog
 from tablewake.operators import catalog, quality
 from tablewake.operators.definitions import check_definitions
-from tablewake.plans.onboarding import include_captured, refresh_registry
+from tablewake.plans.onboarding import choose_keys, include_captured, refresh_registry
 from tablewake.session import work_folder
 from tablewake.sinks.control import ControlTable
 
@@ -28,6 +28,13 @@ def refresh_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_registry(tables, columns, load(spark, data_dir, "source_columns"), work_folder(spark, "registry"))
 
 
+def store_key_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the primary key as the key of every captured table; returns the stored registry with what changed."""
+    tables, columns, indexes = whole_catalog(spark, data_dir)
+    choices = catalog.with_object_name(catalog.discover_keys(tables.where("is_tracked_by_cdc"), columns, indexes))
+    return choose_keys(load(spark, data_dir, "source_columns"), choices, work_folder(spark, "registry"))
+
+
 def include_captured_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add log-based definitions for all captured tables to a copy of the control table; one line per table."""
     control = ControlTable.create(load(spark, data_dir, "mirror_defs"), work_folder(spark, "control"))

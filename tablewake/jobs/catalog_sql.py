@@ -104,3 +104,22 @@ SELECT concat_ws(',', {_NAMES_IN_MASK}) AS key_columns, bit_count(mask)::INT AS
        (SELECT count(*) FROM different WHERE ({_NULL_MASK}) & mask > 0) AS n_null_rows
 FROM unique_sets u
 WHERE NOT EXISTS (FROM unique_sets smaller WHERE smaller.mask <> u.mask AND smaller.mask & u.mask = smaller.mask)"""
+
+REGISTRY_AFTER_CHOICES = """
+WITH captured AS (
+    SELECT object_id, connection_name, schema_name || '.' || table_name AS object_name
+    FROM catalog_tables WHERE is_tracked_by_cdc),
+chosen AS (
+    SELECT DISTINCT connection_name, object_name, column_name, is_primary_key
+    FROM captured JOIN catalog_indexes USING (object_id) JOIN catalog_columns USING (object_id, column_id)
+    WHERE is_primary_key),
+flagged AS (
+    SELECT *, CASE WHEN is_covered THEN coalesce(is_primary_key, false) ELSE unique_key END AS flag
+    FROM source_columns
+    LEFT JOIN (SELECT DISTINCT connection_name, object_name, true AS is_covered FROM captured)
+        USING (connection_name, object_name)
+    LEFT JOIN chosen USING (connection_name, object_name, column_name))
+SELECT entry_id, connection_name, object_name, column_name, data_type, flag AS unique_key,
+       CASE WHEN (flag IS TRUE) = (flagged.unique_key IS TRUE) THEN 'kept' WHEN flag THEN 'set' ELSE 'cleared' END
+       AS outcome
+FROM flagged"""

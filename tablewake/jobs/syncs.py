@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.functions.columns import DELETE, INSERT, MARKER, SEQ, UPDATE, small_frame
+from tablewake.functions.columns import SEQ, small_frame
 from tablewake.functions.stamps import cursor_text, parse_cursor
 from tablewake.jobs.tables import (
     MERCHANT_KEY,
@@ -17,6 +17,7 @@ from tablewake.jobs.tables import (
     TXN_KEY,
     landed_rows,
     load,
+    marker_counts,
     merchants_at,
     payments_at,
     source_at,
@@ -35,8 +36,7 @@ from tablewake.session import work_folder
 from tablewake.sinks.control import ControlTable
 from tablewake.sinks.publish import write_snapshot
 from tablewake.sinks.replica import Replica
-from tablewake.sources.batches import read_landing_parquet
-from tablewake.sources.landing import LandingTable, Receipt, table_path
+from tablewake.sources.landing import LandingTable, table_path
 from tablewake.sources.manifest import Manifest
 
 CARDS_PROJECT = "cards"
@@ -175,19 +175,6 @@ def mirror_flat_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_table(current, path, f"{work}/replica", TXN_KEY, Comparison(), keys_enforced=True).read()
 
 
-def _marker_counts(spark: SparkSession, published: dict[int, tuple[str, Receipt]]) -> DataFrame:
-    """The landed rows of each numbered publication, counted by marker in one job that reads only that column."""
-    markers = (
-        read_landing_parquet(spark, path, receipt.seq - 1, receipt.last_seq).selectExpr(f"{number}L", MARKER)
-        for number, (path, receipt) in published.items()
-    )
-    rows = reduce(DataFrame.union, markers, small_frame(spark, [], f"publication bigint, {MARKER} int"))
-    kinds = {"n_inserts": INSERT, "n_updates": UPDATE, "n_deletes": DELETE}
-    return rows.groupBy("publication").agg(
-        F.count("*").alias("n_rows"), *(F.count_if(F.col(MARKER) == code).alias(name) for name, code in kinds.items())
-    )
-
-
 def sync_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync all source tables at each run; returns one line of progress per published batch."""
     root = work_folder(spark, "table-list")
@@ -203,7 +190,7 @@ def sync_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
         [(n, t.name, t.receipt.seq, run, parse_cursor(t.receipt.notes["cursor"])) for n, (run, t) in enumerate(sent)],
         "publication bigint, table_name string, batch_seq bigint, run_no int, saved_cursor timestamp_ntz",
     )
-    counts = _marker_counts(spark, {n: (table.path, table.receipt) for n, (_, table) in enumerate(sent)})
+    counts = marker_counts(spark, {n: (table.path, table.receipt) for n, (_, table) in enumerate(sent)})
     report = progress.join(counts, "publication")
     return report.select("table_name", "batch_seq", "run_no", "n_inserts", "n_updates", "saved_cursor")
 
@@ -221,7 +208,7 @@ def sync_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = "def_id bigint, query_name string, outcome string, batch_seq bigint, max_stamp timestamp_ntz"
     published = {run.spec.def_id: (run.landing.root.path, run.receipt) for run in runs if run.receipt}
-    counts = _marker_counts(spark, published)
+    counts = marker_counts(spark, published)
     sizes = (f"IF(batch_seq IS NULL, NULL, zeroifnull({n})) AS {n}" for n in ("n_rows", "n_updates", "n_deletes"))
     report = small_frame(spark, map(line, runs), schema).join(counts, F.expr("def_id = publication"), "left")
     return report.selectExpr("def_id", "query_name", "outcome", "batch_seq", *sizes, "max_stamp")

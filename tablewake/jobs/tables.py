@@ -3,24 +3,28 @@
 The source database was read by three sync runs. ``txn_states`` and ``merchant_states`` hold the rows as each
 run saw them, and ``payments``, which is only appended to, notes the first run that saw each row.
 ``account_batches`` holds the rows of one landing table's batches, and ``landing_files`` the raw files of a
-delimited landing zone. ``employee_log`` is the change log of ``employees``. The remaining tables are the
-control table and the catalog.
+delimited landing zone. ``legacy_files`` holds the files of a landing table that another tool has filled.
+``employee_log`` is the change log of ``employees``. ``card_log`` is the capture table of the cards, which
+``card_load`` read while they kept changing. The remaining tables are the control table and the catalog.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewake.functions.columns import INSERT, MARKER, POS, SEQ, data_columns
+from tablewake.functions.columns import DELETE, INSERT, MARKER, POS, SEQ, UPDATE, data_columns, small_frame
 from tablewake.operators.catalog import REGISTRY_SCHEMA, Catalog
 from tablewake.operators.conform import valid_changes
 from tablewake.operators.definitions import DEFINITION_SCHEMA
-from tablewake.sources.batches import read_batches
+from tablewake.sources.batches import read_batches, read_landing_parquet
 from tablewake.sources.database import SparkSource
 from tablewake.sources.files import literal_path
-from tablewake.sources.landing import LandingTable
+from tablewake.sources.landing import LandingTable, Receipt
 from tablewake.sources.text_zone import FILES_SCHEMA
 
+_CARD = "card_id bigint, account_id bigint, embossed_name string, card_status string, credit_limit decimal(12,2)"
 SCHEMAS = {
     "txn_states": """
         txn_id bigint, run_no int, card_id bigint, merchant_id bigint, amount decimal(12,2), currency string,
@@ -40,6 +44,9 @@ SCHEMAS = {
     "employee_log": """
         start_lsn binary, seq_val bigint, op string, emp_id bigint, emp_name string, salary int,
         committed_at timestamp_ntz""",
+    "card_load": _CARD,
+    "card_log": f"start_lsn binary, seq_val bigint, operation int, {_CARD}",
+    "legacy_files": "file_id bigint, file_name string, file_bytes binary",
     "mirror_defs": DEFINITION_SCHEMA,
     "catalog_tables": """
         object_id bigint, connection_name string, schema_name string, table_name string,
@@ -128,3 +135,16 @@ def landed_rows(spark: SparkSession, path: str, schema: T.StructType | None = No
     marked = [batch.seq for batch in batches if MARKER in batch.schema.names]
     marker = F.when(F.col(SEQ).isin(marked), F.col(MARKER)).alias(MARKER)
     return with_report_names(rows.select(SEQ, *data_columns(rows), marker))
+
+
+def marker_counts(spark: SparkSession, published: dict[int, tuple[str, Receipt]]) -> DataFrame:
+    """The landed rows of each numbered publication, counted by marker in one job that reads only that column."""
+    markers = (
+        read_landing_parquet(spark, path, receipt.seq - 1, receipt.last_seq).selectExpr(f"{number}L", MARKER)
+        for number, (path, receipt) in published.items()
+    )
+    rows = reduce(DataFrame.union, markers, small_frame(spark, [], f"publication bigint, {MARKER} int"))
+    kinds = {"n_inserts": INSERT, "n_updates": UPDATE, "n_deletes": DELETE}
+    return rows.groupBy("publication").agg(
+        F.count("*").alias("n_rows"), *(F.count_if(F.col(MARKER) == code).alias(name) for name, code in kinds.items())
+    )

@@ -42,6 +42,16 @@ def strictly_sent(states: str, same_table: str = "true") -> str:
     WHERE cursor_before IS NULL OR created_on > cursor_before OR modified_on > cursor_before"""
 
 
+def inclusively_sent(states: str, sets_cursor: str = "true") -> str:
+    """The rows that runs 1 to 3 send with an inclusive cursor, which those earlier rows ``e`` set that qualify."""
+    return f"""
+    SELECT * EXCLUDE (cursor_before) FROM (
+        SELECT *, (SELECT max(greatest(e.created_on, e.modified_on)) FROM {states} e
+                   WHERE e.run_no BETWEEN 1 AND s.run_no - 1 AND {sets_cursor}) AS cursor_before
+        FROM {states} s WHERE run_no BETWEEN 1 AND 3)
+    WHERE cursor_before IS NULL OR created_on >= cursor_before OR modified_on >= cursor_before"""
+
+
 def last_sent(states: str, key: str) -> str:
     return f"""
     SELECT * FROM ({strictly_sent(states)}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY run_no DESC) = 1"""

@@ -100,6 +100,14 @@ def take_cursor(rows: DataFrame, stamps: Sequence[str], expected_from: datetime
     return cursor
 
 
+def backlog(rows: DataFrame, stamps: Sequence[str], cursor: datetime | None) -> Column:
+    """An aggregate of three figures: the number of rows, their newest stamp, and the rows stamped after the cursor."""
+    types = _stamp_types(rows, stamps) if stamps else {}
+    no_stamp = F.lit(None).cast("timestamp_ntz")
+    newest = _greatest([no_stamp, *(wall_clock(column(name), kind) for name, kind in types.items())])
+    return F.struct(F.count("*"), F.max(newest), F.count_if(newest > (stamp_literal(cursor) if cursor else no_stamp)))
+
+
 def cursor_profile(rows: DataFrame, stamps: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``max_<stamp>`` for each stamp, their ``cursor``, and ``n_on_cursor``.
 

@@ -40,6 +40,13 @@ _DISTORTIONS = {
                  ELSE committed_at + to_hours((hash(emp_id) % 400)::INT) END AS committed_at,
             seq_val - 5 AS seq_val)
         FROM employee_log""",
+    "card_log": """
+        SELECT * REPLACE (
+            CASE WHEN operation = 3 AND seq_val % 3 = 0 THEN [1, 2, 9][1 + (hash(start_lsn) % 3)::INT]
+                 ELSE operation END AS operation,
+            CASE WHEN hash(start_lsn, seq_val) % 3 = 0 THEN 7 ELSE card_id END AS card_id,
+            CASE WHEN hash(credit_limit) % 4 > 0 THEN credit_limit END AS credit_limit)
+        FROM card_log""",
     "landing_files": """
         SELECT * REPLACE (
             CASE WHEN file_name = '_metadata.json' THEN file_text ELSE

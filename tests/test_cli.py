@@ -1,9 +1,15 @@
+import re
+
 import pytest
 
 from tablewake import cli
+from tablewake.functions.columns import SEQ, small_frame
+from tablewake.operators.catalog import REGISTRY_SCHEMA
+from tablewake.plans.text_zone import ZoneReplicas
 from tablewake.sinks.publish import write_snapshot
 from tablewake.sinks.replica import Replica
-from tests.support import bag, stamped
+from tablewake.sinks.store import Store
+from tests.support import bag, reload_as_another_tool, stamped
 
 
 @pytest.fixture
@@ -28,10 +34,17 @@ def test_load_sync_apply_repair_and_restart(spark, run, tmp_path):
     assert "applied up to batch 2" in run("apply", root / "items", replica)
     assert "1 rows repaired" in run("repair", "items", root / "items", replica, "--parquet", new)
     assert bag(Replica(spark, str(replica)).read()) == bag(current)
-    assert "n_deletes" in run("status", root / "items")
+    run("status", root / "items", "--after", 1, "--output", tmp_path / "status")
+    assert bag(spark.read.parquet(str(tmp_path / "status")).select(SEQ, "n_deletes")) == bag([(2, 0), (3, 1)])
+    assert run("apply-all", root, tmp_path / "all") == "items: applied up to batch 3\n"
     run("restart", root / "items")
     assert "items: batch 1, 2 rows" in run("sync", root, "items:id", "--parquet", new)
-    assert len(run("retired", root / "items").splitlines()) == 3
+    assert run("retired", root / "items").endswith("zone/_retired/items/1\n")
+
+
+def test_the_status_shows_every_batch(run, path):
+    reload_as_another_tool(path, [[n] for n in range(60)])
+    assert len(re.findall(r"(?m)^\|[0-9]+ ", run("status", path))) == 60
 
 
 def test_delimited_tables_are_applied_and_described(spark, run, tmp_path):
@@ -39,8 +52,8 @@ def test_delimited_tables_are_applied_and_described(spark, run, tmp_path):
     folder.mkdir(parents=True)
     (folder / "_metadata.json").write_text('{"keyColumns": ["id"], "FileFormat": "DelimitedText"}')
     (folder / "00000000000000000001.csv").write_text("id,name\n1,a\n1,b\n,c\n")
-    run("apply-text-zone", folder.parent, tmp_path / "replica", "--undeclared", "name")
-    assert bag(Replica(spark, str(tmp_path / "replica")).read().select("id", "name")) == bag([("1", "b")])
+    run("apply-text-zone", folder.parent, tmp_path / "replica")
+    assert bag(ZoneReplicas(spark, str(tmp_path / "replica")).read().select("id", "name")) == bag([("1", "b")])
     assert "|1|3|2|0|0|0|1|1|" in run("status", folder).replace(" ", "")
 
 
@@ -48,6 +61,7 @@ def test_register_run_and_edit_a_project(spark, run, tmp_path):
     root, control = tmp_path / "zone", tmp_path / "control"
     stamped(spark, (1, "a", 1, None)).write.parquet(f"{tmp_path}/items.parquet")
     run("load", root, "items:", "--parquet", tmp_path, "--register", control, "shop")
+    assert "|current|" in run("overview", control, "--parquet", tmp_path)
     outcomes = []
     for action in ("pause", "resume", "restart", "remove"):
         run("definition", control, 1, action)
@@ -72,6 +86,17 @@ def test_an_existing_setup_is_taken_over(spark, run, tmp_path):
     assert "copy: incremental, batch 9, 1 rows" in run("project", control, "shop", root, "--parquet", tmp_path)
 
 
+def test_key_choices_replace_those_stored_before(spark, run, tmp_path):
+    entries = [(1, "db", "dbo.t", "a", "int", True), (2, "db", "dbo.t", "b", "int", None)]
+    small_frame(spark, entries, REGISTRY_SCHEMA).write.parquet(f"{tmp_path}/old")
+    for name, options in (("b", ["--start-from", tmp_path / "old"]), ("a", [])):
+        choice = f"SELECT 'db' AS connection_name, 'dbo.t' AS object_name, array('{name}') AS key_columns"
+        spark.sql(choice).write.parquet(f"{tmp_path}/{name}")
+        run("set-keys", tmp_path / name, tmp_path / "registry", *options)
+        stored = Store(spark, f"{tmp_path}/registry").read("registry")
+        assert bag(stored.where("unique_key").select("column_name")) == bag([(name,)])
+
+
 def test_jobs_are_documented_and_can_be_run_by_name(spark, run, data_dir, tmp_path):
     assert all(job.__doc__ for job in cli.available_jobs().values())
     run("job", "log_bounds", data_dir, "--output", tmp_path / "result")

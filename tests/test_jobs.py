@@ -3,6 +3,8 @@
 import pytest
 
 from tablewake.jobs import (
+    cards,
+    cards_sql,
     catalog,
     catalog_sql,
     changelog,
@@ -13,6 +15,8 @@ from tablewake.jobs import (
     loads_sql,
     planning,
     planning_sql,
+    projects,
+    projects_sql,
     replicas,
     replicas_sql,
     statements,
@@ -27,11 +31,15 @@ from tablewake.sinks.replica import BUCKET_ROWS, FOLD_MIN_ROWS
 from tests.support import assert_matches_sql, configured
 
 EXPECTED = {
+    cards.sync_filtered_query_from_log: cards_sql.ACTIVE_CARD_BATCHES,
+    cards.sync_log_after_live_load: cards_sql.CURRENT_CARDS,
+    cards.sync_log_by_range: cards_sql.LOG_RANGE_PROGRESS,
     catalog.discover_candidate_keys: catalog_sql.MINIMAL_UNIQUE_SETS,
     catalog.discover_keys: catalog_sql.TABLE_KEYS,
     catalog.include_captured_sources: catalog_sql.CAPTURED_SOURCE_OUTCOMES,
     catalog.refresh_source_catalog: catalog_sql.REGISTRY_OUTCOMES,
     catalog.source_inventory: catalog_sql.TABLE_STRATEGIES,
+    catalog.store_key_choices: catalog_sql.REGISTRY_AFTER_CHOICES,
     catalog.validate_definitions: catalog_sql.DEFINITION_PROBLEMS,
     catalog.validate_keys: catalog_sql.KEY_VIOLATIONS,
     changelog.all_changes: changelog_sql.CHANGES_IN_RANGE,
@@ -58,6 +66,8 @@ EXPECTED = {
     loads.reseed_table: loads_sql.REPLICA_AFTER_RESTART,
     loads.write_landing_csv: loads_sql.DELIMITED_ROUND_TRIP,
     planning.forecast_change_volume: planning_sql.HOURLY_FORECAST,
+    projects.mirror_delimited_zone: projects_sql.DELIMITED_ZONE_REPLICAS,
+    projects.reload_for_outside_consumer: projects_sql.BATCHES_AFTER_RELOAD,
     replicas.append_keyless_replica: replicas_sql.KEYLESS_APPENDS,
     replicas.apply_deletes: replicas_sql.LOAD_WITH_DELETES,
     replicas.apply_inserts: replicas_sql.LOAD_WITH_INSERTS,

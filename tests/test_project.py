@@ -1,13 +1,15 @@
 import json
+import re
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import duckdb
 import pytest
 
 from tablewake.errors import LogExpired
 from tablewake.functions.stamps import format_cursor
-from tablewake.jobs import loads, syncs
+from tablewake.jobs import loads, projects, syncs
 from tablewake.operators.definitions import MirrorSpec
 from tablewake.plans.project import sync_project
 from tablewake.sinks.control import ControlTable
@@ -65,6 +67,29 @@ def test_a_restarted_definition_supersedes_its_batches(spark, source, control, p
     assert LandingTable(spark, f"{path}/items").last_seq() == 1
 
 
+def test_two_definitions_of_one_name_never_mix_their_rows(spark, source, control, path):
+    control.add_specs("p", [replace(ITEMS, base_query=f"SELECT * FROM items WHERE id = {n}") for n in (1, 2)])
+    sync_project(spark, control, "p", source, path)
+    assert [run.outcome for run in sync_project(spark, control, "p", source, path)] == ["rejected", "incremental"]
+    assert bag(read_landing_parquet(spark, f"{path}/items").select("id")) == bag([(2,), (2,)])
+
+
+def test_an_empty_source_is_loaded_once_and_a_cursor_never_moves_back(spark, source, control, path):
+    control.add_specs("p", [ITEMS])
+    sources = [SparkSource({"items": source.tables["items"].where(f"id <= {n}")}) for n in (0, 2, 1)]
+    receipts = [sync_project(spark, control, "p", shrinking, path)[0].receipt for shrinking in sources]
+    assert [(receipt.seq, receipt.rows) for receipt in receipts] == [(1, 0), (2, 2), (3, 0)]
+    assert states(control) == [(4, format_cursor(day(2)))]
+
+
+def test_a_changes_query_is_handed_both_positions(spark, source, control, path):
+    changes = "SELECT :new_lsn AS start_lsn, 0 AS seq_val, 'U' AS op, :saved_lsn AS id"
+    spec = replace(ITEMS, mode="change_log", changes_query=changes, position_query="SELECT 9L", next_seq=2, cursor="5")
+    control.add_specs("p", [spec])
+    sync_project(spark, control, "p", source, path)
+    assert (read_landing_parquet(spark, f"{path}/items").first().id, states(control)) == (5, [(3, "9")])
+
+
 def test_a_batch_published_before_a_stop_is_recorded_and_not_sent_again(spark, source, control, path, monkeypatch):
     control.add_specs("p", [ITEMS])
     sync_project(spark, control, "p", source, path)
@@ -129,15 +154,16 @@ def test_a_log_based_definition_is_rejected_once_unread_entries_are_pruned(spark
     assert (current.receipt.rows, states(control)) == (2, [(2, "4"), (3, "9")])
 
 
-def expected_run(connection, definition: dict) -> tuple:
-    """Run one definition in DuckDB, the plain way."""
+def result_of(definition: dict, run: int) -> str:
+    return f"""(WITH txns AS (SELECT * EXCLUDE (run_no) FROM txn_states WHERE run_no = {run}),
+                merchants AS (SELECT * EXCLUDE (run_no) FROM merchant_states WHERE run_no = {run}),
+                payments AS (SELECT * EXCLUDE (first_run) FROM main.payments WHERE first_run <= {run})
+                {definition["base_query"]})"""
 
-    def result(run: int) -> str:
-        return f"""(WITH txns AS (SELECT * EXCLUDE (run_no) FROM txn_states WHERE run_no = {run}),
-                    merchants AS (SELECT * EXCLUDE (run_no) FROM merchant_states WHERE run_no = {run}),
-                    payments AS (SELECT * EXCLUDE (first_run) FROM main.payments WHERE first_run <= {run})
-                    {definition["base_query"]})"""
 
+def expected_run(connection, definition: dict) -> tuple:
+    """Run one definition in DuckDB, the plain way."""
+    result = partial(result_of, definition)
     mode, code = definition["change_detection_mode"], (definition["change_detection_code"] or "").strip()
     cursor, seq = definition["saved_cursor"], definition["next_file_sequence"]
     if mode not in ("condition", "only_insert", "comparation") or (mode == "condition" and not code):
@@ -169,6 +195,33 @@ def test_the_cards_project_equals_running_each_definition_by_hand(spark, any_dir
     assert bag(syncs.sync_project(spark, any_dir)) == bag(expected)
 
 
+def expected_status(connection, definition: dict) -> tuple:
+    stamps, seq = json.loads(definition["timestamp_keys"]), definition["next_file_sequence"] or 0
+    cursor = definition["saved_cursor"] and datetime.fromisoformat(definition["saved_cursor"])
+    if cursor and not re.fullmatch(r".{19}(\.[0-9]{1,7})?", definition["saved_cursor"]):
+        raise ValueError("a cursor has a time of day and at most seven fraction digits")
+    newest_of_row = f"SELECT greatest({', '.join(['NULL::TIMESTAMP', *stamps])}) FROM {result_of(definition, 3)}"
+    rows = [stamp for (stamp,) in connection.sql(newest_of_row).fetchall()]
+    newest = max(filter(None, rows), default=None)
+    if not cursor or seq < 2 or not stamps:
+        return "unstamped" if cursor and seq >= 2 else "needs_load", len(rows), newest, None, None, None
+    n_pending = sum(stamp > cursor for stamp in filter(None, rows))
+    lag = int((newest - cursor).total_seconds()) if n_pending else 0
+    return "behind" if n_pending else "current", len(rows), newest, seq - 1, n_pending, lag
+
+
+def test_the_status_report_equals_looking_at_each_definition_by_hand(spark, any_dir):
+    connection, expected = database(any_dir), []
+    definitions = connection.sql("FROM mirror_defs")
+    for definition in (dict(zip(definitions.columns, row)) for row in definitions.fetchall()):
+        try:
+            status = expected_status(connection, definition) if definition["active"] else ("inactive", *[None] * 5)
+        except (ValueError, duckdb.CatalogException):
+            status = ("unreadable", *[None] * 5)
+        expected.append((definition["def_id"], definition["project_name"], definition["query_name"], *status))
+    assert bag(projects.project_status(spark, any_dir)) == bag(expected)
+
+
 def test_onboarding_registers_each_loaded_table_under_a_new_id(spark, data_dir):
     connection = database(data_dir)
     sizes = connection.execute("""
