@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewake.llm.documents import ROW_KEY, attach, let, lines_of, without_lines, words
-from tablewake.llm.runtime import Scratch, settle
+from tablewake.llm.runtime import Scratch, settle, settle_lookup
 
 WILDCARD = "<*>"
 
@@ -36,9 +36,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     added ones are replaced, and an empty table stays empty.
     """
     with Scratch(docs.sparkSession) as scratch:
-        lines, templates = _parse(docs, tree, scratch)
-        dropped = lines.join(scratch.keep(_recurring(lines, tree)), "template_id", "left_semi")
-        findings = settle(dropped.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+        lines, _ = _parse(docs, tree, scratch)
+        dropped = lines.join(scratch.lookup(_recurring(lines, tree)), "template_id", "left_semi")
+        numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+        findings = settle_lookup(dropped.groupBy(*ROW_KEY).agg(numbers))
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     cleaned = {"removed_lines": removed, "clean_text": without_lines(F.col("text"), removed)}
     return attach(docs, findings).withColumns(cleaned)
@@ -74,13 +75,13 @@ def _parse(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> tuple[DataF
     masked = lines_of(docs).withColumn("line", _masked(F.col("line")))
     lines = scratch.keep(masked.withColumns({"leaf": _leaf(F.col("line"), tree), "shape": F.xxhash64("line")}))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    occurrences = scratch.keep(lines.drop("line").join(scratch.keep(busy), "leaf", "left_semi"))
+    lines = scratch.keep(lines.join(scratch.lookup(busy), "leaf", "left_semi"))
 
-    counts = occurrences.groupBy("shape").agg(F.count_distinct("text_hash").alias("n"))
-    shapes = lines.select("leaf", "shape", "line").join(scratch.keep(counts), "shape").distinct()
+    counts = lines.groupBy("shape").agg(F.count_distinct("text_hash").alias("n"))
+    shapes = lines.select("leaf", "shape", "line").dropDuplicates(["shape"]).join(counts, "shape")
     shapes = scratch.keep(shapes).withColumn("tokens", F.split("line", " "))
     templates = scratch.keep(_templates(shapes, tree, scratch))
-    return scratch.keep(occurrences.join(templates.drop("template"), "shape")), templates
+    return scratch.keep(lines.drop("leaf", "line").join(templates.drop("template"), "shape")), templates
 
 
 def _templates(shapes: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
