@@ -49,7 +49,8 @@ def attach(docs: DataFrame, findings: DataFrame, *scope: Column) -> DataFrame:
 def lines_of(docs: DataFrame, *scope: Column) -> DataFrame:
     """Each line that has a word, as ``row_key``, the scope columns, ``line_no`` from 0 and ``line``."""
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
-    return docs.select(*row_key(*scope), *scope, "text").select("*", lines).drop("text").where(F.col("line").rlike(WORD))
+    keyed = docs.select(*row_key(*scope), *scope, "text")
+    return keyed.select("*", lines).drop("text").where(F.col("line").rlike(WORD))
 
 
 def without_lines(text: Column, line_numbers: Column) -> Column:

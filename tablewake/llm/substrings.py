@@ -110,7 +110,9 @@ def _repeating_steps(texts: DataFrame, parser: Parser) -> DataFrame:
     return map_partitions(texts, parse, _STEPS).withColumns(verdicts).where("tied OR branches").drop("context", "lane")
 
 
-def _sorted_repeats(texts: DataFrame, steps: DataFrame, parser: Parser, block_steps: int, scratch: Scratch) -> DataFrame:
+def _sorted_repeats(
+    texts: DataFrame, steps: DataFrame, parser: Parser, block_steps: int, scratch: Scratch
+) -> DataFrame:
     """The runs of repeated windows among the steps of branching phrases."""
     crowded = steps.groupBy("phrase").count().where(F.col("count") > block_steps)
     steps = steps.join(scratch.keep(crowded), "phrase", "left")
@@ -125,7 +127,8 @@ def _sorted_repeats(texts: DataFrame, steps: DataFrame, parser: Parser, block_st
     def sort(block: pa.Table) -> pa.Table:
         return _repeats_in_block(block, parser)
 
-    blocks = contexts.where("NOT crowded").withColumn("block", F.pmod("phrase", F.lit(n_blocks))).drop("phrase", "crowded")
+    block = F.pmod("phrase", F.lit(n_blocks))
+    blocks = contexts.where("NOT crowded").withColumn("block", block).drop("phrase", "crowded")
     ordered = blocks.groupBy("block").applyInArrow(sort, _WINDOW_RUNS)
     return scratch.keep(ordered).union(_repeats_of_crowded(contexts.where("crowded"), parser.length, scratch))
 
@@ -162,6 +165,7 @@ def _maximal_spans(runs: DataFrame, length: int) -> DataFrame:
     in_text = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     covered = runs.withColumn("end", F.col("start") + F.col("n_windows") - 1 + length)
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = covered.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_text))
+    marked = covered.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_text))
     spans = numbered.groupBy(*ROW_KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))

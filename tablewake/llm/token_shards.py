@@ -93,7 +93,8 @@ def _shards_with(key: int, shards: list[dict]) -> range:
     def bound(name: str):
         return lambda shard: -np.inf if shard[name] is None else shard[name]
 
-    return range(bisect_left(shards, key, key=bound("last_doc_id")), bisect_right(shards, key, key=bound("first_doc_id")))
+    first = bisect_left(shards, key, key=bound("last_doc_id"))
+    return range(first, bisect_right(shards, key, key=bound("first_doc_id")))
 
 
 def _write_shard(folder: str, name: str, documents: Iterable[tuple], level: int) -> pa.RecordBatch:

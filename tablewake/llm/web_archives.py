@@ -48,6 +48,7 @@ _INDEX = "package string, start long, length long, url string, timestamp string,
 _RECORDS = """
     package string, record_type string, record_id string, url string, payload_digest string, payload binary,
     headers map<string, string>, http_headers map<string, string>"""
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _INDEX_ROWS_PER_BATCH = 10_000
 # What a record is taken to cost besides its payload, so that a package of revisits has a small index too.
@@ -157,7 +158,7 @@ def _record_of(page: dict, url: str, record_id: str, captured_at: datetime, leve
         REFERS_TO_PAGE_ID: page["revisits"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = _HTTP_HEAD.format(len(page["payload"]))
     return warc.format_record(headers, http.encode() + (b"" if is_revisit else page["payload"]), level), digest
 
 

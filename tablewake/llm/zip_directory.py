@@ -93,7 +93,8 @@ def members(file: pa.NativeFile) -> Iterator[Member]:
     n_members, directory = _directory(file)
     at = 0
     for _ in range(n_members):
-        flags, method, crc32, stored_size, size, n_name, n_extra, n_comment, start = _fields(_CENTRAL_HEADER, directory, at)
+        header = _fields(_CENTRAL_HEADER, directory, at)
+        flags, method, crc32, stored_size, size, n_name, n_extra, n_comment, start = header
         at += _CENTRAL_HEADER[1].size
         name = directory[at : at + n_name].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:

@@ -44,7 +44,8 @@ def test_lines_with_variable_fields_go_and_prose_stays(spark):
     docs = documents(spark, numbered_texts(map(page, range(10))))
     cleaned = drop_template_lines(docs).orderBy("doc_id").select("clean_text", "removed_lines", "line")
     assert cleaned.collect() == [(f"{prose(n, 30, 10)}\n", [0, 5], "other") for n in range(10)]
-    assert bag(recurring_templates(docs)) == bag([("Posted by <*> on day <*> in the forum", 10), ("Share this page", 10)])
+    templates = [("Posted by <*> on day <*> in the forum", 10), ("Share this page", 10)]
+    assert bag(recurring_templates(docs)) == bag(templates)
 
 
 def test_copies_and_repeats_within_a_text_count_as_one_document(spark):
@@ -54,7 +55,7 @@ def test_copies_and_repeats_within_a_text_count_as_one_document(spark):
 
 
 def test_a_leaf_with_several_templates_equals_brute_force(spark):
-    lines = [f"job {state} after {n} tries on {prose(n % 13, 1)} {prose(n % 2, 1)}" for n in range(60) for state in "ab"]
+    lines = [f"job {end} after {n} tries on {prose(n % 13, 1)} {prose(n % 2, 1)}" for n in range(60) for end in "ab"]
     lines += [f"job a {prose(n, 6)}" for n in range(15)] + [f"{prose(77, 3000)} {n}" for n in range(10)]
     rows = numbered_texts(f"{prose(n, 12)}\n{line}" for n, line in enumerate(lines)) + ODD_ROWS
     assert bag(drop_template_lines(documents(spark, rows)).select("doc_id", "clean_text")) == bag(brute_force(rows))

@@ -39,7 +39,8 @@ def test_odd_rows_come_back_in_order_and_any_zstandard_tool_can_read_them(
     assert np.frombuffer(plain, stored_as).tolist() == [token for row in stored for token in row.ids]
 
     asked = (0, 17, 17, 2**40, 999, None)
-    assert bag(read_token_shards(spark, path, wanted(spark, *asked))) == bag(r for r in stored if r.doc_id in asked[:-1])
+    chosen = read_token_shards(spark, path, wanted(spark, *asked))
+    assert bag(chosen) == bag(row for row in stored if row.doc_id in asked[:-1])
 
 
 def test_only_the_frames_asked_for_are_decompressed_and_damage_is_noticed(spark, path, encoder):

@@ -77,7 +77,8 @@ def test_a_package_that_is_cut_is_refused(kept):
 def test_only_the_records_left_in_the_index_are_read(spark, path):
     save(path, foreign_package().replace(b"WARC/1.0", b"damaged!", 1))
     index = index_packages(spark, path)
-    assert bag(read_records(index.where("url = 'two'")).select("record_type", "payload")) == bag([("resource", b"two body")])
+    second = read_records(index.where("url = 'two'"))
+    assert bag(second.select("record_type", "payload")) == bag([("resource", b"two body")])
     with pytest.raises(PythonException, match="not a whole WARC record"):
         read_records(index).collect()
 
