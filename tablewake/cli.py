@@ -246,7 +246,7 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def retired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the files of a landing table or replica that are no longer used, for a retention job to remove."""
+    """List the files of a landing table or replica that are kept but no longer used."""
     for path in (*LandingTable(spark, args.path).retired_paths(), *Store(spark, args.path).retired_paths()):
         print(path)
 
