@@ -1,8 +1,9 @@
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_distorted, write_empty
-from tests.support import sample_tables, start_session
+from tests.support import physical_plan, sample_tables, start_session
 
 settings.register_profile(
     "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -44,3 +45,16 @@ def path(tmp_path):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "replica {b}")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every DataFrame that is written from here on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

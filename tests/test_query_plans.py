@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tablewake.errors import MirrorError
 from tablewake.jobs import catalog, changelog, drift, planning, replicas, syncs, text_zone
@@ -108,19 +107,6 @@ def test_lines_are_split_once_and_files_are_never_broadcast(spark, data_dir):
     assert "file_text" not in plan.split("BroadcastExchange")[1]
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of every DataFrame that is written from here on."""
-    plans, start = [], DataFrameWriter.__init__
-
-    def record(writer, rows):
-        plans.append(physical_plan(rows))
-        start(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
-
-
 def ingest_zone(spark, data_dir):
     files = spark.readStream.schema(FILES_SCHEMA).parquet(data_dir, pathGlobFilter="landing_files.parquet")
     manifests, work = zone_manifests(load(spark, data_dir, "landing_files")), work_folder(spark, "ingest")

@@ -177,6 +177,7 @@ def test_files_on_disk_are_ingested_once_even_if_the_checkpoint_is_lost(spark, p
         files = stream_zone_files(spark, path)
         ingest_files(files, manifests, target, str(tmp_path / f"checkpoint-{seq}"), AVAILABLE_NOW).awaitTermination()
     store = Store(spark, target)
-    assert bag(store.read(LEDGER)) == bag([("items", 1, 2, 1, 1, 0, 0, 0, 0), ("items", 2, 2, 0, 0, 0, 1, 0, 1)])
+    counts = {1: (2, 1, 1, 0, 0, 0, 0), 2: (2, 0, 0, 0, 1, 0, 1)}
+    assert bag(store.read(LEDGER)) == bag(("items", f"{numbered(seq)}.csv", seq, *counts[seq]) for seq in counts)
     assert bag(store.read(RECORDS).select("fields")) == bag(zip([["1", "a"], ["1", "2"], ["1", "9"]]))
     assert bag(store.read(QUARANTINE)) == bag([("items", 1, 3, "2")])
