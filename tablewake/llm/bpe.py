@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewake.llm.arrays import flat_bytes, offsets_of
 from tablewake.llm.documents import whole_text
 from tablewake.llm.runtime import column_function
-from tablewake.llm.tokens import TextEncoder
+from tablewake.llm.tokens import TextEncoder, ids_as_bytes
 
 # A key in the tree is a merge's rank followed by the pair's position, so the least is the leftmost best merge.
 _POSITION_BITS = 32
@@ -137,3 +137,18 @@ def decode(rows: DataFrame, model: BytePairModel, ids: str = "ids", into: str =
     shared = rows.sparkSession.sparkContext.broadcast(model)
     decoded = column_function(rows.sparkSession, lambda lists: shared.value.decode(lists), "string")
     return rows.withColumn(into, decoded(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, model: BytePairModel, into: str = "coded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, as a struct of ``packed``, the ``ids_as_bytes``, and ``decoded``.
+
+    If the two are chained instead, Spark encodes each text again for every use of its ids.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids_as_bytes(ids), shared.value.decode(ids)], ["packed", "decoded"])
+
+    coded = column_function(docs.sparkSession, there_and_back, "struct<packed: binary, decoded: string>")
+    return docs.withColumn(into, coded(whole_text()))

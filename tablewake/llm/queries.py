@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.llm import bpe, jaccard, line_templates, packing, pii, quality, substrings, token_shards, web_archives
-from tablewake.llm.tokens import TextEncoder, ids_as_bytes, ids_crc32, tokenizer_file
+from tablewake.llm.tokens import TextEncoder, ids_crc32, tokenizer_file
 from tablewake.session import work_folder
 from tablewake.sources.files import literal_path
 
@@ -50,11 +50,11 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode its ids again."""
     model = bpe.BytePairModel(tokenizer_file(VOCABULARY))
-    return bpe.decode(bpe.encode(load(spark, data_dir), model), model).select(
+    return bpe.round_trip(load(spark, data_dir), model).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids_as_bytes(spark, "ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.expr("length(coded.packed) DIV 4").alias("n_tokens"),
+        F.sha2("coded.packed", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

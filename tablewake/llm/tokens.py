@@ -131,21 +131,17 @@ def ids_from_bytes(packed: pa.Array, stored_as: np.dtype) -> pa.ListArray:
     return as_lists(data.view(stored_as).astype(np.int32), np.diff(offsets) // stored_as.itemsize)
 
 
-def _little_endian(ids: pa.ListArray) -> pa.Array:
+def ids_as_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
     values, counts = flat_values(ids)
     return as_binaries(values.astype("<u4"), 4 * offsets_of(counts))
 
 
 def _checksums(ids: pa.ListArray) -> pa.Array:
-    data, offsets = flat_bytes(_little_endian(ids))
+    data, offsets = flat_bytes(ids_as_bytes(ids))
     return pa.array([zlib.crc32(data[start:end]) for start, end in pairwise(offsets.tolist())], pa.int64())
 
 
-def ids_as_bytes(spark: SparkSession, ids: str) -> Column:
-    """A column of ids as little-endian unsigned 32-bit integers."""
-    return column_function(spark, _little_endian, "binary")(ids)
-
-
 def ids_crc32(spark: SparkSession, ids: str) -> Column:
-    """The CRC-32 of ``ids_as_bytes``."""
+    """The CRC-32 of a column's ``ids_as_bytes``."""
     return column_function(spark, _checksums, "long")(ids)

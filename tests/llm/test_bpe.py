@@ -7,7 +7,7 @@ import pytest
 
 from tablewake.functions.columns import small_frame
 from tablewake.llm import queries
-from tablewake.llm.bpe import BytePairModel, MergeTable, decode, encode
+from tablewake.llm.bpe import BytePairModel, MergeTable, decode, encode, round_trip
 from tablewake.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 from tests.support import bag, physical_plan
@@ -48,9 +48,9 @@ def test_awkward_text_gets_the_ids_of_the_tokenizers_library_even_as_the_memo_ov
 
 
 def test_odd_rows_survive_a_round_trip(spark, model, ids_of):
-    coded = decode(encode(documents(spark, ODD_ROWS), model), model)
-    expected = [(key, ids_of(text), text or "", "other") for key, text, _ in ODD_ROWS]
-    assert bag(coded.select("doc_id", "ids", "decoded", "key")) == bag(expected)
+    coded = round_trip(decode(encode(documents(spark, ODD_ROWS), model), model), model)
+    expected = [(key, ids_of(text), text or "", text or "", "other") for key, text, _ in ODD_ROWS]
+    assert bag(coded.select("doc_id", "ids", "decoded", "coded.decoded", "key")) == bag(expected)
     assert decode(encode(documents(spark, []), model), model).collect() == []
 
 
@@ -65,12 +65,12 @@ def test_a_vocabulary_of_another_kind_is_refused():
         BytePairModel(tokenizer_file("word_bpe_49k.json"))
 
 
-def test_the_sample_documents_equal_the_tokenizers_library_without_a_shuffle(spark, data_dir, ids_of):
+def test_the_sample_documents_equal_the_tokenizers_library_in_one_pass(spark, data_dir, ids_of):
     def digests(text: str) -> tuple:
         ids = ids_of(text)
         contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
         return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
     coded = queries.bpe_round_trip(spark, data_dir)
-    assert "Exchange" not in physical_plan(coded)
+    assert "Exchange" not in physical_plan(coded) and physical_plan(coded).count("in_slices(") == 1
     assert bag(coded) == bag((key, *digests(text or "")) for key, text, _ in sample_rows(data_dir))
