@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewake.errors import MirrorError
+from tablewake.errors import MirrorError, SchemaConflict
 from tablewake.functions.columns import DELETE, INSERT, MARKER, POS, RAW, REASON, SEQ, column, small_frame
 from tablewake.operators.schema import union_evolving
 from tablewake.operators.zone_audit import ready_sequences
@@ -106,15 +106,9 @@ def apply_zone(files: DataFrame, target: str) -> ZoneReplicas:
     spark = files.sparkSession
     stored = ZoneReplicas(spark, target)
     known = stored.families()
-    due = _due(files, stored.progress() if known else small_frame(spark, [], _PROGRESS_SCHEMA))
-    batches = batch_files(files, due).where(f"{SEQ} > applied_seq AND {SEQ} <= ready_seq")
-    tables = table_columns(due, batches)
-    had_work = {n for n, family in enumerate(known) if family.folders & tables.keys()}
-    work = [
-        (stored.replica(n), family)
-        for n, family in enumerate(into_families(tables, known))
-        if n in had_work or n >= len(known) or family.folders & tables.keys()
-    ]
+    applied = stored.progress() if known else small_frame(spark, [], _PROGRESS_SCHEMA)
+    due, batches, families = _plan(files, applied, known)
+    work = [(stored.replica(number), family) for number, family in families.items()]
     versions = run_concurrently(spark, (partial(_prepare, replica, family, batches, due) for replica, family in work))
     # Families are found by counting up, so none may be committed before the one below it.
     for (replica, _), version in zip(work, versions, strict=True):
@@ -122,6 +116,30 @@ def apply_zone(files: DataFrame, target: str) -> ZoneReplicas:
     return stored
 
 
+def _plan(
+    files: DataFrame, applied: DataFrame, known: Sequence[Family]
+) -> tuple[DataFrame, DataFrame, dict[int, Family]]:
+    """The folders that are ``_due``, their batch files, and by number the families that these will change.
+
+    A table whose types no longer suit its family moves to another, where it starts over from batch 1.
+    """
+    starting_over = set()
+    while True:
+        due = _due(files, applied.where(~F.col("folder").isin(starting_over)))
+        batches = batch_files(files, due).where(f"{SEQ} > applied_seq AND {SEQ} <= ready_seq")
+        tables = table_columns(due, batches)
+        if stranded := starting_over - tables.keys():
+            raise SchemaConflict(f"the columns of {sorted(stranded)} have changed in a way that needs a reload")
+        families = into_families(tables, known)
+        before = [*(family.folders for family in known), *[set()] * (len(families) - len(known))]
+        moved = set().union(*(folders - family.folders for folders, family in zip(before, families, strict=True)))
+        if moved <= starting_over:
+            break
+        starting_over |= moved
+    has_work = [n >= len(known) or (before[n] | family.folders) & tables.keys() for n, family in enumerate(families)]
+    return due, batches, {n: family for n, family in enumerate(families) if has_work[n]}
+
+
 def _due(files: DataFrame, applied: DataFrame) -> DataFrame:
     """The manifests of folders with batches to apply, and their range. It is fixed even if files keep landing."""
     manifests = zone_manifests(files)

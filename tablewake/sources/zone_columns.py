@@ -94,8 +94,8 @@ def table_columns(manifests: DataFrame, batches: DataFrame | None = None) -> dic
 
 
 def into_families(tables: Mapping[str, Sequence[ZoneColumn]], known: Sequence[Family] = ()) -> list[Family]:
-    """The ``known`` families, extended, and new ones. A table stays in its family for as long as its types fit."""
-    families = list(known)
+    """Extended copies of the ``known`` families, and new ones. A table stays in its family while its types fit."""
+    families = [Family(set(family.folders), family.columns) for family in known]
     home_of = {folder: family for family in families for folder in family.folders}
     for folder, columns in tables.items():
         if folder in home_of:

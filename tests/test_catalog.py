@@ -93,7 +93,8 @@ def test_captured_tables_get_one_runnable_definition(spark, catalog, registry, t
         assert bag(sources) == bag([("dbo.items", "chosen", outcome), ("dbo.notes", "none", "no_key")])
     (spec,) = control.specs("shop")
     assert (spec.keys, spec.active, spec.next_seq, spec.cursor, spec.problems) == (["id"], True, None, None, [])
-    assert spec.changes_query == 'SELECT * FROM "cdc"."dbo_items_CT"'
+    in_range = '"__$start_lsn" > :saved_lsn AND "__$start_lsn" <= :new_lsn'
+    assert spec.changes_query == f'SELECT * FROM "cdc"."dbo_items_CT" WHERE {in_range}'
 
 
 def test_the_include_command_reads_the_catalog_itself(spark, system_views, tmp_path, target, monkeypatch):

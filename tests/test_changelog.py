@@ -5,12 +5,14 @@ from tablewake.functions.columns import small_frame
 from tablewake.operators.capture import capture_insert
 from tablewake.operators.changelog import (
     CAPTURE_TABLE_FORMAT,
+    LogView,
     all_changes,
     changes_from_lsn,
     fold_log,
     log_bounds,
     log_to_markers,
     net_changes,
+    view_changes,
 )
 from tablewake.plans.backlog import Span, bounded_spans, catch_up, catch_up_report, prune_log
 from tablewake.plans.detectors import LogChanges
@@ -120,7 +122,7 @@ def test_catching_up_continues_where_it_stopped(spark, table, log, path, target)
     assert catch_up(table, log, path, target, KEY, limit=3) == 2
     assert bag(Replica(spark, target).read()) == FINAL
     report = [(1, "1", "3", 3, 2, 4), (2, "4", "4", 3, 2, 4), (3, "5", "6", 2, 2, 3)]
-    assert bag(catch_up_report(spark, path)) == bag(report)
+    assert bag(catch_up_report(spark, path, target)) == bag(report)
 
 
 def test_insert_refuses_taken_repeated_and_null_keys(spark, table):
@@ -149,3 +151,10 @@ def test_a_failing_statement_undoes_those_before_it(spark, table, target):
     with pytest.raises(DefinitionError):
         captured.execute(Delete("true"), Update("true", {"id": "id + 1"}))
     assert bag(captured.rows()) == bag([(9, "old")])
+
+
+def test_without_before_images_a_view_gets_an_upsert_or_a_delete_for_every_changed_key(spark):
+    entries = [(1, 0, "I", 1, "in"), (2, 0, "U", 1, "out"), (2, 1, "U", 2, "in"), (3, 0, "D", 3, "in")]
+    log = small_frame(spark, entries, "start_lsn bigint, seq_val bigint, op string, id int, name string")
+    changes = view_changes(log, KEY, LogView(condition="name = 'in'"))
+    assert bag(changes) == bag([(1, None, 2), (2, "in", 4), (3, None, 2)])

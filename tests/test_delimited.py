@@ -142,6 +142,17 @@ def test_a_zone_that_the_library_wrote_is_applied_from_disk_and_follows_a_reload
     assert bag(replicas.read().where(f"{FOLDER} = 'bare'").select("id")) == bag([("now text",)])
 
 
+def test_a_table_keeps_its_rows_when_a_new_column_clashes_with_that_of_another(spark, path, target):
+    write_folder(Path(path, "typed"), BATCHES[:1])
+    write_folder(Path(path, "loose"), ["area\nN"], {"keyColumns": ["area"], "FileFormat": "DelimitedText"})
+    apply_zone(read_zone_files(spark, path), target)
+    Path(path, "loose", f"{numbered(2)}.csv").write_text("area,id\nS,not a number")
+    replicas = apply_zone(read_zone_files(spark, path), target)
+    assert bag(replicas.read("loose").select("area", "id")) == bag([("N", None), ("S", "not a number")])
+    assert bag(replicas.read("typed").select("id")) == bag(zip([1, 2, 1]))
+    assert replicas.read().count() == 5 and replicas.progress().count() == 2
+
+
 def test_any_header_name_becomes_a_column_and_an_unclosed_quote_is_quarantined(spark, path, target):
     write_folder(Path(path, "contacts"), ['area,id,Name,__seq__,a.b\nN,1,x,y,z\nN,2,x,y,"cut off'])
     replicas = apply_zone(read_zone_files(spark, path), target)
