@@ -9,6 +9,7 @@ applied in order to a stored replica.
 - ``plans``: restartable batch workflows that put these together.
 - ``streaming``: their continuous forms.
 - ``jobs``: ready-made jobs over a card issuer's tables.
+- ``llm``: preparing text corpora for training, which nothing else here depends on.
 """
 
 from tablewake.operators.definitions import MirrorSpec

@@ -294,9 +294,9 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--register", nargs=2, metavar=("CONTROL", "PROJECT"), help="add a definition per table")
     _add_table_list(command(sync, "root"))
     _add_source(command(project, "control", "name", "root"))
-    surveying, importing = command(overview, "control"), command(import_control, "table", "control")
-    surveying.add_argument("--project", help="by default, all projects")
-    _add_source(surveying)
+    overviewing, importing = command(overview, "control"), command(import_control, "table", "control")
+    overviewing.add_argument("--project", help="by default, all projects")
+    _add_source(overviewing)
     _add_source(importing)
     choosing = command(set_keys, "choices", "registry")
     choosing.add_argument("--start-from", metavar="FOLDER", help="a Parquet registry to use in place of the stored one")
@@ -326,7 +326,7 @@ def build_parser() -> argparse.ArgumentParser:
     running = command(job, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("name", choices=list(jobs), metavar="name")
     running.add_argument("data_dir")
-    for reporting in (surveying, importing, zone, describing, running):
+    for reporting in (overviewing, importing, zone, describing, running):
         reporting.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
