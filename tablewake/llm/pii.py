@@ -132,7 +132,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
         return pa.array([list(_mentions_in(text)) if text else [] for text in promising.to_pylist()], arrow_type)
 
     found = docs.select(*row_key(), column_function(docs.sparkSession, scan, _MENTIONS)(whole_text()).alias("found"))
-    return found.select(*ROW_KEY, F.inline("found")).withColumn("instance", F.xxhash64(F.lower("value"))).drop("value")
+    # Before an inner generator Spark would add a filter that scans every text again, in a second worker.
+    mentions = found.select(*ROW_KEY, F.inline_outer("found")).where("kind IS NOT NULL")
+    return mentions.withColumn("instance", F.xxhash64(F.lower("value"))).drop("value")
 
 
 def _mentions_in(text: str) -> Iterator[tuple]:

@@ -77,6 +77,11 @@ def test_redaction_counts_code_points_merges_overlaps_and_keeps_odd_rows(spark):
     assert bag(redacted.select("doc_id", "text", "source")) == bag(numbered_texts(texts.values()) * 2 + ODD_ROWS)
 
 
+def test_texts_are_scanned_once(spark, written_plans):
+    find_pii(documents(spark, contact_pages()), Bootstrap(rounds=0))
+    assert "".join(written_plans).count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert redact(find_pii(documents(spark, []))).collect() == []
 
