@@ -37,7 +37,7 @@ def start_session(shared: Path) -> SparkSession:
         },
     )
     if not spark.conf.get(CHECKPOINT_DIR, None):
-        spark.conf.set(CHECKPOINT_DIR, str(shared))
+        spark.sparkContext.setCheckpointDir(str(shared))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -160,7 +160,8 @@ def test_no_cross_join_and_no_python_worker(spark, data_dir, job):
 
 
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert work_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_DIR))
+    named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    assert work_folder(spark, "job").startswith(named)
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(MirrorError, match=CHECKPOINT_DIR):
         shared_folder(cluster)
