@@ -5,8 +5,9 @@
    common signature form a bucket, and each bucket elects a *pivot*. All buckets of one pivot are merged into its
    *circle*, so a pair that shares hundreds of signatures still meets only a few times.
 3. Each member is compared with its pivot. That alone settles a group of near copies, whatever its size.
-4. Members unlike their pivot are compared with the rest of the circle, in tiles of bounded size. In a large circle,
-   those with too many shingles of their own to link with anything are first ruled out by counting.
+4. A circle with members unlike its pivot is dealt into blocks of bounded size, and each block is compared within
+   itself. That finishes a small circle, and connects most of a large one in linear time.
+5. In a large circle, only members that are still apart, and that counting does not rule out, meet across blocks.
 
 No link is lost and none is made up, short of a collision of 64-bit shingle hashes.
 """
@@ -18,12 +19,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewake.llm.arrays import flat_values, in_longer_run, offsets_of, owners, run_starts
-from tablewake.llm.components import connected_components, local_components
+from tablewake.llm.arrays import flat_values, in_longer_run, offsets_of, run_starts
+from tablewake.llm.circles import Circles
+from tablewake.llm.components import connected_components
 from tablewake.llm.documents import doc_id, whole_text
 from tablewake.llm.partenum import PartEnum
 from tablewake.llm.runtime import (
@@ -37,11 +39,6 @@ from tablewake.llm.runtime import (
 )
 from tablewake.llm.shingles import SHINGLE_WORDS, shingle_sets
 
-_LINKS = "left_id long, right_id long"
-# A set counts as at least this many shingles when tiles are sized, which bounds the rows of a tile too.
-_MIN_WEIGHT = 256
-_MATRIX_COLUMNS = 2048
-
 
 @dataclass(frozen=True)
 class JaccardOptions:
@@ -61,11 +58,16 @@ def jaccard_components(docs: DataFrame, options: JaccardOptions = JaccardOptions
     """
     with Scratch(docs.sparkSession) as scratch:
         classes = _classes(docs, options, scratch)
-        links = _links(docs, classes, options, scratch, every_link=False)
+        circles = _circles(docs, classes, options, scratch)
+        candidates = circles.candidates(settled=F.col("like_pivot"))
+        links = circles.pivot_links().union(circles.links_within_blocks(candidates))
         roots = connected_components(links.union(classes.select("class_id", "doc_id")), scratch)
-        placed = classes.join(roots, F.col("doc_id") == F.col("node"), "left")
-        component = F.coalesce("component", "doc_id").alias("component_id")
-        return settle(placed.select("doc_id", "n_shingles", component, "class_id"))
+        crowded = candidates.where("n_blocks > 1")
+        if not crowded.isEmpty():
+            links = circles.links_across_components(_with_component(crowded, roots))
+            roots = connected_components(links.union(roots), scratch)
+        placed = _with_component(classes, roots)
+        return settle(placed.selectExpr("doc_id", "n_shingles", "component AS component_id", "class_id"))
 
 
 def jaccard_links(docs: DataFrame, options: JaccardOptions = JaccardOptions()) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +78,9 @@ def jaccard_links(docs: DataFrame, options: JaccardOptions = JaccardOptions()) -
     """
     with Scratch(docs.sparkSession) as scratch:
         classes = _classes(docs, options, scratch)
-        links = _links(docs, classes, options, scratch, every_link=True).where("left_id != right_id")
+        circles = _circles(docs, classes, options, scratch)
+        between_members = circles.all_links(circles.candidates(settled=F.lit(False)))
+        links = circles.pivot_links().union(between_members).where("left_id != right_id")
         ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF(*links.columns)
         return settle(ordered.distinct()), settle(classes.drop("min_shared"))
 
@@ -130,7 +134,7 @@ def _shared_signatures(texts: DataFrame, options: JaccardOptions) -> DataFrame:
     return counted.where("n > 1").drop("n")
 
 
-def _circles(shared: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _pivots(shared: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """``pivot`` and each other ``doc_id`` in its buckets. A pivot is the member with the most shared signatures."""
     representatives = classes.where("doc_id = class_id").groupBy("doc_id").agg(F.min("min_shared").alias("needed"))
     ranks = shared.groupBy("doc_id").count().join(representatives, "doc_id").where("count >= needed").drop("needed")
@@ -142,21 +146,23 @@ def _circles(shared: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFra
     return scratch.lookup(elected.where("doc_id != pivot").select("pivot", "doc_id").distinct())
 
 
-def _links(
-    docs: DataFrame, classes: DataFrame, options: JaccardOptions, scratch: Scratch, every_link: bool
-) -> DataFrame:
-    """Links between representatives: all of them, or just enough pairs to connect the same components."""
+def _circles(docs: DataFrame, classes: DataFrame, options: JaccardOptions, scratch: Scratch) -> Circles:
+    """The representatives that share enough signatures, each compared with its pivots."""
     texts = docs.select(doc_id(), whole_text()).where("doc_id IS NOT NULL")
-    circles = _circles(scratch.keep(_shared_signatures(texts, options)), classes, scratch)
+    elected = _pivots(scratch.keep(_shared_signatures(texts, options)), classes, scratch)
 
     shingles = column_function(docs.sparkSession, partial(shingle_sets, width=options.shingle_words), "array<long>")
-    roles = circles.selectExpr("stack(2, pivot, true, doc_id, false) AS (doc_id, is_pivot)")
+    roles = elected.selectExpr("stack(2, pivot, true, doc_id, false) AS (doc_id, is_pivot)")
     involved = scratch.lookup(roles.groupBy("doc_id").agg(F.bool_or("is_pivot").alias("is_pivot")))
     sets = texts.join(involved, "doc_id").distinct().select("doc_id", "is_pivot", shingles("text").alias("shingles"))
     sets = scratch.keep(sets.withColumn("set_hash", F.xxhash64("shingles")))
 
-    pivots = sets.where("is_pivot").selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
-    members = circles.join(sets, "doc_id").join(pivots, "pivot").selectExpr(
+    # An id that stands for several texts has a circle for each.
+    pivots = sets.where("is_pivot").selectExpr(
+        "doc_id AS pivot", "xxhash64(doc_id, set_hash) AS circle", "shingles AS pivot_shingles"
+    )
+    members = elected.join(sets, "doc_id").join(pivots, "pivot").selectExpr(
+        "circle",
         "pivot",
         "doc_id",
         "set_hash",
@@ -166,80 +172,9 @@ def _links(
     )
     like_pivot = options.scheme.similar(F.col("size") - F.size("extra"), F.col("pivot_size") + F.size("extra"))
     members = scratch.keep(members.withColumn("like_pivot", like_pivot))
+    return Circles(sets.drop("is_pivot"), members, options.scheme, options.block_shingles, scratch)
 
-    unsettled = _unsettled(members.withColumn("settled", F.col("like_pivot") & (not every_link)), options, scratch)
-    tiles = _tiles(unsettled, sets.drop("is_pivot"), options, scratch)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, options.scheme, every_link)
-
-    between_members = tiles.groupBy("pivot", "low_block", "high_block").applyInArrow(compare, _LINKS)
-    return between_members.union(members.where("like_pivot").select("pivot", "doc_id"))
-
-
-def _n_blocks(counted: Column, options: JaccardOptions) -> Column:
-    weight = F.when(counted, F.greatest("size", F.lit(_MIN_WEIGHT))).otherwise(0)
-    return F.ceil(F.sum(weight) / options.block_shingles)
 
-
-def _unsettled(members: DataFrame, options: JaccardOptions, scratch: Scratch) -> DataFrame:
-    """The members that must still be compared with each other. Two ``settled`` ones are connected already."""
-    circles = members.groupBy("pivot").agg(
-        F.expr("count(*) > 1 AND NOT bool_and(settled) AS is_open"),
-        F.min("size").alias("smallest"),
-        _n_blocks(F.lit(True), options).alias("n_blocks"),
-    )
-    members = members.join(scratch.lookup(circles.where("is_open")), "pivot")
-    extras = members.where("n_blocks > 1").select("pivot", "set_hash", F.explode("extra").alias("shingle"))
-    holders = extras.groupBy("pivot", "shingle").agg(F.expr("min(set_hash) AS set_hash"), F.expr("count(*) AS n"))
-    private = holders.where("n = 1").groupBy("pivot", "set_hash").agg(F.count("*").alias("n_private"))
-
-    most_shared = F.col("size") - F.zeroifnull("n_private")
-    least_union = F.col("size") + F.greatest("smallest", most_shared) - most_shared
-    could_link = options.scheme.similar(most_shared, least_union)
-    hopeful = members.join(private, ["pivot", "set_hash"], "left").where(could_link)
-    return scratch.lookup(hopeful.select("pivot", "doc_id", "set_hash", "size", "settled"))
-
-
-def _tiles(members: DataFrame, sets: DataFrame, options: JaccardOptions, scratch: Scratch) -> DataFrame:
-    """Deal each circle into blocks, settled members last, and pair each unsettled block with every block."""
-    counts = members.groupBy("pivot").agg(
-        _n_blocks(~F.col("settled"), options).alias("n_open"), _n_blocks(F.col("settled"), options).alias("n_settled")
-    )
-    members = sets.join(members, ["doc_id", "set_hash"]).join(scratch.lookup(counts.where("n_open > 0")), "pivot")
-    paired = members.selectExpr(
-        "pivot",
-        "doc_id",
-        "shingles",
-        "if(settled, n_open + pmod(set_hash, n_settled), pmod(set_hash, n_open)) AS block",
-        "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1)) AS other",
-    )
-    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(tile).drop("other")
-
-
-def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many elements each of the ``left`` rows shares with each of the ``right`` ones, by matrix products."""
-    elements, sizes = flat_values(sets)
-    order = np.argsort(elements)
-    firsts = run_starts(elements[order])
-    repeated = in_longer_run(firsts)
-    row, column = owners(sizes)[order][repeated], np.cumsum(firsts[repeated]) - 1
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start, end in pairwise([*np.flatnonzero(run_starts(column // _MATRIX_COLUMNS)), len(column)]):
-        holds = np.zeros((len(sizes), column[end - 1] - column[start] + 1), np.float32)
-        holds[row[start:end], column[start:end] - column[start]] = 1
-        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
-    return overlaps
-
-
-def _compare_tile(tile: pa.Table, scheme: PartEnum, every_link: bool) -> pa.Table:
-    ids, block, sets = tile["doc_id"].to_numpy(), tile["block"].to_numpy(), tile["shingles"].combine_chunks()
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    sizes = flat_values(sets)[1]
-    shared = _overlaps(sets, left, right)
-    at_left, at_right = np.nonzero(scheme.similar(shared, sizes[left, None] + sizes[right] - shared))
-    left, right = left[at_left], right[at_right]
-    if not every_link:
-        left, right = local_components(left, right, len(ids)), np.arange(len(ids))
-    return pa.table({"left_id": ids[left[left != right]], "right_id": ids[right[left != right]]})
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    placed = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return placed.withColumn("component", F.coalesce("component", "doc_id"))

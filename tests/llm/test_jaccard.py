@@ -5,9 +5,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tablewake.functions.columns import small_frame
 from tablewake.llm import queries
+from tablewake.llm.circles import Circles
 from tablewake.llm.components import connected_components
 from tablewake.llm.jaccard import JaccardOptions, drop_near_duplicates, jaccard_components, jaccard_links
 from tablewake.llm.partenum import PartEnum
@@ -77,6 +79,32 @@ def test_components_equal_brute_force_however_the_work_is_divided(spark, monkeyp
     assert bag(found.select(*RESULT)) == bag(brute_force(rows))
 
 
+def test_large_groups_that_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, compared = [], Circles._compared
+
+    def counted(circles, dealt, every_link):
+        sent.append(dealt.count())
+        return compared(circles, dealt, every_link)
+
+    monkeypatch.setattr(Circles, "_compared", counted)
+    rows = numbered_texts(f"{prose(1, 150)} {prose(2 + n % 2, 50)} {prose(100 + n, 1)}" for n in range(600))
+    found = jaccard_components(documents(spark, rows), JaccardOptions(block_shingles=1500))
+    assert dict(found.groupBy("component_id").count().collect()) == {1: 300, 2: 300}
+    assert len(rows) / 2 <= sum(sent) <= 2 * len(rows)
+
+
+def test_the_only_link_between_two_large_groups_is_found(spark):
+    """Two chains of sets, of which only the last of one and the first of the other are alike."""
+    sets = [(n, n, list(range(10 * n, 10 * n + 90))) for n in range(40)]
+    members = [(0, -1, n, n, 90, [x for x in shingles if not 150 <= x < 240], False) for n, _, shingles in sets]
+    columns = "circle long, pivot long, doc_id long, set_hash long, size long, extra array<long>, like_pivot boolean"
+    sets = small_frame(spark, sets, "doc_id long, set_hash long, shingles array<long>")
+    with Scratch(spark) as scratch:
+        circles = Circles(sets, small_frame(spark, members, columns), PartEnum(), 1000, scratch)
+        candidates = circles.candidates(F.lit(False)).withColumn("component", F.expr("doc_id DIV 20"))
+        assert bag(circles.links_across_components(candidates)) in (bag([(19, 20)]), bag([(20, 19)]))
+
+
 def test_every_link_between_different_texts_is_listed(spark):
     rows = families()
     links, classes = jaccard_links(documents(spark, rows), JaccardOptions(block_shingles=3000))
