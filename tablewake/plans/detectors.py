@@ -241,6 +241,9 @@ class LogChanges:
     been pruned, and ``complete_through`` the one that the source vouches for, by default the newest entry's.
     With a ``view``, only its net changes are published. A run without changes publishes nothing, or an empty batch
     if ``skip_empty`` is off.
+
+    A mirror whose saved position has been pruned raises ``LogExpired``. With ``compare_if_expired`` it gets one batch
+    by ``Comparison`` instead, which spares its consumers a reload, and then follows the log again.
     """
 
     log: DataFrame
@@ -251,17 +254,23 @@ class LogChanges:
     complete_through: Position | None = None
     view: LogView | None = None
     skip_empty: bool = True
+    compare_if_expired: bool = False
 
     def _position_after(self, saved: Position | None) -> Position | None:
         stated = self.complete_through
         return later_position(saved, newest_position(self.log, saved, self.form) if stated is None else stated)
 
     def extract(self, source: DataFrame, context: SyncContext) -> Extract | None:
-        if not context.is_first:
+        recovers = self.compare_if_expired and _is_expired(context.cursor, self.pruned_through)
+        if not context.is_first and not recovers:
             return self.after(context.cursor, context.keys)
+        # The position is taken before the rows are read, so whatever changes in between is sent again.
         position = self._position_after(self.pruned_through)
         rows = source.withColumns({name: F.lit(None).cast(self.log.schema[name].dataType) for name in self.keep})
-        return Extract(self.view.of(source) if self.view else rows, position, context.keys_enforced)
+        rows = self.view.of(source) if self.view else rows
+        if context.is_first:
+            return Extract(rows, position, context.keys_enforced)
+        return Extract(Comparison().extract(rows, context).rows, position, one_row_per_key=True)
 
     def after(self, saved: Position | None, keys: Sequence[str]) -> Extract | None:
         require_unexpired(saved, self.pruned_through)
@@ -292,6 +301,10 @@ def later_position(*positions: Position | None) -> Position | None:
     return max((position for position in positions if position is not None), key=_rank, default=None)
 
 
+def _is_expired(saved: Position | None, log_start: Position | None) -> bool:
+    return log_start is not None and (saved is None or _rank(saved) < _rank(log_start))
+
+
 def require_unexpired(saved: Position | None, log_start: Position | None) -> None:
-    if log_start is not None and (saved is None or _rank(saved) < _rank(log_start)):
+    if _is_expired(saved, log_start):
         raise LogExpired(f"the log reaches back only to {log_start}, but the mirror stands at {saved}")

@@ -20,6 +20,7 @@ from tablewake.plans.statements import STATEMENT_LOG, CapturedTable, Delete, Ins
 from tablewake.plans.sync import mirror_table, saved_cursor, sync_cdc, sync_table
 from tablewake.sinks.replica import Replica
 from tablewake.sinks.store import Store
+from tablewake.sources.landing import LandingTable
 from tests.support import ITEMS, KEY, bag, day
 
 LOG = "start_lsn bigint, seq_val bigint, op string, id int, name string, committed_at timestamp_ntz"
@@ -112,6 +113,20 @@ def test_pruning_keeps_the_final_table_and_expires_slow_consumers(spark, table,
         sync_table(table, path, KEY, LogChanges(store.read("log"), pruned_through=cut))
 
 
+def test_an_expired_mirror_gets_only_the_differences_and_then_follows_the_log(spark, path, target):
+    def mirrored(rows, *entries, **pruning):
+        log = small_frame(spark, [(*entry, None) for entry in entries], LOG)
+        detector = LogChanges(log, compare_if_expired=True, **pruning)
+        return bag(mirror_table(small_frame(spark, rows, ITEMS), path, target, KEY, detector).read())
+
+    mirrored([(1, "same"), (2, "old"), (3, "gone")], (1, 0, "I", 1, "same"))
+    current = [(1, "same"), (2, "new"), (4, "added")]
+    assert mirrored(current, (6, 0, "I", 4, "added"), pruned_through=5) == bag(current)
+    assert mirrored([], (7, 0, "D", 4, "added"), pruned_through=6) == bag(current[:2])
+    published = [(receipt.rows, receipt.notes["cursor"]) for receipt in LandingTable(spark, path).receipts(0)]
+    assert published == [(3, 1), (3, 6), (1, 7)]
+
+
 def test_spans_never_split_a_transaction(log):
     assert list(bounded_spans(log, limit=2)) == [Span(1, 2, 2), Span(3, 3, 1), Span(4, 4, 3), Span(5, 6, 2)]
 
