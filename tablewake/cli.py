@@ -48,7 +48,7 @@ from tablewake.sources.landing import LandingTable, Receipt
 from tablewake.sources.ranges import ByKey
 from tablewake.sources.system_views import read_catalog
 from tablewake.sources.text_zone import read_zone_files
-from tablewake.streaming.landing import stream_apply
+from tablewake.streaming.landing import stream_apply, stream_apply_tables
 
 JOB_MODULES = (loads, syncs, projects, replicas, text_zone, drift, changelog, cards, statements, catalog, planning)
 _ALL_ROWS = 2**31 - 1
@@ -212,6 +212,12 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     stream_apply(spark, args.landing, args.replica, args.checkpoint, options, trigger=trigger).awaitTermination()
 
 
+def follow_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep applying the batches of every table of a landing zone, new tables included, until stopped."""
+    trigger = {"processingTime": args.every}
+    stream_apply_tables(spark, args.root, args.replicas, args.checkpoint, trigger=trigger).awaitTermination()
+
+
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare a replica with its source table, and publish and apply the differences."""
     keys = LandingTable(spark, args.landing).required_manifest.keys
@@ -307,7 +313,8 @@ def build_parser() -> argparse.ArgumentParser:
     editing.add_argument("def_id", type=int)
     editing.add_argument("action", choices=["restart", "pause", "resume", "remove"])
     following = command(follow, "landing", "replica", "checkpoint")
-    following.add_argument("--every", default="1 minute", help="how often to look for new batches")
+    for watching in (following, command(follow_all, "root", "replicas", "checkpoint")):
+        watching.add_argument("--every", default="1 minute", help="how often to look for new batches")
     for applying in (command(apply, "landing", "replica"), following):
         applying.add_argument("--columns", help="the columns to expect, such as 'id bigint, name string'")
         applying.add_argument("--strict", action="store_true", help="stop at the first batch with an invalid row")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewake.errors import NoManifest
-from tablewake.plans.consume import ApplyOptions, ApplyStatus, apply_landing
+from tablewake.plans.consume import ApplyOptions, ApplyStatus, apply_landing, apply_tables
 from tablewake.streaming.deliveries import Delivery, Trigger, for_each_delivery
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,11 @@ class _ClockedQuery(StreamingQuery):
             continue
 
 
+def _warn_of_gap(table: str, status: ApplyStatus, reported: ApplyStatus | None) -> None:
+    if status.waiting and status != reported:
+        logger.warning("%s: batch %d is missing, and %s wait for it", table, status.missing_seq, status.waiting)
+
+
 def stream_apply(
     spark: SparkSession,
     path: str,
@@ -67,8 +72,7 @@ def stream_apply(
         except NoManifest as error:
             logger.warning("waiting for a reload to finish: %s", error)
             return
-        if status.waiting and status != reported:
-            logger.warning("%s: batch %d is missing, and %s wait for it", path, status.missing_seq, status.waiting)
+        _warn_of_gap(path, status, reported)
         reported = status
         if on_status:
             on_status(status)
@@ -76,3 +80,32 @@ def stream_apply(
     # Applies nothing, but fails early without a manifest and lets readers find the replica from the start.
     apply_landing(spark, path, target, upto_seq=0, options=options)
     return _ClockedQuery(spark, look, checkpoint, trigger or DEFAULT_TRIGGER)
+
+
+def stream_apply_tables(
+    spark: SparkSession,
+    root: str,
+    target: str,
+    checkpoint: str,
+    on_status: Callable[[dict[str, ApplyStatus]], object] | None = None,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """``stream_apply`` for every table of the zone at ``root``, each to the replica of its name under ``target``.
+
+    Tables may appear or be reloaded while the stream runs, and a gap in one holds no other back.
+    """
+    reported = {}
+
+    def look() -> None:
+        try:
+            statuses = apply_tables(spark, root, target)
+        except NoManifest as error:
+            logger.warning("waiting for a reload to finish: %s", error)
+            return
+        for name, status in statuses.items():
+            _warn_of_gap(name, status, reported.get(name))
+        reported.update(statuses)
+        if on_status:
+            on_status(statuses)
+
+    return _ClockedQuery(spark, look, checkpoint, trigger or DEFAULT_TRIGGER)

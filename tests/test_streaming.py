@@ -20,7 +20,7 @@ from tablewake.sources.text_zone import read_manifest_files, stream_zone_files,
 from tablewake.streaming.changelog import monitor_change_rate, publish_log, replicate_log
 from tablewake.streaming.changes import FORWARDED, TOTALS, forward_effective_changes, maintain_totals
 from tablewake.streaming.deliveries import AVAILABLE_NOW
-from tablewake.streaming.landing import stream_apply
+from tablewake.streaming.landing import stream_apply, stream_apply_tables
 from tablewake.streaming.text_zone import LEDGER, RECORDS, ingest_files
 from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, day, reload_as_another_tool
 
@@ -78,6 +78,26 @@ def test_a_replica_follows_late_batches_restarts_and_a_reseed(spark, path, targe
     assert follow() == (ApplyStatus(2), bag([(5, "e"), (6, "f")]))
 
 
+def test_one_stream_follows_a_zone_whose_tables_appear_stall_and_are_reloaded(spark, path, target, checkpoint):
+    heard = []
+    query = stream_apply_tables(spark, path, target, checkpoint, heard.append, {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert heard[-1] == {}
+        for name in ("stalled", "reloaded"):
+            write_snapshot(small_frame(spark, [(1, name)], ITEMS), f"{path}/{name}", KEY)
+        query.processAllAvailable()
+        stalled = LandingTable(spark, f"{path}/stalled")
+        publish(stalled, stage(stalled, small_frame(spark, [(1, None, 2)], MARKED_ITEMS)), seq=3)
+        reseed(small_frame(spark, [(5, "e")], ITEMS), f"{path}/reloaded", KEY)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert heard[-1] == {"stalled": ApplyStatus(1, (3,)), "reloaded": ApplyStatus(1)}
+    assert bag(Replica(spark, f"{target}/stalled").read()) == bag([(1, "stalled")])
+    assert bag(Replica(spark, f"{target}/reloaded").read()) == bag([(5, "e")])
+
+
 @pytest.fixture
 def follow(spark, path, target, checkpoint):
     """Start a stream that keeps running. The result waits until it has caught up, and gives the replica's ids."""
