@@ -16,9 +16,12 @@ from tablewake.functions.columns import column, row_of
 from tablewake.llm.documents import let, whole_text
 from tablewake.llm.runtime import column_function
 from tablewake.llm.shingles import SHINGLE_WORDS, shingle_sets
+from tablewake.session import parallelism
 
 SKETCH_SIZE = 128
 _LARGEST_HASH = 2**63 - 1
+# Up to this rank, Spark cuts each task's part of a ranked group before the shuffle.
+_EARLY_CUT_RANKS = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def with_sketch(
@@ -49,12 +52,17 @@ def merge_sketches(parts: DataFrame, by: Sequence[str], sketch: str = "sketch",
     and repeated sketches add nothing. Each task keeps k hashes of a group, so a group may be of any size.
     """
     hashes = parts.select(row_of(by).alias("key"), F.explode_outer(column(sketch)).alias("hash")).distinct()
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
-    smallest = hashes.withColumn("rank", rank).where(F.col("rank") <= k)
-    merged = smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+    if k > int(parts.sparkSession.conf.get(_EARLY_CUT_RANKS)):
+        hashes = _smallest(hashes, k, "key", F.pmod("hash", F.lit(parallelism(parts.sparkSession))))
+    merged = _smallest(hashes, k, "key").groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     return merged.select("key.*", F.col("hashes").alias(sketch))
 
 
+def _smallest(hashes: DataFrame, k: int, *group: Column | str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("hash")))
+    return hashes.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+
+
 def _horizon(sketch: Column, k: int) -> Column:
     """A sketch holds every hash of its set up to this one."""
     return F.coalesce(F.get(sketch, k - 1), F.lit(_LARGEST_HASH))

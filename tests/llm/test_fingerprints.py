@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,12 @@ def test_odd_rows_all_stay_and_nothing_is_shuffled(spark):
     assert all((size, key) == (min(len(shingles_of(text)), SKETCH_SIZE), "other") for text, size, key in sketched)
     assert with_sketch(documents(spark, [])).collect() == []
     assert "Exchange" not in physical_plan(with_sketch(spark.range(9).selectExpr("string(id) AS text")))
+
+
+@pytest.mark.parametrize("k", [1000, 1001])
+def test_a_large_group_is_cut_down_before_it_meets_in_one_task(spark, k):
+    parts = spark.range(300).selectExpr("if(id < 299, 'hot', 'cold') source", "sequence(id * 50, id * 50 + 99) sketch")
+    merged = merge_sketches(parts, ["source"], k=k)
+    before_last_shuffle = physical_plan(merged).partition("Exchange")[2]
+    assert re.search(rf"WindowGroupLimit .* {k}, Partial|Filter \(rank#\d+ <= {k}\)", before_last_shuffle)
+    assert dict(merged.collect()) == {"hot": list(range(k)), "cold": list(range(14_950, 15_050))}
