@@ -60,7 +60,8 @@ class Scratch:
     """Intermediate tables in a fresh part of the shared folder, which is removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = Draft(Location(spark, shared_folder(spark)) / "tablewake")
+        self._parent = Location(spark, shared_folder(spark)) / "tablewake"
+        self._folder = Draft(self._parent)
         self._numbers = itertools.count()
 
     def __enter__(self) -> "Scratch":
@@ -72,6 +73,14 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         return _written(rows, f"{self._folder.path}/{next(self._numbers)}")
 
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """``keep`` rows, and then remove the tables that were kept before them."""
+        earlier, self._folder = self._folder, Draft(self._parent)
+        try:
+            return self.keep(rows)
+        finally:
+            earlier.discard()
+
     def lookup(self, rows: DataFrame) -> DataFrame:
         """``keep`` the narrow side of a join; see ``settle_lookup``."""
         return _broadcast_if_small(rows, self.keep)

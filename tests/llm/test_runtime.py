@@ -28,6 +28,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_settled_result_outlives_t
     assert not file.exists() and result.count() == 3
 
 
+def test_a_chain_of_steps_holds_only_its_newest_table(spark):
+    with Scratch(spark) as scratch:
+        first = scratch.keep_only(spark.range(3))
+        second = scratch.keep_only(first.where("id > 0"))
+        files = [Location(spark, table.inputFiles()[0]) for table in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 2
+    assert not files[1].exists()
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(40, True), (39, False)])
 def test_a_lookup_is_broadcast_only_up_to_a_counted_size(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr("tablewake.llm.runtime.MAX_LOOKUP_ENTRIES", limit)
