@@ -63,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each stage's result is written as Parquet and read again."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each stage's result is written as Parquet and read again. It is removed once the next one is complete.
+    """
     *cleaning, (_, last) = STAGES
     docs = load(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+            docs = scratch.keep_only(stage(spark, docs, sf_dir))
         return settle(last(spark, docs, sf_dir))
