Compare a hot key's changes without computing them twice

Symptom: When one key held much of a delivery, stream_drop_resent_rows scanned the delivery and looked up its stored state twice for one comparison.
Evidence: On 1,399,287 input rows it read 13,553,675, with 37 exchanges and 10 sort-merge joins; the second pass only found the last row of each slice of the hot key.
Fix: Cuts are real rows, so along_key can copy the row at each cut into the next slice and drop the copy after the window; with_effects no longer needs the summary or its broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 949 -> 741 s, shuffle 2.15 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2672 -> 2451 s, shuffle 12.78 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 15.75 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 881 -> 663 s, shuffle 1.99 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.31 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,10 +8,11 @@ the cuts: every row is processed, and the result is the same wherever the cuts f
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from tablewake.functions.columns import all_quoted, in_sorting_order, quoted, row_of
 from tablewake.session import parallelism
@@ -129,8 +130,34 @@ def _with_slices(rows: DataFrame, place: Column, cuts: dict[int, list[dict]]) ->
     return with_range_no(rows, place, [cut for key in sorted(cuts) for cut in cuts[key]], _SLICE)
 
 
+def _has_exact_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> bool:
+    """Whether a cut still names its row after passing through JSON, which for instance rounds timestamps."""
+    are_keys_exact = all(isinstance(rows.schema[name].dataType, IntegralType | StringType) for name in keys)
+    return are_keys_exact and all(isinstance(rows.schema[name].dataType, IntegralType) for name in order)
+
+
+def _along_overlapping_slices(
+    rows: DataFrame, place: Column, cuts: dict[int, list[dict]], one_slice: WindowSpec, scans: dict[str, Scan]
+) -> DataFrame:
+    """The row at a cut ends its slice. A copy of it leads the next slice, and is dropped after the window."""
+    distinct = {key: [cut for cut, _ in groupby(cuts[key])] for key in sorted(cuts)}
+    listed = json.dumps([cut for places in distinct.values() for cut in places])
+    ends = F.from_json(F.lit(listed), ArrayType(rows.select(place).schema[0].dataType))
+    number = F.col(_SLICE)
+    is_last, is_copy = F.get(ends, number).eqNullSafe(place), F.get(ends, number - 1).eqNullSafe(place)
+    slices = F.when(is_last, F.array(number, number + 1)).otherwise(F.array(number))
+    overlapping = _with_slices(rows, place, distinct).withColumn(_SLICE, F.explode(slices))
+    scanned = overlapping.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
+    return scanned.where(~is_copy).drop(_SLICE)
+
+
 def along_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None, **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sized_by: DataFrame | None = None,
+    may_overlap: bool = False,
+    **scans: Scan,
 ) -> DataFrame:
     """Add a column per scan, computed along each key's rows in ``order``; with no keys, along all rows.
 
@@ -138,12 +165,22 @@ def along_key(
     from the others is carried over from a summary with one row per slice, so the table is shuffled once.
     The order must tell a key's rows apart, and ``rows`` must give the same rows each time it is read.
     ``sized_by`` is a relation that is cheaper to sample and has about the same keys and order values.
+
+    The summary computes ``rows`` a second time, which slices that overlap by one row avoid. Pass
+    ``may_overlap`` only if every scan is a ``previous_row`` and all rows of ``sized_by`` are among ``rows``.
     """
-    cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, order)
+    overlaps = may_overlap and _has_exact_cuts(rows, keys, order)
+    # Keys that hash alike share their cuts, but overlapping slices of a key must end at rows of that key.
+    cut_by = [*keys, *order] if overlaps else order
+    cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, cut_by)
     if not cuts:
         whole_key = Window.partitionBy(*in_sorting_order(rows, keys)).orderBy(*all_quoted(order))
         return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})
 
+    one_slice = Window.partitionBy(*in_sorting_order(rows, keys), _SLICE).orderBy(*all_quoted(order))
+    if overlaps:
+        return _along_overlapping_slices(rows, _place(keys, cut_by), cuts, one_slice, scans)
+
     is_oversized = F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in cuts)})")
     key_values = row_of(keys) if keys else F.lit(0)
     sliced = _with_slices(rows, _place(keys, order), cuts)
@@ -158,7 +195,6 @@ def along_key(
     # At most two rows per cut, so about twice MAX_SLICES, which is what makes it safe to broadcast.
     carried = summaries.select(_KEY, _SLICE, carries.alias("__carried__"))
 
-    one_slice = Window.partitionBy(*in_sorting_order(rows, keys), _SLICE).orderBy(*all_quoted(order))
     partial = sliced.withColumns({name: scan.within(one_slice) for name, scan in scans.items()})
     joined = partial.withColumn(_KEY, key_values).join(F.broadcast(carried), [_KEY, _SLICE], "left")
     results = (scan.combine(F.col(name), F.col(f"__carried__.{name}")).alias(name) for name, scan in scans.items())

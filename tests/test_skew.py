@@ -61,6 +61,15 @@ def test_sliced_scans_equal_plain_windows(rows):
     assert bag(sliced) == bag(rows.select("*", *(function.over(window) for function in plain)))
 
 
+@pytest.mark.parametrize("order, is_summarized", [(["value", "step"], False), (["stamp"], True)])
+def test_slices_overlap_only_at_exact_cuts_and_equal_a_plain_window(rows, order, is_summarized):
+    rows = rows.withColumn("stamp", F.timestamp_micros("step"))
+    sliced = along_key(rows, KEYS, order, may_overlap=True, before=previous_row("step"))
+    plan = physical_plan(sliced)
+    assert "__slice__" in plan and ("Join" in plan) == is_summarized
+    assert bag(sliced) == bag(rows.select("*", F.lag(F.struct("step")).over(Window.partitionBy(*KEYS).orderBy(*order))))
+
+
 def test_no_slice_is_much_larger_than_its_share(rows):
     hot = rows.where("b = 'y'")
     sliced = skew._with_slices(hot, skew._place(KEYS, ORDER), skew._sample_cuts(rows, KEYS, ORDER))
