@@ -7,7 +7,7 @@ and the state stays a table that can be queried.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,12 +38,12 @@ def forward_effective_changes(
         parent = state.version()
         applied = parent.progress.get("applied_seq")
         rows = delivery.rows if applied is None else delivery.rows.where(F.col(SEQ) > applied)
-        written = state.store.write(effective_changes(rows, keys, state.lookup(rows, parent)))
+        effective, newest = effective_changes(rows, keys, state.lookup(rows, parent)), Observation()
+        written = state.store.write(effective.observe(newest, F.max(SEQ).alias(SEQ)))
         if written.rows:
             # The forwarded rows lead to the same state as the whole delivery, and there are fewer of them.
             forwarded, tables = state.store.scan(written), {FORWARDED: parent.tables[FORWARDED] + written}
-            applied = forwarded.agg(F.max(SEQ)).first()[0]
-            state.commit(state.prepare(parent, forwarded, alongside=tables, applied_seq=applied))
+            state.commit(state.prepare(parent, forwarded, alongside=tables, applied_seq=newest.get[SEQ]))
 
     return for_each_delivery(valid_changes(changes, keys), forward, checkpoint, trigger)
 

@@ -175,6 +175,20 @@ def test_forwarding_remembers_keys_across_a_stop(spark, deliver, target, checkpo
     assert bag(Store(spark, target).read(FORWARDED).select(SEQ, POS)) == bag([(1, 0), (1, 2), (2, 1), (2, 3)])
 
 
+def test_forwarding_learns_its_position_from_the_write_alone(spark, deliver, target, checkpoint, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows were read again for an aggregate")
+
+    monkeypatch.setattr(type(spark.range(0)), "agg", refuse)
+    first = [(1, "a", 1, 0, 0), (2, None, 3, 0, 0), (2, None, 3, 0, 0), (1, "a", 4, 0, 1)]
+    idle = [(None, "a", 5, 0, 0), (1, "b", 5, 1, None), (2, None, 5, 2, 4)]
+    for rows, position in [([], None), (first, 3), (idle, 3), ([(1, None, 7, 0, 2)], 7)]:
+        stream = deliver(rows, ITEM_CHANGES)
+        forward_effective_changes(stream, target, KEY, checkpoint, AVAILABLE_NOW).awaitTermination()
+        assert Store(spark, target).version().progress.get("applied_seq") == position
+    assert bag(Store(spark, target).read(FORWARDED).select(SEQ, POS)) == bag([(1, 0), (3, 0), (7, 0)])
+
+
 def test_totals_follow_rows_from_group_to_group(spark, deliver, target, checkpoint, stop_after_commit):
     stream = deliver([(1, "a", 2, 0, 0), (2, "a", 2, 1, 0), (4, "b", 2, 2, 0), (8, None, 2, 3, 2)], ITEM_CHANGES)
 
