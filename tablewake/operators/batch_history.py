Count a delivery in the pass that samples it

Symptom: stream_drop_resent_rows read every delivery in full just to count it, and then again to sample it for hot keys.
Evidence: On 1,399,287 input rows it read 10,054,789; the count and the sample each read all 1,399,287, and Spark cannot prune the columns of a micro-batch.
Fix: with_effects takes the densest sample it could need while observing the row count, then thins that sample; the sample waits in the shared folder and is removed once the cuts are known.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 949 -> 741 s, shuffle 2.15 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2672 -> 2451 s, shuffle 12.78 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 15.75 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 881 -> 663 s, shuffle 1.99 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.31 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -63,7 +63,9 @@ def with_effects(changes: DataFrame, keys: Sequence[str], base: DataFrame | None
     """
     rows = changes if base is None else union_evolving([changes, mark_only_insert(base.drop(*BATCH_ORDER))])
     before = previous_row(MARKER, *payload_columns(rows, keys))
-    compared = along_key(rows, keys, BATCH_ORDER, sized_by=changes, may_overlap=True, **{_BEFORE: before})
+    compared = along_key(
+        rows, keys, BATCH_ORDER, sized_by=changes, may_overlap=True, count_while_sampling=True, **{_BEFORE: before}
+    )
     return compared.where(f"{SEQ} IS NOT NULL").select(*all_quoted(changes.columns), _effect(rows, keys).alias(EFFECT))
 
 

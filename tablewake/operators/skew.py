@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from tablewake.functions.columns import all_quoted, in_sorting_order, quoted, row_of
-from tablewake.session import parallelism
+from tablewake.session import computed_once, parallelism
 
 # A key with fewer rows than this setting is never worth splitting.
 MIN_SLICE_ROWS = "spark.tablewake.skew.minSliceRows"
@@ -95,17 +95,28 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.expr(f"struct({_key_hash(keys)} AS key_hash{fields})")
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[dict]]:
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_while_sampling: bool = False
+) -> dict[int, list[dict]]:
     """For the hash of each oversized key, the places that cut its rows into slices of even size."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    n_slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(spark))
-    floor = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    floor = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))) if keys else 1
+    place = _place(keys, order).alias("place")
+    if not count_while_sampling:
+        return _cuts_among(rows.select(place), rows.count(), floor)
+    # The smallest slices need the densest sample, so that one can be thinned to fit whatever the count turns out to be.
+    share, seen = _SAMPLES_PER_SLICE / max(floor, _SAMPLES_PER_SLICE), Observation()
+    with computed_once(rows.observe(seen, F.expr("count(1) AS rows")).sample(share, seed=0).select(place)) as places:
+        return _cuts_among(places, seen.get["rows"], floor, share)
+
+
+def _cuts_among(places: DataFrame, n_rows: int, floor: int, share: float = 1.0) -> dict[int, list[dict]]:
+    """The cuts for ``n_rows`` rows and slices of at least ``floor``, given the places of a ``share`` of the rows."""
+    n_slices = min(MAX_SLICES, _SLICES_PER_TASK * parallelism(places.sparkSession))
     slice_rows = max(floor, n_rows // n_slices)
     if n_rows <= slice_rows:
         return {}
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(_place(keys, order).alias("place")).sample(step / slice_rows, seed=0)
+    sample = places.sample(step / slice_rows / share, seed=0)
     cuts = F.expr(f"filter(sort_array(collect_list(place)), (place, n) -> n > 0 AND n % {step} = 0)")
     oversized = sample.groupBy("place.key_hash").agg(cuts.alias("cuts")).where("size(cuts) > 0")
     return {key: json.loads(text) for key, text in oversized.selectExpr("key_hash", "to_json(cuts)").collect()}
@@ -157,6 +168,7 @@ def along_key(
     order: Sequence[str],
     sized_by: DataFrame | None = None,
     may_overlap: bool = False,
+    count_while_sampling: bool = False,
     **scans: Scan,
 ) -> DataFrame:
     """Add a column per scan, computed along each key's rows in ``order``; with no keys, along all rows.
@@ -168,11 +180,14 @@ def along_key(
 
     The summary computes ``rows`` a second time, which slices that overlap by one row avoid. Pass
     ``may_overlap`` only if every scan is a ``previous_row`` and all rows of ``sized_by`` are among ``rows``.
+
+    The rows are counted and then sampled. Where counting them means reading them, as for filtered rows or a stream's
+    delivery, ``count_while_sampling`` does both in one pass and holds the sample in the shared folder meanwhile.
     """
     overlaps = may_overlap and _has_exact_cuts(rows, keys, order)
     # Keys that hash alike share their cuts, but overlapping slices of a key must end at rows of that key.
     cut_by = [*keys, *order] if overlaps else order
-    cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, cut_by)
+    cuts = _sample_cuts(rows if sized_by is None else sized_by, keys, cut_by, count_while_sampling)
     if not cuts:
         whole_key = Window.partitionBy(*in_sorting_order(rows, keys)).orderBy(*all_quoted(order))
         return rows.withColumns({name: scan.within(whole_key) for name, scan in scans.items()})

@@ -77,6 +77,18 @@ def test_no_slice_is_much_larger_than_its_share(rows):
     assert max(sizes) < hot.count() / 4
 
 
+@pytest.mark.parametrize("floor", [1, 50, 200])
+def test_counting_while_sampling_cuts_as_evenly_and_leaves_no_files(spark, rows, floor, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    with configured(spark, {MIN_SLICE_ROWS: floor}):
+        cuts = skew._sample_cuts(rows, KEYS, ORDER, count_while_sampling=True)
+        assert not skew._sample_cuts(rows.limit(0), KEYS, ORDER, count_while_sampling=True)
+    sliced = skew._with_slices(rows.where("b = 'y'"), skew._place(KEYS, ORDER), cuts)
+    sizes = [row["count"] for row in sliced.groupBy("__slice__").count().collect()]
+    assert max(sizes) < 2 * max(floor, 100)
+    assert not list(tmp_path.glob("*/*"))
+
+
 def test_tables_without_an_oversized_key_take_one_plain_window(rows):
     plan = physical_plan(along_key(rows.where("b = 'z'"), KEYS, ORDER, number=row_number()))
     assert plan.count("Exchange") == 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewake.functions.columns import MARKER, POS, SEQ, small_frame
+from tablewake.operators.skew import MIN_SLICE_ROWS
 from tablewake.plans.consume import ApplyOptions, ApplyStatus
 from tablewake.sinks.publish import append_batch, publish, reseed, stage, write_snapshot
 from tablewake.sinks.replica import QUARANTINE, Replica
@@ -22,7 +23,7 @@ from tablewake.streaming.changes import FORWARDED, TOTALS, forward_effective_cha
 from tablewake.streaming.deliveries import AVAILABLE_NOW
 from tablewake.streaming.landing import stream_apply, stream_apply_tables
 from tablewake.streaming.text_zone import LEDGER, RECORDS, ingest_files
-from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, day, reload_as_another_tool
+from tests.support import ITEM_CHANGES, ITEMS, KEY, MARKED_ITEMS, bag, configured, day, reload_as_another_tool
 
 LOG = "start_lsn bigint, seq_val bigint, op string, id int, name string, committed_at timestamp_ntz"
 
@@ -189,6 +190,22 @@ def test_forwarding_learns_its_position_from_the_write_alone(spark, deliver, tar
     assert bag(Store(spark, target).read(FORWARDED).select(SEQ, POS)) == bag([(1, 0), (3, 0), (7, 0)])
 
 
+def forwarding_passes(deliver, rows, target, checkpoint) -> float:
+    """Forward one delivery and tell how often it was read. Spark counts its input rows anew at every pass."""
+    query = forward_effective_changes(deliver(rows, ITEM_CHANGES), target, KEY, checkpoint, AVAILABLE_NOW)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress) / len(rows)
+
+
+def test_forwarding_sizes_a_delivery_in_one_pass(spark, deliver, target, checkpoint):
+    hot = [(0, None if pos // 50 % 2 else "a", 1, pos, 1) for pos in range(200)]
+    odd = [(None, "a", 1, 200, 0), (1, "a", 1, 201, None), (2, None, 1, 202, 0), (2, None, 1, 202, 0)]
+    with configured(spark, {MIN_SLICE_ROWS: 40}):
+        assert forwarding_passes(deliver, hot + odd, target, checkpoint) == 2
+    forwarded = Store(spark, target).read(FORWARDED)
+    assert bag(forwarded.select("id", POS)) == bag([(0, 0), (0, 50), (0, 100), (0, 150), (2, 202)])
+
+
 def test_totals_follow_rows_from_group_to_group(spark, deliver, target, checkpoint, stop_after_commit):
     stream = deliver([(1, "a", 2, 0, 0), (2, "a", 2, 1, 0), (4, "b", 2, 2, 0), (8, None, 2, 3, 2)], ITEM_CHANGES)
 
