Gather a delivery's keys once when looking them up in a large replica

Symptom: Once its state was bucketed, stream_drop_resent_rows scanned and deduplicated the keys of each large delivery twice before looking them up.
Evidence: On 5,597,148 input rows, both later deliveries (3,346,780 rows) went through the same scan and shuffle twice; the first result only showed that the keys were too many to broadcast and was thrown away.
Fix: Replica.lookup has as_lookup write the keys first and count them during that write; many keys are joined from there, and few are read back, broadcast and their folder removed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 949 -> 741 s, shuffle 2.15 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2672 -> 2451 s, shuffle 12.78 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 15.75 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 881 -> 663 s, shuffle 1.99 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.31 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewake.errors import MirrorError
@@ -59,9 +59,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tablewake/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _shared_draft(spark: SparkSession) -> Draft:
+    return Draft(Location(spark, shared_folder(spark)) / "tablewake")
+
+
+def materialize(rows: DataFrame, into: Draft | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
-    path = work_folder(rows.sparkSession, "intermediate")
+    path = into.path if into else work_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -70,7 +74,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` into a fresh folder, which is removed again when the ``with`` block ends."""
     spark = rows.sparkSession
-    draft = Draft(Location(spark, shared_folder(spark)) / "tablewake")
+    draft = _shared_draft(spark)
     try:
         rows.write.parquet(draft.path)
         yield spark.read.schema(rows.schema).parquet(literal_path(draft.path))
@@ -89,11 +93,22 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by)
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, write_first: bool = False) -> DataFrame:
     """Compute the small side of later joins once, and have it broadcast only if it turns out to be small.
 
     A larger one is kept in the shared folder and joined by a shuffle, whose skew Spark evens out itself.
+    It is then computed twice, because the first attempt only shows that it is large. Pass ``write_first`` where
+    that is costly: the rows are written and counted in one pass, and read back if they are few.
     """
+    if write_first:
+        draft, written = _shared_draft(rows.sparkSession), Observation()
+        stored = materialize(rows.observe(written, F.expr("count(1) AS rows")), draft)
+        if written.get["rows"] > MAX_BROADCAST_ROWS:
+            return stored.hint("merge")
+        try:
+            return as_lookup(stored)
+        finally:
+            draft.discard()
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))

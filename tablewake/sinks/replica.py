@@ -108,7 +108,8 @@ class Replica:
         wanted = wanted.select(*all_quoted(keys)).distinct()
         if bucketing := self.bucketing(version):
             stored_as = _key_schema(version.tables[BASE].schema, keys)
-            wanted = as_lookup(wanted.select(*(column(key.name).try_cast(key.dataType) for key in stored_as)))
+            wanted = wanted.select(*(column(key.name).try_cast(key.dataType) for key in stored_as))
+            wanted = as_lookup(wanted, write_first=True)
             version = self._narrowed(version, bucketing.buckets_of(wanted))
         base, *changes = (rows.join(wanted, keys, "left_semi") for rows in self._stored(version))
         if not changes:

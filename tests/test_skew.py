@@ -119,3 +119,20 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit,
     joined = spark.range(100).join(session.as_lookup(spark.range(10)), "id")
     assert join in physical_plan(joined)
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize(
+    "values, max_bytes, is_broadcast",
+    [([], 999, True), (["a", "a", None], 999, True), (["a", "a", None], 1, False), (["a", "a", "", None], 999, False)],
+)
+def test_a_lookup_written_first_stays_on_disk_only_if_large(
+    spark, tmp_path, monkeypatch, values, max_bytes, is_broadcast
+):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", max_bytes)
+    rows = small_frame(spark, zip(values), "name string")
+    lookup = session.as_lookup(rows, write_first=True)
+    assert bag(lookup) == bag(rows)
+    assert ("SortMergeJoin" in physical_plan(rows.join(lookup, "name"))) != is_broadcast
+    assert len(list(tmp_path.glob("*/*"))) == (0 if is_broadcast else 1)

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewake import session
 from tablewake.functions.columns import MARKER, POS, SEQ, small_frame
 from tablewake.operators.skew import MIN_SLICE_ROWS
 from tablewake.plans.consume import ApplyOptions, ApplyStatus
 from tablewake.sinks.publish import append_batch, publish, reseed, stage, write_snapshot
-from tablewake.sinks.replica import QUARANTINE, Replica
+from tablewake.sinks.replica import BUCKET_ROWS, QUARANTINE, Replica
 from tablewake.sinks.store import Store
 from tablewake.sources.batches import read_landing_parquet
 from tablewake.sources.files import numbered
@@ -206,6 +207,18 @@ def test_forwarding_sizes_a_delivery_in_one_pass(spark, deliver, target, checkpo
     assert bag(forwarded.select("id", POS)) == bag([(0, 0), (0, 50), (0, 100), (0, 150), (2, 202)])
 
 
+def test_forwarding_gathers_many_keys_for_a_large_state_in_one_pass(spark, deliver, target, checkpoint, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
+    resent = [(key, "a", 2, key, 1) for key in range(1, 40)]
+    odd = [(0, None, 2, 40, 1), (0, None, 2, 40, 1), (None, "a", 2, 41, 0), (99, None, 2, 42, 2)]
+    with configured(spark, {BUCKET_ROWS: 30}):
+        forwarding_passes(deliver, [(key, "a", 1, key, 0) for key in range(40)], target, checkpoint)
+        assert Replica(spark, target).bucketing()
+        # One pass gathers the keys, one samples and one compares.
+        assert forwarding_passes(deliver, resent + odd, target, checkpoint) == 3
+    assert bag(Store(spark, target).read(FORWARDED).where(f"{SEQ} = 2")) == bag(odd[:1])
+
+
 def test_totals_follow_rows_from_group_to_group(spark, deliver, target, checkpoint, stop_after_commit):
     stream = deliver([(1, "a", 2, 0, 0), (2, "a", 2, 1, 0), (4, "b", 2, 2, 0), (8, None, 2, 3, 2)], ITEM_CHANGES)
 
