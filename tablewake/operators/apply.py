@@ -19,6 +19,7 @@ from tablewake.functions.columns import (
     UPDATE,
     UPSERT,
     all_quoted,
+    column,
     data_columns,
     in_sorting_order,
     quoted,
@@ -29,20 +30,27 @@ from tablewake.operators.schema import union_evolving
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = BATCH_ORDER, **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = BATCH_ORDER,
+    keep_order: bool = True,
+    **aggregates: Column,
 ) -> DataFrame:
     """Each key's last row by the ``order`` columns, followed by any further aggregates of the key's rows.
 
     This is an aggregate, not a window: every task reduces its own rows before the shuffle, so even a key
-    that holds most of the table sends one row per task.
+    that holds most of the table sends one row per task. The ``order`` columns are shuffled twice, to rank
+    the row and as part of it, unless ``keep_order`` is off and the result goes without them.
     """
-    names = rows.columns
-    last = F.max_by(row_of(name for name in names if name not in keys), row_of(order))
+    names = [name for name in rows.columns if keep_order or name in keys or name not in order]
+    carried = [name for name in names if name not in keys]
+    is_single = len(carried) == 1
+    last = F.max_by(column(carried[0]) if is_single else row_of(carried), row_of(order))
     reduced = rows.groupBy(*in_sorting_order(rows, keys)).agg(
         last.alias("__last__"), *(value.alias(name) for name, value in aggregates.items())
     )
-    restored = (quoted(name) if name in keys else f"__last__.{quoted(name)}" for name in names)
-    return reduced.select(*restored, *all_quoted(aggregates))
+    values = {name: F.col("__last__").alias(name) if is_single else f"__last__.{quoted(name)}" for name in carried}
+    return reduced.select(*(values.get(name, quoted(name)) for name in names), *all_quoted(aggregates))
 
 
 def surviving(changes: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ from tablewake.functions.columns import (
     SEQ,
     UPDATE,
     all_quoted,
+    column,
     comparable,
     in_sorting_order,
     payload_columns,
-    quoted,
     row_of,
 )
 from tablewake.operators.apply import latest_per_key
@@ -86,7 +86,7 @@ def batch_effects(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _states_after_batches(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(changes, [*keys, SEQ], [POS])
+    return latest_per_key(changes, [*keys, SEQ], [POS], keep_order=False)
 
 
 def _batches_of_key(changes: DataFrame, keys: Sequence[str]) -> WindowSpec:
@@ -134,13 +134,16 @@ def totals_by_batch(
     back in the batch that ends it, and these differences are summed up along the batches.
     """
     groups = all_quoted(by)
-    needed = all_quoted(dict.fromkeys([*keys, *by, amount, *BATCH_ORDER, MARKER]))
-    states = _states_after_batches(changes.select(*needed), keys)
+    needed = all_quoted(dict.fromkeys([*keys, *by, *BATCH_ORDER]))
+    # A row without an amount adds zero, so null is free to mean a delete and the marker need not be shuffled.
+    added = F.coalesce(column(amount), F.lit(0).cast(changes.schema[amount].dataType))
+    contribution = F.when(F.col(MARKER) != DELETE, added).alias("__amount__")
+    states = _states_after_batches(changes.select(*needed, contribution), keys)
     ended_at = F.lead(SEQ).over(_batches_of_key(changes, keys))
     differences = (
         states.withColumn("__ended__", ended_at)
-        .where(f"{MARKER} != {DELETE}")
-        .selectExpr(*groups, f"{quoted(amount)} AS __amount__", f"stack(2, {SEQ}, 1, __ended__, -1) AS (seq, sign)")
+        .where("__amount__ IS NOT NULL")
+        .selectExpr(*groups, "__amount__", f"stack(2, {SEQ}, 1, __ended__, -1) AS (seq, sign)")
         .where("seq IS NOT NULL")
         .groupBy(*groups, "seq")
         .agg(F.sum("sign").alias("n_rows"), F.expr("sum(IF(sign > 0, __amount__, -__amount__)) AS total"))

@@ -1,13 +1,17 @@
 import random
+import re
+from decimal import Decimal
 
 import pytest
 
-from tablewake.functions.columns import MARKERS, UPDATE, small_frame
-from tablewake.operators.batch_history import effective_changes, with_effects
+from tablewake.functions.columns import DELETE, INSERT, MARKER, MARKERS, POS, SEQ, UPDATE, small_frame
+from tablewake.operators.batch_history import effective_changes, totals_by_batch, with_effects
 from tablewake.operators.skew import MIN_SLICE_ROWS
 from tablewake.session import materialize
 from tests.support import ITEM_CHANGES, ITEMS, KEY, bag, configured, physical_plan
 
+AMOUNT_CHANGES = f"id int, name string, amount decimal(5,2), {SEQ} bigint, {POS} bigint, {MARKER} int"
+
 
 @pytest.fixture
 def hot_changes(spark):
@@ -40,3 +44,35 @@ def test_comparing_a_hot_key_scans_changes_and_base_once_each(spark, hot_changes
         plan = physical_plan(effective_changes(materialize(hot_changes), KEY, materialize(base)))
     assert "__slice__" in plan
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+
+
+@pytest.fixture
+def amounts(spark):
+    """Changes with null keys, groups, amounts and positions, a repeated row, and deletes that carry an amount."""
+    rows = [
+        (1, "a", Decimal("1.50"), 1, 0, INSERT),
+        (1, "a", Decimal("1.50"), 1, 0, INSERT),
+        (2, "a", None, 1, None, INSERT),
+        (None, None, Decimal(4), 1, 2, INSERT),
+        (1, "a", Decimal(9), 2, 0, UPDATE),
+        (1, "a", Decimal(9), 2, 1, DELETE),
+        (3, "b", Decimal(7), 2, 2, DELETE),
+        (2, "a", Decimal(8), 4, None, DELETE),
+        (2, "a", Decimal(-2), 4, 0, UPDATE),
+        (None, None, None, 4, 1, UPDATE),
+    ]
+    return materialize(small_frame(spark, rows, AMOUNT_CHANGES))
+
+
+@pytest.mark.parametrize("keys", [["id"], ["id", "name"]])
+def test_totals_tell_a_row_without_an_amount_from_a_delete(amounts, keys):
+    totals = totals_by_batch(amounts, keys, ["name"], "amount", [1, 2, 3, 4])
+    named = [(1, "a", 2, Decimal("1.50")), (2, "a", 1, 0), (3, "a", 1, 0), (4, "a", 1, -2)]
+    assert bag(totals) == bag([*named, (1, None, 1, 4), (2, None, 1, 4), (3, None, 1, 4), (4, None, 1, 0)])
+    assert dict(totals.dtypes)["total"] == "decimal(25,2)"
+    assert not totals_by_batch(amounts.limit(0), keys, ["name"], "amount", []).count()
+
+
+def test_totals_combine_before_the_shuffle_and_carry_only_the_amount(amounts):
+    plan = physical_plan(totals_by_batch(amounts, ["id", "name"], ["name"], "amount", [1, 2, 3, 4]))
+    assert re.findall(r"partial_max_by\((\w+)", plan) == ["__amount__"]
